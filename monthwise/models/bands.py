@@ -1,0 +1,205 @@
+"""Distributed training and scoring of tree ensembles, by bands of the series' level.
+
+KPIs range from fractions to hundreds of millions, so the first splits of any tree separate levels.
+Here Spark makes those splits, once for all trees: it cuts the training rows into bands of about
+``spark.monthwise.bandRows`` by their twelve-month mean, and deals the rows of a crowded level out
+to several parts by a hash. Bands share no rows, so each task can grow the rest of every tree, through
+all boosting steps, on its own. A tree's ``depth`` counts the splits below its band.
+
+Training thus takes one shuffle, where growing level by level takes one pass over the data per
+level of each boosted tree. All folds and candidate settings share that shuffle. A fitted model is
+a table of trees by band, which is joined to the rows it scores and never broadcast or collected.
+"""
+
+import time
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from monthwise.functions.numeric import clip
+from monthwise.models.examples import EXAMPLE_COLUMNS, Examples
+from monthwise.models.trees import NODE, Boosting, Forest, apply_tree
+from monthwise.operators.ordering import group_limit
+from monthwise.operators.splits import Fold
+from monthwise.schemas import SERIES_MONTH
+from monthwise.session import task_count
+from monthwise.sources.storage import read_parquet
+
+BAND_ROWS_SETTING = "spark.monthwise.bandRows"
+_DEFAULT_BAND_ROWS = 8192
+_LEVEL = "m_act_roll12"
+# Levels are counted in buckets 1.6% wide up to about 1e15, which bounds the size of a layout.
+_BUCKETS_PER_LOG_UNIT, _LAST_BUCKET = 64, 2200
+# Far more tasks than cores, as a group takes seconds and two that share a task wait for each other.
+_TASKS_PER_SLOT = 16
+
+Ensemble = Forest | Boosting
+
+
+@dataclass(frozen=True)
+class TreeModel:
+    """A fitted ensemble: its ``layout`` of bands and a table with the ``trees`` of each."""
+
+    features: Sequence[str]
+    weight: float
+    layout: DataFrame
+    trees: DataFrame
+
+    kind = "trees"
+
+    def describe(self) -> dict:
+        return {"features": list(self.features), "weight": self.weight}
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, description: dict) -> "TreeModel":
+        layout = read_parquet(spark, f"{folder}/layout", "_bucket int, _band long, _parts long")
+        trees = read_parquet(spark, f"{folder}/trees", "_band long, _part long, tree_no long, nodes binary")
+        return cls(description["features"], description["weight"], layout, trees)
+
+    def transform(self, df: DataFrame, output: str = "prediction") -> DataFrame:
+        """Add the prediction. A band with very many rows to score gets several copies of its trees."""
+        features, weight, columns, group = self.features, self.weight, df.columns, ["_band", "_part", "_copy"]
+
+        def predict(rows: pa.Table, trees: pa.Table) -> pa.Table:
+            x, total = _matrix(rows, features), np.zeros(len(rows))
+            for nodes in trees.sort_by("tree_no")["nodes"]:
+                total += apply_tree(np.frombuffer(nodes.as_buffer(), NODE), x)
+            return rows.select(columns).append_column(output, pa.array(total * weight))
+
+        bucketed = df.withColumn("_bucket", _bucket())
+        demand = bucketed.groupBy("_bucket").agg(F.count("*").alias("_scored")).join(F.broadcast(self.layout), "_bucket")
+        layout = _with_copies(demand, ["_band"])
+        rows = _route(bucketed, layout, ["_bucket"]).select(*columns, *group)
+        trees = self.trees.join(F.broadcast(layout.select("_band", "_copies").distinct()), "_band")
+        trees = trees.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)))
+        rows, trees = (side.repartition(task_count(df.sparkSession), *group).groupBy(*group) for side in (rows, trees))
+        return rows.cogroup(trees).applyInArrow(predict, df.withColumn(output, F.lit(None).cast("double")).schema)
+
+
+def fit(examples: Examples, ensemble: Ensemble, folder: str) -> TreeModel:
+    """Grow the ensemble on all training examples, writing the trees straight from the tasks into ``folder``."""
+    spark, features, group = examples.rows.sparkSession, examples.features.names, ["_band", "_part"]
+
+    def grow(rows: pa.Table) -> pa.Table:
+        nodes = pa.array([tree.tobytes() for tree in ensemble.grow(*_training_arrays(rows, features))], pa.binary())
+        keys = rows.select(group).take([0] * len(nodes))
+        return keys.append_column("tree_no", pa.array(range(len(nodes)))).append_column("nodes", nodes)
+
+    placed = examples.training.withColumns({"_bucket": _bucket(), "is_train": F.lit(True), "fold_no": F.lit(0)})
+    every_bucket = spark.range(-_LAST_BUCKET, _LAST_BUCKET + 1, numPartitions=1).selectExpr(
+        "int(id) AS _bucket", "false AS is_train", "0 AS fold_no"
+    )
+    planned = _plan_bands(placed.select(*every_bucket.columns).union(every_bucket))
+    planned.select("_bucket", "_band", "_parts").write.parquet(f"{folder}/layout")
+    routed = _route(placed, read_parquet(spark, f"{folder}/layout"), ["_bucket"]).select(*group, "actual", *features)
+    trees = _spread(routed, group).applyInArrow(grow, "_band long, _part long, tree_no long, nodes binary")
+    trees.write.parquet(f"{folder}/trees")
+    return TreeModel.load(spark, folder, {"features": features, "weight": ensemble.weight(ensemble.trees)})
+
+
+def cross_predict(
+    examples: Examples, ensembles: Mapping[str, Ensemble], folds: Sequence[Fold], in_sample: bool
+) -> DataFrame:
+    """Fit every ensemble on every fold and predict its test rows, without keeping any tree.
+
+    Ensembles that differ only in their number of trees are read off the largest one as it grows.
+    """
+    names_by_size = defaultdict(lambda: defaultdict(list))
+    for name, ensemble in ensembles.items():
+        names_by_size[replace(ensemble, trees=0)][ensemble.trees].append(name)
+    runs = [(replace(shape, trees=max(sizes)), dict(sizes)) for shape, sizes in names_by_size.items()]
+    features, kept = examples.features.names, [*EXAMPLE_COLUMNS, "fold_no", "is_train"]
+
+    def grow_and_predict(rows: pa.Table) -> pa.Table:
+        started, (ensemble, sizes) = time.perf_counter(), runs[rows["_run"][0].as_py()]
+        scored = rows.filter(rows["_is_scored"])
+        x, total, results = _matrix(scored, features), np.zeros(len(scored)), []
+        for size, tree in enumerate(ensemble.grow(*_training_arrays(rows.filter(rows["is_train"]), features)), 1):
+            total += apply_tree(tree, x)
+            for name in sizes.get(size, ()):
+                added = {
+                    "learner": pa.repeat(name, len(scored)),
+                    "prediction": total * ensemble.weight(size),
+                    "seconds": np.full(len(scored), (time.perf_counter() - started) / max(len(scored), 1)),
+                }
+                results.append(pa.table({column: scored[column] for column in kept} | added))
+        return pa.concat_tables(results)
+
+    placed = examples.in_folds(folds).withColumn("_bucket", _bucket())
+    layout = _with_copies(_plan_bands(placed), ["fold_no", "_band"])
+    is_train, group = F.col("is_train"), ["_run", "fold_no", "_band", "_part", "_copy"]
+    copies = F.when(is_train, F.sequence(F.lit(0), F.col("_copies") - 1)).otherwise(F.array("_copy"))
+    work = (
+        _route(placed, layout, ["fold_no", "_bucket"])
+        .withColumn("_copy", F.explode(copies))
+        .withColumn("_is_scored", ~is_train | (F.lit(in_sample) & (F.col("_copy") == 0)))
+        .withColumn("_run", F.explode(F.sequence(F.lit(0), F.lit(len(runs) - 1))))
+        .select(*dict.fromkeys([*group, *kept, *features, "_is_scored"]))
+    )
+    schema = work.select(*kept).schema.toNullable().add("learner", "string").add("prediction", "double")
+    return _spread(work, group).applyInArrow(grow_and_predict, schema.add("seconds", "double"))
+
+
+def _bucket() -> Column:
+    logarithm = F.signum(_LEVEL) * F.log1p(F.abs(_LEVEL))
+    return F.floor(clip(F.coalesce(logarithm, F.lit(0.0)) * _BUCKETS_PER_LOG_UNIT, -_LAST_BUCKET, _LAST_BUCKET)).cast("int")
+
+
+def _plan_bands(placed: DataFrame) -> DataFrame:
+    """Per fold and bucket: its band, the band's number of hash parts, and the bucket's rows to score.
+
+    Only a fold's training rows shape its bands. Buckets without any join the nearest band below.
+    """
+    band_rows = int(placed.sparkSession.conf.get(BAND_ROWS_SETTING, str(_DEFAULT_BAND_ROWS)))
+    counts = placed.groupBy("fold_no", "_bucket").agg(
+        F.count_if("is_train").alias("_trained"), F.count_if(~F.col("is_train")).alias("_scored")
+    )
+    fold, trained = Window.partitionBy("fold_no"), F.col("_trained")
+    upwards, total = fold.orderBy("_bucket"), F.sum(trained).over(fold)
+    own_band = F.when(trained > 0, F.floor((F.sum(trained).over(upwards) - trained / 2) / total * F.ceil(total / band_rows)))
+    band_size = F.sum(trained).over(Window.partitionBy("fold_no", "_band"))
+    return (
+        counts.withColumn("_band", own_band)
+        .withColumn("_band", F.coalesce(F.max("_band").over(upwards), F.min("_band").over(fold)))
+        .dropna(subset=["_band"])
+        .withColumn("_parts", F.greatest(F.round(band_size / band_rows).cast("long"), F.lit(1)))
+        .drop("_trained")
+    )
+
+
+def _with_copies(layout: DataFrame, band: Sequence[str]) -> DataFrame:
+    """Add how many tasks each part of a band needs for its rows to score."""
+    per_part = F.sum("_scored").over(Window.partitionBy(*band)) / F.col("_parts")
+    copies = F.greatest(F.ceil(per_part / group_limit(layout.sparkSession)), F.lit(1))
+    return layout.withColumn("_copies", copies).drop("_scored")
+
+
+def _route(rows: DataFrame, layout: DataFrame, keys: list[str]) -> DataFrame:
+    """Add each row's band, and deal it to a part and copy. A layout has at most one row per fold and bucket."""
+    identity = [name for name in ("position", *SERIES_MONTH) if name in rows.columns]
+    dealt = {"_part": F.pmod(F.xxhash64(*identity), "_parts")}
+    if "_copies" in layout.columns:
+        dealt["_copy"] = F.pmod(F.hash(*identity), "_copies")
+    return rows.join(F.broadcast(layout), keys).withColumns(dealt)
+
+
+def _spread(rows: DataFrame, group: Sequence[str]):
+    spark = rows.sparkSession
+    tasks = max(task_count(spark), _TASKS_PER_SLOT * spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *group).groupBy(*group)
+
+
+def _matrix(rows: pa.Table, columns: Sequence[str]) -> np.ndarray:
+    return np.array([rows[name].to_numpy() for name in columns], dtype=float)
+
+
+def _training_arrays(rows: pa.Table, features: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Features and labels in an order of their own, so that a retried task grows the same trees."""
+    both = _matrix(rows, [*features, "actual"])
+    both = both.take(np.lexsort(both), axis=1)
+    return both[:-1], both[-1]

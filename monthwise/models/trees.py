@@ -1,0 +1,187 @@
+"""Settings of the tree ensembles, and how one task grows them on the rows of its band.
+
+``models.bands`` decides which rows a task gets. Here, ``x`` has one row per feature and one
+column per example.
+"""
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+
+from monthwise.operators.splits import SEED
+
+# ``value`` is an inner node's threshold or a leaf's prediction. A leaf is its own child.
+NODE = np.dtype([("feature", "<i2"), ("value", "<f8"), ("children", "<i4", 2)])
+BINS = 64
+
+
+@dataclass(frozen=True)
+class Forest:
+    """A random forest: the mean of trees grown on bootstrap samples, each considering all features."""
+
+    trees: int = 100
+    depth: int | None = None
+    min_leaf: int = 1
+    min_split: int = 2
+    seed: int = SEED
+
+    def grow(self, x: np.ndarray, y: np.ndarray) -> Iterator[np.ndarray]:
+        random, binned = np.random.default_rng(self.seed), [_bin(values) for values in x]
+        for _ in range(self.trees):
+            rows, copies = np.unique(random.integers(len(y), size=len(y)), return_counts=True)
+            sample, features = [(limits, bins[rows]) for limits, bins in binned], random.permutation(len(x))
+            tree, _ = _grow_tree(sample, features, y[rows], copies, self.depth, self.min_leaf, self.min_split)
+            np.clip(tree["value"], y.min(), y.max(), out=tree["value"], where=_is_leaf(tree))
+            yield tree
+
+    def weight(self, trees: int) -> float:
+        """What the sum of the first so many trees is multiplied by."""
+        return 1 / trees
+
+
+@dataclass(frozen=True)
+class Boosting:
+    """Gradient boosting on squared error, with the leaf penalties of Chen and Guestrin (2016)."""
+
+    trees: int = 100
+    depth: int = 6
+    learning_rate: float = 0.3
+    row_share: float = 1.0
+    column_share: float = 1.0
+    l1_penalty: float = 0.0
+    l2_penalty: float = 1.0
+    seed: int = SEED
+
+    def grow(self, x: np.ndarray, y: np.ndarray) -> Iterator[np.ndarray]:
+        random, binned = np.random.default_rng(self.seed), [_bin(values) for values in x]
+        start = y.mean()
+        residual = y - start
+        for _ in range(self.trees):
+            features = random.permutation(len(x))[: max(1, int(self.column_share * len(x)))]
+            copies = np.ones(len(y), int)
+            copies[random.choice(len(y), int((1 - self.row_share) * len(y)), replace=False)] = 0
+            tree, leaf = _grow_tree(
+                binned, features, residual, copies, self.depth, l1=self.l1_penalty, l2=self.l2_penalty
+            )
+            step = self.learning_rate * tree["value"]
+            residual -= step.take(leaf)
+            np.copyto(tree["value"], start + step, where=_is_leaf(tree))
+            start = 0.0
+            yield tree
+
+    def weight(self, trees: int) -> float:
+        return 1.0
+
+
+def apply_tree(tree: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """The tree's prediction for every example."""
+    examples = np.arange(x.shape[1])
+    offset, value = tree["feature"].astype(np.intp) * len(examples), tree["value"].copy()
+    children, node = tree["children"].astype(np.intp).ravel(), np.zeros_like(examples)
+    while True:
+        below = children.take(2 * node + (x.take(offset.take(node) + examples) > value.take(node)))
+        if (below == node).all():
+            return value.take(node)
+        node = below
+
+
+def _bin(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The upper limits of a feature's bins, the last of which stays empty, and each example's bin.
+
+    Half of the bins go where the examples are and half where the values lie far apart, so that the
+    few very large series, which dominate the error, are not lumped together.
+    """
+    distinct, counts = np.unique(values, return_counts=True)
+    thresholds = distinct[:-1] / 2 + distinct[1:] / 2
+    if len(distinct) > BINS:
+        gaps = np.sqrt(np.diff(distinct))
+        progress = np.cumsum(counts[:-1] / counts[:-1].sum() + gaps / gaps.sum()) / 2
+        thresholds = np.unique(thresholds[progress.searchsorted(np.arange(1, BINS) / BINS)])
+    return np.append(thresholds, [np.inf, np.inf]), thresholds.searchsorted(values)
+
+
+def _grow_tree(
+    binned: Sequence[tuple],
+    features: np.ndarray,
+    target: np.ndarray,
+    copies: np.ndarray,
+    depth: int | None,
+    min_leaf: int = 1,
+    min_split: int = 2,
+    l1: float = 0.0,
+    l2: float = 0.0,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Grow one tree on ``copies`` of each example, a level at a time. Also returns each example's leaf."""
+    thresholds, bins = zip(*(binned[feature] for feature in features))
+    widths = np.array([len(cuts) for cuts in thresholds])
+    ends, owner, examples = widths.cumsum(), np.arange(len(widths)).repeat(widths), np.arange(len(target))
+    slots = np.add(bins, (ends - widths)[:, None])
+
+    # One integer holds a count in its low bits and a fixed-point sum of labels above them. A single
+    # histogram then gives both, and a node's histogram is exactly its parent's less its sibling's.
+    bits = int(copies.sum()).bit_length()
+    count_mask, unit = (1 << bits) - 1, (np.abs(target) * copies).sum() / 2 ** (62 - bits) or 1.0
+    packed = ((np.rint(target / unit).astype(np.int64) << bits) + 1) * copies
+    shrinkage = 1 / np.maximum(np.arange(copies.sum() + 1) + l2, 1)
+    shrinkage[:min_leaf] = -np.inf
+
+    def label_sum(totals: np.ndarray) -> np.ndarray:
+        sums = (totals >> bits).astype(float)
+        return sums - sums.clip(-l1 / unit, l1 / unit) if l1 else sums
+
+    def score(totals: np.ndarray) -> np.ndarray:
+        return (label_sum(totals) ** 2 + 1e-9) * shrinkage.take(totals & count_mask)
+
+    def tally(rows: np.ndarray, place: np.ndarray, nodes: int) -> np.ndarray:
+        histograms = np.zeros((nodes, ends[-1]), np.int64)
+        cells = slots.take(rows, axis=1) + place * ends[-1]
+        np.add.at(histograms.ravel(), cells.ravel(), np.concatenate([packed.take(rows)] * len(slots)))
+        return histograms
+
+    def best_cuts(histograms: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        # Each feature's spare last bin takes the running sum back to zero. Empty bins are skipped.
+        histograms[:, ends - 1] = -totals[:, None]
+        cells = np.flatnonzero(histograms != 0)
+        bounds = cells.searchsorted(np.arange(len(totals) + 1) * ends[-1])
+        starts, lengths, left = bounds[:-1], np.diff(bounds), histograms.take(cells).cumsum()
+        scores = score(left) + score(totals.repeat(lengths) - left)
+        winners = np.flatnonzero(scores == np.maximum.reduceat(scores, starts).repeat(lengths))
+        best = winners[winners.searchsorted(starts)]
+        return cells[best] % ends[-1], np.array([left[best], totals - left[best]])
+
+    depth = depth or len(target)
+    totals, cuts = np.zeros((2, min(2 * len(target), 2 << depth)), np.int64)
+    children, totals[0], size = np.arange(len(totals)).repeat(2).reshape(-1, 2), packed.sum(), 1
+    leaf, nodes = np.zeros_like(examples), np.arange(1)
+    histograms = tally(examples, leaf, 1)
+    for level in range(1, depth + 1):
+        cut, halves = best_cuts(histograms, totals[nodes])
+        splits = np.flatnonzero(score(halves).sum(axis=0) > score(totals[nodes]) * (1 + 1e-13) + 1)
+        pairs = np.arange(size, size + 2 * len(splits)).reshape(2, -1)
+        totals[pairs], cuts[nodes[splits]], children[nodes[splits]] = halves[:, splits], cut[splits], pairs.T
+        size += pairs.size
+        own_slot = slots.take((owner.take(cuts[:size]) * len(examples)).take(leaf) + examples)
+        leaf = children.take(2 * leaf + (own_slot > cuts.take(leaf)))
+
+        counts = np.bincount(leaf, minlength=size)
+        pairs = np.where(counts[pairs[0]] <= counts[pairs[1]], pairs, pairs[::-1])
+        is_open = counts[pairs] >= max(min_split, 2 * min_leaf)
+        if level == depth or not is_open.any():
+            break
+        place = np.full(size, -1)
+        place[pairs[0]] = np.arange(len(splits))
+        rows = np.flatnonzero((place >= 0).take(leaf))
+        smaller = tally(rows, place.take(leaf.take(rows)), len(splits))
+        histograms = np.concatenate([smaller[is_open[0]], histograms[splits[is_open[1]]] - smaller[is_open[1]]])
+        nodes = pairs[is_open]
+
+    tree, totals, cuts = np.zeros(size, NODE), totals[:size], cuts[:size]
+    tree["children"], tree["feature"] = children[:size], features[owner[cuts]]
+    predictions = label_sum(totals) * unit / ((totals & count_mask) + l2)
+    tree["value"] = np.where(_is_leaf(tree), predictions, np.concatenate(thresholds)[cuts])
+    return tree, leaf
+
+
+def _is_leaf(tree: np.ndarray) -> np.ndarray:
+    return tree["children"][:, 0] == np.arange(len(tree))

@@ -56,6 +56,13 @@ def require_version(spark: SparkSession, path: str, marker: str = "_SUCCESS") ->
     return folder
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A text that changes when the data of ``path`` is replaced: its current location, time and size."""
+    folder = require_version(spark, path)
+    file_system, location = _locate(spark, folder)
+    return f"{folder} {file_system.getFileStatus(location).getModificationTime()} {size_in_bytes(spark, folder)}"
+
+
 def publish(
     df: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = (), **options: str
 ) -> str:
