@@ -25,7 +25,8 @@ _STREAMS = {
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of ``monthwise.plans`` that takes a session and a data folder."""
-    modules = (importlib.import_module(f"{plans.__name__}.{found.name}") for found in pkgutil.iter_modules(plans.__path__))
+    found = pkgutil.iter_modules(plans.__path__, prefix=f"{plans.__name__}.")
+    modules = (importlib.import_module(module.name) for module in found)
     return {
         name: function
         for module in modules
@@ -61,7 +62,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     folders = {"kpi_reports": arguments.reports, "forecast_points": arguments.forecasts}
-    streams = [read_stream(spark, folder, table, arguments.files_per_batch) for table, folder in folders.items() if folder]
+    streams = [read_stream(spark, path, table, arguments.files_per_batch) for table, path in folders.items() if path]
     _STREAMS[arguments.name](*streams, arguments.output, arguments.every).awaitTermination()
 
 
@@ -81,7 +82,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", help="run a batch job")
     run.add_argument("job", choices=sorted(jobs()), metavar="job")
-    run.add_argument("options", nargs="*", type=_option, metavar="name=value", help="the job's options, as JSON or text")
+    run.add_argument("options", nargs="*", type=_option, metavar="name=value", help="job options, as JSON or text")
     run.add_argument("--data", default=".", help="the folder of input tables")
     run.add_argument("--result", help="write the result here instead of showing it: CSV for *.csv, else Parquet")
 

@@ -2,7 +2,7 @@
 
 import math
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -46,6 +46,11 @@ def total(terms: Iterable[Column]) -> Column:
     return reduce(operator.add, terms)
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate a value once and pass it on. Spark shares no subexpressions inside array lambdas."""
+    return F.transform(F.array(value), use)[0]
+
+
 def array_sum(values: ColumnOrName) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 

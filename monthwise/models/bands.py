@@ -14,11 +14,12 @@ a table of trees by band, which is joined to the rows it scores and never broadc
 import time
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.functions.numeric import clip
@@ -27,39 +28,64 @@ from monthwise.models.trees import NODE, Boosting, Forest, apply_tree
 from monthwise.operators.ordering import group_limit
 from monthwise.operators.splits import Fold
 from monthwise.schemas import SERIES_MONTH
-from monthwise.session import task_count
+from monthwise.session import small_table, task_count
 from monthwise.sources.storage import read_parquet
 
 BAND_ROWS_SETTING = "spark.monthwise.bandRows"
-_DEFAULT_BAND_ROWS = 8192
+_DEFAULT_BAND_ROWS = 16_384
 _LEVEL = "m_act_roll12"
-# Levels are counted in buckets 1.6% wide up to about 1e15, which bounds the size of a layout.
+# Levels are counted in buckets 1.6% wide, up to about 1e15. There are 4,401 buckets, which bounds
+# both the counts that are collected and the routes that are broadcast, per fold.
 _BUCKETS_PER_LOG_UNIT, _LAST_BUCKET = 64, 2200
 # Far more tasks than cores, as a group takes seconds and two that share a task wait for each other.
-_TASKS_PER_SLOT = 16
+_TASKS_PER_CORE = 16
+_TREES = "_band long, _part long, tree_no long, nodes binary"
 
 Ensemble = Forest | Boosting
 
 
+@dataclass(frozen=True)
+class Layout:
+    """The first bucket of each band and its number of parts. Lower buckets belong to the first band."""
+
+    starts: Sequence[int]
+    parts: Sequence[int]
+
+    @classmethod
+    def plan(cls, counts: pd.DataFrame, band_rows: int) -> "Layout":
+        """Cut one fold's training rows, counted per bucket, into bands of equal size."""
+        buckets, rows = counts.loc[counts["trained"] > 0, ["_bucket", "trained"]].to_numpy().T
+        band = np.floor((rows.cumsum() - rows / 2) / rows.sum() * np.ceil(rows.sum() / band_rows))
+        _, firsts = np.unique(band, return_index=True)
+        parts = np.maximum(np.rint(np.add.reduceat(rows, firsts) / band_rows), 1)
+        return cls(buckets[firsts].tolist(), parts.astype(int).tolist())
+
+    def routes(self, counts: pd.DataFrame, scored_per_task: int) -> list[tuple]:
+        """Each bucket's band and parts, and how many copies of a part its rows to score call for."""
+        band = np.maximum(np.searchsorted(self.starts, counts["_bucket"], "right") - 1, 0)
+        parts = np.take(self.parts, band)
+        copies = np.maximum(np.ceil(np.bincount(band, counts["scored"])[band] / parts / scored_per_task), 1)
+        return list(zip(counts["fold_no"], counts["_bucket"], band, parts, copies.astype(int)))
+
+
 @dataclass(frozen=True)
 class TreeModel:
-    """A fitted ensemble: its ``layout`` of bands and a table with the ``trees`` of each."""
+    """A fitted ensemble: its layout of bands and a table with the ``trees`` of each."""
 
     features: Sequence[str]
     weight: float
-    layout: DataFrame
+    layout: Layout
     trees: DataFrame
 
     kind = "trees"
 
     def describe(self) -> dict:
-        return {"features": list(self.features), "weight": self.weight}
+        return {"features": list(self.features), "weight": self.weight, "layout": asdict(self.layout)}
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, description: dict) -> "TreeModel":
-        layout = read_parquet(spark, f"{folder}/layout", "_bucket int, _band long, _parts long")
-        trees = read_parquet(spark, f"{folder}/trees", "_band long, _part long, tree_no long, nodes binary")
-        return cls(description["features"], description["weight"], layout, trees)
+        trees = read_parquet(spark, f"{folder}/trees", _TREES)
+        return cls(description["features"], description["weight"], Layout(**description["layout"]), trees)
 
     def transform(self, df: DataFrame, output: str = "prediction") -> DataFrame:
         """Add the prediction. A band with very many rows to score gets several copies of its trees."""
@@ -67,16 +93,16 @@ class TreeModel:
 
         def predict(rows: pa.Table, trees: pa.Table) -> pa.Table:
             x, total = _matrix(rows, features), np.zeros(len(rows))
-            for nodes in trees.sort_by("tree_no")["nodes"]:
-                total += apply_tree(np.frombuffer(nodes.as_buffer(), NODE), x)
+            for i in np.argsort(trees["tree_no"].to_numpy()):
+                total += apply_tree(np.frombuffer(trees["nodes"][i].as_buffer(), NODE), x)
             return rows.select(columns).append_column(output, pa.array(total * weight))
 
-        bucketed = df.withColumn("_bucket", _bucket())
-        demand = bucketed.groupBy("_bucket").agg(F.count("*").alias("_scored")).join(F.broadcast(self.layout), "_bucket")
-        layout = _with_copies(demand, ["_band"])
-        rows = _route(bucketed, layout, ["_bucket"]).select(*columns, *group)
-        trees = self.trees.join(F.broadcast(layout.select("_band", "_copies").distinct()), "_band")
-        trees = trees.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)))
+        placed = df.select(*columns, _bucket())
+        counts = _count_buckets(placed.select("_bucket", F.lit(0).alias("fold_no"), F.lit(False).alias("is_train")))
+        routes = _routes(df.sparkSession, counts, {0: self.layout}).drop("fold_no")
+        rows = _route(placed, routes, ["_bucket"]).select(*columns, *group)
+        trees = self.trees.join(routes.select("_band", "_copies").distinct().hint("broadcast"), "_band")
+        trees = trees.withColumn("_copy", F.explode(_every_copy()))
         rows, trees = (side.repartition(task_count(df.sparkSession), *group).groupBy(*group) for side in (rows, trees))
         return rows.cogroup(trees).applyInArrow(predict, df.withColumn(output, F.lit(None).cast("double")).schema)
 
@@ -90,16 +116,12 @@ def fit(examples: Examples, ensemble: Ensemble, folder: str) -> TreeModel:
         keys = rows.select(group).take([0] * len(nodes))
         return keys.append_column("tree_no", pa.array(range(len(nodes)))).append_column("nodes", nodes)
 
-    placed = examples.training.withColumns({"_bucket": _bucket(), "is_train": F.lit(True), "fold_no": F.lit(0)})
-    every_bucket = spark.range(-_LAST_BUCKET, _LAST_BUCKET + 1, numPartitions=1).selectExpr(
-        "int(id) AS _bucket", "false AS is_train", "0 AS fold_no"
+    routed, layouts = _plan_and_route(examples.in_folds([examples.holdout_fold]).where("is_train"))
+    _spread(routed.select(*group, "actual", *features), group).applyInArrow(grow, _TREES).write.parquet(
+        f"{folder}/trees"
     )
-    planned = _plan_bands(placed.select(*every_bucket.columns).union(every_bucket))
-    planned.select("_bucket", "_band", "_parts").write.parquet(f"{folder}/layout")
-    routed = _route(placed, read_parquet(spark, f"{folder}/layout"), ["_bucket"]).select(*group, "actual", *features)
-    trees = _spread(routed, group).applyInArrow(grow, "_band long, _part long, tree_no long, nodes binary")
-    trees.write.parquet(f"{folder}/trees")
-    return TreeModel.load(spark, folder, {"features": features, "weight": ensemble.weight(ensemble.trees)})
+    trees = read_parquet(spark, f"{folder}/trees", _TREES)
+    return TreeModel(features, ensemble.weight(ensemble.trees), layouts[0], trees)
 
 
 def cross_predict(
@@ -108,6 +130,7 @@ def cross_predict(
     """Fit every ensemble on every fold and predict its test rows, without keeping any tree.
 
     Ensembles that differ only in their number of trees are read off the largest one as it grows.
+    A part with very many test rows is fitted once per copy, with identical results.
     """
     names_by_size = defaultdict(lambda: defaultdict(list))
     for name, ensemble in ensembles.items():
@@ -130,67 +153,60 @@ def cross_predict(
                 results.append(pa.table({column: scored[column] for column in kept} | added))
         return pa.concat_tables(results)
 
-    placed = examples.in_folds(folds).withColumn("_bucket", _bucket())
-    layout = _with_copies(_plan_bands(placed), ["fold_no", "_band"])
-    is_train, group = F.col("is_train"), ["_run", "fold_no", "_band", "_part", "_copy"]
-    copies = F.when(is_train, F.sequence(F.lit(0), F.col("_copies") - 1)).otherwise(F.array("_copy"))
+    routed, _ = _plan_and_route(examples.in_folds(folds))
+    is_train, task = F.col("is_train"), ["_run", "_band", "_part", "_copy"]
     work = (
-        _route(placed, layout, ["fold_no", "_bucket"])
-        .withColumn("_copy", F.explode(copies))
+        routed.withColumn("_copy", F.explode(F.when(is_train, _every_copy()).otherwise(F.array("_copy"))))
         .withColumn("_is_scored", ~is_train | (F.lit(in_sample) & (F.col("_copy") == 0)))
         .withColumn("_run", F.explode(F.sequence(F.lit(0), F.lit(len(runs) - 1))))
-        .select(*dict.fromkeys([*group, *kept, *features, "_is_scored"]))
+        .select(*task, *kept, *features, "_is_scored")
     )
-    schema = work.select(*kept).schema.toNullable().add("learner", "string").add("prediction", "double")
-    return _spread(work, group).applyInArrow(grow_and_predict, schema.add("seconds", "double"))
+    schema = f"{work.select(*kept).schema.toNullable().toDDL()}, learner string, prediction double, seconds double"
+    return _spread(work, ["fold_no", *task]).applyInArrow(grow_and_predict, schema)
 
 
 def _bucket() -> Column:
-    logarithm = F.signum(_LEVEL) * F.log1p(F.abs(_LEVEL))
-    return F.floor(clip(F.coalesce(logarithm, F.lit(0.0)) * _BUCKETS_PER_LOG_UNIT, -_LAST_BUCKET, _LAST_BUCKET)).cast("int")
+    logarithm = F.coalesce(F.signum(_LEVEL) * F.log1p(F.abs(_LEVEL)), F.lit(0.0))
+    return F.floor(clip(logarithm * _BUCKETS_PER_LOG_UNIT, -_LAST_BUCKET, _LAST_BUCKET)).alias("_bucket")
 
 
-def _plan_bands(placed: DataFrame) -> DataFrame:
-    """Per fold and bucket: its band, the band's number of hash parts, and the bucket's rows to score.
+def _every_copy() -> Column:
+    return F.sequence(F.lit(0), F.col("_copies") - 1)
 
-    Only a fold's training rows shape its bands. Buckets without any join the nearest band below.
-    """
-    band_rows = int(placed.sparkSession.conf.get(BAND_ROWS_SETTING, str(_DEFAULT_BAND_ROWS)))
+
+def _count_buckets(placed: DataFrame) -> dict[int, pd.DataFrame]:
+    """Per fold, the numbers of rows to train on and to score in each bucket."""
     counts = placed.groupBy("fold_no", "_bucket").agg(
-        F.count_if("is_train").alias("_trained"), F.count_if(~F.col("is_train")).alias("_scored")
-    )
-    fold, trained = Window.partitionBy("fold_no"), F.col("_trained")
-    upwards, total = fold.orderBy("_bucket"), F.sum(trained).over(fold)
-    own_band = F.when(trained > 0, F.floor((F.sum(trained).over(upwards) - trained / 2) / total * F.ceil(total / band_rows)))
-    band_size = F.sum(trained).over(Window.partitionBy("fold_no", "_band"))
-    return (
-        counts.withColumn("_band", own_band)
-        .withColumn("_band", F.coalesce(F.max("_band").over(upwards), F.min("_band").over(fold)))
-        .dropna(subset=["_band"])
-        .withColumn("_parts", F.greatest(F.round(band_size / band_rows).cast("long"), F.lit(1)))
-        .drop("_trained")
+        F.count_if("is_train").alias("trained"), F.count_if(~F.col("is_train")).alias("scored")
     )
+    return dict(iter(counts.toArrow().to_pandas().sort_values("_bucket").groupby("fold_no")))
 
 
-def _with_copies(layout: DataFrame, band: Sequence[str]) -> DataFrame:
-    """Add how many tasks each part of a band needs for its rows to score."""
-    per_part = F.sum("_scored").over(Window.partitionBy(*band)) / F.col("_parts")
-    copies = F.greatest(F.ceil(per_part / group_limit(layout.sparkSession)), F.lit(1))
-    return layout.withColumn("_copies", copies).drop("_scored")
+def _plan_and_route(in_folds: DataFrame) -> tuple[DataFrame, dict[int, Layout]]:
+    """Lay out each fold's bands from its training rows alone. Folds without any drop out."""
+    spark, placed = in_folds.sparkSession, in_folds.select("*", _bucket())
+    counts, band_rows = _count_buckets(placed), int(spark.conf.get(BAND_ROWS_SETTING, str(_DEFAULT_BAND_ROWS)))
+    layouts = {fold_no: Layout.plan(own, band_rows) for fold_no, own in counts.items() if own["trained"].any()}
+    return _route(placed, _routes(spark, counts, layouts), ["fold_no", "_bucket"]), layouts
 
 
-def _route(rows: DataFrame, layout: DataFrame, keys: list[str]) -> DataFrame:
-    """Add each row's band, and deal it to a part and copy. A layout has at most one row per fold and bucket."""
+def _routes(spark: SparkSession, counts: Mapping[int, pd.DataFrame], layouts: Mapping[int, Layout]) -> DataFrame:
+    limit, folds = group_limit(spark), counts.keys() & layouts.keys()
+    rows = [row for fold_no in folds for row in layouts[fold_no].routes(counts[fold_no], limit)]
+    return small_table(spark, rows, "fold_no int, _bucket long, _band long, _parts long, _copies long")
+
+
+def _route(rows: DataFrame, routes: DataFrame, keys: list[str]) -> DataFrame:
+    """Add each row's band, and deal it to one of the band's parts and copies."""
     identity = [name for name in ("position", *SERIES_MONTH) if name in rows.columns]
-    dealt = {"_part": F.pmod(F.xxhash64(*identity), "_parts")}
-    if "_copies" in layout.columns:
-        dealt["_copy"] = F.pmod(F.hash(*identity), "_copies")
-    return rows.join(F.broadcast(layout), keys).withColumns(dealt)
+    return rows.join(F.broadcast(routes), keys).withColumns(
+        {"_part": F.pmod(F.xxhash64(*identity), "_parts"), "_copy": F.pmod(F.hash(*identity), "_copies")}
+    )
 
 
-def _spread(rows: DataFrame, group: Sequence[str]):
+def _spread(rows: DataFrame, group: Sequence[str]) -> GroupedData:
     spark = rows.sparkSession
-    tasks = max(task_count(spark), _TASKS_PER_SLOT * spark.sparkContext.defaultParallelism)
+    tasks = max(task_count(spark), _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
     return rows.repartition(tasks, *group).groupBy(*group)
 
 

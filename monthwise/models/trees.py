@@ -4,7 +4,7 @@
 column per example.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,8 +30,8 @@ class Forest:
         random, binned = np.random.default_rng(self.seed), [_bin(values) for values in x]
         for _ in range(self.trees):
             rows, copies = np.unique(random.integers(len(y), size=len(y)), return_counts=True)
-            sample, features = [(limits, bins[rows]) for limits, bins in binned], random.permutation(len(x))
-            tree, _ = _grow_tree(sample, features, y[rows], copies, self.depth, self.min_leaf, self.min_split)
+            sample = {i: (binned[i][0], binned[i][1][rows]) for i in random.permutation(len(x))}
+            tree, _ = _grow(_Histograms(sample, y[rows], copies, self.min_leaf), self.depth, self.min_split)
             np.clip(tree["value"], y.min(), y.max(), out=tree["value"], where=_is_leaf(tree))
             yield tree
 
@@ -55,19 +55,15 @@ class Boosting:
 
     def grow(self, x: np.ndarray, y: np.ndarray) -> Iterator[np.ndarray]:
         random, binned = np.random.default_rng(self.seed), [_bin(values) for values in x]
-        start = y.mean()
-        residual = y - start
-        for _ in range(self.trees):
-            features = random.permutation(len(x))[: max(1, int(self.column_share * len(x)))]
+        residual = y - y.mean()
+        for number in range(self.trees):
+            sample = {i: binned[i] for i in random.permutation(len(x))[: max(1, int(self.column_share * len(x)))]}
             copies = np.ones(len(y), int)
             copies[random.choice(len(y), int((1 - self.row_share) * len(y)), replace=False)] = 0
-            tree, leaf = _grow_tree(
-                binned, features, residual, copies, self.depth, l1=self.l1_penalty, l2=self.l2_penalty
-            )
+            tree, leaf = _grow(_Histograms(sample, residual, copies, 1, self.l1_penalty, self.l2_penalty), self.depth)
             step = self.learning_rate * tree["value"]
             residual -= step.take(leaf)
-            np.copyto(tree["value"], start + step, where=_is_leaf(tree))
-            start = 0.0
+            np.copyto(tree["value"], step if number else step + y.mean(), where=_is_leaf(tree))
             yield tree
 
     def weight(self, trees: int) -> float:
@@ -86,6 +82,10 @@ def apply_tree(tree: np.ndarray, x: np.ndarray) -> np.ndarray:
         node = below
 
 
+def _is_leaf(tree: np.ndarray) -> np.ndarray:
+    return tree["children"][:, 0] == np.arange(len(tree))
+
+
 def _bin(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The upper limits of a feature's bins, the last of which stays empty, and each example's bin.
 
@@ -93,95 +93,105 @@ def _bin(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     few very large series, which dominate the error, are not lumped together.
     """
     distinct, counts = np.unique(values, return_counts=True)
-    thresholds = distinct[:-1] / 2 + distinct[1:] / 2
+    limits = distinct[:-1] / 2 + distinct[1:] / 2
     if len(distinct) > BINS:
         gaps = np.sqrt(np.diff(distinct))
         progress = np.cumsum(counts[:-1] / counts[:-1].sum() + gaps / gaps.sum()) / 2
-        thresholds = np.unique(thresholds[progress.searchsorted(np.arange(1, BINS) / BINS)])
-    return np.append(thresholds, [np.inf, np.inf]), thresholds.searchsorted(values)
-
-
-def _grow_tree(
-    binned: Sequence[tuple],
-    features: np.ndarray,
-    target: np.ndarray,
-    copies: np.ndarray,
-    depth: int | None,
-    min_leaf: int = 1,
-    min_split: int = 2,
-    l1: float = 0.0,
-    l2: float = 0.0,
-) -> tuple[np.ndarray, np.ndarray]:
-    """Grow one tree on ``copies`` of each example, a level at a time. Also returns each example's leaf."""
-    thresholds, bins = zip(*(binned[feature] for feature in features))
-    widths = np.array([len(cuts) for cuts in thresholds])
-    ends, owner, examples = widths.cumsum(), np.arange(len(widths)).repeat(widths), np.arange(len(target))
-    slots = np.add(bins, (ends - widths)[:, None])
-
-    # One integer holds a count in its low bits and a fixed-point sum of labels above them. A single
-    # histogram then gives both, and a node's histogram is exactly its parent's less its sibling's.
-    bits = int(copies.sum()).bit_length()
-    count_mask, unit = (1 << bits) - 1, (np.abs(target) * copies).sum() / 2 ** (62 - bits) or 1.0
-    packed = ((np.rint(target / unit).astype(np.int64) << bits) + 1) * copies
-    shrinkage = 1 / np.maximum(np.arange(copies.sum() + 1) + l2, 1)
-    shrinkage[:min_leaf] = -np.inf
-
-    def label_sum(totals: np.ndarray) -> np.ndarray:
-        sums = (totals >> bits).astype(float)
-        return sums - sums.clip(-l1 / unit, l1 / unit) if l1 else sums
-
-    def score(totals: np.ndarray) -> np.ndarray:
-        return (label_sum(totals) ** 2 + 1e-9) * shrinkage.take(totals & count_mask)
-
-    def tally(rows: np.ndarray, place: np.ndarray, nodes: int) -> np.ndarray:
-        histograms = np.zeros((nodes, ends[-1]), np.int64)
-        cells = slots.take(rows, axis=1) + place * ends[-1]
-        np.add.at(histograms.ravel(), cells.ravel(), np.concatenate([packed.take(rows)] * len(slots)))
+        limits = np.unique(limits[progress.searchsorted(np.arange(1, BINS) / BINS)])
+    return np.append(limits, [np.inf, np.inf]), limits.searchsorted(values)
+
+
+class _Histograms:
+    """Totals of one tree's examples per node and slot, where the slots are all features' bins in a row.
+
+    A total is one integer, with a count in its low bits and a fixed-point sum of labels above them.
+    One histogram thus gives both, and a node's histogram is exactly its parent's less its sibling's.
+    """
+
+    def __init__(
+        self, binned: Mapping[int, tuple], y: np.ndarray, copies: np.ndarray, min_leaf: int, l1=0.0, l2=0.0
+    ):
+        limits, bins = zip(*binned.values())
+        widths = np.array([len(own) for own in limits])
+        self.limits, self.features = np.concatenate(limits), np.repeat(list(binned), widths)
+        self.examples = np.arange(len(y))
+        self._spare = widths.cumsum() - 1
+        self._slots = np.add(bins, (widths.cumsum() - widths)[:, None])
+        self._row_start = (np.arange(len(widths)) * len(y)).repeat(widths)
+
+        self._bits = int(copies.sum()).bit_length()
+        self._unit = (np.abs(y) * copies).sum() / 2 ** (62 - self._bits) or 1.0
+        self.totals = ((np.rint(y / self._unit).astype(np.int64) << self._bits) + 1) * copies
+        self._l1, self._shrinkage = l1 / self._unit, 1 / np.maximum(np.arange(copies.sum() + 1) + l2, 1)
+        self._gain = np.append(np.full(min_leaf, -np.inf), self._shrinkage[min_leaf:])
+
+    def tally(self, examples: np.ndarray, node: np.ndarray, nodes: int) -> np.ndarray:
+        """One histogram for each of so many nodes, from some examples and the node of each."""
+        histograms = np.zeros((nodes, len(self.limits)), np.int64)
+        cells = self._slots.take(examples, axis=1) + node * len(self.limits)
+        np.add.at(histograms.ravel(), cells.ravel(), np.concatenate([self.totals.take(examples)] * len(cells)))
         return histograms
 
-    def best_cuts(histograms: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        # Each feature's spare last bin takes the running sum back to zero. Empty bins are skipped.
-        histograms[:, ends - 1] = -totals[:, None]
-        cells = np.flatnonzero(histograms != 0)
-        bounds = cells.searchsorted(np.arange(len(totals) + 1) * ends[-1])
-        starts, lengths, left = bounds[:-1], np.diff(bounds), histograms.take(cells).cumsum()
-        scores = score(left) + score(totals.repeat(lengths) - left)
-        winners = np.flatnonzero(scores == np.maximum.reduceat(scores, starts).repeat(lengths))
-        best = winners[winners.searchsorted(starts)]
-        return cells[best] % ends[-1], np.array([left[best], totals - left[best]])
-
-    depth = depth or len(target)
-    totals, cuts = np.zeros((2, min(2 * len(target), 2 << depth)), np.int64)
-    children, totals[0], size = np.arange(len(totals)).repeat(2).reshape(-1, 2), packed.sum(), 1
-    leaf, nodes = np.zeros_like(examples), np.arange(1)
-    histograms = tally(examples, leaf, 1)
+    def best_cuts(self, histograms: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which nodes gain from a split, the last slot that goes left in each, and the left child's total."""
+        # Each feature's spare bin takes the running sum back to zero, so one sum serves all features and nodes.
+        histograms[:, self._spare] = -totals[:, None]
+        (cells,) = (histograms.ravel() != 0).nonzero()
+        bounds = cells.searchsorted(np.arange(0, histograms.size + 1, len(self.limits)))
+        starts, lengths, left = bounds[:-1], bounds[1:] - bounds[:-1], histograms.take(cells).cumsum()
+        scores = self._score(left) + self._score(totals.repeat(lengths) - left)
+        highest = np.maximum.reduceat(scores, starts)
+        (gaining,) = (highest > self._score(totals) * (1 + 1e-13) + 1).nonzero()
+        (winners,) = (scores == highest.repeat(lengths)).nonzero()
+        best = winners[winners.searchsorted(starts[gaining])]
+        return gaining, cells[best] % len(self.limits), left[best]
+
+    def goes_right(self, cuts: np.ndarray) -> np.ndarray:
+        """Whether each example lies beyond the slot given for it."""
+        return self._slots.take(self._row_start.take(cuts) + self.examples) > cuts
+
+    def predict(self, totals: np.ndarray) -> np.ndarray:
+        return self._unit * self._label_sum(totals) * self._shrinkage.take(totals & (1 << self._bits) - 1)
+
+    def _label_sum(self, totals: np.ndarray) -> np.ndarray:
+        sums = (totals >> self._bits).astype(float)
+        return np.copysign(np.maximum(np.abs(sums) - self._l1, 0), sums) if self._l1 else sums
+
+    def _score(self, totals: np.ndarray) -> np.ndarray:
+        """By how much a leaf lowers the penalised error; minus infinity if it is too small."""
+        return (self._label_sum(totals) ** 2 + 1e-9) * self._gain.take(totals & (1 << self._bits) - 1)
+
+
+def _grow(data: _Histograms, depth: int | None, min_split: int = 2) -> tuple[np.ndarray, np.ndarray]:
+    """Grow one tree, a whole level at a time. Returns it with each example's leaf."""
+    depth = depth or len(data.examples)
+    totals, cuts = np.zeros((2, min(2 * len(data.examples), 2 << depth)), np.int64)
+    children = np.arange(len(totals)).repeat(2).reshape(-1, 2)
+    totals[0], size, frontier, node = data.totals.sum(), 1, np.arange(1), np.zeros_like(data.examples)
+    histograms = data.tally(data.examples, node, 1)
     for level in range(1, depth + 1):
-        cut, halves = best_cuts(histograms, totals[nodes])
-        splits = np.flatnonzero(score(halves).sum(axis=0) > score(totals[nodes]) * (1 + 1e-13) + 1)
-        pairs = np.arange(size, size + 2 * len(splits)).reshape(2, -1)
-        totals[pairs], cuts[nodes[splits]], children[nodes[splits]] = halves[:, splits], cut[splits], pairs.T
+        gaining, cut, left = data.best_cuts(histograms, totals[frontier])
+        parents, pairs = frontier[gaining], np.arange(size, size + 2 * len(gaining)).reshape(2, -1)
+        totals[pairs], cuts[parents], children[parents] = (left, totals[parents] - left), cut, pairs.T
         size += pairs.size
-        own_slot = slots.take((owner.take(cuts[:size]) * len(examples)).take(leaf) + examples)
-        leaf = children.take(2 * leaf + (own_slot > cuts.take(leaf)))
+        node = children.take(2 * node + data.goes_right(cuts.take(node)))
+        if level == depth:
+            break
 
-        counts = np.bincount(leaf, minlength=size)
+        # Only the smaller of two siblings is tallied.
+        counts = np.bincount(node, minlength=size)
         pairs = np.where(counts[pairs[0]] <= counts[pairs[1]], pairs, pairs[::-1])
-        is_open = counts[pairs] >= max(min_split, 2 * min_leaf)
-        if level == depth or not is_open.any():
+        is_open = counts[pairs] >= min_split
+        frontier = pairs[is_open]
+        if not len(frontier):
             break
         place = np.full(size, -1)
-        place[pairs[0]] = np.arange(len(splits))
-        rows = np.flatnonzero((place >= 0).take(leaf))
-        smaller = tally(rows, place.take(leaf.take(rows)), len(splits))
-        histograms = np.concatenate([smaller[is_open[0]], histograms[splits[is_open[1]]] - smaller[is_open[1]]])
-        nodes = pairs[is_open]
-
-    tree, totals, cuts = np.zeros(size, NODE), totals[:size], cuts[:size]
-    tree["children"], tree["feature"] = children[:size], features[owner[cuts]]
-    predictions = label_sum(totals) * unit / ((totals & count_mask) + l2)
-    tree["value"] = np.where(_is_leaf(tree), predictions, np.concatenate(thresholds)[cuts])
-    return tree, leaf
-
-
-def _is_leaf(tree: np.ndarray) -> np.ndarray:
-    return tree["children"][:, 0] == np.arange(len(tree))
+        place[pairs[0]] = np.arange(len(parents))
+        (examples,) = (place >= 0).take(node).nonzero()
+        smaller = data.tally(examples, place.take(node.take(examples)), len(parents))
+        histograms = np.concatenate([smaller[is_open[0]], histograms[gaining[is_open[1]]] - smaller[is_open[1]]])
+
+    tree = np.zeros(size, NODE)
+    tree["children"], tree["feature"] = children[:size], data.features[cuts[:size]]
+    tree["value"] = np.where(_is_leaf(tree), data.predict(totals[:size]), data.limits[cuts[:size]])
+    return tree, node

@@ -13,6 +13,7 @@ from monthwise.functions.text import month_from_parts, parse_month, parse_number
 from monthwise.operators.joins import lookup
 from monthwise.operators.quantiles import exact_medians
 from monthwise.schemas import ACTUALS, MEASURES, SERIES, SOURCE, TARGETS
+from monthwise.session import materialize
 
 COMMON_END_DATE = datetime.date(2017, 3, 31)
 LOG_THRESHOLD = 1000
@@ -44,16 +45,23 @@ def coerce_numeric(df: DataFrame) -> DataFrame:
 
 def nonzero_medians(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per fully named group, ``<column>_median`` of each column's finite values other than zero."""
-    return exact_medians(df.dropna(subset=list(keys)), keys, {f"{c}_median": nonzero(c) for c in columns})
+    values = {f"{name}_median": nonzero(name) for name in columns}
+    return materialize(exact_medians(df.dropna(subset=list(keys)), keys, values))
 
 
 def impute_targets(df: DataFrame, keys: Sequence[str] = SERIES, replace_zeros: bool = False) -> DataFrame:
-    """Fill null targets with their series' median nonzero target. Zeros stay unless asked otherwise."""
-    targets = [name for name in TARGETS if name in df.columns]
+    """Fill null targets with their series' median nonzero target. Zeros stay unless asked otherwise.
+
+    Rows are wide and few lack a target, so only those go through the join.
+    """
+    targets = {name: nonzero(name) if replace_zeros else F.col(name) for name in TARGETS if name in df.columns}
     if not targets:
         return df
-    filled = {name: F.coalesce(nonzero(name) if replace_zeros else name, f"{name}_median") for name in targets}
-    return lookup(df, nonzero_medians(df, keys, targets), keys, "left").withColumns(filled).select(df.columns)
+    lacks_target = F.exists(F.array(*targets.values()), F.isnull)
+    filled = lookup(df.where(lacks_target), nonzero_medians(df, keys, list(targets)), keys, "left").withColumns(
+        {name: F.coalesce(target, f"{name}_median") for name, target in targets.items()}
+    )
+    return df.where(~lacks_target).unionByName(filled.select(df.columns))
 
 
 def replace_zero_targets(df: DataFrame, units: Sequence[str] = (PERCENT_UNIT, COUNT_UNIT)) -> DataFrame:

@@ -15,6 +15,9 @@ def lookup(
     shuffle. A plain equi-join to an aggregate reuses the aggregate's partitioning and so sends a
     hot key to one task. Null-safe keys give the small side a shuffle of its own, which keeps the
     split possible. They also mean that null matches null.
+
+    A table that may be small is best materialized first: Spark then knows its size and, if that is
+    below its threshold, broadcasts it without shuffling the rows at all.
     """
     if not keys:
         return with_totals(rows, table)

@@ -37,7 +37,7 @@ def with_positions(df: DataFrame, order: Sequence[ColumnOrName], name: str) -> t
     """Number all rows from 1 in the given order, and count them.
 
     One distributed sort numbers the rows within each range; the ranges' sizes give the offsets.
-    The sorted rows are checkpointed, since a second evaluation could choose other ranges.
+    The sorted rows are written out, since a second evaluation could choose other ranges.
     """
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
     stored = materialize(ordered.withColumn(name, F.monotonically_increasing_id()))

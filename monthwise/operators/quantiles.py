@@ -5,7 +5,7 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.functions.numeric import ColumnOrName, column, is_finite
+from monthwise.functions.numeric import ColumnOrName, column, finite
 from monthwise.operators.joins import lookup
 from monthwise.operators.ordering import has_hot_group, with_running_total
 from monthwise.session import materialize
@@ -20,12 +20,12 @@ _MARGIN = 5 / _SKETCH_ACCURACY
 def exact_quantiles(
     df: DataFrame, keys: Sequence[str], value: ColumnOrName, levels: Mapping[str, float]
 ) -> DataFrame:
-    """One row per group with a finite value, and one column per named probability in ``levels``.
+    """One row per group, and one column per named probability in ``levels``, over the finite values.
 
     Spark's ``percentile`` holds a group's values in one task's memory, so it is used only when all
     groups are small. Otherwise the wanted positions are read from running counts of the values.
     """
-    values = df.select(*keys, column(value).cast("double").alias("_value")).where(is_finite("_value"))
+    values = df.select(*keys, finite(column(value).cast("double")).alias("_value"))
     if not has_hot_group(values, keys):
         found = values.groupBy(*keys).agg(F.percentile("_value", list(levels.values())).alias("_found"))
         return found.select(*keys, *[F.col("_found")[i].alias(name) for i, name in enumerate(levels)])
@@ -52,16 +52,16 @@ def _counts_near(values: DataFrame, keys: Sequence[str], levels: Collection[floa
     """
     edges = [min(1.0, max(0.0, level + side)) for level in sorted(levels) for side in (-_MARGIN, _MARGIN)]
     brackets = values.groupBy(*keys).agg(
-        F.count("*").alias("_size"), F.percentile_approx("_value", edges, _SKETCH_ACCURACY).alias("_edges")
+        F.count("_value").alias("_size"), F.percentile_approx("_value", edges, _SKETCH_ACCURACY).alias("_edges")
     )
     value, edge = F.col("_value"), F.col("_edges")
-    moved = F.when(F.col("_size") < _SKETCH_ACCURACY, value)
+    moved = F.when(value.isNull() | (F.col("_size") < _SKETCH_ACCURACY), value)
     for low in range(0, len(edges), 2):
         moved = moved.when(value <= edge[low + 1], F.greatest(value, edge[low]))
     return (
         lookup(values, materialize(brackets), keys)
         .groupBy(*keys, "_size", moved.otherwise(edge[len(edges) - 1]).alias("_value"))
-        .agg(F.count("*").alias("_copies"))
+        .agg(F.count(value).alias("_copies"))
     )
 
 

@@ -56,7 +56,7 @@ def box_stats(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     reach = WHISKER_REACH * (q3 - q1)
     inside = value.between(q1 - reach - _EDGE_TOLERANCE, q3 + reach + _EDGE_TOLERANCE)
     return (
-        lookup(_finite(values), exact_quantiles(values, keys, "value", QUARTILES), keys)
+        lookup(_finite(values), materialize(exact_quantiles(values, keys, "value", QUARTILES)), keys)
         .groupBy(*keys)
         .agg(
             F.count("*").alias("n"),
@@ -71,9 +71,8 @@ def box_stats(values: DataFrame, keys: Sequence[str]) -> DataFrame:
 def histogram(values: DataFrame, keys: Sequence[str], bins: int) -> DataFrame:
     """Counts in equal-width bins between each group's extremes, empty bins included."""
     padding = F.when(varies("value"), 0.0).otherwise(0.5)
-    ranges = _finite(values).groupBy(*keys).agg(
-        (F.min("value") - padding).alias("low"), (F.max("value") + padding).alias("high")
-    )
+    extremes = (F.min("value") - padding).alias("low"), (F.max("value") + padding).alias("high")
+    ranges = materialize(_finite(values).groupBy(*keys).agg(*extremes))
     low, span = F.col("low"), F.col("high") - F.col("low")
     bin_no = F.least(F.floor(bins * (F.col("value") - low) / span + _EDGE_TOLERANCE), F.lit(bins - 1))
     counts = lookup(_finite(values), ranges, keys).groupBy(*keys, bin_no.cast("int").alias("bin_no")).count()
@@ -91,7 +90,7 @@ def density(values: DataFrame, keys: Sequence[str], points: int) -> DataFrame:
 
     Each value adds to the grid points within its kernel's reach, and the sums combine before the shuffle.
     """
-    grids = (
+    grids = materialize(
         _finite(values)
         .groupBy(*keys)
         .agg(

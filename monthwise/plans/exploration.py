@@ -1,12 +1,14 @@
 """The exploratory study of the panel: quality, coverage, distributions and hypothesis tests."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.functions.numeric import finite, log_scale
 from monthwise.functions.rules import COUNT_UNIT, unit_label
 from monthwise.operators import profiling, shapes, significance, targets
-from monthwise.operators.cleaning import apply_cutoff, unpivot_measures
+from monthwise.operators.cleaning import apply_cutoff, select_series, unpivot_measures
 from monthwise.operators.ordering import keep_top_groups, value_counts
 from monthwise.schemas import MEASURES, SERIES_MONTH, SOURCE
 from monthwise.session import concurrently, materialize, run_folder, small_table
@@ -57,6 +59,13 @@ def top_agency_timelines(spark: SparkSession, data_dir: str, agencies: int = 10)
     )
 
 
+def indicator_timelines(
+    spark: SparkSession, data_dir: str, indicator: str, agencies: Sequence[str] | None = None
+) -> DataFrame:
+    """Extract the actuals and targets of one indicator in time order, for some or all agencies."""
+    return select_series(_reports(spark, data_dir), indicator, agencies).orderBy("agency_name", "yyyy_mm")
+
+
 def top_indicators_per_agency(spark: SparkSession, data_dir: str, indicators: int = 10) -> DataFrame:
     """List each agency's most often reported indicators."""
     return profiling.top_indicators_per_agency(_reports(spark, data_dir), indicators)

@@ -5,6 +5,7 @@ WITH placed AS (
     WHERE agency_name IS NOT NULL
 )
 SELECT agency_name, unit, measure, count(*) AS n, q[1] AS q1, q[2] AS q2, q[3] AS q3,
-    min(x) FILTER (inside) AS whisker_low, max(x) FILTER (inside) AS whisker_high, count(*) FILTER (NOT inside) AS outliers
+    min(x) FILTER (inside) AS whisker_low, max(x) FILTER (inside) AS whisker_high,
+    count(*) FILTER (NOT inside) AS outliers
 FROM placed
 GROUP BY ALL

@@ -6,8 +6,10 @@ WITH used AS (
     QUALIFY NOT coalesce(isfinite(lower_bound) AND isfinite(upper_bound), false)
 )
 SELECT point_id,
-    CASE WHEN model_name IN ('trend_season', 'sarima') THEN 'share' WHEN steps = 1 THEN 'single' ELSE 'spread' END AS margin_rule,
+    CASE WHEN model_name IN ('trend_season', 'sarima') THEN 'share' WHEN steps = 1 THEN 'single'
+        ELSE 'spread' END AS margin_rule,
     prediction,
-    CASE margin_rule WHEN 'share' THEN 0.1 * abs(prediction) WHEN 'single' THEN 0.15 * abs(prediction) ELSE 1.2 * spread END AS margin,
+    CASE margin_rule WHEN 'share' THEN 0.1 * abs(prediction) WHEN 'single' THEN 0.15 * abs(prediction)
+        ELSE 1.2 * spread END AS margin,
     greatest(0, prediction - margin) AS lower_bound, greatest(0, prediction + margin) AS upper_bound
 FROM used

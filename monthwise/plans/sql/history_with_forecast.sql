@@ -15,5 +15,6 @@ SELECT agency_name, indicator_name,
     row_number() OVER (PARTITION BY agency_name, indicator_name ORDER BY yyyy_mm, kind = 'forecast', id) AS seq,
     yyyy_mm, kind, model_name,
     if(isfinite(amount), amount, NULL) AS amount, if(isfinite(target), target, NULL) AS target,
-    if(isfinite(lower_bound), lower_bound, NULL) AS lower_bound, if(isfinite(upper_bound), upper_bound, NULL) AS upper_bound
+    if(isfinite(lower_bound), lower_bound, NULL) AS lower_bound,
+    if(isfinite(upper_bound), upper_bound, NULL) AS upper_bound
 FROM (FROM actuals UNION ALL BY NAME FROM forecasts)

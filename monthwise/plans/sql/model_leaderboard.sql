@@ -3,7 +3,8 @@ WITH entries AS (
         arg_max(test_mae, model_id) AS mae
     FROM model_registry WHERE isfinite(test_mae) GROUP BY model_name
     UNION ALL
-    SELECT 'backtest', model_type, model_name, avg(mae) FROM eval_results WHERE isfinite(mae) GROUP BY model_type, model_name
+    SELECT 'backtest', model_type, model_name, avg(mae)
+    FROM eval_results WHERE isfinite(mae) GROUP BY model_type, model_name
 ),
 ranked AS (SELECT *, row_number() OVER (ORDER BY mae, source_name, family, model_name)::INT AS mae_rank FROM entries)
 SELECT *,

@@ -1,7 +1,8 @@
 WITH newest AS (
     SELECT model_name, stage, params FROM model_registry
     WHERE stage IN ('Baseline', 'Tuned')
-    QUALIFY model_id = max(model_id) OVER (PARTITION BY model_name, stage) AND count(DISTINCT stage) OVER (PARTITION BY model_name) = 2
+    QUALIFY model_id = max(model_id) OVER (PARTITION BY model_name, stage)
+        AND count(DISTINCT stage) OVER (PARTITION BY model_name) = 2
 ),
 entries AS (SELECT model_name, stage, unnest(params) AS entry, generate_subscripts(params, 1) AS place FROM newest)
 SELECT model_name, entry.param AS param,

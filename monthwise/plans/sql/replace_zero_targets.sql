@@ -4,7 +4,8 @@ WITH targets AS (
     FROM kpi_reports
 ),
 medians AS (
-    SELECT indicator_unit, indicator_name, median(nullif(monthly, 0)) AS usual_monthly, median(nullif(ytd, 0)) AS usual_ytd
+    SELECT indicator_unit, indicator_name, median(nullif(monthly, 0)) AS usual_monthly,
+        median(nullif(ytd, 0)) AS usual_ytd
     FROM targets GROUP BY ALL
 )
 SELECT report_id,

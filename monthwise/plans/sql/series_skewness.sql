@@ -15,7 +15,9 @@ skews AS (
     HAVING n >= 3 AND min(x) < max(x)
 )
 SELECT *,
-    max_actual > 1000 AND row_number() OVER (sizes ORDER BY round(improvement, 9) DESC, agency_name, indicator_name) <= 5 AS most_improved,
-    max_actual > 1000 AND row_number() OVER (sizes ORDER BY round(improvement, 9), agency_name, indicator_name) <= 5 AS least_improved
+    max_actual > 1000 AND row_number()
+        OVER (sizes ORDER BY round(improvement, 9) DESC, agency_name, indicator_name) <= 5 AS most_improved,
+    max_actual > 1000 AND row_number() OVER (sizes ORDER BY round(improvement, 9), agency_name, indicator_name) <= 5
+        AS least_improved
 FROM skews
 WINDOW sizes AS (PARTITION BY max_actual > 1000)

@@ -1,6 +1,7 @@
 WITH pairs AS (
     SELECT model_name, unnest(['mae', 'rmse', 'mape']) AS metric,
-        unnest([b.test_mae, b.test_rmse, b.test_mape]) AS baseline, unnest([t.test_mae, t.test_rmse, t.test_mape]) AS tuned
+        unnest([b.test_mae, b.test_rmse, b.test_mape]) AS baseline,
+        unnest([t.test_mae, t.test_rmse, t.test_mape]) AS tuned
     FROM (${latest_fits}) b JOIN (${latest_fits}) t USING (agency_name, indicator_name, model_name)
     WHERE b.stage = 'Baseline' AND t.stage = 'Tuned'
 )

@@ -1,4 +1,5 @@
-SELECT agency_name, row_number() OVER (PARTITION BY agency_name ORDER BY count(*) DESC, indicator_name)::INT AS indicator_rank,
+SELECT agency_name,
+    row_number() OVER (PARTITION BY agency_name ORDER BY count(*) DESC, indicator_name)::INT AS indicator_rank,
     indicator_name, count(*) AS row_count
 FROM kpi_reports
 WHERE agency_name IS NOT NULL AND indicator_name IS NOT NULL

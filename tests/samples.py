@@ -24,13 +24,17 @@ def planted_reports(series: int = 14, months: int = 72) -> list[dict]:
         for i in range(months):
             course = (1 + 0.002 * i) * (1 + 0.2 * math.sin(2 * math.pi * (i + number) / 12))
             if number % 5 or i % 17 != 9:
-                cells.append((i, level * course * rng.gauss(1, 0.01), f"Agency {number % 3}", f"Measure {number}", level))
+                cells.append(
+                    (i, level * course * rng.gauss(1, 0.01), f"Agency {number % 3}", f"Measure {number}", level)
+                )
     cells += [(i, 97 + 3 * math.sin(i * math.pi / 6), "Agency 0", "% On Time", 95.0) for i in range(months)]
     cells += [(i, 7.5, "Agency 1", "Constant", None) for i in range(months)]
     cells += [(i, -500 + rng.gauss(0, 30), "Agency 1", "Deficit", NAN) for i in range(months)]
     cells += [(i, 40.0 + i + rng.random(), "Agency 2", "Two years", 0.0) for i in range(40, 66)]
     cells += [(i, 30.0 - 2 * i, "Agency 2", "Short", 0.0) for i in range(5)] + [(3, 9.0, "Agency 2", "Single", 0.0)]
-    cells += [(20, NAN, "Agency 0", "Measure 0", 1.0), (None, 5.0, "Agency 0", "Measure 0", 1.0), (2, 1.0, None, "x", 1.0)]
+    cells += [
+        (20, NAN, "Agency 0", "Measure 0", 1.0), (None, 5.0, "Agency 0", "Measure 0", 1.0), (2, 1.0, None, "x", 1.0)
+    ]
     cells += cells[:30:3]
     return [report(n, *cell[:4], monthly_target=cell[4], ytd_target=cell[4]) for n, cell in enumerate(cells)]
 
@@ -91,7 +95,9 @@ def _reports(rng) -> list[dict]:
             )
         )
     rows += [report(0, i, 0.1, "Flat", "Constant", indicator_unit="-") for i in range(40)]
-    rows += [report(0, 60 + i, 4.0 * i, "Late", f"Rare {i % 30}", monthly_target=0.0, indicator_unit="%") for i in range(40)]
+    rows += [
+        report(0, 60 + i, 4.0 * i, "Late", f"Rare {i % 30}", monthly_target=0.0, indicator_unit="%") for i in range(40)
+    ]
     rows += [dict(row) for row in rng.sample(rows, 100)]
     rng.shuffle(rows)
     return [{"ytd_actual": 1.0, **row, "report_id": 10**12 + 3 * number} for number, row in enumerate(rows)]
@@ -99,7 +105,9 @@ def _reports(rng) -> list[dict]:
 
 def _as_text(rng, row: dict) -> dict:
     text = {name: None if row.get(name) is None else str(row[name]) for name in SOURCE.names}
-    months = ["2015-9", "2015-09-15", "2014-13", "2013-02-30", "2015", "2015-9-1", " 2015-09", "2015-09\n", "unknown", ""]
+    months = [
+        "2015-9", "2015-09-15", "2014-13", "2013-02-30", "2015", "2015-9-1", " 2015-09", "2015-09\n", "unknown", ""
+    ]
     numbers = [" 95.2 ", "9.52E+01", "+.5", "5.", "1,234", "95%", "1d", "0x10", "1e999", "Infinity", "1_0", "n/a", ""]
     text["yyyy_mm"] = _sometimes(rng, (text["yyyy_mm"] or "")[:7], *months)
     for name in set(MEASURES) - {"ytd_actual"}:
@@ -175,15 +183,27 @@ def _trials(rng) -> list[dict]:
 def _registry(rng) -> list[dict]:
     sound = {"feature_cols": [*HISTORY_FEATURES[:6], "month", "rain"], "intercept": 0.5}
     sound["coefficients"] = [0.4, 0.1, 0.2, 0.1, 0.1, 0.1, -0.01, 3.0]
-    settings = [{"param": "depth", "setting": "1"}, None, {"param": None, "setting": "x"}, {"param": "depth", "setting": "2"}]
+    settings = [
+        {"param": "depth", "setting": "1"}, None, {"param": None, "setting": "x"}, {"param": "depth", "setting": "2"}
+    ]
     entries = [
         {"model_name": "linear", **sound, "stage": "Baseline", "params": settings},
         {"model_name": "linear", **sound, "feature_cols": ["m_act_lag1"] * 4 + [None] * 4, "test_mae": 20_000.0},
-        {"model_name": "linear", **sound, "coefficients": [0.9, None, 0.1], "params": [{"param": "depth", "setting": "1.0"}]},
+        {
+            "model_name": "linear",
+            **sound,
+            "coefficients": [0.9, None, 0.1],
+            "params": [{"param": "depth", "setting": "1.0"}],
+        },
         {"model_name": "legacy", **sound, "feature_cols": ["m_act_lag1", "Year", "b"], "coefficients": [1.0, 2.0, 3.0]},
         {"model_name": "legacy", **sound, "intercept": NAN, "stage": "Baseline", "test_mae": NAN},
         {"model_name": "what_if", "feature_cols": [], "intercept": 2.0, "coefficients": [], "test_mae": None},
-        {"model_name": "forest", "feature_cols": ["year"], "test_mae": 14.0, "params": [{"param": "n", "setting": None}]},
+        {
+            "model_name": "forest",
+            "feature_cols": ["year"],
+            "test_mae": 14.0,
+            "params": [{"param": "n", "setting": None}],
+        },
         {"model_name": "forest", "feature_cols": ["year"], "artifact_bytes": 0, "stage": "Baseline", "test_mae": 0.0},
         {"model_name": "tree_stack", "feature_cols": None, "artifact_bytes": None},
     ]
@@ -199,7 +219,9 @@ def _requests(rng) -> list[dict]:
             "agency_name": "North",
             "indicator_name": "Trips",
             "model_id": rng.choice([None, 99, *range(1, 10)]),
-            "inputs": _sometimes(rng, [_number(rng, rng.random()) for _ in range(rng.choice([0, 2, 3, 3, 8, 8]))], None),
+            "inputs": _sometimes(
+                rng, [_number(rng, rng.random()) for _ in range(rng.choice([0, 2, 3, 3, 8, 8]))], None
+            ),
         }
         for number in range(300)
     ]
@@ -209,7 +231,10 @@ def _requests(rng) -> list[dict]:
 def _documents(rng) -> list[dict]:
     def stage():
         models = rng.sample(["forest", "Forest", "a.b", "linear"], rng.randrange(4))
-        return {model: {"MAE": rng.choice([0, 8, 9.0, 9.5, 10, None]), "R²": rng.choice([0.5, 0.75, None])} for model in models}
+        return {
+            model: {"MAE": rng.choice([0, 8, 9.0, 9.5, 10, None]), "R²": rng.choice([0.5, 0.75, None])}
+            for model in models
+        }
 
     texts = [json.dumps({"Baseline": stage(), "Tuned": stage()}, ensure_ascii=bool(i % 2)) for i in range(80)]
     whole = '{"Baseline": {"m": {"MAE": 2e1}}, "Tuned": {"m": {"MAE": 1}}}'

@@ -35,14 +35,18 @@ def ingest_with_csv_module(files: list[dict]) -> list[dict]:
 
     expected = []
     for file in files:
-        header, *records = [*filter(None, csv.reader(io.StringIO(file["csv_bytes"].decode("latin-1"), newline="")))] or [[]]
+        header, *records = [
+            *filter(None, csv.reader(io.StringIO(file["csv_bytes"].decode("latin-1"), newline="")))
+        ] or [[]]
         for record_no, record in enumerate(records, 1):
             field = dict(zip(header, record))
             if len(record) == len(header) and ("YYYY_MM" in field or {"PERIOD_YEAR", "PERIOD_MONTH"} <= set(field)):
                 period = field["YYYY_MM"] if "YYYY_MM" in field else f"{field['PERIOD_YEAR']}-{field['PERIOD_MONTH']}"
                 row = {"file_id": file["file_id"], "record_no": record_no}
                 row |= {name: field.get(name.upper()) or None for name in ("agency_name", "indicator_name")}
-                expected.append({**row, "yyyy_mm": month(period), **{m: number(field.get(m.upper(), "")) for m in MEASURES}})
+                expected.append(
+                    {**row, "yyyy_mm": month(period), **{m: number(field.get(m.upper(), "")) for m in MEASURES}}
+                )
     return expected
 
 
@@ -53,8 +57,9 @@ def test_ingest_matches_the_csv_module(spark, medium_dir):
 
 def test_ingest_quarantines_bad_files_and_records_and_replaces_earlier_runs(spark, tmp_path):
     long_field = '"' + 'x,""\r\n' * 100_000 + '"'
+    lines = ["", 'AGENCY_NAME,"YYYY_MM",YTD_ACTUAL', '" Café, ""A""\r\nB",2015-9, 1e3 ', "", "short,2015-01", ",,"]
     files = [
-        upload(1, '\r\nAGENCY_NAME,"YYYY_MM",YTD_ACTUAL\r\n" Café, ""A""\r\nB",2015-9, 1e3 \r\n\r\nshort,2015-01\r\n,,\r\na,b,c,d'),
+        upload(1, "\r\n".join([*lines, "a,b,c,d"])),
         upload(2, ""),
         upload(3, "\n\n"),
         upload(4, "AGENCY_NAME,PERIOD_YEAR\nNorth,2015\n"),

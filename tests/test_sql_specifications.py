@@ -9,7 +9,9 @@ from monthwise.plans import specification_sql
 from tests.support import assert_matches_sql, rows_of
 
 SPECIFIED = {
-    name: job for name, job in jobs().items() if resources.files("monthwise.plans").joinpath("sql", f"{name}.sql").is_file()
+    name: job for name, job in jobs().items() if resources.files("monthwise.plans").joinpath(
+        "sql", f"{name}.sql"
+    ).is_file()
 }
 
 

@@ -30,7 +30,9 @@ def interrupted_run(spark, awkward_dir, tmp_path):
                 shuffled = random.Random(0).sample(rows[table], len(rows[table]))
                 for part in parts:
                     pq.write_table(arrow_table(table, shuffled[part::4]), tmp_path / table / f"{part}.parquet")
-            start(*(read_stream(spark, str(tmp_path / table), table, 1) for table in tables), str(path)).awaitTermination()
+            start(
+                *(read_stream(spark, str(tmp_path / table), table, 1) for table in tables), str(path)
+            ).awaitTermination()
             if parts == (0, 1):
                 path = shutil.copytree(path, tmp_path / "resumed", ignore=without_last_commit)
         return str(path)
@@ -42,7 +44,9 @@ def interrupted_run(spark, awkward_dir, tmp_path):
 
 
 def test_the_panel_holds_the_newest_report_of_each_key(spark, awkward_dir, interrupted_run):
-    path = interrupted_run(lambda reports, folder: panel.maintain_panel(reports, folder, snapshot_every=3), "kpi_reports")
+    path = interrupted_run(
+        lambda reports, folder: panel.maintain_panel(reports, folder, snapshot_every=3), "kpi_reports"
+    )
     expected, set_aside = [], []
     for key, rows in grouped(read_rows(awkward_dir, "kpi_reports"), *KEY).items():
         newest = max(rows, key=lambda row: row["report_id"])
@@ -50,7 +54,8 @@ def test_the_panel_holds_the_newest_report_of_each_key(spark, awkward_dir, inter
         if None in key:
             set_aside += rows
         else:
-            expected.append({**{name: newest[name] for name in (*KEY, "report_id", "received_at")}, **measures, "versions": len(rows)})
+            identity = {name: newest[name] for name in (*KEY, "report_id", "received_at")}
+            expected.append({**identity, **measures, "versions": len(rows)})
     assert_same_rows(panel.current_panel(spark, path).toArrow().to_pylist(), expected)
     assert_same_rows(panel.quarantined_reports(spark, path).toArrow().to_pylist(), set_aside)
 
@@ -62,7 +67,9 @@ def test_monthly_volume_counts_every_report_once(spark, awkward_dir, interrupted
             "yyyy_mm": day,
             "reports": len(rows),
             "missing_actuals": sum(not is_number(row["monthly_actual"]) for row in rows),
-            "unset_targets": sum(not row["monthly_target"] or row["monthly_target"] != row["monthly_target"] for row in rows),
+            "unset_targets": sum(
+                not row["monthly_target"] or row["monthly_target"] != row["monthly_target"] for row in rows
+            ),
             "last_received_at": max(row["received_at"] for row in rows),
         }
         for (day,), rows in grouped(read_rows(awkward_dir, "kpi_reports"), "yyyy_mm").items()
@@ -92,5 +99,7 @@ def test_each_pair_of_forecast_and_actual_is_emitted_once(spark, awkward_dir, in
             has_band = is_number(low) and is_number(high)
             state = "no band" if not has_band else "below" if actual < low else "above" if actual > high else "inside"
             pair = {"point_id": point["point_id"], "report_id": report["report_id"], "model_name": point["model_name"]}
-            expected.append({**pair, "step": point["step"], "residual": actual - point["prediction"], "band_state": state})
+            expected.append(
+                {**pair, "step": point["step"], "residual": actual - point["prediction"], "band_state": state}
+            )
     assert_same_rows(errors.emitted_forecast_errors(spark, path).toArrow().to_pylist(), expected)
