@@ -37,7 +37,6 @@ _LEVEL = "m_act_roll12"
 # Levels are counted in buckets 1.6% wide, up to about 1e15. There are 4,401 buckets, which bounds
 # both the counts that are collected and the routes that are broadcast, per fold.
 _BUCKETS_PER_LOG_UNIT, _LAST_BUCKET = 64, 2200
-# Far more tasks than cores, as a group takes seconds and two that share a task wait for each other.
 _TASKS_PER_CORE = 16
 _TREES = "_band long, _part long, tree_no long, nodes binary"
 
@@ -60,12 +59,12 @@ class Layout:
         parts = np.maximum(np.rint(np.add.reduceat(rows, firsts) / band_rows), 1)
         return cls(buckets[firsts].tolist(), parts.astype(int).tolist())
 
-    def routes(self, counts: pd.DataFrame, scored_per_task: int) -> list[tuple]:
-        """Each bucket's band and parts, and how many copies of a part its rows to score call for."""
+    def routes(self, counts: pd.DataFrame, scored_per_task: int) -> pd.DataFrame:
+        """Each bucket's band and parts, and how many copies of a part the band's rows to score call for."""
         band = np.maximum(np.searchsorted(self.starts, counts["_bucket"], "right") - 1, 0)
         parts = np.take(self.parts, band)
         copies = np.maximum(np.ceil(np.bincount(band, counts["scored"])[band] / parts / scored_per_task), 1)
-        return list(zip(counts["fold_no"], counts["_bucket"], band, parts, copies.astype(int)))
+        return counts[["fold_no", "_bucket"]].assign(_band=band, _parts=parts, _copies=copies.astype(int))
 
 
 @dataclass(frozen=True)
@@ -99,9 +98,9 @@ class TreeModel:
 
         placed = df.select(*columns, _bucket())
         counts = _count_buckets(placed.select("_bucket", F.lit(0).alias("fold_no"), F.lit(False).alias("is_train")))
-        routes = _routes(df.sparkSession, counts, {0: self.layout}).drop("fold_no")
+        routes = _routes(df.sparkSession, counts, {0: self.layout})[0].drop("fold_no")
         rows = _route(placed, routes, ["_bucket"]).select(*columns, *group)
-        trees = self.trees.join(routes.select("_band", "_copies").distinct().hint("broadcast"), "_band")
+        trees = self.trees.join(F.broadcast(routes.select("_band", "_copies").distinct()), "_band")
         trees = trees.withColumn("_copy", F.explode(_every_copy()))
         rows, trees = (side.repartition(task_count(df.sparkSession), *group).groupBy(*group) for side in (rows, trees))
         return rows.cogroup(trees).applyInArrow(predict, df.withColumn(output, F.lit(None).cast("double")).schema)
@@ -109,18 +108,18 @@ class TreeModel:
 
 def fit(examples: Examples, ensemble: Ensemble, folder: str) -> TreeModel:
     """Grow the ensemble on all training examples, writing the trees straight from the tasks into ``folder``."""
-    spark, features, group = examples.rows.sparkSession, examples.features.names, ["_band", "_part"]
+    features, batches, path = examples.features.names, ensemble.batches(), f"{folder}/trees"
 
     def grow(rows: pa.Table) -> pa.Table:
-        nodes = pa.array([tree.tobytes() for tree in ensemble.grow(*_training_arrays(rows, features))], pa.binary())
-        keys = rows.select(group).take([0] * len(nodes))
-        return keys.append_column("tree_no", pa.array(range(len(nodes)))).append_column("nodes", nodes)
-
-    routed, layouts = _plan_and_route(examples.in_folds([examples.holdout_fold]).where("is_train"))
-    _spread(routed.select(*group, "actual", *features), group).applyInArrow(grow, _TREES).write.parquet(
-        f"{folder}/trees"
-    )
-    trees = read_parquet(spark, f"{folder}/trees", _TREES)
+        batch = batches[rows["_run"][0].as_py()]
+        nodes = [tree.tobytes() for tree in ensemble.grow(*_training_arrays(rows, features), batch)]
+        keys = rows.select(["_band", "_part"]).take([0] * len(batch))
+        return keys.append_column("tree_no", pa.array(batch)).append_column("nodes", pa.array(nodes))
+
+    routed, cells, layouts = _plan_and_route(examples.in_folds([examples.holdout_fold]).where("is_train"))
+    work = _fan_out(routed, cells, len(batches), ["_band", "_part", "actual", *features])
+    work.applyInArrow(grow, _TREES).write.parquet(path)
+    trees = read_parquet(examples.rows.sparkSession, path, _TREES)
     return TreeModel(features, ensemble.weight(ensemble.trees), layouts[0], trees)
 
 
@@ -132,37 +131,37 @@ def cross_predict(
     Ensembles that differ only in their number of trees are read off the largest one as it grows.
     A part with very many test rows is fitted once per copy, with identical results.
     """
-    names_by_size = defaultdict(lambda: defaultdict(list))
+    families = defaultdict(dict)
     for name, ensemble in ensembles.items():
-        names_by_size[replace(ensemble, trees=0)][ensemble.trees].append(name)
-    runs = [(replace(shape, trees=max(sizes)), dict(sizes)) for shape, sizes in names_by_size.items()]
+        families[replace(ensemble, trees=0)][name] = ensemble.trees
+    largest = {replace(shape, trees=max(sizes.values())): sizes for shape, sizes in families.items()}
+    runs = [(ensemble, batch, sizes) for ensemble, sizes in largest.items() for batch in ensemble.batches()]
     features, kept = examples.features.names, [*EXAMPLE_COLUMNS, "fold_no", "is_train"]
 
     def grow_and_predict(rows: pa.Table) -> pa.Table:
-        started, (ensemble, sizes) = time.perf_counter(), runs[rows["_run"][0].as_py()]
-        scored = rows.filter(rows["_is_scored"])
-        x, total, results = _matrix(scored, features), np.zeros(len(scored)), []
-        for size, tree in enumerate(ensemble.grow(*_training_arrays(rows.filter(rows["is_train"]), features)), 1):
+        started, (ensemble, batch, sizes) = time.perf_counter(), runs[rows["_run"][0].as_py()]
+        training, scored = _training_arrays(rows.filter(rows["is_train"]), features), rows.filter(rows["_is_scored"])
+        x, total, shares = _matrix(scored, features), np.zeros(len(scored)), []
+        for grown, tree in enumerate(ensemble.grow(*training, batch), batch.start + 1):
             total += apply_tree(tree, x)
-            for name in sizes.get(size, ()):
+            for name in (name for name, size in sizes.items() if min(size, batch.stop) == grown):
                 added = {
                     "learner": pa.repeat(name, len(scored)),
-                    "prediction": total * ensemble.weight(size),
+                    "prediction": total * ensemble.weight(sizes[name]),
                     "seconds": np.full(len(scored), (time.perf_counter() - started) / max(len(scored), 1)),
                 }
-                results.append(pa.table({column: scored[column] for column in kept} | added))
-        return pa.concat_tables(results)
-
-    routed, _ = _plan_and_route(examples.in_folds(folds))
-    is_train, task = F.col("is_train"), ["_run", "_band", "_part", "_copy"]
-    work = (
-        routed.withColumn("_copy", F.explode(F.when(is_train, _every_copy()).otherwise(F.array("_copy"))))
-        .withColumn("_is_scored", ~is_train | (F.lit(in_sample) & (F.col("_copy") == 0)))
-        .withColumn("_run", F.explode(F.sequence(F.lit(0), F.lit(len(runs) - 1))))
-        .select(*task, *kept, *features, "_is_scored")
-    )
-    schema = f"{work.select(*kept).schema.toNullable().toDDL()}, learner string, prediction double, seconds double"
-    return _spread(work, ["fold_no", *task]).applyInArrow(grow_and_predict, schema)
+                shares.append(pa.table({column: scored[column] for column in kept} | added))
+        return pa.concat_tables(shares)
+
+    routed, cells, _ = _plan_and_route(examples.in_folds(folds))
+    is_train = F.col("is_train")
+    copied = routed.withColumn("_copy", F.explode(F.when(is_train, _every_copy()).otherwise(F.array("_copy"))))
+    copied = copied.withColumn("_is_scored", ~is_train | (F.lit(in_sample) & (F.col("_copy") == 0)))
+    schema = f"{copied.select(*kept).schema.toNullable().toDDL()}, learner string, prediction double, seconds double"
+    shares = _fan_out(copied, cells, len(runs), [*kept, *features, "_is_scored"]).applyInArrow(grow_and_predict, schema)
+    if len(runs) == len(largest):
+        return shares
+    return shares.groupBy(*kept, "learner").agg(*[F.sum(name).alias(name) for name in ("prediction", "seconds")])
 
 
 def _bucket() -> Column:
@@ -182,18 +181,31 @@ def _count_buckets(placed: DataFrame) -> dict[int, pd.DataFrame]:
     return dict(iter(counts.toArrow().to_pandas().sort_values("_bucket").groupby("fold_no")))
 
 
-def _plan_and_route(in_folds: DataFrame) -> tuple[DataFrame, dict[int, Layout]]:
-    """Lay out each fold's bands from its training rows alone. Folds without any drop out."""
+def _plan_and_route(in_folds: DataFrame) -> tuple[DataFrame, int, dict[int, Layout]]:
+    """The routed rows, their number of cells, and each fold's layout, which only its training rows shape."""
     spark, placed = in_folds.sparkSession, in_folds.select("*", _bucket())
     counts, band_rows = _count_buckets(placed), int(spark.conf.get(BAND_ROWS_SETTING, str(_DEFAULT_BAND_ROWS)))
     layouts = {fold_no: Layout.plan(own, band_rows) for fold_no, own in counts.items() if own["trained"].any()}
-    return _route(placed, _routes(spark, counts, layouts), ["fold_no", "_bucket"]), layouts
+    routes, cells = _routes(spark, counts, layouts)
+    return _route(placed, routes, ["fold_no", "_bucket"]), cells, layouts
 
 
-def _routes(spark: SparkSession, counts: Mapping[int, pd.DataFrame], layouts: Mapping[int, Layout]) -> DataFrame:
-    limit, folds = group_limit(spark), counts.keys() & layouts.keys()
-    rows = [row for fold_no in folds for row in layouts[fold_no].routes(counts[fold_no], limit)]
-    return small_table(spark, rows, "fold_no int, _bucket long, _band long, _parts long, _copies long")
+def _routes(
+    spark: SparkSession, counts: Mapping[int, pd.DataFrame], layouts: Mapping[int, Layout]
+) -> tuple[DataFrame, int]:
+    """The routes of all folds, and their number of cells: each copy of each part is one.
+
+    Cells are numbered from the last fold down, so that the largest start first.
+    """
+    rows, cells = [], 0
+    for fold_no in sorted(counts.keys() & layouts.keys(), reverse=True):
+        routes = layouts[fold_no].routes(counts[fold_no], group_limit(spark))
+        sizes = routes["_parts"] * routes["_copies"]
+        ends = cells + sizes.where(~routes["_band"].duplicated(), 0).cumsum()
+        rows.extend(routes.assign(_first_cell=ends - sizes).itertuples(index=False))
+        cells = int(ends.max())
+    schema = "fold_no int, _bucket long, _band long, _parts long, _copies long, _first_cell long"
+    return small_table(spark, rows, schema), cells
 
 
 def _route(rows: DataFrame, routes: DataFrame, keys: list[str]) -> DataFrame:
@@ -204,10 +216,17 @@ def _route(rows: DataFrame, routes: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _spread(rows: DataFrame, group: Sequence[str]) -> GroupedData:
-    spark = rows.sparkSession
-    tasks = max(task_count(spark), _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, *group).groupBy(*group)
+def _fan_out(routed: DataFrame, cells: int, runs: int, columns: Sequence[str]) -> GroupedData:
+    """One group per cell and ``_run``. Groups take seconds each, so they are dealt to tasks in turn, not hashed."""
+    spark = routed.sparkSession
+    tasks = min(max(cells * runs, 1), max(task_count(spark), _TASKS_PER_CORE * spark.sparkContext.defaultParallelism))
+    group = (F.col("_first_cell") + F.col("_part") * F.col("_copies") + F.col("_copy")) * runs + F.col("_run")
+    return (
+        routed.withColumn("_run", F.explode(F.sequence(F.lit(0), F.lit(runs - 1))))
+        .select((group % tasks).cast("int").alias("_task"), group.alias("_group"), "_run", *columns)
+        .repartitionById(tasks, "_task")
+        .groupBy("_task", "_group")
+    )
 
 
 def _matrix(rows: pa.Table, columns: Sequence[str]) -> np.ndarray:

@@ -14,6 +14,7 @@ from monthwise.operators.splits import SEED
 # ``value`` is an inner node's threshold or a leaf's prediction. A leaf is its own child.
 NODE = np.dtype([("feature", "<i2"), ("value", "<f8"), ("children", "<i4", 2)])
 BINS = 64
+_FOREST_BATCH = 100
 
 
 @dataclass(frozen=True)
@@ -26,9 +27,14 @@ class Forest:
     min_split: int = 2
     seed: int = SEED
 
-    def grow(self, x: np.ndarray, y: np.ndarray) -> Iterator[np.ndarray]:
-        random, binned = np.random.default_rng(self.seed), [_bin(values) for values in x]
-        for _ in range(self.trees):
+    def batches(self) -> list[range]:
+        """The tree numbers, in runs that different tasks can grow independently."""
+        return [range(self.trees)[first : first + _FOREST_BATCH] for first in range(0, self.trees, _FOREST_BATCH)]
+
+    def grow(self, x: np.ndarray, y: np.ndarray, batch: range) -> Iterator[np.ndarray]:
+        binned = [_bin(values) for values in x]
+        for number in batch:
+            random = np.random.default_rng([self.seed, number])
             rows, copies = np.unique(random.integers(len(y), size=len(y)), return_counts=True)
             sample = {i: (binned[i][0], binned[i][1][rows]) for i in random.permutation(len(x))}
             tree, _ = _grow(_Histograms(sample, y[rows], copies, self.min_leaf), self.depth, self.min_split)
@@ -53,10 +59,13 @@ class Boosting:
     l2_penalty: float = 1.0
     seed: int = SEED
 
-    def grow(self, x: np.ndarray, y: np.ndarray) -> Iterator[np.ndarray]:
+    def batches(self) -> list[range]:
+        return [range(self.trees)]
+
+    def grow(self, x: np.ndarray, y: np.ndarray, batch: range) -> Iterator[np.ndarray]:
         random, binned = np.random.default_rng(self.seed), [_bin(values) for values in x]
         residual = y - y.mean()
-        for number in range(self.trees):
+        for number in batch:
             sample = {i: binned[i] for i in random.permutation(len(x))[: max(1, int(self.column_share * len(x)))]}
             copies = np.ones(len(y), int)
             copies[random.choice(len(y), int((1 - self.row_share) * len(y)), replace=False)] = 0

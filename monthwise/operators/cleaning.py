@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, NumericType, StringType
 
-from monthwise.functions.numeric import finite, log_scale, nonzero, varies
+from monthwise.functions.numeric import finite, log_scale, nonzero, total, varies
 from monthwise.functions.rules import COUNT_UNIT, PERCENT_UNIT, target_unset
 from monthwise.functions.text import month_from_parts, parse_month, parse_number, strip
 from monthwise.operators.joins import lookup
@@ -57,7 +57,7 @@ def impute_targets(df: DataFrame, keys: Sequence[str] = SERIES, replace_zeros: b
     targets = {name: nonzero(name) if replace_zeros else F.col(name) for name in TARGETS if name in df.columns}
     if not targets:
         return df
-    lacks_target = F.exists(F.array(*targets.values()), F.isnull)
+    lacks_target = total(targets.values()).isNull()
     filled = lookup(df.where(lacks_target), nonzero_medians(df, keys, list(targets)), keys, "left").withColumns(
         {name: F.coalesce(target, f"{name}_median") for name, target in targets.items()}
     )

@@ -8,7 +8,7 @@ from pyspark.sql.types import NumericType
 
 from monthwise.functions.numeric import ColumnOrName, finite, total
 from monthwise.operators.history import by_month
-from monthwise.operators.ordering import group_limit, has_hot_group, with_row_numbers
+from monthwise.operators.ordering import by_group_size, with_row_numbers
 from monthwise.operators.quantiles import exact_medians
 from monthwise.schemas import SERIES, SERIES_MONTH
 
@@ -18,6 +18,7 @@ LOOKBACK = max(*LAGS.values(), *ROLLING_MEANS.values())
 PAST_FEATURES = [*LAGS, *ROLLING_MEANS]
 CALENDAR_FEATURES = ["year", "month", "quarter"]
 HISTORY_FEATURES = [*PAST_FEATURES, *CALENDAR_FEATURES]
+_BLOCK_ROWS = 500
 
 # Numbers that identify or describe a row but say nothing about its value.
 IDENTIFIERS = (
@@ -25,6 +26,7 @@ IDENTIFIERS = (
 )
 # The label and the columns computed from it, which are unknown when a forecast is made.
 SAME_MONTH_ACTUALS = ("actual", "monthly_actual", "ytd_actual", "monthly_actual_log1p", "ytd_actual_log1p")
+NEVER_FEATURES = (*IDENTIFIERS, *SAME_MONTH_ACTUALS)
 
 
 class MissingFeaturesError(ValueError):
@@ -58,18 +60,18 @@ def add_row_features(panel: DataFrame, row_id: str = "row_id") -> DataFrame:
     A series too large for one task is numbered and cut into blocks. Each block borrows the last
     rows of the one before, which is all that its lags can reach.
     """
-    dated = panel.dropna(subset=SERIES_MONTH).withColumns(calendar_features())
     order = ["yyyy_mm", row_id]
-    if not has_hot_group(dated, SERIES):
-        return _with_past(dated, "monthly_actual", Window.partitionBy(*SERIES).orderBy(*order))
 
-    block_rows = max(group_limit(panel.sparkSession), LOOKBACK)
-    own, reached = (F.floor((F.col("_row") + ahead) / block_rows) for ahead in (0, LOOKBACK))
-    blocks = with_row_numbers(dated, SERIES, order, "_row").withColumn(
-        "_block", F.explode(F.sequence(own, reached))
-    )
-    lagged = _with_past(blocks, "monthly_actual", Window.partitionBy(*SERIES, "_block").orderBy("_row"))
-    return lagged.where(F.col("_block") == own).drop("_row", "_block")
+    def whole(rows: DataFrame) -> DataFrame:
+        return _with_past(rows, "monthly_actual", Window.partitionBy(*SERIES).orderBy(*order))
+
+    def in_blocks(rows: DataFrame) -> DataFrame:
+        own, reached = (F.floor((F.col("_row") + ahead) / _BLOCK_ROWS) for ahead in (0, LOOKBACK))
+        blocks = with_row_numbers(rows, SERIES, order, "_row").withColumn("_block", F.explode(F.sequence(own, reached)))
+        lagged = _with_past(blocks, "monthly_actual", Window.partitionBy(*SERIES, "_block").orderBy("_row"))
+        return lagged.where(F.col("_block") == own).drop("_row", "_block")
+
+    return by_group_size(panel.dropna(subset=SERIES_MONTH).withColumns(calendar_features()), SERIES, whole, in_blocks)
 
 
 def drop_incomplete(df: DataFrame, columns: Sequence[str] = PAST_FEATURES) -> DataFrame:
@@ -77,9 +79,7 @@ def drop_incomplete(df: DataFrame, columns: Sequence[str] = PAST_FEATURES) -> Da
 
 
 def select_features(
-    df: DataFrame,
-    exclude: Sequence[str] = (*IDENTIFIERS, *SAME_MONTH_ACTUALS),
-    prefixes: Sequence[str] | None = None,
+    df: DataFrame, exclude: Sequence[str] = NEVER_FEATURES, prefixes: Sequence[str] | None = None
 ) -> list[str]:
     """The numeric columns that are not excluded and, if prefixes are given, start with one of them."""
     numeric = [field.name for field in df.schema if isinstance(field.dataType, NumericType)]

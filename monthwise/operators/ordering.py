@@ -1,22 +1,23 @@
 """Row numbers, running totals, ranks and top-k that never sort a large group in one task.
 
 A window puts each group into a single task. That is fine for a series reduced to one row per
-month, but raw rows repeat without limit. The operators here first count their groups; if one
-exceeds ``spark.monthwise.maxGroupRows``, they cut the table into ranges and carry totals across.
+month, but raw rows repeat without limit. The operators here first count their groups. Those
+above ``spark.monthwise.maxGroupRows`` are cut into ranges, with totals carried from one to the next.
 """
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from monthwise.functions.numeric import ColumnOrName
 from monthwise.operators.joins import lookup
-from monthwise.session import materialize, small_table
+from monthwise.session import materialize, small_table, task_count
 
 GROUP_LIMIT_SETTING = "spark.monthwise.maxGroupRows"
 _DEFAULT_GROUP_LIMIT = 100_000
+_MAX_LISTED_KEYS = 10_000
 
 # monotonically_increasing_id() counts a partition's rows in its lower 33 bits.
 _ROW_BITS = 33
@@ -27,10 +28,25 @@ def group_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_LIMIT_SETTING, str(_DEFAULT_GROUP_LIMIT)))
 
 
-def has_hot_group(df: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether any group is too large for one task. Costs one pre-aggregated count of the keys."""
-    largest = df.groupBy(*keys).agg(F.count("*").alias("_rows")).agg(F.max("_rows")).first()[0]
-    return (largest or 0) > group_limit(df.sparkSession)
+def by_group_size(
+    df: DataFrame,
+    keys: Sequence[str],
+    small: Callable[[DataFrame], DataFrame],
+    large: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Apply ``small`` to the groups that fit one task and ``large``, which works for any size, to the others.
+
+    This costs one pre-aggregated count of the keys. If the large groups are too many to list, all
+    rows go their way.
+    """
+    sizes = df.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    found = sizes.where(F.col("_rows") > group_limit(df.sparkSession)).orderBy("_rows").take(_MAX_LISTED_KEYS + 1)
+    if not found:
+        return small(df)
+    if not keys or len(found) > _MAX_LISTED_KEYS:
+        return large(df)
+    listed = F.broadcast(small_table(df.sparkSession, found, sizes.schema))
+    return small(lookup(df, listed, keys, "left_anti")).unionByName(large(lookup(df, listed, keys, "left_semi")))
 
 
 def with_positions(df: DataFrame, order: Sequence[ColumnOrName], name: str) -> tuple[DataFrame, int]:
@@ -59,24 +75,29 @@ def with_running_total(
         window = Window.partitionBy(*groups).orderBy(*order)
         return F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
-    if keys and not has_hot_group(df, keys):
-        return df.withColumn(name, so_far(*keys))
-
-    pieces = ["_range", *keys]
-    stored = materialize(df.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
-    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    # Only the first group of a range can have begun in an earlier one: at most one row per range.
-    carried = (
-        stored.groupBy(*pieces)
-        .agg(F.sum(weight).alias("_carried"))
-        .withColumn("_carried", F.sum("_carried").over(earlier))
-        .where(F.col("_carried").isNotNull())
-    )
-    return (
-        lookup(stored.withColumn(name, so_far(*pieces)), F.broadcast(carried), pieces, "left")
-        .withColumn(name, F.col(name) + F.coalesce("_carried", F.lit(0)))
-        .drop("_range", "_carried")
-    )
+    def in_ranges(rows: DataFrame) -> DataFrame:
+        pieces, ranges = ["_range", *keys], task_count(rows.sparkSession)
+        stored = materialize(
+            rows.repartitionByRange(ranges, *keys, *order).withColumn("_range", F.spark_partition_id())
+        )
+        earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+        # Only the first group of a range can have begun in an earlier one: at most one row per range.
+        carried = (
+            stored.groupBy(*pieces)
+            .agg(F.sum(weight).alias("_carried"))
+            .withColumn("_carried", F.sum("_carried").over(earlier))
+            .where(F.col("_carried").isNotNull())
+        )
+        within_range = stored.repartitionById(ranges, "_range").withColumn(name, so_far(*pieces))
+        return (
+            lookup(within_range, F.broadcast(carried), pieces, "left")
+            .withColumn(name, F.col(name) + F.coalesce("_carried", F.lit(0)))
+            .drop("_range", "_carried")
+        )
+
+    if not keys:
+        return in_ranges(df)
+    return by_group_size(df, keys, lambda rows: rows.withColumn(name, so_far(*keys)), in_ranges)
 
 
 def with_row_numbers(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from monthwise.functions.numeric import ColumnOrName, column, finite
 from monthwise.operators.joins import lookup
-from monthwise.operators.ordering import has_hot_group, with_running_total
+from monthwise.operators.ordering import by_group_size, with_running_total
 from monthwise.session import materialize
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
@@ -22,16 +22,21 @@ def exact_quantiles(
 ) -> DataFrame:
     """One row per group, and one column per named probability in ``levels``, over the finite values.
 
-    Spark's ``percentile`` holds a group's values in one task's memory, so it is used only when all
-    groups are small. Otherwise the wanted positions are read from running counts of the values.
+    Spark's ``percentile`` holds a group's values in one task's memory, so only small groups use it.
+    In large ones, the wanted positions are read from running counts of the values.
     """
-    values = df.select(*keys, finite(column(value).cast("double")).alias("_value"))
-    if not has_hot_group(values, keys):
+
+    def in_memory(values: DataFrame) -> DataFrame:
         found = values.groupBy(*keys).agg(F.percentile("_value", list(levels.values())).alias("_found"))
         return found.select(*keys, *[F.col("_found")[i].alias(name) for i, name in enumerate(levels)])
-    counts = materialize(_counts_near(values, keys, levels.values()))
-    counted = with_running_total(counts, keys, ["_value"], "_copies", "_through")
-    return counted.groupBy(*keys).agg(*[_interpolate(level).alias(name) for name, level in levels.items()])
+
+    def by_counting(values: DataFrame) -> DataFrame:
+        counts = materialize(_counts_near(values, keys, levels.values()))
+        counted = with_running_total(counts, keys, ["_value"], "_copies", "_through")
+        return counted.groupBy(*keys).agg(*[_interpolate(level).alias(name) for name, level in levels.items()])
+
+    numbers = df.select(*keys, finite(column(value).cast("double")).alias("_value"))
+    return by_group_size(numbers, keys, in_memory, by_counting)
 
 
 def exact_medians(df: DataFrame, keys: Sequence[str], values: Mapping[str, ColumnOrName]) -> DataFrame:

@@ -16,7 +16,7 @@ from monthwise.functions.rules import PERCENT_UNIT
 from monthwise.operators.joins import lookup
 from monthwise.operators.quantiles import QUARTILES, exact_quantiles
 from monthwise.schemas import SERIES
-from monthwise.session import materialize
+from monthwise.session import materialize, small_table
 
 WHISKER_REACH = 1.5
 LARGE_SERIES, FAIRLY_LARGE_SERIES = 1000, 100
@@ -126,17 +126,21 @@ def density(values: DataFrame, keys: Sequence[str], points: int) -> DataFrame:
 
 def correlations(df: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
     """Pearson's correlation of every ordered pair of measures, over the rows where both are finite."""
-    figures = {}
-    for a, b in itertools.combinations_with_replacement(measures, 2):
-        x, y = F.when(F.col(b).isNotNull(), F.col(a)), F.when(F.col(a).isNotNull(), F.col(b))
-        pearson = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-        figures[a, b] = figures[b, a] = (F.count(x), F.when(varies(x) & varies(y), clip(pearson, -1.0, 1.0)))
-    pairs = [
-        F.struct(F.lit(a).alias("measure_a"), F.lit(b).alias("measure_b"), n.alias("n"), r.alias("correlation"))
-        for (a, b), (n, r) in figures.items()
-    ]
-    usable = df.select(*[finite(value).alias(name) for name, value in measures.items()])
-    return usable.agg(F.array(*pairs).alias("pairs")).select(F.inline("pairs"))
+    pairs = list(itertools.combinations_with_replacement(measures, 2))
+    x, y = F.col("x"), F.col("y")
+    pearson = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    entries = [F.struct(F.col(a).alias("x"), F.col(b).alias("y")) for a, b in pairs]
+    figures = (
+        df.select(*[finite(value).alias(name) for name, value in measures.items()])
+        .select(F.posexplode(F.array(*entries)).alias("pair", "entry"))
+        .select("pair", "entry.*")
+        .dropna()
+        .groupBy("pair")
+        .agg(F.count("*").alias("n"), F.when(varies(x) & varies(y), clip(pearson, -1.0, 1.0)).alias("correlation"))
+    )
+    both_ways = sorted({(number, *ordered) for number, pair in enumerate(pairs) for ordered in (pair, pair[::-1])})
+    cells = small_table(df.sparkSession, both_ways, "pair int, measure_a string, measure_b string")
+    return cells.join(figures, "pair", "left").fillna({"n": 0}).drop("pair")
 
 
 def seasonal_profile(reports: DataFrame, unit: str = PERCENT_UNIT) -> DataFrame:

@@ -7,9 +7,9 @@ from monthwise.operators import scoring
 from monthwise.operators.features import examples
 from monthwise.operators.history import history
 from monthwise.operators.splits import split_by_quantile
-from monthwise.session import run_folder
+from monthwise.session import materialize, run_folder
 from monthwise.sources import registry
-from monthwise.sources.csv_files import read_csv, write_csv
+from monthwise.sources.csv_files import write_csv
 from monthwise.sources.storage import publish
 from monthwise.sources.tables import load_table
 
@@ -49,10 +49,10 @@ def evaluate_saved_models(spark: SparkSession, data_dir: str, output: str | None
     publish(passed_over, f"{output}/passed_over")
 
     sides = split_by_quantile(examples(history(load_table(spark, data_dir, "kpi_reports"))), "side")
-    report = scoring.evaluate_linear_models(sides.where(F.col("side") == "test"), aligned).select(
-        "model_id", "model_name", "n", "mse", "rmse", "mae", "r2", "mape", "residual_std"
-    )
-    return read_csv(spark, write_csv(report, f"{output}/report.csv"), report.schema)
+    metrics = materialize(scoring.evaluate_linear_models(sides.where(F.col("side") == "test"), aligned))
+    report = metrics.select("model_id", "model_name", "n", "mse", "rmse", "mae", "r2", "mape", "residual_std")
+    write_csv(report, f"{output}/report.csv")
+    return report
 
 
 def score_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:

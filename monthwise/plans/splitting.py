@@ -14,13 +14,20 @@ from monthwise.sources.storage import publish
 from monthwise.sources.tables import load_table
 
 
-def training_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def training_matrix(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    exclude: Sequence[str] = (),
+    prefixes: Sequence[str] | None = None,
+) -> DataFrame:
     """Select leak-free features, split 80/20 in time order and fill missing ones with training medians.
 
-    The feature order and fill values are written to ``feature_list`` for later scoring.
+    ``exclude`` and ``prefixes`` narrow the features. Their order and fill values are written to
+    ``feature_list`` for later scoring.
     """
     examples = features.examples(history(load_table(spark, data_dir, "kpi_reports"), TARGETS))
-    chosen = features.select_features(examples)
+    chosen = features.select_features(examples, [*features.NEVER_FEATURES, *exclude], prefixes)
     numbered, rows = with_positions(examples, splits.TIME_ORDER, "row_no")
     numbered = numbered.withColumn("is_train", F.col("row_no") <= splits.training_rows(rows))
     fill_values = features.fit_fill_values(numbered.where("is_train"), TARGETS)
