@@ -4,6 +4,7 @@ import argparse
 import importlib
 import inspect
 import json
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 
@@ -40,6 +41,8 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     arguments = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("monthwise").setLevel(logging.INFO)
     if arguments.command == "list":
         for name, job in sorted(jobs().items()):
             print(f"{name:32}{job.__doc__.splitlines()[0]}")

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from monthwise.functions.numeric import clip
 from monthwise.models.examples import EXAMPLE_COLUMNS, Examples
+from monthwise.models.memory import reuse_freed_memory
 from monthwise.models.trees import NODE, Boosting, Forest, apply_tree
 from monthwise.operators.ordering import group_limit
 from monthwise.operators.splits import Fold
@@ -235,6 +236,7 @@ def _matrix(rows: pa.Table, columns: Sequence[str]) -> np.ndarray:
 
 def _training_arrays(rows: pa.Table, features: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """Features and labels in an order of their own, so that a retried task grows the same trees."""
+    reuse_freed_memory()
     both = _matrix(rows, [*features, "actual"])
     both = both.take(np.lexsort(both), axis=1)
     return both[:-1], both[-1]

@@ -96,7 +96,7 @@ def _is_leaf(tree: np.ndarray) -> np.ndarray:
 
 
 def _bin(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The upper limits of a feature's bins, the last of which stays empty, and each example's bin.
+    """The upper limits of a feature's bins, and each example's bin.
 
     Half of the bins go where the examples are and half where the values lie far apart, so that the
     few very large series, which dominate the error, are not lumped together.
@@ -107,26 +107,23 @@ def _bin(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         gaps = np.sqrt(np.diff(distinct))
         progress = np.cumsum(counts[:-1] / counts[:-1].sum() + gaps / gaps.sum()) / 2
         limits = np.unique(limits[progress.searchsorted(np.arange(1, BINS) / BINS)])
-    return np.append(limits, [np.inf, np.inf]), limits.searchsorted(values)
+    return np.append(limits, np.inf), limits.searchsorted(values)
 
 
 class _Histograms:
-    """Totals of one tree's examples per node and slot, where the slots are all features' bins in a row.
+    """The occupied bins, or cells, of one tree's open nodes, in order of node, feature and bin.
 
-    A total is one integer, with a count in its low bits and a fixed-point sum of labels above them.
-    One histogram thus gives both, and a node's histogram is exactly its parent's less its sibling's.
+    A slot numbers a bin among those of all features. A total is one integer, with a count in its low
+    bits and a fixed-point sum of labels above them, so totals add and subtract exactly in one step.
     """
 
-    def __init__(
-        self, binned: Mapping[int, tuple], y: np.ndarray, copies: np.ndarray, min_leaf: int, l1=0.0, l2=0.0
-    ):
+    def __init__(self, binned: Mapping[int, tuple], y: np.ndarray, copies: np.ndarray, min_leaf: int, l1=0.0, l2=0.0):
         limits, bins = zip(*binned.values())
         widths = np.array([len(own) for own in limits])
         self.limits, self.features = np.concatenate(limits), np.repeat(list(binned), widths)
-        self.examples = np.arange(len(y))
-        self._spare = widths.cumsum() - 1
-        self._slots = np.add(bins, (widths.cumsum() - widths)[:, None])
-        self._row_start = (np.arange(len(widths)) * len(y)).repeat(widths)
+        self.examples, self._is_used = np.arange(len(y)), copies > 0
+        self._feature_row = np.arange(len(widths)).repeat(widths)
+        self._example_slots = np.add(bins, (widths.cumsum() - widths)[:, None])
 
         self._bits = int(copies.sum()).bit_length()
         self._unit = (np.abs(y) * copies).sum() / 2 ** (62 - self._bits) or 1.0
@@ -134,34 +131,51 @@ class _Histograms:
         self._l1, self._shrinkage = l1 / self._unit, 1 / np.maximum(np.arange(copies.sum() + 1) + l2, 1)
         self._gain = np.append(np.full(min_leaf, -np.inf), self._shrinkage[min_leaf:])
 
-    def tally(self, examples: np.ndarray, node: np.ndarray, nodes: int) -> np.ndarray:
-        """One histogram for each of so many nodes, from some examples and the node of each."""
-        histograms = np.zeros((nodes, len(self.limits)), np.int64)
-        cells = self._slots.take(examples, axis=1) + node * len(self.limits)
-        np.add.at(histograms.ravel(), cells.ravel(), np.concatenate([self.totals.take(examples)] * len(cells)))
-        return histograms
-
-    def best_cuts(self, histograms: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Which nodes gain from a split, the last slot that goes left in each, and the left child's total."""
-        # Each feature's spare bin takes the running sum back to zero, so one sum serves all features and nodes.
-        histograms[:, self._spare] = -totals[:, None]
-        (cells,) = (histograms.ravel() != 0).nonzero()
-        bounds = cells.searchsorted(np.arange(0, histograms.size + 1, len(self.limits)))
-        starts, lengths, left = bounds[:-1], bounds[1:] - bounds[:-1], histograms.take(cells).cumsum()
-        scores = self._score(left) + self._score(totals.repeat(lengths) - left)
+        # The rows of ``_cells`` are id, slot, node and total. Ids are stable; ``_places`` finds their column.
+        self._example_cells, self._places = self._example_slots.T.copy(), np.arange(len(self.limits))
+        root = self._tally(self.examples, self._example_cells, len(self.limits))
+        self._cells = np.array([self._places, self._places, np.zeros_like(root), root])
+
+    def best_cuts(self, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The nodes that gain from a split, the last slot that goes left in each, and the left child's total."""
+        _, slots, nodes, own = self._cells
+        (bounds,) = np.concatenate([[True], nodes[1:] != nodes[:-1], [True]]).nonzero()
+        starts, lengths, whole, left = bounds[:-1], bounds[1:] - bounds[:-1], totals.take(nodes), own.cumsum()
+        left -= (left[starts] - own[starts]).repeat(lengths) + self._feature_row.take(slots) * whole
+        scores = self._score(left) + self._score(whole - left)
         highest = np.maximum.reduceat(scores, starts)
-        (gaining,) = (highest > self._score(totals) * (1 + 1e-13) + 1).nonzero()
         (winners,) = (scores == highest.repeat(lengths)).nonzero()
-        best = winners[winners.searchsorted(starts[gaining])]
-        return gaining, cells[best] % len(self.limits), left[best]
+        best = winners[winners.searchsorted(starts[highest > self._score(whole[starts]) * (1 + 1e-13) + 1])]
+        return nodes[best], slots[best], left[best]
 
     def goes_right(self, cuts: np.ndarray) -> np.ndarray:
         """Whether each example lies beyond the slot given for it."""
-        return self._slots.take(self._row_start.take(cuts) + self.examples) > cuts
+        return self._example_slots.take((self._feature_row * len(cuts)).take(cuts) + self.examples) > cuts
+
+    def split(self, is_moving: np.ndarray, heirs: np.ndarray) -> None:
+        """Give the moving examples cells of their own.
+
+        The two rows of ``heirs`` name each node's child that moves and its child that stays, or 0 for none.
+        """
+        (moving,), (ids, slots, nodes, own) = (is_moving & self._is_used).nonzero(), self._cells
+        places = self._places.take(self._example_cells.take(moving, axis=0))
+        moved = self._tally(moving, places, len(ids))
+        new_ids = (moved != 0).cumsum() + len(self._places)
+        self._example_cells[moving] = new_ids.take(places)
+        sides = ((new_ids, slots, heirs[0].take(nodes), moved), (ids, slots, heirs[1].take(nodes), own - moved))
+        kept = [np.logical_and(side[2], side[3]).nonzero()[0] for side in sides]
+        self._cells = [np.concatenate([a.take(kept[0]), b.take(kept[1])]) for a, b in zip(*sides)]
+        self._places = np.empty(new_ids[-1] + 1, np.intp)
+        self._places[self._cells[0]] = np.arange(len(self._cells[0]))
 
     def predict(self, totals: np.ndarray) -> np.ndarray:
         return self._unit * self._label_sum(totals) * self._shrinkage.take(totals & (1 << self._bits) - 1)
 
+    def _tally(self, examples: np.ndarray, places: np.ndarray, size: int) -> np.ndarray:
+        totals = np.zeros(size, np.int64)
+        np.add.at(totals, places.ravel(), self.totals.take(examples).repeat(places.shape[1]))
+        return totals
+
     def _label_sum(self, totals: np.ndarray) -> np.ndarray:
         sums = (totals >> self._bits).astype(float)
         return np.copysign(np.maximum(np.abs(sums) - self._l1, 0), sums) if self._l1 else sums
@@ -176,29 +190,22 @@ def _grow(data: _Histograms, depth: int | None, min_split: int = 2) -> tuple[np.
     depth = depth or len(data.examples)
     totals, cuts = np.zeros((2, min(2 * len(data.examples), 2 << depth)), np.int64)
     children = np.arange(len(totals)).repeat(2).reshape(-1, 2)
-    totals[0], size, frontier, node = data.totals.sum(), 1, np.arange(1), np.zeros_like(data.examples)
-    histograms = data.tally(data.examples, node, 1)
+    totals[0], size, node = data.totals.sum(), 1, np.zeros_like(data.examples)
     for level in range(1, depth + 1):
-        gaining, cut, left = data.best_cuts(histograms, totals[frontier])
-        parents, pairs = frontier[gaining], np.arange(size, size + 2 * len(gaining)).reshape(2, -1)
+        parents, cut, left = data.best_cuts(totals)
+        pairs = np.arange(size, size + 2 * len(parents)).reshape(2, -1)
         totals[pairs], cuts[parents], children[parents] = (left, totals[parents] - left), cut, pairs.T
         size += pairs.size
         node = children.take(2 * node + data.goes_right(cuts.take(node)))
-        if level == depth:
+        counts = np.bincount(node, minlength=size)
+        if level == depth or not (counts[pairs] >= min_split).any():
             break
 
-        # Only the smaller of two siblings is tallied.
-        counts = np.bincount(node, minlength=size)
+        # Only the examples of the smaller child move; the larger keeps what is left of its parent's cells.
         pairs = np.where(counts[pairs[0]] <= counts[pairs[1]], pairs, pairs[::-1])
-        is_open = counts[pairs] >= min_split
-        frontier = pairs[is_open]
-        if not len(frontier):
-            break
-        place = np.full(size, -1)
-        place[pairs[0]] = np.arange(len(parents))
-        (examples,) = (place >= 0).take(node).nonzero()
-        smaller = data.tally(examples, place.take(node.take(examples)), len(parents))
-        histograms = np.concatenate([smaller[is_open[0]], histograms[gaining[is_open[1]]] - smaller[is_open[1]]])
+        is_smaller, heirs = np.zeros(size, bool), np.zeros((2, size), np.intp)
+        is_smaller[pairs[0]], heirs[:, parents] = True, pairs * (counts[pairs] >= min_split)
+        data.split(is_smaller.take(node), heirs)
 
     tree = np.zeros(size, NODE)
     tree["children"], tree["feature"] = children[:size], data.features[cuts[:size]]

@@ -79,6 +79,13 @@ def model_ranking(results: DataFrame) -> DataFrame:
     return mean_mae(results, ["model_name"]).withColumn("mae_rank", F.row_number().over(order))
 
 
+def relative_performance(results: DataFrame, baseline: str) -> DataFrame:
+    """Each model's mean error and its gain over the named model's; null if that one has no runs."""
+    means = mean_mae(results, ["model_name"])
+    yardstick = means.where(F.col("model_name") == baseline).agg(F.max("mae")).scalar()
+    return means.withColumn("gain_pct", gain_pct(yardstick, "mae"))
+
+
 def final_report(results: DataFrame, ranking: DataFrame) -> DataFrame:
     """One row: what was evaluated, the best model of ``ranking``, and which model family wins."""
     is_ml, is_ts = F.col("model_type") == "ML", F.col("model_type") == "TS"

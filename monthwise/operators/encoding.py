@@ -37,7 +37,7 @@ class OneHot:
             counts = value_counts(df, [self.source]).withColumnRenamed(self.source, "value")
             ranked, _ = with_positions(counts, [F.desc("row_count"), "value"], "position")
         else:
-            ranked = small_table(df.sparkSession, enumerate(values, 1), "position long, value string")
+            ranked = small_table(df.sparkSession, enumerate(values, 1), "position long, value string").coalesce(1)
         # Values may differ only in case or punctuation; the position keeps their columns apart.
         slug = F.regexp_replace("value", "[^A-Za-z0-9]+", "_")
         return ranked.select(

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from monthwise.functions.numeric import finite
+from monthwise.functions.numeric import finite, log_scale
 from monthwise.functions.text import nonempty
 from monthwise.operators import comparison, shapes, significance, tuning
 from monthwise.operators.comparison import KPI, MODEL
@@ -57,6 +57,11 @@ def model_error_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     return shapes.box_stats(comparison.error_values(_results(spark, data_dir)), [*MODEL, "metric"])
 
 
+def model_error_density(spark: SparkSession, data_dir: str, points: int = 100) -> DataFrame:
+    """Estimate the distribution curve of each model's log-scaled backtest error."""
+    return shapes.density(_results(spark, data_dir).withColumn("value", log_scale("mae")), ["model_name"], points)
+
+
 def percentage_error_histograms(
     spark: SparkSession, data_dir: str, bins: int = 30, mape_below: float = 200.0
 ) -> DataFrame:
@@ -81,6 +86,11 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.leaderboard(comparison.combine_results(registry, _results(spark, data_dir)))
 
 
+def gain_over_baseline_model(spark: SparkSession, data_dir: str, baseline: str = "linear") -> DataFrame:
+    """Tell by how much each model's mean backtest error is below that of a simple baseline model."""
+    return comparison.relative_performance(_results(spark, data_dir), baseline)
+
+
 def check_claimed_errors(spark: SparkSession, data_dir: str, tolerance_pct: float = 20.0) -> DataFrame:
     """Check whether the backtests bear out the error claimed for each saved model."""
     registry = load_table(spark, data_dir, "model_registry")

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from monthwise.functions.numeric import finite, log_scale
 from monthwise.functions.rules import COUNT_UNIT, unit_label
 from monthwise.operators import profiling, shapes, significance, targets
-from monthwise.operators.cleaning import apply_cutoff, select_series, unpivot_measures
+from monthwise.operators.cleaning import apply_cutoff, nonzero_medians, select_series, unpivot_measures
 from monthwise.operators.ordering import keep_top_groups, value_counts
-from monthwise.schemas import MEASURES, SERIES_MONTH, SOURCE
+from monthwise.schemas import MEASURES, SERIES_MONTH, SOURCE, TARGETS
 from monthwise.session import concurrently, materialize, run_folder, small_table
 from monthwise.sources.storage import write_layer
 from monthwise.sources.tables import load_table
@@ -144,6 +144,11 @@ def zero_target_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return targets.zero_target_audit(_reports(spark, data_dir))
 
 
+def indicator_target_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each indicator's median nonzero targets across agencies, which stand in for its unset ones."""
+    return nonzero_medians(_reports(spark, data_dir), ["indicator_unit", "indicator_name"], TARGETS)
+
+
 def zero_target_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-tabulate agencies against unset monthly targets, with all totals."""
     return targets.crosstab_with_margins(targets.target_states(_reports(spark, data_dir)))
@@ -174,7 +179,7 @@ def skew_reduction_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STUDY = {
     "quality": (panel_overview, column_profile, duplicate_reports),
-    "targets": (zero_target_audit, zero_target_crosstab, zero_target_rates),
+    "targets": (zero_target_audit, zero_target_crosstab, zero_target_rates, indicator_target_medians),
     "distributions": (describe_measures, box_stats, measure_histograms, measure_density, measure_correlations),
     "series": (series_catalog, seasonal_profile, series_skewness, scale_census),
     "coverage": (records_per_period, agency_coverage, top_indicators_per_agency, cutoff_impact),

@@ -33,7 +33,7 @@ def training_matrix(
     fill_values = features.fit_fill_values(numbered.where("is_train"), TARGETS)
     listing = [(position, name, fill_values.get(name)) for position, name in enumerate(chosen)]
     publish(
-        small_table(spark, listing, "position int, feature string, fill_value double"),
+        small_table(spark, listing, "position int, feature string, fill_value double").coalesce(1),
         f"{output or run_folder(spark, 'training-matrix')}/feature_list",
     )
     return features.fill_features(numbered, fill_values).select(
