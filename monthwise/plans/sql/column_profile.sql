@@ -9,8 +9,11 @@ WITH texts AS (
         )
         FROM kpi_reports
     )
-)
-SELECT column_name, count(*) AS row_count, count(*) - count(cell) AS missing,
+),
+cells AS (FROM texts UNPIVOT (cell FOR column_name IN (COLUMNS(*)))),
+listed AS (SELECT column_name FROM (DESCRIBE kpi_reports) WHERE column_name NOT IN ('report_id', 'received_at'))
+SELECT column_name, (SELECT count(*) FROM kpi_reports) AS row_count,
+    (SELECT count(*) FROM kpi_reports) - count(cell) AS missing,
     count(DISTINCT cell) AS distinct_values, count(DISTINCT cell) <= 1 AS is_constant
-FROM texts UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+FROM listed LEFT JOIN cells USING (column_name)
 GROUP BY column_name

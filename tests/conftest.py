@@ -2,19 +2,17 @@ import os
 
 import pytest
 
-from monthwise.operators.ordering import GROUP_LIMIT_SETTING
 from monthwise.session import build_session
 from tests import samples
-from tests.support import configured, write_tables
+from tests.support import HOT_GROUPS, configured, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
-        # The tests' queries are over before the optimising compiler could pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
@@ -25,8 +23,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def hot_groups(spark):
-    """Treat even small groups as too large for one task, and really cut tables into several ranges."""
-    with configured(spark, {GROUP_LIMIT_SETTING: "15", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with configured(spark, HOT_GROUPS):
         yield
 
 

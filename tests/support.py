@@ -10,9 +10,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from monthwise.operators.ordering import GROUP_LIMIT_SETTING
 from monthwise.schemas import TABLES
 
 RECEIVED = datetime.datetime(2018, 1, 1, tzinfo=datetime.UTC)
+# Even small groups count as too large for one task, and small partitions are not merged again.
+HOT_GROUPS = {GROUP_LIMIT_SETTING: "15", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def month(index: int) -> datetime.date:
@@ -101,8 +104,8 @@ def assert_same_rows(actual: list[dict], expected: list[dict], relative=1e-7, ab
         assert all(same(found[name], wanted[name]) for name in wanted), f"{found} differs from {wanted}"
 
 
-def assert_matches_sql(df, folder: str, statement: str) -> None:
-    found, wanted = df.toArrow(), run_sql(folder, statement)
+def assert_matches_sql(found: pa.Table, folder: str, statement: str) -> None:
+    wanted = run_sql(folder, statement)
     assert [(field.name, field.type.id) for field in found.schema] == [(f.name, f.type.id) for f in wanted.schema]
     assert_same_rows(found.to_pylist(), wanted.to_pylist())
 

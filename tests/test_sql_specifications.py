@@ -1,35 +1,29 @@
 """Every job that SQL can state returns what its DuckDB statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import resources
 
 import pytest
 
 from monthwise.cli import jobs
 from monthwise.plans import specification_sql
-from tests.support import assert_matches_sql, rows_of
+from tests.support import HOT_GROUPS, assert_matches_sql, configured
 
-SPECIFIED = {
-    name: job for name, job in jobs().items() if resources.files("monthwise.plans").joinpath(
-        "sql", f"{name}.sql"
-    ).is_file()
-}
+STATEMENTS = resources.files("monthwise.plans") / "sql"
+SPECIFIED = {name: job for name, job in jobs().items() if (STATEMENTS / f"{name}.sql").is_file()}
 
 
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_on_sample_tables(spark, medium_dir, name):
-    assert_matches_sql(SPECIFIED[name](spark, medium_dir), medium_dir, specification_sql(name))
+@pytest.fixture(scope="module", params=["medium_dir", "awkward_dir", "empty_dir"])
+def results(spark, request):
+    """All jobs' results on one set of tables; they run side by side, as each alone leaves most cores idle."""
+    folder, settings = request.getfixturevalue(request.param), HOT_GROUPS if request.param == "awkward_dir" else {}
+    with configured(spark, settings), ThreadPoolExecutor(6) as pool:
+        return folder, {
+            name: pool.submit(lambda job: job(spark, folder).toArrow(), job) for name, job in SPECIFIED.items()
+        }
 
 
 @pytest.mark.parametrize("name", SPECIFIED)
-def test_on_awkward_rows_with_hot_groups(spark, awkward_dir, hot_groups, name):
-    assert_matches_sql(SPECIFIED[name](spark, awkward_dir), awkward_dir, specification_sql(name))
-
-
-@pytest.mark.parametrize("name", sorted(set(SPECIFIED) - {"column_profile"}))
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(SPECIFIED[name](spark, empty_dir), empty_dir, specification_sql(name))
-
-
-def test_column_profile_lists_the_columns_of_an_empty_table(spark, empty_dir):
-    rows = rows_of(SPECIFIED["column_profile"](spark, empty_dir))
-    assert [tuple(row.values())[1:] for row in rows] == [(0, 0, 0, True)] * 17
+def test_job_matches_its_statement(results, name):
+    folder, finished = results
+    assert_matches_sql(finished[name].result(), folder, specification_sql(name))
