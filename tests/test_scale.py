@@ -71,6 +71,14 @@ def test_numbering_spreads_the_hot_key_over_tasks(one_hot_key, hot_groups):
     assert [row.number for row in numbered.orderBy("id").collect()] == list(range(1, 20_001))
 
 
+def test_numbering_is_the_same_when_large_groups_are_too_many_to_list(spark, hot_groups, monkeypatch):
+    rows = spark.range(400).selectExpr("if(id < 40, NULL, int(sqrt(id))) AS key", "id")
+    listed = sorted(ordering.with_row_numbers(rows, ["key"], ["id"], "number").select("id", "number").collect())
+    monkeypatch.setattr(ordering, "_MAX_LISTED_KEYS", 2)
+    assert sorted(ordering.with_row_numbers(rows, ["key"], ["id"], "number").select("id", "number").collect()) == listed
+    assert [number for _, number in listed[38:42]] == [39, 40, 1, 2]
+
+
 def test_the_top_of_a_group_is_cut_before_the_shuffle(one_hot_key):
     plan = physical_plan(ordering.top_per_group(one_hot_key, ["key"], ["id"], 24, "rank"))
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan)
