@@ -8,6 +8,7 @@ rules of the file system.
 
 import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -25,6 +26,17 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """A path with its file system spelled out and special characters escaped, for readers other than Spark."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+def from_uri(uri: str) -> str:
+    """The path that Spark knows a URI by."""
+    return unquote(uri)
+
+
 def numbered_children(spark: SparkSession, path: str, prefix: str) -> list[int]:
     """The numbers of the folders named ``<prefix><number>`` below a path, in ascending order."""
     file_system, location = _locate(spark, path)
@@ -68,10 +80,17 @@ def publish(
 ) -> str:
     """Write ``df`` as the new current version of ``path`` and return that version's folder."""
     folder = next_version(df.sparkSession, path)
-    df.write.save(folder, file_format, partitionBy=list(partition_by), **_MARK_COMMITS, **options)
+    write_marked(df, folder, file_format, partition_by, **options)
     return folder
 
 
+def write_marked(
+    df: DataFrame, folder: str, file_format: str = "parquet", partition_by: Sequence[str] = (), **options: str
+) -> None:
+    """Write to an unused folder and leave a ``_SUCCESS`` file in it once the write is complete."""
+    df.write.save(folder, file_format, partitionBy=list(partition_by), **_MARK_COMMITS, **options)
+
+
 def read_parquet(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(require_version(spark, path))
