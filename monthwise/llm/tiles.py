@@ -1,0 +1,25 @@
+"""Comparing the members of a group of any size in tasks of bounded size.
+
+A group is dealt into blocks by hash. A tile is one pair of blocks, so two members meet in exactly
+one tile as members of its two sides, and no task holds more than two blocks.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+TILE = ["group", "low_block", "high_block"]
+
+
+def block_of(blocks: Column, salt: int = 0) -> Column:
+    """The block, from 0 to ``blocks`` - 1, of a ``key`` within its ``group``."""
+    return F.pmod(F.xxhash64("group", "key", F.lit(salt)), blocks)
+
+
+def in_tiles(members: DataFrame, block: Column, partners: Column) -> DataFrame:
+    """Each member once for every tile of its ``block`` with one of the group's first ``partners`` blocks."""
+    return (
+        members.withColumn("block", block)
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .withColumns({"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")})
+        .drop("partner")
+    )
