@@ -1,0 +1,117 @@
+"""The prefix-tree Jaccard join of the sets in one tile."""
+
+from collections.abc import Iterator
+from dataclasses import dataclass, field, replace
+from fractions import Fraction
+
+import numpy as np
+
+from monthwise.llm.batches import offsets_of
+
+
+class Classes:
+    """A union-find structure over a tile's members, starting from the labels that they already have."""
+
+    def __init__(self, labels: np.ndarray):
+        _, first, inverse = np.unique(labels, return_index=True, return_inverse=True)
+        self._parent = first[inverse].tolist()
+
+    def find(self, member: int) -> int:
+        parent = self._parent
+        while parent[member] != member:
+            parent[member] = parent[parent[member]]
+            member = parent[member]
+        return member
+
+    def together(self, one: int | None, other: int) -> bool:
+        return one is not None and self.find(one) == self.find(other)
+
+    def merge(self, one: int, other: int) -> None:
+        self._parent[self.find(other)] = self.find(one)
+
+
+@dataclass
+class _Node:
+    """A run of tokens that all sets below share, with bounds on those sets.
+
+    ``witness`` is one of them as long as all are known to be in one class.
+    """
+
+    run: np.ndarray
+    longest_path: int
+    smallest_size: int
+    witness: int | None
+    members: list[int] = field(default_factory=list)
+    children: dict[int, "_Node"] = field(default_factory=dict)
+
+
+class _PrefixTree:
+    """A path-compressed trie of ascending tokens. A set's size may exceed its path by tokens that nobody shares."""
+
+    def __init__(self, sizes: list[int], token_count: int, threshold: Fraction, classes: Classes):
+        self._sizes, self._classes, self._roots = sizes, classes, {}
+        self._in_probe = np.zeros(token_count, bool)
+        # overlap / (a + b - overlap) >= n / d is the same as overlap * (n + d) >= n * (a + b).
+        self._per_size, self._per_overlap = threshold.numerator, threshold.numerator + threshold.denominator
+
+    def insert(self, member: int, path: np.ndarray) -> None:
+        siblings, depth, size = self._roots, 0, self._sizes[member]
+        while depth < len(path):
+            first = int(path[depth])
+            node = siblings.setdefault(first, _Node(path[depth:], len(path), size, member))
+            shared = _common_length(node.run, path[depth:])
+            if shared < len(node.run):
+                tail = replace(node, run=node.run[shared:])
+                node.run, node.members, node.children = node.run[:shared], [], {int(tail.run[0]): tail}
+            node.longest_path, node.smallest_size = max(node.longest_path, len(path)), min(node.smallest_size, size)
+            if not self._classes.together(node.witness, member):
+                node.witness = None
+            siblings, depth = node.children, depth + shared
+        node.members.append(member)
+
+    def search(self, member: int, path: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Stored sets of other classes that reach the threshold with this one, and their overlaps."""
+        size = self._sizes[member]
+        self._in_probe[path] = True
+        pending = [(node, 0, 0) for node in self._roots.values()]
+        while pending:
+            node, depth, overlap = pending.pop()
+            if self._classes.together(node.witness, member):
+                continue
+            depth, overlap = depth + len(node.run), overlap + int(np.count_nonzero(self._in_probe[node.run]))
+            remaining = len(path) - int(path.searchsorted(node.run[-1], "right"))
+            best = overlap + min(remaining, node.longest_path - depth)
+            if not self._suffices(best, size + max(node.smallest_size, best + depth - overlap)):
+                continue
+            for other in node.members:
+                if self._suffices(overlap, size + self._sizes[other]) and not self._classes.together(other, member):
+                    yield other, overlap
+            pending += [(child, depth, overlap) for child in node.children.values()]
+        self._in_probe[path] = False
+
+    def _suffices(self, overlap: int, both_sizes: int) -> bool:
+        return overlap * self._per_overlap >= both_sizes * self._per_size
+
+
+def similar_sets(
+    tokens: np.ndarray, offsets: np.ndarray, threshold: Fraction, classes: Classes
+) -> Iterator[tuple[int, int, int]]:
+    """Pairs of sets in different classes whose Jaccard similarity reaches the threshold, with their overlap.
+
+    Set i is ``tokens[offsets[i]:offsets[i + 1]]``, ascending. A caller that merges each pair's
+    classes before asking for the next gets a spanning forest, and whole subtrees are then skipped.
+    """
+    distinct, ranks, holders = np.unique(tokens, return_inverse=True, return_counts=True)
+    is_shared = holders[ranks] > 1
+    tree = _PrefixTree(np.diff(offsets).tolist(), len(distinct), threshold, classes)
+    for member, path in enumerate(np.split(ranks[is_shared], offsets_of(is_shared)[offsets[1:-1]])):
+        if len(path):
+            for other, overlap in tree.search(member, path):
+                yield other, member, overlap
+            tree.insert(member, path)
+
+
+def _common_length(one: np.ndarray, other: np.ndarray) -> int:
+    length = min(len(one), len(other))
+    differences = np.flatnonzero(one[:length] != other[:length])
+    return int(differences[0]) if len(differences) else length
