@@ -1,0 +1,127 @@
+"""Ready-made corpus jobs. Each takes a session and a folder of Parquet tables and returns its result.
+
+Jobs that write files take an ``output`` path; without one they use the session's shared folder.
+"""
+
+import os
+from importlib import resources
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from monthwise.llm.decontamination import Decontaminator
+from monthwise.llm.embedding_dedup import EmbeddingDeduplicator
+from monthwise.llm.encoding import Encoder
+from monthwise.llm.jaccard import JaccardJoin
+from monthwise.llm.mixing import SourceMix, rotating_weights
+from monthwise.llm.personal_data import BASE_KINDS, find_personal_data, span_list
+from monthwise.llm.token_files import read_tokens, write_tokens
+from monthwise.llm.toxicity import ToxicityModel, train_toxicity
+from monthwise.llm.url_filter import RuleIndex
+from monthwise.llm.warc import read_warc, write_warc
+from monthwise.session import run_folder, small_table
+from monthwise.sources.storage import read_parquet
+from monthwise.sources.tables import table_path
+
+TOKENIZER_FILE, END_ID = "word_bpe_49k.json", 1
+SOURCE_MIX = SourceMix(rotating_weights([1, 2, 3]))
+URL_RULES = (
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+)
+
+
+def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_parquet(spark, table_path(data_dir, name))
+
+
+def specification_sql(name: str) -> str:
+    """The DuckDB statement of a job's result."""
+    return resources.files(__package__).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
+
+
+def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share at least 90% of their three-word shingles."""
+    return JaccardJoin(words=3, threshold=0.9).components(corpus_table(spark, data_dir, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every document whether it holds passages of benchmark items, and of how many."""
+    documents, benchmark = (corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return Decontaminator().report(documents, benchmark)
+
+
+def token_file_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write all documents as token files, and give each one's place and checksum as read back."""
+    return tokenize_and_index(corpus_table(spark, data_dir, "documents"), output)
+
+
+def tokenize_and_index(docs: DataFrame, output: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
+    """``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32`` from the written files. See ``write_tokens`` for odd rows.
+
+    The tokenizer's folder defaults to the environment variable TOKENIZER_DIR.
+    """
+    output = output or run_folder(docs.sparkSession, "tokens")
+    encoder = Encoder(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), by_word=True)
+    write_tokens(docs, output, encoder, END_ID)
+    written = read_tokens(docs.sparkSession, output, packed=True)
+    return written.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings with a cosine of at least 0.9, and keep the first of each group."""
+    return EmbeddingDeduplicator(threshold=0.9).components(corpus_table(spark, data_dir, "embeddings"))
+
+
+def is_held_out() -> Column:
+    """The fifth of the documents whose labels are kept for testing."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The network trained on the labels that are not held out."""
+    documents, labels = (corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return train_toxicity(documents, labels.where(~is_held_out()))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the toxicity network on four fifths of the labels and score every document."""
+    scores = toxicity_model(spark, data_dir).score(corpus_table(spark, data_dir, "documents"))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Index the URL rules and judge every page by the longest that fits."""
+    rules = small_table(spark, URL_RULES, "host string, path string, verdict string")
+    judged = RuleIndex.write(rules, output or run_folder(spark, "url-rules")).judge(corpus_table(spark, data_dir, "pages"))
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def source_mix_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how many words of each document a mix takes in which the sources weigh 1, 2 and 3 in turn."""
+    return SOURCE_MIX.plan(corpus_table(spark, data_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every document's personal data, with counts and a checksum of the kinds that need no cue."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    return find_personal_data(corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(span_list(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
+        span_list(F.col("spans")).alias("spans"),
+    )
+
+
+def warc_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Archive all pages, repeated payloads as revisits, and list the records as read back."""
+    output = output or run_folder(spark, "archives")
+    write_warc(corpus_table(spark, data_dir, "pages"), output)
+    return read_warc(spark, output).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
