@@ -213,10 +213,10 @@ class JaccardJoin:
             tile = tile.sort_by("component")
             keys, shingles = tile["key"].to_pylist(), tile["shingles"].combine_chunks()
             sizes, classes = shingles.value_lengths().to_numpy(), Classes(tile["component"].to_numpy())
-            found = []
-            for one, other, overlap in similar_sets(shingles.flatten().to_numpy(), offsets_of(sizes), threshold, classes):
-                left, right = sorted((keys[one], keys[other]))
-                found.append({"left": left, "right": right, "similarity": overlap / (sizes[one] + sizes[other] - overlap)})
+            tokens, found = shingles.flatten().to_numpy().view(np.uint64), []
+            for one, other, overlap in similar_sets(tokens, offsets_of(sizes), threshold, classes):
+                (left, right), union = sorted((keys[one], keys[other])), sizes[one] + sizes[other] - overlap
+                found.append({"left": left, "right": right, "similarity": overlap / union})
                 if spanning:
                     classes.merge(one, other)
             return pa.Table.from_pylist(found, links)
