@@ -13,6 +13,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -110,7 +111,8 @@ class SourceMix:
         sources = self._balance(cells, self._targets(cells))
         rated = cells.join(sources, "source_key").select(*_CELL, "documents", "source_size", "target", self._rate().alias("rate"))
         schema = rated.withColumn("total_copies", F.col("documents")).schema
-        rounded = lookup_side(rated.groupBy("source_key").applyInArrow(_round_source, schema))
+        cap = self.max_copies
+        rounded = lookup_side(rated.groupBy("source_key").applyInArrow(lambda own: _round_source(own, cap), schema))
 
         extra = (F.col("total_copies") % F.col("documents")).alias("extra")
         contenders = sized.join(rounded.select(*_CELL, extra).where("extra > 0"), _CELL)
@@ -182,27 +184,28 @@ def _copies() -> Column:
     return (F.col("least_copies") + F.when(F.col("draw") <= F.col("last_draw"), 1).otherwise(0)).cast("int")
 
 
-def _round_source(cells: pa.Table) -> pa.Table:
+def _round_source(cells: pa.Table, cap: int) -> pa.Table:
     """Whole ``total_copies`` for one source's cells, of which it has one per distinct size.
 
-    Every document gets its rate rounded down or up. Going from the longest to the shortest, each cell
-    makes up for the words that rounding has gained or lost so far, and never leaves the shorter ones
-    more or fewer words than they can take. What remains is seldom more than one short document.
+    Going from the longest documents to the shortest, each cell makes up for the words that rounding
+    has gained or lost so far. It does so by rounding its rate down or up, and strays further only if
+    all shorter documents could not make up the rest in that way, as after one giant document.
+    What remains is seldom more than one short document.
     """
     cells = cells.sort_by([("size", "descending")])
-    sizes, counts, rates = (cells[name].to_pylist() for name in ("size", "documents", "rate"))
-    spans = [(count * math.floor(rate + 1e-9), count * math.ceil(rate - 1e-9)) for count, rate in zip(counts, rates)]
-    fewest_later, most_later = (sum(size * span[side] for size, span in zip(sizes, spans)) for side in (0, 1))
-    expected_later = sum(map(math.prod, zip(sizes, counts, rates)))
+    sizes, counts, rates = (cells[name].to_numpy() for name in ("size", "documents", "rate"))
+    copies = counts * np.array([np.floor(rates + 1e-9), rates, np.ceil(rates - 1e-9), np.full_like(rates, cap)])
+    words = copies * sizes
+    later_words = words.sum(axis=1, keepdims=True) - words.cumsum(axis=1)
     missing, totals = cells["target"][0].as_py(), []
-    for size, count, rate, (fewest, most) in zip(sizes, counts, rates, spans):
-        fewest_later, most_later = fewest_later - size * fewest, most_later - size * most
-        expected_later -= size * count * rate
-        ideal = min(max((missing - expected_later) / max(size, 1), fewest), most)
-        options = []
-        for total in (math.floor(ideal), math.ceil(ideal)):
-            left = missing - total * size
-            options.append((max(fewest_later - left, left - most_later, 0), abs(total - ideal), total))
-        totals.append(min(options)[2])
+    for size, (fewest, _, most, limit), later in zip(sizes.tolist(), copies.T.tolist(), later_words.T.tolist()):
+        at_most, ideal, at_least, _ = ((missing - each) / max(size, 1) for each in later)
+        for low, high in ((fewest, most), (at_least, at_most), (0, limit) if size else (fewest, most)):
+            ideal = min(max(ideal, low), high)
+        options = [
+            (max(total * size - missing, missing - total * size - later[-1], 0), abs(total - ideal), total)
+            for total in (math.floor(ideal), math.ceil(ideal))
+        ]
+        totals.append(min(options)[-1])
         missing -= totals[-1] * size
     return cells.append_column("total_copies", pa.array(totals, pa.int64()))
