@@ -6,7 +6,9 @@ of lost or speculative attempts are thus never seen, and nothing has to be renam
 """
 
 import posixpath
+import string
 import uuid
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -38,12 +40,17 @@ def attempt_name() -> str:
 
 
 def create(uri: str) -> pa.NativeFile:
-    system, path = fs.FileSystem.from_uri(uri)
+    system, path = _locate(uri)
     system.create_dir(posixpath.dirname(path))
     return system.open_output_stream(path, compression=None, buffer_size=1 << 20)
 
 
 def open_mapped(uri: str) -> pa.NativeFile:
     """A memory map where the file system is mounted, and otherwise a file that is read by ranges."""
-    system, path = fs.FileSystem.from_uri(uri)
+    system, path = _locate(uri)
     return pa.memory_map(path) if isinstance(system, fs.LocalFileSystem) else system.open_input_file(path)
+
+
+def _locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """Spark leaves letters beyond ASCII in a URI as they are, which Arrow does not accept."""
+    return fs.FileSystem.from_uri(quote(uri, safe=string.punctuation))

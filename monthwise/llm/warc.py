@@ -114,7 +114,7 @@ def _archives(spark: SparkSession, path: str) -> DataFrame:
         folder, manifest = files.committed(spark, path)
         return manifest.select(F.concat(F.lit(f"{folder}/"), "name").alias("file"), "length")
     listing = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
-    return listing.select(F.col("path").alias("file"), "length")
+    return listing.select(F.col("_metadata.file_path").alias("file"), "length")
 
 
 class _Archive:
