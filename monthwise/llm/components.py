@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.llm.frames import lookup_side
-from monthwise.session import materialize
+from monthwise.llm.frames import Stored, lookup_side
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,8 +15,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = _edges(links, F.col("left"), F.col("right"), F.lit(True))
     while True:
-        parents = lookup_side(edges.groupBy("high").agg(F.min("low").alias("parent")))
-        joined = edges.join(parents, "high").join(parents.toDF("low", "parent_of_low"), "low", "left")
+        parents = lookup_side(edges.table.groupBy("high").agg(F.min("low").alias("parent")))
+        joined = edges.table.join(parents, "high").join(parents.toDF("low", "parent_of_low"), "low", "left")
         to_parent = F.col("low") == F.col("parent")
         edges = _edges(
             joined,
@@ -25,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             F.coalesce("parent_of_low", "low"),
             ~to_parent | F.col("parent_of_low").isNotNull(),
         )
-        if edges.where("moved").isEmpty():
+        if not edges.flagged:
             return parents.toDF("key", "component")
 
 
@@ -43,6 +42,6 @@ def with_component_ids(rows: DataFrame, components: DataFrame) -> DataFrame:
     )
 
 
-def _edges(rows: DataFrame, one: Column, other: Column, moved: Column) -> DataFrame:
+def _edges(rows: DataFrame, one: Column, other: Column, moved: Column) -> Stored:
     ends = F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
-    return materialize(rows.where(one != other).groupBy(*ends).agg(F.bool_or(moved).alias("moved")))
+    return Stored(rows.where(one != other).groupBy(*ends).agg(F.bool_or(moved).alias("moved")), F.col("moved"))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.llm.batches import offsets_of, ranges, string_bytes, text_slices
-from monthwise.llm.frames import id_of, lookup_side, row_key, select_rows, text_of
+from monthwise.llm.frames import Stored, id_of, lookup_side, row_key, select_rows, text_of
 from monthwise.session import materialize
 
 _SPACE = ord(" ")
@@ -94,16 +94,16 @@ class Decontaminator:
 
     def decontaminate(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """``docs`` without the rows that leak."""
-        leaking = self._leaks(docs, benchmark).select("row_key").distinct()
+        leaking = lookup_side(self._leaks(docs, benchmark).select("row_key").distinct())
         return select_rows(docs, row_key(self.id_col, self.text_col), leaking, listed=False)
 
     def _leaks(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         items = benchmark.select(id_of("item_id"), text_of("text")).toDF("item_id", "text")
-        passages = materialize(items.mapInArrow(self._cut_passages, "item_id long, text string").distinct())
-        shards = max(1, -(-passages.count() * self.passage_chars // self.index_chars))
+        passages = Stored(items.mapInArrow(self._cut_passages, "item_id long, text string").distinct())
+        shards = max(1, -(-passages.rows * self.passage_chars // self.index_chars))
         rows = docs.select(id_of(self.id_col), row_key(self.id_col, self.text_col), text_of(self.text_col))
-        shard = F.pmod(F.xxhash64("item_id", "text"), shards)
-        found = [self._search(rows.toDF("id", "row_key", "text"), passages.where(shard == i)) for i in range(shards)]
+        named, shard = rows.toDF("id", "row_key", "text"), F.pmod(F.xxhash64("item_id", "text"), shards)
+        found = [self._search(named, passages.table.where(shard == number)) for number in range(shards)]
         return functools.reduce(DataFrame.union, found)
 
     def _cut_passages(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,7 +3,7 @@
 import string
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from monthwise.session import materialize
@@ -35,18 +35,30 @@ def unused_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
-def lookup_side(table: DataFrame) -> DataFrame:
-    """Store a table of fixed-width rows for joining, marked for broadcast only if a count shows it to be small.
+class Stored:
+    """A table written to the shared folder. Its ``rows`` are counted on the way, and how many are ``flagged``."""
+
+    def __init__(self, table: DataFrame, flag: Column | None = None):
+        counts, flagged = Observation(), F.count_if(F.lit(False) if flag is None else flag)
+        self.table = materialize(table.observe(counts, F.count("*").alias("rows"), flagged.alias("flagged")))
+        self.rows, self.flagged = counts.get["rows"], counts.get["flagged"]
+
+    @property
+    def join_side(self) -> DataFrame:
+        """The table, marked for broadcast only if its rows, which must be of fixed width, are few enough.
 
-    A larger one is joined by shuffle. Being stored, it gets an exchange of its own, which is what
-    lets adaptive execution split a hot key of the other side over several tasks.
-    """
-    stored = materialize(table)
-    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
-    return F.broadcast(stored) if stored.count() <= limit else stored
+        A larger one is joined by shuffle. Being stored, it gets an exchange of its own, which is what
+        lets adaptive execution split a hot key of the other side over several tasks.
+        """
+        limit = int(self.table.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
+        return F.broadcast(self.table) if self.rows <= limit else self.table
+
+
+def lookup_side(table: DataFrame) -> DataFrame:
+    return Stored(table).join_side
 
 
 def select_rows(rows: DataFrame, key: Column, keys: DataFrame, listed: bool) -> DataFrame:
     """The rows whose ``key`` is, or is not, in the one-column table ``keys``. Null matches null."""
     name = unused_name()
-    return rows.join(lookup_side(keys.toDF(name)), key.eqNullSafe(F.col(name)), "left_semi" if listed else "left_anti")
+    return rows.join(keys.toDF(name), key.eqNullSafe(F.col(name)), "left_semi" if listed else "left_anti")

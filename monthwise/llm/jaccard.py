@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from monthwise.llm.batches import as_objects, offsets_of, ranges, split_words, text_slices
 from monthwise.llm.components import connected_components, with_component, with_component_ids
-from monthwise.llm.frames import id_of, lookup_side, row_key, select_rows, text_of, unused_name
+from monthwise.llm.frames import Stored, id_of, lookup_side, row_key, select_rows, text_of, unused_name
 from monthwise.llm.prefix_tree import Classes, similar_sets
 from monthwise.llm.tiles import TILE, block_of, in_tiles
 from monthwise.session import materialize, task_count
@@ -88,17 +88,18 @@ class JaccardJoin:
         placed = with_component(profiles.where("size > 0"), self._connect(self._sets(docs, profiles)))
         first = F.min_by("row_key", F.struct(F.isnull("id"), "id", "row_key")).alias("first")
         groups = placed.groupBy("component").agg(first, F.count("*").alias("rows")).where("rows > 1")
-        verdicts = materialize(
+        verdicts = Stored(
             placed.join(lookup_side(groups), "component")
             .groupBy("row_key", (F.col("row_key") == F.col("first")).alias("stays"))
             .count()
-            .where("NOT stays OR count > 1")
+            .where("NOT stays OR count > 1"),
+            F.col("stays"),
         )
         key, name = row_key(self.id_col, self.text_col), unused_name()
-        untouched = select_rows(docs, key, verdicts.select("row_key"), listed=False)
-        if verdicts.where("stays").isEmpty():
+        untouched = select_rows(docs, key, verdicts.join_side.select("row_key"), listed=False)
+        if not verdicts.flagged:
             return untouched
-        repeated = select_rows(docs, key, verdicts.where("stays").select("row_key"), listed=True)
+        repeated = select_rows(docs, key, verdicts.join_side.where("stays").select("row_key"), listed=True)
         return untouched.union(repeated.withColumn(name, key).dropDuplicates([name]).drop(name))
 
     @property
@@ -143,14 +144,14 @@ class JaccardJoin:
         )
         distinct = profiles.where("size > 0").groupBy("key").agg(F.min("id").alias("id"), F.max("size").alias("size"))
         passes = self._enough(F.col("size") - F.coalesce("unshared", F.lit(0)))
-        holders = materialize(distinct.join(unshared, "key", "left").where(passes).select("id"))
-        chosen = select_rows(docs, id_of(self.id_col), holders, listed=True)
-        sets = materialize(self._shingled(chosen, 1.0).where("size > 0").drop("row_key"))
-        if sets.count() == holders.count():
-            return sets
+        holders = Stored(distinct.join(unshared, "key", "left").where(passes).select("id"))
+        chosen = select_rows(docs, id_of(self.id_col), holders.join_side, listed=True)
+        sets = Stored(self._shingled(chosen, 1.0).where("size > 0").drop("row_key"))
+        if sets.rows == holders.rows:
+            return sets.table
         # Ids that occur more than once have brought further rows along.
         merged = F.min("id").alias("id"), F.max("size").alias("size"), F.first("shingles").alias("shingles")
-        return materialize(sets.groupBy("key").agg(*merged))
+        return materialize(sets.table.groupBy("key").agg(*merged))
 
     def _groups(self, sets: DataFrame) -> DataFrame:
         """Members of groups such that similar sets share one, with their ``load`` and the group's ``blocks``."""
@@ -182,7 +183,7 @@ class JaccardJoin:
         components = connected_components(self._join_tiles(within, sets, spanning=True))
 
         split = with_component(members.where(blocks > 1), components)
-        layouts = lookup_side(
+        layouts = Stored(
             split.groupBy("group", "component")
             .agg(F.sum("load").alias("load"))
             .groupBy("group")
@@ -193,16 +194,16 @@ class JaccardJoin:
             )
             .where("rest_blocks > 0")
         )
-        if layouts.isEmpty():
+        if not layouts.rows:
             return components
         in_main, main, rest = F.col("component") == F.col("main"), F.col("main_blocks"), F.col("rest_blocks")
         across = in_tiles(
-            split.join(layouts, "group"),
+            split.join(layouts.join_side, "group"),
             F.when(in_main, rest + block_of(main)).otherwise(block_of(rest)),
             F.when(in_main, rest).otherwise(rest + main),
         )
-        further = materialize(self._join_tiles(across, sets, spanning=True).select("left", "right"))
-        return components if further.isEmpty() else connected_components(further.union(components))
+        further = Stored(self._join_tiles(across, sets, spanning=True).select("left", "right"))
+        return connected_components(further.table.union(components)) if further.rows else components
 
     def _join_tiles(self, tiles: DataFrame, sets: DataFrame, spanning: bool) -> DataFrame:
         """Links between the components of a tile: all, or with ``spanning`` only enough to connect them."""

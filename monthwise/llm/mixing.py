@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.functions.numeric import finite
-from monthwise.llm.frames import id_of, lookup_side, row_key, text_of, unused_name
+from monthwise.llm.frames import Stored, id_of, lookup_side, row_key, text_of, unused_name
 from monthwise.operators.joins import lookup
 from monthwise.operators.ordering import with_positions, with_running_total
 from monthwise.session import materialize
@@ -154,31 +154,33 @@ class SourceMix:
         The dual's gradient is a source's expected words minus its target, and its Hessian is diagonal.
         Steps are taken on the logarithm of the expected words, which is far nearer to a line.
         """
-        log_ratio = F.log(F.try_divide("target", "source_size"))
-        gentle, middle, steep = (F.coalesce(log_ratio / F.col(f"{each}_lever"), F.lit(0.0)) for each in ("greatest", "mean", "least"))
-        start = F.when(F.col("target") >= F.col("source_size") * self.max_copies, steep).otherwise(middle)
         fixed, tilt, target = ["source_key", "source_size", "weight", "target"], F.col("tilt"), F.col("target")
-        state = targets.select(*fixed, start.alias("tilt"), F.least(gentle, steep).alias("low"), F.greatest(gentle, steep).alias("high"))
-
-        words = F.col("documents") * F.col("size") * self._rate()
+        words, expected = F.col("documents") * F.col("size") * self._rate(), F.col("expected")
         curvature = F.when(self._rate() < self.max_copies, words * F.col("size") ** self.length_power)
-        expected = F.col("expected")
-        settled = F.abs(expected - target) <= _TOLERANCE * target
-        low, high = F.when(expected < target, tilt).otherwise(F.col("low")), F.when(expected > target, tilt).otherwise(F.col("high"))
-        step = tilt - F.log(F.try_divide(expected, target)) * F.try_divide(expected, "curvature")
-        improved = F.when(settled, tilt).when((low < step) & (step < high), step).otherwise(F.signum(tilt) * F.sqrt(low * high))
-        state = lookup_side(state)
+        is_off = F.abs(expected - target) > _TOLERANCE * target
+        low = F.when(expected < target, tilt).otherwise(F.col("low"))
+        high = F.when(expected > target, tilt).otherwise(F.col("high"))
+        newton = tilt - F.log(F.try_divide(expected, target)) * F.try_divide(expected, "curvature")
+        step = F.when((low < newton) & (newton < high), newton).otherwise(F.signum(tilt) * F.sqrt(low * high))
+        update = {"tilt": F.when(is_off, step).otherwise(tilt), "low": low, "high": high, "is_off": is_off}
+
+        state = Stored(targets.select(*fixed, *self._first_tilts()))
         for _ in range(_MAX_ITERATIONS):
-            state = lookup_side(
-                cells.join(state, "source_key")
-                .groupBy(*fixed, "tilt", "low", "high")
-                .agg(F.sum(words).alias("expected"), F.sum(curvature).alias("curvature"))
-                .select(*fixed, improved.alias("tilt"), low.alias("low"), high.alias("high"), settled.alias("settled"))
-            )
-            if state.where("NOT settled").isEmpty():
-                return state
+            sums = cells.join(state.join_side, "source_key").groupBy(*fixed, "tilt", "low", "high")
+            derivatives = sums.agg(F.sum(words).alias("expected"), F.sum(curvature).alias("curvature"))
+            state = Stored(derivatives.withColumns(update), F.col("is_off"))
+            if not state.flagged:
+                return state.join_side
         raise RuntimeError(f"Entropy balancing did not settle in {_MAX_ITERATIONS} iterations.")
 
+    def _first_tilts(self) -> list[Column]:
+        """A guess, and the bracket that the longest and the shortest document give. A full source starts at its end."""
+        log_ratio = F.log(F.try_divide("target", "source_size"))
+        levers = map(F.col, ("greatest_lever", "mean_lever", "least_lever"))
+        gentle, middle, steep = (F.coalesce(log_ratio / lever, F.lit(0.0)) for lever in levers)
+        start = F.when(F.col("target") >= F.col("source_size") * self.max_copies, steep).otherwise(middle)
+        return [start.alias("tilt"), F.least(gentle, steep).alias("low"), F.greatest(gentle, steep).alias("high")]
+
 
 def _copies() -> Column:
     return (F.col("least_copies") + F.when(F.col("draw") <= F.col("last_draw"), 1).otherwise(0)).cast("int")

@@ -26,7 +26,7 @@ from monthwise.llm.batches import (
     string_bytes,
     text_slices,
 )
-from monthwise.llm.frames import id_of, select_rows, text_of
+from monthwise.llm.frames import id_of, text_of
 from monthwise.llm.recurrent import Adam, ForwardPass, Weights, initial_weights, sigmoid
 from monthwise.session import materialize, small_table
 
@@ -129,7 +129,7 @@ def train_toxicity(
     clean, toxic = labelled.agg(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first()
     chosen = {key: label for label in (0, 1) for key in _sample_keys(labelled.where(F.col("label") == label), settings)}
     keys = small_table(docs.sparkSession, ([key] for key in chosen), "key long")
-    sample = select_rows(texts.drop("id"), F.col("key"), keys, listed=True).distinct().toArrow().sort_by("key")
+    sample = texts.drop("id").join(F.broadcast(keys), "key", "left_semi").distinct().toArrow().sort_by("key")
     sample_labels = np.array([chosen[key] for key in sample["key"].to_pylist()], np.int64)
     return fit_texts(sample["text"].combine_chunks(), sample_labels, settings, math.log((toxic + 1) / (clean + 2)))
 
