@@ -64,7 +64,8 @@ class CrossPolytopeHash:
             nearness = np.hstack([rotated, -rotated])
             vertices, gaps = self._lowest(nearness.max(axis=1, keepdims=True) - nearness)
             chosen, costs = self._lowest((costs[:, :, None] + gaps[:, None] ** 2).reshape(count, -1))
-            buckets = np.take_along_axis((buckets[:, :, None] << bits | vertices[:, None]).reshape(count, -1), chosen, 1)
+            combined = (buckets[:, :, None] << bits | vertices[:, None]).reshape(count, -1)
+            buckets = np.take_along_axis(combined, chosen, 1)
         return buckets
 
     def _lowest(self, costs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

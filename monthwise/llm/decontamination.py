@@ -135,8 +135,9 @@ class Decontaminator:
                 matches = index.matches(_fold(batch["text"], table))
                 matches[:, 1] = items.indices.to_numpy()[matches[:, 1]]
                 text, item, start, end, edits = _merge_overlaps(matches).T
-                found = [batch["id"].take(text), batch["row_key"].take(text), items.dictionary.take(item)]
-                yield pa.record_batch([*found, start, end, edits], ["id", "row_key", "item_id", "start", "end", "edits"])
+                rows = {name: batch[name].take(text) for name in ("id", "row_key")}
+                found = {"item_id": items.dictionary.take(item), "start": start, "end": end, "edits": edits}
+                yield pa.record_batch(rows | found)
 
         leaks = materialize(rows.mapInArrow(search, schema))
         shared.unpersist()
@@ -210,7 +211,8 @@ class _PassageIndex:
         places = diagonal[:, None] + np.arange(lengths.max() + width)
         inside = (places >= first[:, None]) & (places <= last[:, None])
         window = np.where(inside, texts.codes.take(places, mode="clip"), 0)
-        wanted = self._passages.codes.take(self._passages.offsets[passage, None] + np.arange(lengths.max()), mode="clip")
+        in_passage = self._passages.offsets[passage, None] + np.arange(lengths.max())
+        wanted = self._passages.codes.take(in_passage, mode="clip")
         steps = np.arange(width, dtype=np.int32) * width
         cells = np.tile(np.arange(width, dtype=np.int32), (len(text), 1))
         final = cells.copy()

@@ -56,9 +56,8 @@ class EmbeddingDeduplicator:
         finite = F.forall(vector, lambda x: F.coalesce(is_finite(x.cast("double")), F.lit(False)))
         key = F.when(finite & F.exists(vector, lambda x: x != 0), F.xxhash64(vector))
         keyed = embeddings.select(id_of(self.id_col), key, vector).toDF("id", "key", "vector")
-        distinct = materialize(
-            keyed.dropna(subset="key").groupBy("key").agg(F.count("*").alias("copies"), F.first("vector").alias("vector"))
-        )
+        copies = keyed.dropna(subset="key").groupBy("key")
+        distinct = materialize(copies.agg(F.count("*").alias("copies"), F.first("vector").alias("vector")))
         found = materialize(self._neighbours(distinct))
         links = found.select("key", "links").union(distinct.where("copies > 1").select("key", F.col("copies") - 1))
         counted = materialize(keyed.drop("vector")).join(
@@ -81,8 +80,8 @@ class EmbeddingDeduplicator:
 
         entries = index.select("key", "sketch", F.posexplode("buckets").alias("probe", "group"))
         sizes = entries.groupBy("group").agg(F.ceil(F.count("*") / self.block_vectors).alias("blocks"))
-        blocks = F.coalesce("blocks", F.lit(1))
-        tiled = in_tiles(entries.join(lookup_side(sizes.where("blocks > 1")), "group", "left"), block_of(blocks), blocks)
+        crowded, blocks = lookup_side(sizes.where("blocks > 1")), F.coalesce("blocks", F.lit(1))
+        tiled = in_tiles(entries.join(crowded, "group", "left"), block_of(blocks), blocks)
         placed = tiled.select(*TILE, "block", (F.col("probe") % self.probes == 0).alias("at_home"), "key", "sketch")
         plausible = materialize(
             placed.repartition(tasks, *TILE)

@@ -57,7 +57,8 @@ class Encoder:
         marks = [mark for mark in string.punctuation if mark not in "".join(added) and alike(f"a{mark}", ["a", mark])]
         self._is_mark = np.isin(np.arange(256), [ord(mark) for mark in marks])
         self._is_letter = np.isin(np.arange(256), list(string.ascii_letters.encode()))
-        self._ignores_case = alike(string.ascii_uppercase, [string.ascii_lowercase]) and not any(map(str.isalpha, added))
+        is_lowered = alike(string.ascii_uppercase, [string.ascii_lowercase])
+        self._ignores_case = is_lowered and not any(map(str.isalpha, added))
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         self._ends_word = np.zeros(self.id_count, bool)
         self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True

@@ -102,14 +102,14 @@ class SourceMix:
         ]
 
     def _rate(self) -> Column:
-        tilted = F.exp(F.col("tilt") * F.col("size") ** self.length_power)
-        return F.when(F.col("weight") == 0, 0.0).when(F.col("size") == 0, 1.0).otherwise(F.least(tilted, F.lit(self.max_copies)))
+        tilted = F.least(F.exp(F.col("tilt") * F.col("size") ** self.length_power), F.lit(self.max_copies))
+        return F.when(F.col("weight") == 0, 0.0).when(F.col("size") == 0, 1.0).otherwise(tilted)
 
     def _cells(self, sized: DataFrame) -> DataFrame:
         """Per cell: the copies that all its documents get, and the ``last_draw`` that gets one more."""
         cells = materialize(sized.groupBy("source", *_CELL).agg(F.count("*").alias("documents")))
-        sources = self._balance(cells, self._targets(cells))
-        rated = cells.join(sources, "source_key").select(*_CELL, "documents", "source_size", "target", self._rate().alias("rate"))
+        tilted = cells.join(self._balance(cells, self._targets(cells)), "source_key")
+        rated = tilted.select(*_CELL, "documents", "source_size", "target", self._rate().alias("rate"))
         schema = rated.withColumn("total_copies", F.col("documents")).schema
         cap = self.max_copies
         rounded = lookup_side(rated.groupBy("source_key").applyInArrow(lambda own: _round_source(own, cap), schema))
@@ -119,9 +119,11 @@ class SourceMix:
         draws = materialize(contenders.groupBy(*_CELL, "extra", "draw").agg(F.count("*").alias("rows")))
         # Repeated rows that straddle the cut go to either side with the chance that leaves it unbiased.
         slack = F.col("rows") * F.pmod(F.xxhash64("draw"), 1 << 20) / (1 << 20)
-        winners = with_running_total(draws, _CELL, ["draw"], "rows", "so_far").where(F.col("so_far") - slack <= F.col("extra"))
+        counted = with_running_total(draws, _CELL, ["draw"], "rows", "so_far")
+        winners = counted.where(F.col("so_far") - slack <= F.col("extra"))
         cuts = winners.groupBy(*_CELL).agg(F.max("draw").alias("last_draw"))
-        return lookup_side(rounded.withColumn("least_copies", F.expr("total_copies div documents")).join(cuts, _CELL, "left"))
+        least_copies = F.expr("total_copies div documents")
+        return lookup_side(rounded.withColumn("least_copies", least_copies).join(cuts, _CELL, "left"))
 
     def _targets(self, cells: DataFrame) -> DataFrame:
         """Each source's ``target``, and the least, word-weighted mean and greatest lever that its tilt acts on."""
@@ -135,8 +137,9 @@ class SourceMix:
             )
         )
         given = self.weights if isinstance(self.weights, DataFrame) else self.weights(sources.select("source"))
-        weights = given.groupBy(F.col("source").cast("string")).agg(F.sum(finite(F.col("weight").cast("double"))).alias("weight"))
-        weighted = materialize(lookup(sources, weights, ["source"], "left").withColumn("weight", F.greatest("weight", F.lit(0.0))))
+        summed = F.sum(finite(F.col("weight").cast("double"))).alias("weight")
+        listed = lookup(sources, given.groupBy(F.col("source").cast("string")).agg(summed), ["source"], "left")
+        weighted = materialize(listed.withColumn("weight", F.greatest("weight", F.lit(0.0))))
 
         # Raise the words per unit of weight until the sources below their cap have absorbed the excess.
         cap, weight, level = F.col("source_size") * float(self.max_copies), F.col("weight"), 0.0

@@ -27,6 +27,7 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 
 _MAILBOX_CHARS = frozenset(string.ascii_letters + string.digits + "._%+-")
 _HOUSE_AND_NAME = re.compile(r"(?<![\w.,-])[0-9]{1,5}[A-Za-z]?(?: (?:[A-Z][\w'.-]*|[0-9]+(?:st|nd|rd|th))){1,4}\Z")
+_STREET_WORDS = ("street", "avenue", "ave", "road", "boulevard", "blvd", "lane", "drive")
 _LONGEST_STREET_NAME = 80
 
 
@@ -136,9 +137,13 @@ _KINDS = (
     ),
     _Kind("login", ["://"], _login),
     _Kind("iban", ["iban"], _after_cue(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"), _is_iban),
-    _Kind("ssn", ["ssn", "social security"], _after_cue(r"(?!000|666|9)[0-9]{3}[ -]?(?!00)[0-9]{2}[ -]?(?!0000)[0-9]{4}")),
+    _Kind(
+        "ssn",
+        ["ssn", "social security"],
+        _after_cue(r"(?!000|666|9)[0-9]{3}[ -]?(?!00)[0-9]{2}[ -]?(?!0000)[0-9]{4}"),
+    ),
     _Kind("account", ["account", "acct", "passport"], _after_cue(r"[A-Z]{0,3}[0-9](?:[ -]?[0-9]){5,19}")),
-    _Kind("address", [" street", " avenue", " road", " boulevard", " lane", " drive", " ave", " blvd"], _street_address),
+    _Kind("address", [f" {word}" for word in _STREET_WORDS], _street_address),
 )
 
 
@@ -181,7 +186,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
 
 def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` with every span replaced by its kind, as in ``[EMAIL]``. Overlapping spans merge, and null stays null."""
+    """``docs`` with every span replaced by its kind, as in ``[EMAIL]``. Overlapping spans merge; null stays null."""
 
     @F.arrow_udf("string")
     def masked_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

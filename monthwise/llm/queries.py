@@ -97,8 +97,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Index the URL rules and judge every page by the longest that fits."""
     rules = small_table(spark, URL_RULES, "host string, path string, verdict string")
-    judged = RuleIndex.write(rules, output or run_folder(spark, "url-rules")).judge(corpus_table(spark, data_dir, "pages"))
-    return judged.select("page_id", "host", "path", "rule", "verdict")
+    index = RuleIndex.write(rules, output or run_folder(spark, "url-rules"))
+    return index.judge(corpus_table(spark, data_dir, "pages")).select("page_id", "host", "path", "rule", "verdict")
 
 
 def source_mix_plan(spark: SparkSession, data_dir: str) -> DataFrame:

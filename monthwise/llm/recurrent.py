@@ -59,7 +59,8 @@ class ForwardPass:
         weights, units = self._weights, self._units
         of_votes = self._attention * of_logits
         of_relevance = of_votes * (self._votes - self._pooled)
-        of_states = weights["output"][:, None] * of_votes[:, None] + weights["attention"][:, None] * of_relevance[:, None]
+        of_states = weights["output"][:, None] * of_votes[:, None]
+        of_states += weights["attention"][:, None] * of_relevance[:, None]
         of_states = _both_ways(of_states[:, :units], of_states[:, units:])
 
         of_input = np.empty((len(of_states), 2, 3 * units, len(of_logits)), of_states.dtype)

@@ -90,10 +90,9 @@ class SecretScanner:
         At most ``max_findings`` distinct ones per label are used, chosen by hash. Unlabelled findings
         are ignored and other nulls are empty. Raises ValueError unless both labels occur.
         """
-        columns = [text_of(name).alias(name) for name in ("value", "before", "after", "path")]
-        labelled = findings.select(*columns, F.col("is_secret").cast("int").alias("label"))
-        draw = F.xxhash64(*labelled.columns, F.lit(seed))
-        harmless, secret = (labelled.where(F.col("label") == label).orderBy(draw).limit(max_findings) for label in (0, 1))
+        labelled = findings.select(*_inputs(), F.col("is_secret").cast("int").alias("label"))
+        shuffled = labelled.orderBy(F.xxhash64(*labelled.columns, F.lit(seed)))
+        harmless, secret = (shuffled.where(F.col("label") == label).limit(max_findings) for label in (0, 1))
         sample = materialize(_described(harmless.union(secret).distinct(), frozenset(dictionary)))
         if sample.agg(F.min("label"), F.max("label")).first() != (0, 1):
             raise ValueError("Training needs findings that are secrets and findings that are not.")
@@ -107,7 +106,7 @@ class SecretScanner:
     def judge(self, candidates: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Findings with the forest's ``probability`` and the verdict ``is_secret``, which replace such columns."""
         row = F.struct(*(F.col(name) for name in candidates.columns if name not in ("probability", "is_secret")))
-        inputs = candidates.select(row.alias("row"), *(text_of(name).alias(name) for name in ("value", "before", "after", "path")))
+        inputs = candidates.select(row.alias("row"), *_inputs())
         probability = vector_to_array("probability")[1]
         scored = self.forest.transform(_described(inputs, self.dictionary))
         return scored.select("row.*", probability.alias("probability"), (probability >= threshold).alias("is_secret"))
@@ -161,6 +160,10 @@ def _candidates(text: str) -> Iterator[tuple[int, int, str, str, str]]:
         yield start, end, text[start:end], text[max(0, start - CONTEXT_CHARS) : start], text[end : end + CONTEXT_CHARS]
 
 
+def _inputs() -> list[Column]:
+    return [text_of(name).alias(name) for name in ("value", "before", "after", "path")]
+
+
 def _described(findings: DataFrame, dictionary: frozenset[str]) -> DataFrame:
     """Add the value's ``_shape`` as a vector, and the words around it and in its path as ``_context``."""
 
@@ -170,7 +173,8 @@ def _described(findings: DataFrame, dictionary: frozenset[str]) -> DataFrame:
 
     def words(name: str) -> Column:
         unfolded = F.lower(F.regexp_replace(name, "(?<=[a-z])(?=[A-Z])", " "))
-        return F.transform(F.regexp_extract_all(unfolded, F.lit("[a-z]+|[=:]"), 0), lambda word: F.concat(F.lit(f"{name} "), word))
+        found = F.regexp_extract_all(unfolded, F.lit("[a-z]+|[=:]"), 0)
+        return F.transform(found, lambda word: F.concat(F.lit(f"{name} "), word))
 
     near = F.slice(F.reverse(words("before")), 1, _NEIGHBOURS), F.slice(words("after"), 1, _NEIGHBOURS)
     size = {"ml_attr": {"num_attrs": len(shape_of("", dictionary))}}

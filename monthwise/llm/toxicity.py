@@ -172,7 +172,8 @@ class _Windows:
         rows = np.array([model.vocabulary.get(word, 0) for word in as_objects(words.vocabulary)], np.int64)
         self._word_rows = np.where(rows < _EMBEDDED_WORDS, rows, 0)
         self._trigrams, self._trigram_counts = _trigrams(words.vocabulary)
-        spelling = np.add.reduceat(self._weights["trigrams"].take(self._trigrams, 0), offsets_of(self._trigram_counts)[:-1])
+        trigram_vectors = self._weights["trigrams"].take(self._trigrams, axis=0)
+        spelling = np.add.reduceat(trigram_vectors, offsets_of(self._trigram_counts)[:-1])
         embedded = self._weights["words"][self._word_rows], spelling / self._trigram_counts[:, None]
         toxic_share = (model.counts[:, 1].sum() + 1) / (model.counts.sum() + 2)
         left_out = [(0, 0)] if labels is None else [(1, 0), (0, 1)]

@@ -171,8 +171,8 @@ class _Archive:
 
 def _format_record(page_id: int | None, url: str, payload: bytes, original: int | None, date: str) -> bytes:
     digest, is_revisit = _digest(payload), original is not None and original != page_id
-    block = _format_head("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)})
-    block += b"" if is_revisit else payload
+    entity = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)}
+    block = _format_head("HTTP/1.1 200 OK", entity) + (b"" if is_revisit else payload)
     fields = {
         "WARC-Type": "revisit" if is_revisit else "response",
         "WARC-Record-ID": _record_id(page_id, digest, date),
