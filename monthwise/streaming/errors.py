@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from monthwise.functions.numeric import is_finite
 from monthwise.operators.history import observed
 from monthwise.schemas import BAND, SERIES_MONTH
-from monthwise.streaming.tables import BatchTable, in_months_of, start
+from monthwise.session import materialize
+from monthwise.streaming.tables import BatchTable, PartitionedTable, month_partition, start
 
 _ACTUAL = [*SERIES_MONTH, "report_id", "monthly_actual"]
 _POINT = [*SERIES_MONTH, "point_id", "model_name", "step", "prediction", *BAND]
@@ -23,13 +24,14 @@ def match_forecast_errors(reports: DataFrame, points: DataFrame, path: str, ever
     spark = reports.sparkSession
     forecasts = points.where(is_finite("prediction")).select(*_POINT)
     both = observed(reports).select(*_ACTUAL).unionByName(forecasts, allowMissingColumns=True)
-    arrivals, pairs = BatchTable(spark, f"{path}/arrivals", both.schema.toDDL()), _pairs(spark, path)
+    arrivals = PartitionedTable(spark, f"{path}/arrivals", both.schema.toDDL(), month_partition())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        arrivals.append(batch_id, batch.sortWithinPartitions("yyyy_mm"))
-        new = arrivals.read([batch_id])
-        old = arrivals.read([number for number in arrivals.batches() if number < batch_id]).where(in_months_of(new))
-        pairs.append(batch_id, _match(new, old.union(new)).union(_match(old, new)))
+        def emit_pairs(old: DataFrame, new: DataFrame) -> DataFrame:
+            _pairs(spark, path).append(batch_id, _match(new, old.union(new)).union(_match(old, new)))
+            return new
+
+        arrivals.add(batch_id, materialize(batch), emit_pairs)
 
     return start(both, path, handle, every)
 

@@ -8,8 +8,10 @@ from monthwise.operators.features import LOOKBACK, PAST_FEATURES, next_features
 from monthwise.operators.history import history
 from monthwise.schemas import SERIES, SERIES_MONTH
 from monthwise.session import materialize
-from monthwise.streaming.tables import KeyedTable, start
+from monthwise.streaming.tables import PartitionedTable, start
 
+# Series are stored in this many buckets. A stored table depends on the number.
+_BUCKETS = 32
 _FEATURES = (
     "agency_name string, indicator_name string, next_month date, "
     + "".join(f"{name} double, " for name in PAST_FEATURES)
@@ -27,7 +29,7 @@ def maintain_features(reports: DataFrame, path: str, every: str | None = None) -
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         observations = F.collect_list(F.struct("yyyy_mm", "report_id", "actual")).alias("recent")
-        table.merge(batch_id, materialize(history(batch).groupBy(*SERIES).agg(observations)), _refresh)
+        table.add(batch_id, materialize(history(batch).groupBy(*SERIES).agg(observations)), _refresh)
 
     return start(reports.select(*SERIES_MONTH, "report_id", "monthly_actual"), path, handle, every)
 
@@ -36,12 +38,14 @@ def current_features(spark: SparkSession, path: str) -> DataFrame:
     return _table(spark, path).read().drop("recent")
 
 
-def _refresh(rows: DataFrame) -> DataFrame:
+def _refresh(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Merge each series' lists of observations, keeping the newest report of each of its latest months."""
     known = F.col("known")
     distinct = F.filter(known, lambda entry, i: ~entry["yyyy_mm"].eqNullSafe(F.get(known, i - 1)["yyyy_mm"]))
     return (
-        rows.groupBy(*SERIES)
+        stored.select(arrivals.columns)
+        .union(arrivals)
+        .groupBy(*SERIES)
         .agg(F.sort_array(F.flatten(F.collect_list("recent")), asc=False).alias("known"))
         .select(*SERIES, F.slice(distinct, 1, LOOKBACK).alias("recent"))
         .withColumn("next_month", F.add_months(F.col("recent")[0]["yyyy_mm"], 1))
@@ -49,5 +53,5 @@ def _refresh(rows: DataFrame) -> DataFrame:
     )
 
 
-def _table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, f"{path}/features", _FEATURES, SERIES)
+def _table(spark: SparkSession, path: str) -> PartitionedTable:
+    return PartitionedTable(spark, f"{path}/features", _FEATURES, F.pmod(F.hash(*SERIES), _BUCKETS), SERIES)

@@ -6,10 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from monthwise.functions.numeric import finite, is_finite
 from monthwise.functions.rules import target_unset
-from monthwise.schemas import KPI_REPORTS, MEASURES, SERIES, SERIES_MONTH
+from monthwise.schemas import KPI_REPORTS, MEASURES, SERIES_MONTH
 from monthwise.session import materialize
 from monthwise.sources.storage import publish, read_parquet
-from monthwise.streaming.tables import SNAPSHOT_EVERY, BatchTable, KeyedTable, in_months_of, start
+from monthwise.streaming.tables import MAX_RUNS, BatchTable, PartitionedTable, month_partition, start
 
 _PANEL = (
     "agency_name string, indicator_name string, yyyy_mm date, report_id long, received_at timestamp,"
@@ -17,21 +17,18 @@ _PANEL = (
 )
 
 
-def maintain_panel(
-    reports: DataFrame, path: str, every: str | None = None, snapshot_every: int = SNAPSHOT_EVERY
-) -> StreamingQuery:
+def maintain_panel(reports: DataFrame, path: str, every: str | None = None, max_runs: int = MAX_RUNS) -> StreamingQuery:
     """Merge a stream of reports into a stored panel with one row per series and month.
 
     The report with the highest id wins, whenever it arrives. Reports without a full key are quarantined.
     """
-    panel, quarantine = _panel(reports.sparkSession, path, snapshot_every), _quarantine(reports.sparkSession, path)
+    panel, quarantine = _panel(reports.sparkSession, path, max_runs), _quarantine(reports.sparkSession, path)
     is_keyed = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in SERIES_MONTH))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         quarantine.append(batch_id, batch.where(~is_keyed))
         rows = batch.where(is_keyed).withColumns({"versions": F.lit(1), **{name: finite(name) for name in MEASURES}})
-        arrivals = materialize(_newest(rows))
-        panel.merge(batch_id, arrivals, _newest, in_months_of(arrivals))
+        panel.add(batch_id, materialize(_newest(rows)), lambda stored, arrivals: _newest(stored.unionByName(arrivals)))
 
     return start(reports, path, handle, every)
 
@@ -71,8 +68,8 @@ def _newest(rows: DataFrame) -> DataFrame:
     )
 
 
-def _panel(spark: SparkSession, path: str, snapshot_every: int = SNAPSHOT_EVERY) -> KeyedTable:
-    return KeyedTable(spark, f"{path}/panel", _PANEL, ["yyyy_mm", *SERIES], snapshot_every)
+def _panel(spark: SparkSession, path: str, max_runs: int = MAX_RUNS) -> PartitionedTable:
+    return PartitionedTable(spark, f"{path}/panel", _PANEL, month_partition(), SERIES_MONTH, max_runs)
 
 
 def _quarantine(spark: SparkSession, path: str) -> BatchTable:

@@ -1,12 +1,12 @@
 """File streams, and Parquet tables that micro-batches write to exactly once.
 
 No report is ever too late here, so no watermark could clear a state store. What has to be
-remembered is kept in ordinary tables instead, where scans are pruned and joins split hot keys.
+remembered is kept in partitioned tables instead, of which a batch opens only the partitions it
+touches, and where joins split hot keys.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from monthwise.schemas import TABLES
 from monthwise.session import small_table
 from monthwise.sources.storage import current_version, numbered_children, publish
 
-SNAPSHOT_EVERY = 20
+MAX_RUNS = 8
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
@@ -37,9 +37,8 @@ def start(
     return writer.trigger(**trigger).foreachBatch(handle).start()
 
 
-def in_months_of(df: DataFrame) -> Column:
-    """A filter for the months that occur in ``df``, which lets Parquet skip the stored rows of all others."""
-    return F.col("yyyy_mm").isin([row.yyyy_mm for row in df.select("yyyy_mm").distinct().collect()])
+def month_partition() -> Column:
+    return F.year("yyyy_mm") * 100 + F.month("yyyy_mm")
 
 
 @dataclass(frozen=True)
@@ -74,48 +73,65 @@ class BatchTable:
 
 
 @dataclass(frozen=True)
-class KeyedTable:
-    """A table with one row per key, to which each micro-batch adds only the rows it changes.
+class PartitionedTable:
+    """A table to which each micro-batch adds one run of rows for every ``partition`` that it touches.
 
-    Readers take each key's newest row. Every ``snapshot_every`` batches the whole table is written
-    out, so that they never have more change sets than that to merge.
+    A partition that already has ``max_runs`` runs is rewritten as one instead. A batch thus opens a
+    bounded number of runs however old the stream is, and never rewrites what it did not touch. The
+    list of live runs is written last and commits the batch; writing a batch again changes nothing.
+
+    With ``keys``, a later row replaces an earlier one of the same key.
     """
 
     spark: SparkSession
     path: str
     schema: str
-    keys: Sequence[str]
-    snapshot_every: int = SNAPSHOT_EVERY
-
-    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current rows; ``narrow`` may select keys before their versions are merged."""
-        changes, snapshots = self._part("changes"), self._part("snapshots")
-        base = snapshots.batches()[-1:]
-        later = [number for number in changes.batches() if number > max(base, default=-1)]
-        stored = snapshots.read(base)
-        if not later:
-            return narrow(stored)
-        layers = [changes.read([number]).withColumn("_batch", F.lit(number)) for number in later]
-        versions = narrow(reduce(DataFrame.unionByName, layers, stored.withColumn("_batch", F.lit(-1))))
-        values = [name for name in stored.columns if name not in self.keys]
-        return latest_per_group(versions, self.keys, "_batch", values).select(stored.columns)
-
-    def merge(
-        self, batch_id: int, arrivals: DataFrame, combine: Callable[[DataFrame], DataFrame], where: Column | None = None
-    ) -> None:
-        """Insert or update the keys of ``arrivals``, at most once per batch.
-
-        ``combine`` turns a key's arriving row and its stored row, if any, into its new row.
-        ``where`` says which stored rows can be affected at all.
-        """
+    partition: Column
+    keys: Sequence[str] = ()
+    max_runs: int = MAX_RUNS
 
-        def touched(rows: DataFrame) -> DataFrame:
-            return (rows if where is None else rows.where(where)).join(arrivals, list(self.keys), "left_semi")
+    def read(self) -> DataFrame:
+        runs = self._runs_after(max(self._listings.batches(), default=-1))
+        return self._current(self._stored(runs, runs)).drop("_batch")
 
-        merged = combine(self.read(touched).unionByName(arrivals, allowMissingColumns=True))
-        self._part("changes").append(batch_id, merged.sortWithinPartitions(*self.keys))
-        if (batch_id + 1) % self.snapshot_every == 0:
-            self._part("snapshots").append(batch_id, self.read().orderBy(*self.keys))
+    def add(
+        self, batch_id: int, arrivals: DataFrame, derive: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> None:
+        """Store what ``derive`` makes of the related stored rows and the arrivals, at most once per batch.
 
-    def _part(self, name: str) -> BatchTable:
-        return BatchTable(self.spark, f"{self.path}/{name}", self.schema)
+        Related are the rows with the arrivals' keys or, without keys, all in their partitions.
+        """
+        if self._listings.has(batch_id):
+            return
+        runs = self._runs_after(batch_id - 1)
+        touched = [part for (part,) in arrivals.select(self.partition).distinct().collect()]
+        related = self._stored(runs, touched)
+        if self.keys:
+            related = related.join(arrivals, list(self.keys), "left_semi")
+        derived = derive(self._current(related).drop("_batch"), arrivals)
+        rows = derived.withColumn("_batch", F.lit(batch_id).cast("long"))
+        full = [part for part in touched if len(runs.get(part, ())) >= self.max_runs]
+        if full:
+            rows = self._current(self._stored(runs, full).unionByName(rows))
+        placed = rows.withColumn("_part", self.partition).hint("rebalance", "_part")
+        run = publish(placed, f"{self.path}/rows/batch{batch_id}", partition_by=["_part"]).removeprefix(self.path)
+        runs |= {part: [run] if part in full else [*runs.get(part, ()), run] for part in touched}
+        self._listings.append(batch_id, small_table(self.spark, runs.items(), self._listings.schema).coalesce(1))
+
+    @property
+    def _listings(self) -> BatchTable:
+        return BatchTable(self.spark, f"{self.path}/runs", "part int, runs array<string>")
+
+    def _runs_after(self, batch_id: int) -> dict[int, list[str]]:
+        return dict(self._listings.read([batch_id]).collect()) if batch_id >= 0 else {}
+
+    def _stored(self, runs: Mapping[int, Sequence[str]], parts: Collection[int]) -> DataFrame:
+        folders = [f"{self.path}{run}/_part={part}" for part in parts for run in runs.get(part, ())]
+        schema = f"{self.schema}, _batch long"
+        return self.spark.read.schema(schema).parquet(*folders) if folders else small_table(self.spark, [], schema)
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        if not self.keys:
+            return rows
+        values = [name for name in rows.columns if name not in (*self.keys, "_batch")]
+        return latest_per_group(rows, self.keys, "_batch", values).select(rows.columns)

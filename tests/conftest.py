@@ -1,10 +1,8 @@
-import os
-
 import pytest
 
 from monthwise.session import build_session
 from tests import samples
-from tests.support import HOT_GROUPS, configured, write_tables
+from tests.support import HOT_GROUPS, configured, sample_folder, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -29,12 +27,12 @@ def hot_groups(spark):
 
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -3,11 +3,14 @@
 import contextlib
 import datetime
 import math
+import os
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from monthwise.operators.ordering import GROUP_LIMIT_SETTING
@@ -18,6 +21,19 @@ RECEIVED = datetime.datetime(2018, 1, 1, tzinfo=datetime.UTC)
 HOT_GROUPS = {GROUP_LIMIT_SETTING: "15", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
+def at_once(**computations):
+    """Run several jobs side by side, as each alone leaves most cores idle. Gives a lookup of their outcomes by name."""
+    with ThreadPoolExecutor(len(computations)) as pool:
+        futures = {name: pool.submit(compute) for name, compute in computations.items()}
+    return lambda name: futures[name].result()
+
+
 def month(index: int) -> datetime.date:
     """The first day of the month so many months after January 2011."""
     return datetime.date(2011 + index // 12, index % 12 + 1, 1)

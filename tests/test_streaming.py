@@ -6,13 +6,15 @@ import shutil
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from monthwise.schemas import MEASURES
+from monthwise.session import small_table
 from monthwise.streaming import errors, features, panel
-from monthwise.streaming.tables import read_stream
+from monthwise.streaming.tables import PartitionedTable, read_stream
 from tests import brute_force
 from tests.brute_force import SERIES
-from tests.support import arrow_table, assert_same_rows, grouped, is_number, month, read_rows
+from tests.support import arrow_table, assert_same_rows, at_once, grouped, is_number, month, read_rows
 
 KEY = (*SERIES, "yyyy_mm")
 
@@ -44,9 +46,7 @@ def interrupted_run(spark, awkward_dir, tmp_path):
 
 
 def test_the_panel_holds_the_newest_report_of_each_key(spark, awkward_dir, interrupted_run):
-    path = interrupted_run(
-        lambda reports, folder: panel.maintain_panel(reports, folder, snapshot_every=3), "kpi_reports"
-    )
+    path = interrupted_run(lambda reports, folder: panel.maintain_panel(reports, folder, max_runs=2), "kpi_reports")
     expected, set_aside = [], []
     for key, rows in grouped(read_rows(awkward_dir, "kpi_reports"), *KEY).items():
         newest = max(rows, key=lambda row: row["report_id"])
@@ -103,3 +103,24 @@ def test_each_pair_of_forecast_and_actual_is_emitted_once(spark, awkward_dir, in
                 {**pair, "step": point["step"], "residual": actual - point["prediction"], "band_state": state}
             )
     assert_same_rows(errors.emitted_forecast_errors(spark, path).toArrow().to_pylist(), expected)
+
+
+def test_the_files_that_a_batch_opens_do_not_grow_with_the_age_of_the_stream(spark, tmp_path):
+    batches = [[(number % 6, number)] for number in range(50)]
+
+    def fill(keys):
+        schema, opened = "key int, value int", []
+        table = PartitionedTable(spark, str(tmp_path / f"{len(keys)}"), schema, F.col("key") % 2, keys, max_runs=3)
+
+        def note_files(stored, arrivals):
+            opened.append(len(stored.inputFiles()))
+            return arrivals
+
+        for number, rows in enumerate(batches):
+            table.add(number, small_table(spark, rows, schema), note_files)
+        return opened, sorted(table.read().collect())
+
+    result = at_once(appended=lambda: fill([]), keyed=lambda: fill(["key"]))
+    for name, kept in (("appended", batches), ("keyed", batches[-6:])):
+        opened, rows = result(name)
+        assert max(opened) == 3 and rows == sorted(row for (row,) in kept)
