@@ -1,7 +1,7 @@
 """Tail probabilities and quantiles, which Spark has no built-ins for.
 
-The tails run in Python, on one aggregated row per test. The normal quantile is needed for every
-row of a quantile plot, so it is a plain Spark expression.
+Most tails run in Python, on one aggregated row per test. What is needed for every row of a quantile
+plot or for every series is a plain Spark expression.
 """
 
 import itertools
@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from monthwise.functions.numeric import ColumnOrName, column
+from monthwise.functions.numeric import ColumnOrName, column, total
 
 SMALLEST_P_VALUE = 1e-12
 
@@ -62,6 +62,17 @@ def chi_square_p_value(statistic: ColumnOrName, dof: ColumnOrName) -> Column:
     return _per_test(lambda value, freedom: _reported(_gamma_tail(freedom / 2, value / 2)), statistic, dof)
 
 
+def short_chi_square_p_value(statistic: ColumnOrName, dof: ColumnOrName, max_dof: int) -> Column:
+    """The upper chi-square tail in closed form, with a term for each degree of freedom up to ``max_dof``."""
+    x, dof = F.greatest(column(statistic) / 2, F.lit(0.0)), column(dof)
+    steps = total(
+        F.when((dof > k) & (dof % 2 == k % 2), F.pow(x, k / 2) / math.gamma(k / 2 + 1)).otherwise(0.0)
+        for k in range(max_dof - 1)
+    )
+    tail = F.least(F.exp(-x) * steps + dof % 2 * _erfc_of_root(x), F.lit(1.0))
+    return F.when(column(statistic).isNotNull(), F.when(tail < SMALLEST_P_VALUE, 0.0).otherwise(tail))
+
+
 def student_p_value(t: ColumnOrName, dof: ColumnOrName) -> Column:
     """Both tails of Student's t beyond |t|."""
     return _per_test(lambda value, freedom: _reported(_student_tails(value, freedom)), t, dof)
@@ -85,6 +96,12 @@ def _rational(coefficients: Sequence[Sequence[float]], x: Column) -> Column:
     return above / below
 
 
+def _erfc_of_root(x: Column) -> Column:
+    """erfc(sqrt(x)) to double precision, by the corrected midpoint rule of Hunter and Regan (1972)."""
+    nodes = total(math.exp(-(node**2)) / (x + node**2) for node in (0.25 + 0.5 * k for k in range(12)))
+    return F.sqrt(x) * F.exp(-x) * nodes / math.pi + 2 / (1 + F.exp(4 * math.pi * F.sqrt(x)))
+
+
 def _per_test(function: Callable[..., float], *arguments: ColumnOrName) -> Column:
     """Apply a scalar function to Arrow batches, giving null where an argument is missing."""
 

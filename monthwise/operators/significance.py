@@ -1,4 +1,4 @@
-"""Hypothesis tests. The statistics are Spark aggregates; only their p-values are computed in Python.
+"""Hypothesis tests. The statistics are Spark aggregates; only single p-values are computed in Python.
 
 Rank tests first reduce the rows to distinct values with counts, so ties cost nothing, and rank
 those with distributed running totals. They use the normal approximation at every sample size.
@@ -10,7 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.functions.distributions import chi_square_p_value, normal_p_value, student_p_value
+from monthwise.functions.distributions import (
+    chi_square_p_value,
+    normal_p_value,
+    short_chi_square_p_value,
+    student_p_value,
+)
 from monthwise.functions.numeric import deviation, finite, gain_pct, grade, is_finite, total, variance
 from monthwise.operators.joins import lookup, with_totals
 from monthwise.operators.ordering import with_tied_ranks
@@ -61,7 +66,7 @@ def seasonality_test(reports: DataFrame) -> DataFrame:
     tested = materialize(
         series.drop("kept_months")
         .join(statistics, SERIES, "left")
-        .withColumn("p_value", chi_square_p_value("h", F.col("month_groups") - 1))
+        .withColumn("p_value", short_chi_square_p_value("h", F.col("month_groups") - 1, max_dof=11))
         .withColumn("is_seasonal", is_significant())
     )
     return with_totals(tested, tested.agg(F.avg(F.col("is_seasonal").cast("double")).alias("seasonal_share")))
