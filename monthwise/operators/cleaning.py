@@ -3,11 +3,11 @@
 import datetime
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, NumericType, StringType
 
-from monthwise.functions.numeric import finite, log_scale, nonzero, total, varies
+from monthwise.functions.numeric import finite, log_scale, nonzero, varies
 from monthwise.functions.rules import COUNT_UNIT, PERCENT_UNIT, target_unset
 from monthwise.functions.text import month_from_parts, parse_month, parse_number, strip
 from monthwise.operators.joins import lookup
@@ -43,25 +43,27 @@ def coerce_numeric(df: DataFrame) -> DataFrame:
     return df.withColumns(typed)
 
 
-def nonzero_medians(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def nonzero_medians(
+    df: DataFrame, keys: Sequence[str], columns: Sequence[str], largest: int | None = None
+) -> DataFrame:
     """Per fully named group, ``<column>_median`` of each column's finite values other than zero."""
     values = {f"{name}_median": nonzero(name) for name in columns}
-    return materialize(exact_medians(df.dropna(subset=list(keys)), keys, values))
+    return materialize(exact_medians(df.dropna(subset=list(keys)), keys, values, largest))
 
 
-def impute_targets(df: DataFrame, keys: Sequence[str] = SERIES, replace_zeros: bool = False) -> DataFrame:
+def impute_targets(
+    df: DataFrame, keys: Sequence[str] = SERIES, replace_zeros: bool = False, largest: int | None = None
+) -> DataFrame:
     """Fill null targets with their series' median nonzero target. Zeros stay unless asked otherwise.
 
-    Rows are wide and few lack a target, so only those go through the join.
+    ``largest`` is the number of rows of the largest series; knowing it saves a scan.
     """
     targets = {name: nonzero(name) if replace_zeros else F.col(name) for name in TARGETS if name in df.columns}
     if not targets:
         return df
-    lacks_target = total(targets.values()).isNull()
-    filled = lookup(df.where(lacks_target), nonzero_medians(df, keys, list(targets)), keys, "left").withColumns(
-        {name: F.coalesce(target, f"{name}_median") for name, target in targets.items()}
-    )
-    return df.where(~lacks_target).unionByName(filled.select(df.columns))
+    filled = {name: F.coalesce(target, f"{name}_median") for name, target in targets.items()}
+    medians = nonzero_medians(df, keys, list(targets), largest)
+    return lookup(df, medians, keys, "left").withColumns(filled).select(df.columns)
 
 
 def replace_zero_targets(df: DataFrame, units: Sequence[str] = (PERCENT_UNIT, COUNT_UNIT)) -> DataFrame:
@@ -87,8 +89,7 @@ def conditional_log1p(
     present = [name for name in columns if name in df.columns]
     if not present:
         return df
-    tests = [F.every(F.coalesce(F.col(name) >= 0, F.lit(False))) & (F.max(name) > threshold) for name in present]
-    passed = df.agg(*tests).first()
+    passed = df.agg(*[_suits_log(name, threshold) for name in present]).first()
     return df.withColumns({f"{name}_log1p": F.log1p(name) for name, ok in zip(present, passed) if ok})
 
 
@@ -102,9 +103,24 @@ def drop_constant_columns(df: DataFrame, columns: Sequence[str] | None = None) -
 
 
 def clean_panel(export: DataFrame) -> DataFrame:
-    """The cleaned layer: typed columns, log columns where they apply, filled targets, no constant frequency."""
+    """The cleaned layer: typed columns, log columns where they apply, filled targets, no constant frequency.
+
+    The export is scanned three times: for all table-wide decisions, for the medians and for the rows.
+    """
     typed = coerce_numeric(parse_period(export))
-    return impute_targets(conditional_log1p(drop_constant_columns(typed, ["frequency"])))
+    tests = {name: _suits_log(name) for name in ACTUALS} | {"frequency": varies("frequency")}
+    tests = {name: test.alias(name) for name, test in tests.items() if name in typed.columns}
+    is_total = F.col("level") > 0
+    largest, *outcomes = (
+        typed.withColumn("_series", F.xxhash64(*(name for name in SERIES if name in typed.columns), F.lit(0)))
+        .rollup("_series")
+        .agg(F.grouping_id().alias("level"), F.count("*").alias("rows"), *tests.values())
+        .agg(F.max(F.when(~is_total, F.col("rows"))), *[F.bool_or(is_total & F.col(name)) for name in tests])
+        .first()
+    )
+    passed = [name for name, outcome in zip(tests, outcomes) if outcome]
+    logged = typed.withColumns({f"{name}_log1p": F.log1p(name) for name in ACTUALS if name in passed})
+    return impute_targets(logged if "frequency" in passed else logged.drop("frequency"), largest=largest or 0)
 
 
 def log_scale_measures(df: DataFrame, unit: str = COUNT_UNIT) -> DataFrame:
@@ -118,14 +134,22 @@ def trim_indicator_names(df: DataFrame) -> DataFrame:
     return df.withColumn("indicator_name", strip("indicator_name"))
 
 
-def select_series(df: DataFrame, indicator: str, agencies: Sequence[str] | None = None) -> DataFrame:
-    """The dated actuals and targets of one indicator, whatever its padding, for some or all agencies."""
+def first_shared_indicator(df: DataFrame) -> str | None:
+    """The first trimmed indicator name that two or more agencies report."""
+    names = trim_indicator_names(df.select(*SERIES)).groupBy("indicator_name")
+    return names.agg(varies("agency_name").alias("shared")).where("shared").agg(F.min("indicator_name")).first()[0]
+
+
+def select_series(
+    df: DataFrame, indicator: str | None, agencies: Sequence[str] | None = None, only_actuals: bool = False
+) -> DataFrame:
+    """The dated reports of one indicator, whatever its padding, for some or all agencies."""
     chosen = trim_indicator_names(df).where(F.col("indicator_name") == strip(F.lit(indicator)))
     if agencies is not None:
-        chosen = chosen.where(F.col("agency_name").isin(*agencies))
-    return chosen.dropna(subset=["agency_name", "yyyy_mm"]).select(
-        *SERIES, "yyyy_mm", *[finite(name).alias(name) for name in ("monthly_actual", "monthly_target")]
-    )
+        chosen = chosen.where(F.col("agency_name").isin(list(agencies)))
+    measures = [finite(name).alias(name) for name in ("monthly_actual", "monthly_target")]
+    needed = ["agency_name", "yyyy_mm", *(["monthly_actual"] if only_actuals else [])]
+    return chosen.select("report_id", *SERIES, "yyyy_mm", *measures).dropna(subset=needed)
 
 
 def apply_cutoff(df: DataFrame, end: datetime.date = COMMON_END_DATE) -> DataFrame:
@@ -135,3 +159,7 @@ def apply_cutoff(df: DataFrame, end: datetime.date = COMMON_END_DATE) -> DataFra
 def unpivot_measures(df: DataFrame, ids: Sequence[str] = (), measures: Sequence[str] = MEASURES) -> DataFrame:
     """One ``(measure, value)`` row per input row and measure, nulls included."""
     return df.unpivot(list(ids), list(measures), "measure", "value")
+
+
+def _suits_log(name: str, threshold: float = LOG_THRESHOLD) -> Column:
+    return F.every(F.coalesce(F.col(name) >= 0, F.lit(False))) & (F.max(name) > threshold)

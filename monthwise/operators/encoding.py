@@ -1,16 +1,16 @@
 """One-hot encoding with a vocabulary that is fitted once and kept for later scoring."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark.ml.feature import OneHotEncoder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.operators.joins import lookup
-from monthwise.operators.ordering import top_values, value_counts, with_positions
+from monthwise.operators.ordering import value_counts, with_positions
 from monthwise.session import small_table
 
-# A larger vocabulary is encoded sparsely: by the position of the 1 alone.
-MAX_DENSE_COLUMNS = 256
 TOP_INDICATORS = 25
 _OTHER = "OTHER"
 
@@ -20,9 +20,9 @@ class OneHot:
     """How to encode one text column.
 
     Encoding adds ``<name>_flag``, the readable name of the feature that is 1, ``<name>_position``,
-    its place in the vocabulary, and a 0/1 column per entry. With ``top``, only that many values get
-    an entry of their own and the rest share ``<prefix>OTHER`` at position 0. Without it, a value
-    outside the vocabulary has position 0, no flag and all zeros.
+    its place in the vocabulary from 1, and ``<name>_one_hot``, a sparse vector with its single 1 at
+    that position. Position 0 takes all other values: with ``top``, those beyond the so many most
+    frequent, flagged ``<prefix>OTHER``; without it, those that fitting never saw, with no flag.
     """
 
     source: str
@@ -31,21 +31,19 @@ class OneHot:
     top: int | None = None
 
     def fit(self, df: DataFrame) -> DataFrame:
-        """The vocabulary: value, position by descending frequency, flag and column name."""
-        values = top_values(df, self.source, MAX_DENSE_COLUMNS + 1 if self.top is None else self.top)
-        if self.top is None and len(values) > MAX_DENSE_COLUMNS:
-            counts = value_counts(df, [self.source]).withColumnRenamed(self.source, "value")
-            ranked, _ = with_positions(counts, [F.desc("row_count"), "value"], "position")
+        """The vocabulary: each ``value``, its ``position`` by descending frequency and its ``flag``."""
+        return self.fit_counts(value_counts(df, [self.source]))
+
+    def fit_counts(self, counted: DataFrame) -> DataFrame:
+        """The same from a table whose rows each stand for ``row_count`` rows."""
+        values = counted.select(F.col(self.source).alias("value"), "row_count").dropna()
+        counts, order = values.groupBy("value").agg(F.sum("row_count").alias("rows")), [F.desc("rows"), "value"]
+        if self.top is None:
+            ranked, _ = with_positions(counts, order, "position")
         else:
-            ranked = small_table(df.sparkSession, enumerate(values, 1), "position long, value string").coalesce(1)
-        # Values may differ only in case or punctuation; the position keeps their columns apart.
-        slug = F.regexp_replace("value", "[^A-Za-z0-9]+", "_")
-        return ranked.select(
-            "value",
-            "position",
-            F.concat(F.lit(self.prefix), "value").alias("flag"),
-            F.format_string(f"{self.prefix}%d_%s", "position", slug).alias("column_name"),
-        )
+            commonest = enumerate((row.value for row in counts.orderBy(*order).take(self.top)), 1)
+            ranked = small_table(counted.sparkSession, commonest, "position long, value string").coalesce(1)
+        return ranked.select("value", "position", F.concat(F.lit(self.prefix), "value").alias("flag"))
 
     def encode(self, df: DataFrame, vocabulary: DataFrame) -> DataFrame:
         flag, position = f"{self.name}_flag", f"{self.name}_position"
@@ -56,9 +54,17 @@ class OneHot:
         encoded = lookup(df, entries, [self.source], "left").withColumns(
             {flag: F.coalesce(flag, F.lit(other)), position: F.coalesce(position, F.lit(0))}
         )
-        columns = dict(sorted(vocabulary.select("position", "column_name").take(MAX_DENSE_COLUMNS + 1)))
-        if len(columns) > MAX_DENSE_COLUMNS:
-            return encoded
-        if other:
-            columns[0] = other
-        return encoded.selectExpr("*", *[f"tinyint({position} = {i}) AS `{name}`" for i, name in columns.items()])
+        size = 1 + (vocabulary.count() if self.top is None else self.top)
+        return with_one_hot(encoded, {position: size}).withColumnRenamed(f"{position}_one_hot", f"{self.name}_one_hot")
+
+
+def with_one_hot(df: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
+    """Add the sparse vector ``<column>_one_hot`` for each column of codes below the given size."""
+    for name, size in sizes.items():
+        # With the number of codes declared, the encoder needs no pass over the rows. It wants at least two.
+        size, vector = max(size, 2), f"{name}_one_hot"
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": size}}
+        declared = df.select("*", F.col(name).alias("_code", metadata=nominal))
+        encoded = OneHotEncoder(inputCol="_code", outputCol=vector, dropLast=False).fit(declared).transform(declared)
+        df = encoded.drop("_code").withMetadata(vector, {"ml_attr": {"num_attrs": size}})
+    return df

@@ -54,11 +54,12 @@ def examples(history: DataFrame) -> DataFrame:
     return drop_incomplete(_with_past(history, "actual", by_month())).withColumns(calendar_features())
 
 
-def add_row_features(panel: DataFrame, row_id: str = "row_id") -> DataFrame:
+def add_row_features(panel: DataFrame, row_id: str = "row_id", largest: int | None = None) -> DataFrame:
     """Lags, rolling means and calendar for a panel in which months may repeat; lags count rows.
 
     A series too large for one task is numbered and cut into blocks. Each block borrows the last
-    rows of the one before, which is all that its lags can reach.
+    rows of the one before, which is all that its lags can reach. ``largest`` is the number of rows
+    of the largest series, if it is already known.
     """
     order = ["yyyy_mm", row_id]
 
@@ -71,7 +72,8 @@ def add_row_features(panel: DataFrame, row_id: str = "row_id") -> DataFrame:
         lagged = _with_past(blocks, "monthly_actual", Window.partitionBy(*SERIES, "_block").orderBy("_row"))
         return lagged.where(F.col("_block") == own).drop("_row", "_block")
 
-    return by_group_size(panel.dropna(subset=SERIES_MONTH).withColumns(calendar_features()), SERIES, whole, in_blocks)
+    dated = panel.dropna(subset=SERIES_MONTH).withColumns(calendar_features())
+    return by_group_size(dated, SERIES, whole, in_blocks, largest)
 
 
 def drop_incomplete(df: DataFrame, columns: Sequence[str] = PAST_FEATURES) -> DataFrame:

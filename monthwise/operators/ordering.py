@@ -33,12 +33,15 @@ def by_group_size(
     keys: Sequence[str],
     small: Callable[[DataFrame], DataFrame],
     large: Callable[[DataFrame], DataFrame],
+    largest: int | None = None,
 ) -> DataFrame:
     """Apply ``small`` to the groups that fit one task and ``large``, which works for any size, to the others.
 
-    This costs one pre-aggregated count of the keys. If the large groups are too many to list, all
-    rows go their way.
+    This costs one pre-aggregated count of the keys, unless the caller knows that the ``largest``
+    group fits. If the large groups are too many to list, all rows go their way.
     """
+    if largest is not None and largest <= group_limit(df.sparkSession):
+        return small(df)
     sizes = df.groupBy(*keys).agg(F.count("*").alias("_rows"))
     found = sizes.where(F.col("_rows") > group_limit(df.sparkSession)).orderBy("_rows").take(_MAX_LISTED_KEYS + 1)
     if not found:

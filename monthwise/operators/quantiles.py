@@ -18,12 +18,13 @@ _MARGIN = 5 / _SKETCH_ACCURACY
 
 
 def exact_quantiles(
-    df: DataFrame, keys: Sequence[str], value: ColumnOrName, levels: Mapping[str, float]
+    df: DataFrame, keys: Sequence[str], value: ColumnOrName, levels: Mapping[str, float], largest: int | None = None
 ) -> DataFrame:
     """One row per group, and one column per named probability in ``levels``, over the finite values.
 
     Spark's ``percentile`` holds a group's values in one task's memory, so only small groups use it.
-    In large ones, the wanted positions are read from running counts of the values.
+    In large ones, the wanted positions are read from running counts of the values. ``largest`` is the
+    size of the largest group, if it is already known.
     """
 
     def in_memory(values: DataFrame) -> DataFrame:
@@ -36,14 +37,16 @@ def exact_quantiles(
         return counted.groupBy(*keys).agg(*[_interpolate(level).alias(name) for name, level in levels.items()])
 
     numbers = df.select(*keys, finite(column(value).cast("double")).alias("_value"))
-    return by_group_size(numbers, keys, in_memory, by_counting)
+    return by_group_size(numbers, keys, in_memory, by_counting, largest)
 
 
-def exact_medians(df: DataFrame, keys: Sequence[str], values: Mapping[str, ColumnOrName]) -> DataFrame:
+def exact_medians(
+    df: DataFrame, keys: Sequence[str], values: Mapping[str, ColumnOrName], largest: int | None = None
+) -> DataFrame:
     """One row per group, with the median of the finite values of each named expression."""
     wide = df.select(*keys, *[column(value).cast("double").alias(name) for name, value in values.items()])
     long = wide.unpivot(list(keys), list(values), "_name", "_number")
-    medians = exact_quantiles(long, [*keys, "_name"], "_number", {"_median": 0.5})
+    medians = exact_quantiles(long, [*keys, "_name"], "_number", {"_median": 0.5}, largest)
     return medians.groupBy(*keys).agg(
         *[F.max(F.when(F.col("_name") == name, F.col("_median"))).alias(name) for name in values]
     )

@@ -8,9 +8,15 @@ from pyspark.sql import functions as F
 from monthwise.functions.numeric import finite, log_scale
 from monthwise.functions.rules import COUNT_UNIT, unit_label
 from monthwise.operators import profiling, shapes, significance, targets
-from monthwise.operators.cleaning import apply_cutoff, nonzero_medians, select_series, unpivot_measures
-from monthwise.operators.ordering import keep_top_groups, value_counts
-from monthwise.schemas import MEASURES, SERIES_MONTH, SOURCE, TARGETS
+from monthwise.operators.cleaning import (
+    apply_cutoff,
+    first_shared_indicator,
+    nonzero_medians,
+    select_series,
+    unpivot_measures,
+)
+from monthwise.operators.ordering import keep_top_groups, value_counts, with_row_numbers
+from monthwise.schemas import MEASURES, SERIES, SERIES_MONTH, SOURCE, TARGETS
 from monthwise.session import concurrently, materialize, run_folder, small_table
 from monthwise.sources.storage import write_layer
 from monthwise.sources.tables import load_table
@@ -60,10 +66,23 @@ def top_agency_timelines(spark: SparkSession, data_dir: str, agencies: int = 10)
 
 
 def indicator_timelines(
-    spark: SparkSession, data_dir: str, indicator: str, agencies: Sequence[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    indicator: str | None = None,
+    agencies: Sequence[str] | None = None,
+    only_actuals: bool = False,
 ) -> DataFrame:
-    """Extract the actuals and targets of one indicator in time order, for some or all agencies."""
-    return select_series(_reports(spark, data_dir), indicator, agencies).orderBy("agency_name", "yyyy_mm")
+    """Number the actuals and targets of one indicator in time order, for some or all agencies.
+
+    The indicator defaults to the first that several agencies report. ``only_actuals`` leaves out
+    reports without an actual, as training does.
+    """
+    reports = _reports(spark, data_dir)
+    indicator = first_shared_indicator(reports) if indicator is None else indicator
+    chosen = select_series(reports, indicator, agencies, only_actuals)
+    return with_row_numbers(chosen, ["agency_name"], ["yyyy_mm", "report_id"], "seq").select(
+        "report_id", *SERIES, "seq", "yyyy_mm", "monthly_actual", "monthly_target"
+    )
 
 
 def top_indicators_per_agency(spark: SparkSession, data_dir: str, indicators: int = 10) -> DataFrame:

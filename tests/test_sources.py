@@ -14,7 +14,7 @@ from monthwise.operators.profiling import panel_overview
 from monthwise.plans import evaluation, preparation, scoring
 from monthwise.schemas import EVAL_RESULTS, MEASURES, SOURCE
 from monthwise.sources import csv_files, metric_documents, registry, storage, tables, uploads
-from tests.support import RECEIVED, assert_same_rows, frame, read_rows, rows_of, write_tables
+from tests.support import RECEIVED, assert_same_rows, configured, frame, read_rows, rows_of, write_tables
 
 
 def upload(file_id: int, text: str) -> dict:
@@ -149,6 +149,15 @@ def test_the_feature_table_accepts_a_latin_1_csv_export(spark, tmp_path):
     assert "frequency" not in storage.read_parquet(spark, f"{tmp_path}/out/cleaned").columns
 
 
+def test_an_export_without_line_breaks_in_fields_is_read_in_splits(spark, tmp_path):
+    names, path = [f"Régie, {number}" for number in range(2000)], tmp_path / "export.csv"
+    path.write_bytes("\r\n".join(["YYYY_MM,AGENCY_NAME", *(f'2015-01,"{name}"' for name in names)]).encode("latin-1"))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        assert csv_files.read_csv_text(spark, str(path), splittable=True).rdd.getNumPartitions() > 4
+        rows = csv_files.read_export_csv(spark, str(path), splittable=True).select("row_id", "agency_name").collect()
+    assert sorted(rows) == list(enumerate(names, 1))
+
+
 def test_an_export_without_months_fails_clearly(spark, tmp_path):
     (tmp_path / "export.csv").write_text("AGENCY_NAME,PERIOD_YEAR\nNorth,2015\n")
     with pytest.raises(ValueError, match="No month columns"):
