@@ -4,39 +4,46 @@ import datetime
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.functions.numeric import is_finite
 from monthwise.operators import splits
-from monthwise.operators.encoding import TOP_INDICATORS
+from monthwise.operators.encoding import TOP_INDICATORS, with_one_hot
 from monthwise.operators.features import HISTORY_FEATURES, align_features, fill_features, fit_fill_values
+from monthwise.operators.joins import lookup
 from monthwise.operators.ordering import top_values, with_positions
 from monthwise.operators.splits import Fold
 from monthwise.schemas import SERIES_MONTH, TARGETS
+from monthwise.session import materialize
+from monthwise.sources.storage import read_parquet
 
-# There is no limit to the number of agencies, so their names are hashed into this many categories.
-AGENCY_CODES = 256
 EXAMPLE_COLUMNS = ["position", *SERIES_MONTH, "actual"]
+# An iterative fit makes thousands of short passes, so a partition must hold enough rows to be worth a task.
+_ROWS_PER_TASK = 25_000
 
 
 @dataclass(frozen=True)
 class FeatureSet:
     """A model's inputs in training order, and all that is needed to derive them again when scoring.
 
-    With ``indicators``, agency and indicator are inputs too; unlisted indicators share code 0.
+    With ``indicators``, agency and indicator are categorical inputs too. ``agencies`` is a table of
+    ``agency_count`` names, each with an ``agency_code`` of its own. Unlisted names have code 0.
     """
 
     numeric: Sequence[str]
     fill_values: Mapping[str, float] = field(default_factory=dict)
     indicators: Sequence[str] | None = None
+    agency_count: int = 0
+    agencies: DataFrame | None = None
 
     @property
     def categories(self) -> dict[str, int]:
         """Each categorical feature with its number of codes."""
         if self.indicators is None:
             return {}
-        return {"agency_code": AGENCY_CODES, "indicator_code": len(self.indicators) + 1}
+        return {"agency_code": self.agency_count + 1, "indicator_code": len(self.indicators) + 1}
 
     @property
     def names(self) -> list[str]:
@@ -46,14 +53,23 @@ class FeatureSet:
         """Fill and encode the features; up to the share ``max_missing`` may be absent and count as 0."""
         if self.indicators is not None:
             place = F.array_position(F.lit(list(self.indicators)).cast("array<string>"), F.col("indicator_name"))
-            df = df.withColumns(
-                {
-                    "agency_code": F.pmod(F.xxhash64("agency_name"), AGENCY_CODES).cast("int"),
-                    "indicator_code": F.coalesce(place, F.lit(0)).cast("int"),
-                }
+            codes = {"agency_code": F.col("agency_code"), "indicator_code": place}
+            df = lookup(df.drop(*codes), self.agencies, ["agency_name"], "left").withColumns(
+                {name: F.coalesce(code, F.lit(0)).cast("int") for name, code in codes.items()}
             )
         return fill_features(align_features(df, self.names, max_missing), self.fill_values)
 
+    def save(self, folder: str) -> dict:
+        """Write the table of agencies into a model's folder, and return the rest for its card."""
+        if self.agencies is not None:
+            self.agencies.write.parquet(f"{folder}/agencies")
+        return {name: value for name, value in vars(self).items() if name != "agencies"}
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, description: dict) -> "FeatureSet":
+        has_categories = description.get("indicators") is not None
+        return cls(**description, agencies=read_parquet(spark, f"{folder}/agencies") if has_categories else None)
+
 
 @dataclass(frozen=True)
 class Examples:
@@ -85,12 +101,15 @@ class Examples:
             n_train = splits.training_rows(count, test_share)
         else:
             n_train = rows.where(F.col("yyyy_mm") < test_start).count()
-        features = FeatureSet(numeric)
-        if not history_only:
-            training = rows.where(F.col("position") <= n_train)
-            fill_values = fit_fill_values(training, [name for name in numeric if name in TARGETS])
-            features = FeatureSet(numeric, fill_values, top_values(training, "indicator_name", TOP_INDICATORS))
-        return cls(features.prepare(rows), features, count, n_train)
+        if history_only:
+            return cls(rows, FeatureSet(numeric), count, n_train)
+        training = rows.where(F.col("position") <= n_train)
+        fill_values = fit_fill_values(training, [name for name in numeric if name in TARGETS])
+        indicators = top_values(training, "indicator_name", TOP_INDICATORS)
+        names = training.select("agency_name").distinct()
+        agencies, agency_count = with_positions(names, ["agency_name"], "agency_code")
+        features = FeatureSet(numeric, fill_values, indicators, agency_count, materialize(agencies))
+        return cls(materialize(features.prepare(rows)), features, count, n_train)
 
     @property
     def training(self) -> DataFrame:
@@ -121,3 +140,18 @@ class Examples:
             .where(is_test | (position <= F.col("_train_end")))
             .select(*self.rows.columns, "fold_no", (~is_test).alias("is_train"))
         )
+
+
+def assemble(df: DataFrame, values: Sequence[str], categories: Mapping[str, int]) -> DataFrame:
+    """Add the vector ``_features``: the values of SQL expressions, then every category as a sparse one-hot block."""
+    named = {f"_value{place}": value for place, value in enumerate(values)}
+    inputs = with_one_hot(df.selectExpr("*", *(f"{value} AS {name}" for name, value in named.items())), categories)
+    assembler = VectorAssembler(inputCols=[*named, *(f"{name}_one_hot" for name in categories)], outputCol="_features")
+    assembled = assembler.transform(inputs)
+    # A description of every slot would grow with the agencies and travel with every task.
+    return assembled.withMetadata("_features", {"ml_attr": {"num_attrs": len(named) + sum(categories.values())}})
+
+
+def for_iteration(rows: DataFrame, count: int) -> DataFrame:
+    """Partition and order training rows by their content, so that seeded fits agree on any cluster."""
+    return rows.repartition(1 + count // _ROWS_PER_TASK, *EXAMPLE_COLUMNS).sortWithinPartitions(*EXAMPLE_COLUMNS)

@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARALLEL_FITS_SETTING = "spark.monthwise.parallelFits"
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -77,9 +78,20 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def parallel_fits(spark: SparkSession) -> int:
+    """How many MLlib fits of one validation run side by side. Each holds its model in the submitting process."""
+    return int(spark.conf.get(PARALLEL_FITS_SETTING, "5"))
+
+
 def concurrently(spark: SparkSession, action: Callable, items: Iterable, threads: int = 4) -> list:
-    """Apply an action that starts Spark jobs to independent items, so that short stages overlap."""
+    """Apply an action that starts Spark jobs to independent items, so that short stages overlap.
+
+    After a failure, items that have not begun are left undone.
+    """
     shared_folder(spark)
     with ThreadPoolExecutor(threads) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in futures]
+        try:
+            return [future.result() for future in futures]
+        finally:
+            pool.shutdown(cancel_futures=True)
