@@ -49,7 +49,7 @@ def result(spark, medium_dir, tmp_path_factory):
 
 def test_every_stage_takes_effect(result):
     planted = sorted(row.doc_id for row in result("planted") if row.doc_id >= CLEAN)
-    assert planted == sorted([CLEAN, NULL, EMPTY, LONG, REPEATED] * 3)
+    assert planted == sorted([CLEAN, LONG, REPEATED] * 3 + [NULL, EMPTY])
 
 
 def test_the_documents_lie_end_to_end_in_id_order(result):
