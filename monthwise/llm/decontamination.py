@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.llm.batches import offsets_of, ranges, string_bytes, text_slices
-from monthwise.llm.frames import Stored, id_of, lookup_side, row_key, select_rows, text_of
+from monthwise.llm.frames import Stored, id_of, lookup_side, row_key, select_rows, text_of, use_small_batches
 from monthwise.session import materialize
 
 _SPACE = ord(" ")
@@ -98,6 +98,7 @@ class Decontaminator:
         return select_rows(docs, row_key(self.id_col, self.text_col), leaking, listed=False)
 
     def _leaks(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+        use_small_batches(docs.sparkSession)
         items = benchmark.select(id_of("item_id"), text_of("text")).toDF("item_id", "text")
         passages = Stored(items.mapInArrow(self._cut_passages, "item_id long, text string").distinct())
         shards = max(1, -(-passages.rows * self.passage_chars // self.index_chars))

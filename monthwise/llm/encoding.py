@@ -23,7 +23,7 @@ class Encoder:
     space between words; one that fails this on a probe text is refused.
     """
 
-    def __init__(self, tokenizer_file: str, by_word: bool = False, cached_words: int = 1_000_000):
+    def __init__(self, tokenizer_file: str, by_word: bool = False, cached_words: int = 600_000):
         self._tokenizer = Tokenizer.from_str(Path(tokenizer_file).read_text(encoding="utf-8"))
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()

@@ -3,13 +3,23 @@
 import string
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.session import materialize
 
 BROADCAST_SETTING = "spark.monthwise.llm.maxBroadcastRows"
 _DEFAULT_BROADCAST_ROWS = 500_000
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python a few megabytes at a time, unless the session has a limit of its own.
+
+    A batch of Spark's default size is held several times over per task, all outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
 def text_of(column: str) -> Column:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from monthwise.llm.batches import as_objects, offsets_of, ranges, split_words, text_slices
 from monthwise.llm.components import connected_components, with_component, with_component_ids
-from monthwise.llm.frames import Stored, id_of, lookup_side, row_key, select_rows, text_of, unused_name
+from monthwise.llm.frames import Stored, id_of, lookup_side, row_key, select_rows, text_of, unused_name, use_small_batches
 from monthwise.llm.prefix_tree import Classes, similar_sets
 from monthwise.llm.tiles import TILE, block_of, in_tiles
 from monthwise.session import materialize, task_count
@@ -125,6 +125,7 @@ class JaccardJoin:
                 columns = [batch["id"], batch["row_key"], pa.array(keys, mask=sizes == 0), sizes, shingles]
                 yield pa.record_batch(columns, ["id", "row_key", "key", "size", "shingles"])
 
+        use_small_batches(docs.sparkSession)
         rows = docs.select(id_of(self.id_col), row_key(self.id_col, self.text_col), text_of(self.text_col))
         schema = "id long, row_key long, key long, size long, shingles array<long>"
         return rows.toDF("id", "row_key", "text").mapInArrow(shingle, schema)

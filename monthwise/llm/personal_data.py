@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.llm.batches import as_objects, text_slices
-from monthwise.llm.frames import text_of
+from monthwise.llm.frames import text_of, use_small_batches
 
 # The kinds that their form alone gives away; the others need a cue.
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -182,6 +182,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         for batch in text_slices(pa.record_batch({"text": texts}) for texts in batches):
             yield pa.array([spans for _, spans in scanner.scan(batch["text"])], span_lists)
 
+    use_small_batches(docs.sparkSession)
     return docs.select(id_col, personal_spans(text_of(text_col)).alias("spans"))
 
 
@@ -194,6 +195,7 @@ def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
         for batch in text_slices(pa.record_batch({"text": texts}) for texts in batches):
             yield pa.array([_masked(text, spans) for text, spans in scanner.scan(batch["text"])], pa.string())
 
+    use_small_batches(docs.sparkSession)
     return docs.withColumn(text_col, F.when(F.col(text_col).isNotNull(), masked_text(text_of(text_col))))
 
 

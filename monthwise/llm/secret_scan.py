@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.llm.batches import as_objects, text_slices
-from monthwise.llm.frames import id_of, text_of
+from monthwise.llm.frames import id_of, text_of, use_small_batches
 from monthwise.session import materialize, small_table
 from monthwise.sources import storage
 
@@ -41,6 +41,7 @@ def common_words(docs: DataFrame, count: int = 30_000, text_col: str = "text") -
             is_word = pc.match_substring_regex(words, f"^[a-z]{{{_SHORTEST_WORD},{_LONGEST_WORD}}}$")
             yield pa.record_batch({"word": words, "uses": uses}).filter(is_word)
 
+    use_small_batches(docs.sparkSession)
     counts = docs.select(text_of(text_col).alias("text")).mapInArrow(tally, "word string, uses long")
     totals = counts.groupBy("word").agg(F.sum("uses").alias("uses"))
     return [row.word for row in totals.orderBy(F.desc("uses"), "word").take(count)]
@@ -64,6 +65,7 @@ def find_candidates(
                 names = ["id", "path", "start", "end", "value", "before", "after"]
                 yield pa.record_batch([batch["id"].take(rows), batch["path"].take(rows), *columns], names)
 
+    use_small_batches(docs.sparkSession)
     rows = docs.select(id_of(id_col), text_of(path_col) if path_col else F.lit(""), text_of(text_col))
     return rows.toDF("id", "path", "text").mapInArrow(search, _FINDING).withColumnRenamed("id", "doc_id")
 

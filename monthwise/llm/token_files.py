@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from monthwise.llm import files
 from monthwise.llm.batches import text_slices
 from monthwise.llm.encoding import Encoder
-from monthwise.llm.frames import id_of, text_of
+from monthwise.llm.frames import id_of, text_of, use_small_batches
 from monthwise.session import small_table, task_count
 
 _SHARD = "name string, dtype string, documents long, tokens long"
@@ -51,6 +51,7 @@ def write_tokens(
             shard = _write_shard(itertools.chain([first], slices), folder, shared.value, end_id, dtype)
             yield pa.RecordBatch.from_pylist([shard])
 
+    use_small_batches(spark)
     rows = docs.select(id_of(id_col), text_of(text_col)).toDF("id", "text").withColumn("tie", F.xxhash64("text"))
     ordered = rows.repartitionByRange(task_count(spark), "id", "tie").sortWithinPartitions("id", "tie")
     shards = sorted(ordered.mapInArrow(write, _SHARD).collect())

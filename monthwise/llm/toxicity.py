@@ -26,7 +26,7 @@ from monthwise.llm.batches import (
     string_bytes,
     text_slices,
 )
-from monthwise.llm.frames import id_of, text_of
+from monthwise.llm.frames import id_of, text_of, use_small_batches
 from monthwise.llm.recurrent import Adam, ForwardPass, Weights, initial_weights, sigmoid
 from monthwise.session import materialize, small_table
 
@@ -94,6 +94,7 @@ class ToxicityModel:
         return scores
 
     def _score_column(self, docs: DataFrame, text_col: str) -> Column:
+        use_small_batches(docs.sparkSession)
         shared = docs.sparkSession.sparkContext.broadcast(self)
 
         @F.arrow_udf("double")

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from monthwise.llm import files
 from monthwise.llm.batches import text_slices
-from monthwise.llm.frames import id_of, lookup_side, text_of
+from monthwise.llm.frames import id_of, lookup_side, text_of, use_small_batches
 from monthwise.session import task_count
 from monthwise.sources import storage
 
@@ -60,6 +60,7 @@ def write_warc(
     """
     date = (captured_at or datetime.datetime.now()).astimezone(datetime.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     folder = files.new_folder(pages.sparkSession, path)
+    use_small_batches(pages.sparkSession)
     rows = pages.select(id_of(id_col), text_of(url_col), text_of(html_col).cast("binary")).toDF("id", "url", "text")
     rows = rows.withColumn("key", F.unhex(F.sha2("text", 256)))
     repeated = (
