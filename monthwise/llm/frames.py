@@ -3,7 +3,7 @@
 import string
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.session import materialize
@@ -46,12 +46,13 @@ def unused_name() -> str:
 
 
 class Stored:
-    """A table written to the shared folder. Its ``rows`` are counted on the way, and how many are ``flagged``."""
+    """A table written to the shared folder, with its number of ``rows`` and how many of them are ``flagged``."""
 
     def __init__(self, table: DataFrame, flag: Column | None = None):
-        counts, flagged = Observation(), F.count_if(F.lit(False) if flag is None else flag)
-        self.table = materialize(table.observe(counts, F.count("*").alias("rows"), flagged.alias("flagged")))
-        self.rows, self.flagged = counts.get["rows"], counts.get["flagged"]
+        self.table = materialize(table)
+        # An Observation would spare this scan, but once one is used, Spark 4.1 cannot ship MLlib models to tasks.
+        counts = self.table.agg(F.count("*"), F.count_if(F.lit(False) if flag is None else flag))
+        self.rows, self.flagged = counts.first()
 
     @property
     def join_side(self) -> DataFrame:
