@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from monthwise.operators.splits import seeded_uniform
 from monthwise.session import materialize
 
 BROADCAST_SETTING = "spark.monthwise.llm.maxBroadcastRows"
@@ -73,3 +74,13 @@ def select_rows(rows: DataFrame, key: Column, keys: DataFrame, listed: bool) ->
     """The rows whose ``key`` is, or is not, in the one-column table ``keys``. Null matches null."""
     name = unused_name()
     return rows.join(keys.toDF(name), key.eqNullSafe(F.col(name)), "left_semi" if listed else "left_anti")
+
+
+def bounded_sample(rows: DataFrame, count: int, size: int, seed: int) -> DataFrame:
+    """At most ``size`` of ``count`` rows, chosen and ordered by a hash of their values.
+
+    All but about twice as many are filtered out where they lie, so the work of the final sort does
+    not grow with the number of partitions.
+    """
+    draw = seeded_uniform(seed, *rows.columns)
+    return rows.where(draw * count < 2 * size + 100).orderBy(draw).limit(size)

@@ -26,7 +26,7 @@ from monthwise.llm.batches import (
     string_bytes,
     text_slices,
 )
-from monthwise.llm.frames import id_of, text_of, use_small_batches
+from monthwise.llm.frames import bounded_sample, id_of, text_of, use_small_batches
 from monthwise.llm.recurrent import Adam, ForwardPass, Weights, initial_weights, sigmoid
 from monthwise.session import materialize, small_table
 
@@ -128,7 +128,11 @@ def train_toxicity(
         .agg(F.max("label").alias("label"), F.max("bytes").alias("bytes"))
     )
     clean, toxic = labelled.agg(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first()
-    chosen = {key: label for label in (0, 1) for key in _sample_keys(labelled.where(F.col("label") == label), settings)}
+    chosen = {
+        key: label
+        for label, count in enumerate((clean, toxic))
+        for key in _sample_keys(labelled.where(F.col("label") == label), count, settings)
+    }
     keys = small_table(docs.sparkSession, ([key] for key in chosen), "key long")
     sample = texts.drop("id").join(F.broadcast(keys), "key", "left_semi").distinct().toArrow().sort_by("key")
     sample_labels = np.array([chosen[key] for key in sample["key"].to_pylist()], np.int64)
@@ -210,9 +214,9 @@ class _Windows:
         return codes, self._table.take(codes + self._table_starts[windows], axis=0).mT, mask
 
 
-def _sample_keys(labelled: DataFrame, settings: Training) -> Iterator[int]:
+def _sample_keys(labelled: DataFrame, count: int, settings: Training) -> Iterator[int]:
     room = settings.max_bytes
-    for row in labelled.orderBy(F.xxhash64("key", F.lit(settings.seed))).take(settings.max_documents):
+    for row in bounded_sample(labelled, count, settings.max_documents, settings.seed).collect():
         if row.bytes <= room:
             room -= row.bytes
             yield row.key
