@@ -24,7 +24,16 @@ from pyspark.sql import functions as F
 
 from monthwise.llm.batches import as_objects, offsets_of, ranges, split_words, text_slices
 from monthwise.llm.components import connected_components, with_component, with_component_ids
-from monthwise.llm.frames import Stored, id_of, lookup_side, row_key, select_rows, text_of, unused_name, use_small_batches
+from monthwise.llm.frames import (
+    Stored,
+    id_of,
+    lookup_side,
+    row_key,
+    select_rows,
+    text_of,
+    unused_name,
+    use_small_batches,
+)
 from monthwise.llm.prefix_tree import Classes, similar_sets
 from monthwise.llm.tiles import TILE, block_of, in_tiles
 from monthwise.session import materialize, task_count
@@ -134,7 +143,7 @@ class JaccardJoin:
         return materialize(self._shingled(docs, 1 - self.threshold + _SCREEN_MARGIN))
 
     def _sets(self, docs: DataFrame, profiles: DataFrame) -> DataFrame:
-        """The distinct sets that pass the screen, in full."""
+        """The distinct sets that pass the screen, in full, each with a ``number`` that is cheaper to shuffle."""
         unshared = (
             profiles.select("key", F.explode("shingles").alias("shingle"))
             .groupBy("shingle")
@@ -147,23 +156,25 @@ class JaccardJoin:
         passes = self._enough(F.col("size") - F.coalesce("unshared", F.lit(0)))
         holders = Stored(distinct.join(unshared, "key", "left").where(passes).select("id"))
         chosen = select_rows(docs, id_of(self.id_col), holders.join_side, listed=True)
-        sets = Stored(self._shingled(chosen, 1.0).where("size > 0").drop("row_key"))
+        number = F.monotonically_increasing_id()
+        sets = Stored(self._shingled(chosen, 1.0).where("size > 0").drop("row_key").withColumn("number", number))
         if sets.rows == holders.rows:
             return sets.table
         # Ids that occur more than once have brought further rows along.
         merged = F.min("id").alias("id"), F.max("size").alias("size"), F.first("shingles").alias("shingles")
-        return materialize(sets.table.groupBy("key").agg(*merged))
+        return materialize(sets.table.groupBy("key").agg(*merged).withColumn("number", number))
 
     def _groups(self, sets: DataFrame) -> DataFrame:
         """Members of groups such that similar sets share one, with their ``load`` and the group's ``blocks``."""
-        postings = sets.select("key", "size", F.explode("shingles").alias("shingle"))
-        frequencies = postings.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("key").alias("group"))
-        commonest_first = Window.partitionBy("key").orderBy(F.desc("holders"), F.desc("group"))
+        postings = sets.select("number", F.explode("shingles").alias("shingle"))
+        frequencies = postings.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("number").alias("group"))
+        commonest_first = Window.partitionBy("number").orderBy(F.desc("holders"), F.desc("group"))
         load = F.greatest(F.col("size") / self.block_shingles, F.lit(1 / self.block_sets))
         members = materialize(
             postings.join(materialize(frequencies.where("holders > 1")), "shingle")
-            .groupBy("key", "size", "holders", "group")
+            .groupBy("number", "holders", "group")
             .count()
+            .join(sets.select("number", "key", "size"), "number")
             .withColumn("from_here_on", F.sum("count").over(commonest_first))
             .where(self._enough(F.col("from_here_on")))
             .select("group", "key", load.alias("load"))
@@ -223,7 +234,7 @@ class JaccardJoin:
                     classes.merge(one, other)
             return pa.Table.from_pylist(found, links)
 
-        loaded = tiles.select(*TILE, "key", "component").join(sets.select("key", "shingles").hint("merge"), "key")
+        loaded = sets.select("key", "shingles").join(lookup_side(tiles.select(*TILE, "key", "component")), "key")
         grouped = loaded.repartition(task_count(sets.sparkSession), *TILE).groupBy(*TILE)
         return grouped.applyInArrow(join, "left long, right long, similarity double")
 
