@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.llm.batches import as_objects, text_slices
-from monthwise.llm.frames import id_of, text_of, use_small_batches
+from monthwise.llm.frames import bounded_sample, id_of, text_of, use_small_batches
 from monthwise.session import materialize, small_table
 from monthwise.sources import storage
 
@@ -93,8 +93,11 @@ class SecretScanner:
         are ignored and other nulls are empty. Raises ValueError unless both labels occur.
         """
         labelled = findings.select(*_inputs(), F.col("is_secret").cast("int").alias("label"))
-        shuffled = labelled.orderBy(F.xxhash64(*labelled.columns, F.lit(seed)))
-        harmless, secret = (shuffled.where(F.col("label") == label).limit(max_findings) for label in (0, 1))
+        counts = labelled.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first()
+        harmless, secret = (
+            bounded_sample(labelled.where(F.col("label") == label), count, max_findings, seed)
+            for label, count in enumerate(counts)
+        )
         sample = materialize(_described(harmless.union(secret).distinct(), frozenset(dictionary)))
         if sample.agg(F.min("label"), F.max("label")).first() != (0, 1):
             raise ValueError("Training needs findings that are secrets and findings that are not.")
