@@ -1,9 +1,31 @@
-"""Connected components of a link table of any size, by joins and aggregates alone."""
+"""From groups of candidates to connected components: the steps that both similarity joins share.
+
+A group of any size is dealt into blocks by hash. A tile is one pair of blocks, so two members meet in
+exactly one tile as members of its two sides, and no task holds more than two blocks. The links that
+the tiles find are then closed into components by joins and aggregates alone.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.llm.frames import Stored, lookup_side
+from monthwise.llm.frames import Stored
+
+TILE = ["group", "low_block", "high_block"]
+
+
+def block_of(blocks: Column, salt: int = 0) -> Column:
+    """The block, from 0 to ``blocks`` - 1, of a ``key`` within its ``group``."""
+    return F.pmod(F.xxhash64("group", "key", F.lit(salt)), blocks)
+
+
+def in_tiles(members: DataFrame, block: Column, partners: Column) -> DataFrame:
+    """Each member once for every tile of its ``block`` with one of the group's first ``partners`` blocks."""
+    return (
+        members.withColumn("block", block)
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .withColumns({"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")})
+        .drop("partner")
+    )
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,7 +37,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = _edges(links, F.col("left"), F.col("right"), F.lit(True))
     while True:
-        parents = lookup_side(edges.table.groupBy("high").agg(F.min("low").alias("parent")))
+        parents = Stored(edges.table.groupBy("high").agg(F.min("low").alias("parent"))).join_side
         joined = edges.table.join(parents, "high").join(parents.toDF("low", "parent_of_low"), "low", "left")
         to_parent = F.col("low") == F.col("parent")
         edges = _edges(
@@ -37,7 +59,8 @@ def with_component_ids(rows: DataFrame, components: DataFrame) -> DataFrame:
     """Add the smallest ``id`` and the number of rows in each row's component. A row with a null key is alone."""
     placed = with_component(rows, components)
     groups = placed.groupBy("component").agg(F.min("id").alias("component_id"), F.count("*").alias("component_size"))
-    return placed.join(lookup_side(groups.where("component_size > 1")), "component", "left").withColumns(
+    linked = Stored(groups.where(F.col("component_size") > 1))
+    return placed.join(linked.join_side, "component", "left").withColumns(
         {"component_id": F.coalesce("component_id", "id"), "component_size": F.coalesce("component_size", F.lit(1))}
     )
 

@@ -15,11 +15,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.llm.batches import offsets_of, ranges, string_bytes, text_slices
-from monthwise.llm.frames import Stored, id_of, lookup_side, row_key, select_rows, text_of, use_small_batches
+from monthwise.llm.frames import Stored, row_key, text_of, unused_name, use_small_batches
 from monthwise.session import materialize
 
 _SPACE = ord(" ")
@@ -27,6 +27,13 @@ _HITS_AT_ONCE = 1 << 20
 _BANDS_AT_ONCE = 4096
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every document whether it holds passages of benchmark items, and of how many."""
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+    benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return Decontaminator().report(documents, benchmark)
+
+
 class _Folded(NamedTuple):
     """Texts end to end as code points, with each one's place in its original text."""
 
@@ -83,8 +90,11 @@ class Decontaminator:
         """One row per input row: its id, ``contaminated``, ``n_items``, the smallest such ``item_id`` and ``edits``."""
         found = self._leaks(docs, benchmark).groupBy("row_key", "item_id").agg(F.min("edits").alias("edits"))
         figures = F.count("*").alias("n_items"), F.min("item_id").alias("item_id"), F.min("edits").alias("edits")
-        rows = docs.select(id_of(self.id_col), row_key(self.id_col, self.text_col)).toDF("id", "row_key")
-        return rows.join(lookup_side(found.groupBy("row_key").agg(*figures)), "row_key", "left").select(
+        leaking = Stored(found.groupBy("row_key").agg(*figures))
+        rows = docs.select(
+            F.col(self.id_col).cast("long").alias("id"), row_key(self.id_col, self.text_col).alias("row_key")
+        )
+        return rows.join(leaking.join_side, "row_key", "left").select(
             F.col("id").alias(self.id_col),
             F.col("n_items").isNotNull().alias("contaminated"),
             F.coalesce("n_items", F.lit(0)).alias("n_items"),
@@ -94,17 +104,22 @@ class Decontaminator:
 
     def decontaminate(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """``docs`` without the rows that leak."""
-        leaking = lookup_side(self._leaks(docs, benchmark).select("row_key").distinct())
-        return select_rows(docs, row_key(self.id_col, self.text_col), leaking, listed=False)
+        key, name = row_key(self.id_col, self.text_col), unused_name()
+        leaking = Stored(self._leaks(docs, benchmark).select(F.col("row_key").alias(name)).distinct())
+        return docs.join(leaking.join_side, key == F.col(name), "left_anti")
 
     def _leaks(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         use_small_batches(docs.sparkSession)
-        items = benchmark.select(id_of("item_id"), text_of("text")).toDF("item_id", "text")
+        items = benchmark.select(F.col("item_id").cast("long"), text_of("text").alias("text"))
         passages = Stored(items.mapInArrow(self._cut_passages, "item_id long, text string").distinct())
         shards = max(1, -(-passages.rows * self.passage_chars // self.index_chars))
-        rows = docs.select(id_of(self.id_col), row_key(self.id_col, self.text_col), text_of(self.text_col))
-        named, shard = rows.toDF("id", "row_key", "text"), F.pmod(F.xxhash64("item_id", "text"), shards)
-        found = [self._search(named, passages.table.where(shard == number)) for number in range(shards)]
+        rows = docs.select(
+            F.col(self.id_col).cast("long").alias("id"),
+            row_key(self.id_col, self.text_col).alias("row_key"),
+            text_of(self.text_col).alias("text"),
+        )
+        shard = F.pmod(F.xxhash64("item_id", "text"), shards)
+        found = [self._search(rows, passages.table.where(shard == number)) for number in range(shards)]
         return functools.reduce(DataFrame.union, found)
 
     def _cut_passages(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,22 +6,31 @@ tiles. A pair belongs to the first bucket that it meets in, so tasks count links
 pass on one row per vector, never one per pair.
 """
 
+import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.functions.numeric import is_finite
-from monthwise.llm.components import connected_components, with_component_ids
-from monthwise.llm.cross_polytope import CrossPolytopeHash, probes_home, sketch_radius
-from monthwise.llm.frames import id_of, lookup_side
-from monthwise.llm.tiles import TILE, block_of, in_tiles
+from monthwise.llm.components import TILE, block_of, connected_components, in_tiles, with_component_ids
+from monthwise.llm.frames import Stored
 from monthwise.session import materialize, task_count
 
 _COMPONENTS_AT_ONCE = 1 << 17
+SKETCH_BITS = 128
+_MIN_WIDTH = 64
+_VECTORS_PER_BUCKET = 64
+_CALIBRATION_PAIRS = 4000
+
+
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings with a cosine of at least 0.9, and keep the first of each group."""
+    embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return EmbeddingDeduplicator(threshold=0.9).components(embeddings)
 
 
 @dataclass(frozen=True)
@@ -55,14 +64,14 @@ class EmbeddingDeduplicator:
         vector = F.col(self.vector_col)
         finite = F.forall(vector, lambda x: F.coalesce(is_finite(x.cast("double")), F.lit(False)))
         key = F.when(finite & F.exists(vector, lambda x: x != 0), F.xxhash64(vector))
-        keyed = embeddings.select(id_of(self.id_col), key, vector).toDF("id", "key", "vector")
+        keyed = embeddings.select(F.col(self.id_col).cast("long").alias("id"), key.alias("key"), vector.alias("vector"))
         copies = keyed.dropna(subset="key").groupBy("key")
         distinct = materialize(copies.agg(F.count("*").alias("copies"), F.first("vector").alias("vector")))
         found = materialize(self._neighbours(distinct))
-        links = found.select("key", "links").union(distinct.where("copies > 1").select("key", F.col("copies") - 1))
-        counted = materialize(keyed.drop("vector")).join(
-            lookup_side(links.groupBy("key").agg(F.sum("links").alias("links"))), "key", "left"
-        )
+        among_copies = distinct.where(F.col("copies") > 1).select("key", (F.col("copies") - 1).alias("links"))
+        links = found.select("key", "links").unionByName(among_copies)
+        totals = Stored(links.groupBy("key").agg(F.sum("links").alias("links")))
+        counted = materialize(keyed.drop("vector")).join(totals.join_side, "key", "left")
         components = connected_components(found.select(F.col("key").alias("left"), F.col("root").alias("right")))
         return with_component_ids(counted, components).select(
             F.col("id").alias(self.id_col),
@@ -80,8 +89,8 @@ class EmbeddingDeduplicator:
 
         entries = index.select("key", "sketch", F.posexplode("buckets").alias("probe", "group"))
         sizes = entries.groupBy("group").agg(F.ceil(F.count("*") / self.block_vectors).alias("blocks"))
-        crowded, blocks = lookup_side(sizes.where("blocks > 1")), F.coalesce("blocks", F.lit(1))
-        tiled = in_tiles(entries.join(crowded, "group", "left"), block_of(blocks), blocks)
+        crowded, blocks = Stored(sizes.where(F.col("blocks") > 1)), F.coalesce("blocks", F.lit(1))
+        tiled = in_tiles(entries.join(crowded.join_side, "group", "left"), block_of(blocks), blocks)
         placed = tiled.select(*TILE, "block", (F.col("probe") % self.probes == 0).alias("at_home"), "key", "sketch")
         plausible = materialize(
             placed.repartition(tasks, *TILE)
@@ -97,6 +106,99 @@ class EmbeddingDeduplicator:
         )
 
 
+@dataclass(frozen=True)
+class CrossPolytopeHash:
+    """Hashes a vector to the nearest of the vertices ±e_i after pseudo-random rotations (Andoni et al., 2015).
+
+    Each of the ``tables`` strings together as many polytopes as give ``bits`` bits. Besides its own
+    bucket, a vector probes the ``probes`` - 1 buckets that it came closest to falling into.
+    """
+
+    width: int
+    bits: int
+    tables: int
+    probes: int
+    seed: int
+
+    @classmethod
+    def tuned(
+        cls, count: int, dimension: int, cosine: float, recall: float, probes: int, seed: int
+    ) -> "CrossPolytopeHash":
+        """Enough buckets to keep them small for ``count`` vectors, and enough tables for the recall.
+
+        The chance that a pair collides depends on its angle alone, so it is measured on random pairs
+        exactly at the threshold. Closer pairs are found more surely, whatever the data and its size.
+        """
+        width = max(_MIN_WIDTH, 1 << (dimension - 1).bit_length())
+        single = cls(width, max(count // _VECTORS_PER_BUCKET, 4 * probes).bit_length(), 1, probes, seed)
+        one, noise = np.random.default_rng(seed).standard_normal((2, _CALIBRATION_PAIRS, width), np.float32)
+        one = unit_rows(one)
+        across = unit_rows(noise - one * (one * noise).sum(axis=1, keepdims=True))
+        ours, theirs = (single.buckets(side)[:, 0] for side in (one, cosine * one + math.sqrt(1 - cosine**2) * across))
+        missed = 1 - np.mean(probes_home(ours, theirs) | probes_home(theirs, ours))
+        if missed == 1:
+            raise ValueError(f"A cosine of {cosine} is too low to be found by hashing among {count} vectors.")
+        return replace(single, tables=math.ceil(math.log(1 - recall) / math.log(missed)) if missed else 1)
+
+    def buckets(self, vectors: np.ndarray) -> np.ndarray:
+        """Bucket numbers by vector, table and probe; probe 0 is the vector's home. No two tables share a number."""
+        full = self.width.bit_length()
+        polytopes = [min(full, self.bits - used) for used in range(0, self.bits, full)]
+        return np.stack([self._probe(vectors, table, polytopes) for table in range(self.tables)], axis=1)
+
+    def sketches(self, vectors: np.ndarray) -> np.ndarray:
+        """Signs of rotated coordinates as two 64-bit words; a bit of two vectors differs with chance angle / pi."""
+        turns = [self._rotate(vectors, (0, turn)) for turn in range(math.ceil(SKETCH_BITS / self.width))]
+        return np.ascontiguousarray(np.packbits(np.hstack(turns)[:, :SKETCH_BITS] > 0, axis=1)).view(np.int64)
+
+    def _probe(self, vectors: np.ndarray, table: int, polytopes: list[int]) -> np.ndarray:
+        count = len(vectors)
+        buckets, costs = np.full((count, 1), table), np.zeros((count, 1), np.float32)
+        for number, bits in enumerate(polytopes):
+            rotated = self._rotate(vectors, (table + 1, number))[:, : 1 << bits - 1]
+            nearness = np.hstack([rotated, -rotated])
+            vertices, gaps = self._lowest(nearness.max(axis=1, keepdims=True) - nearness)
+            chosen, costs = self._lowest((costs[:, :, None] + gaps[:, None] ** 2).reshape(count, -1))
+            combined = (buckets[:, :, None] << bits | vertices[:, None]).reshape(count, -1)
+            buckets = np.take_along_axis(combined, chosen, 1)
+        return buckets
+
+    def _lowest(self, costs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places and values of each row's ``probes`` lowest costs, in ascending order."""
+        rows, remaining, places = np.arange(len(costs)), costs.copy(), []
+        for _ in range(min(self.probes, costs.shape[1])):
+            places.append(remaining.argmin(axis=1))
+            remaining[rows, places[-1]] = np.inf
+        places = np.stack(places, axis=1)
+        return places, np.take_along_axis(costs, places, 1)
+
+    def _rotate(self, vectors: np.ndarray, rotation: tuple[int, int]) -> np.ndarray:
+        """Three times, flip random signs and apply the fast Walsh-Hadamard transform."""
+        columns = np.zeros((self.width, len(vectors)), np.float32)
+        columns[: vectors.shape[1]] = vectors.T
+        for signs in np.random.default_rng([self.seed, *rotation]).choice([-1.0, 1.0], (3, self.width, 1)):
+            columns *= (signs / math.sqrt(self.width)).astype(np.float32)
+            for level in range(self.width.bit_length() - 1):
+                halves = columns.reshape(1 << level, 2, -1)
+                halves[:, 0], halves[:, 1] = halves[:, 0] + halves[:, 1], halves[:, 0] - halves[:, 1]
+        return columns.T
+
+
+def probes_home(probing: np.ndarray, resident: np.ndarray) -> np.ndarray:
+    """For pairs of probe lists in one table: whether the first holds the home bucket of the second."""
+    return (probing == resident[:, :1]).any(axis=1)
+
+
+def sketch_radius(cosine: float) -> int:
+    """A Hamming distance four deviations above what is expected of sketches at this cosine."""
+    chance = math.acos(cosine) / math.pi
+    return math.ceil(SKETCH_BITS * chance + 4 * math.sqrt(SKETCH_BITS * chance * (1 - chance))) + 1
+
+
+def unit_rows(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 def _hashed(distinct: DataFrame, family: CrossPolytopeHash) -> DataFrame:
     def hash_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = max(1, _COMPONENTS_AT_ONCE // family.width)

@@ -1,6 +1,5 @@
 """DataFrame steps that the corpus operators share."""
 
-import string
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,17 +27,9 @@ def text_of(column: str) -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
-def ascii_lower(text: Column) -> Column:
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
-def id_of(column: str) -> Column:
-    return F.col(column).cast("long")
-
-
 def row_key(id_col: str, text_col: str) -> Column:
     """Tells rows apart even where ids are null or used twice. Only repeats of both id and text share a key."""
-    return F.xxhash64(id_of(id_col), text_of(text_col))
+    return F.xxhash64(F.col(id_col).cast("long"), text_of(text_col))
 
 
 def unused_name() -> str:
@@ -66,16 +57,6 @@ class Stored:
         return F.broadcast(self.table) if self.rows <= limit else self.table
 
 
-def lookup_side(table: DataFrame) -> DataFrame:
-    return Stored(table).join_side
-
-
-def select_rows(rows: DataFrame, key: Column, keys: DataFrame, listed: bool) -> DataFrame:
-    """The rows whose ``key`` is, or is not, in the one-column table ``keys``. Null matches null."""
-    name = unused_name()
-    return rows.join(keys.toDF(name), key.eqNullSafe(F.col(name)), "left_semi" if listed else "left_anti")
-
-
 def bounded_sample(rows: DataFrame, count: int, size: int, seed: int) -> DataFrame:
     """At most ``size`` of ``count`` rows, chosen and ordered by a hash of their values.
 

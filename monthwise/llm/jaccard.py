@@ -12,36 +12,31 @@ None of the steps loses a link. Shingles and sets are compared by 64-bit hashes.
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from monthwise.llm.batches import as_objects, offsets_of, ranges, split_words, text_slices
-from monthwise.llm.components import connected_components, with_component, with_component_ids
-from monthwise.llm.frames import (
-    Stored,
-    id_of,
-    lookup_side,
-    row_key,
-    select_rows,
-    text_of,
-    unused_name,
-    use_small_batches,
-)
-from monthwise.llm.prefix_tree import Classes, similar_sets
-from monthwise.llm.tiles import TILE, block_of, in_tiles
+from monthwise.llm.components import TILE, block_of, connected_components, in_tiles, with_component, with_component_ids
+from monthwise.llm.frames import Stored, row_key, text_of, unused_name, use_small_batches
 from monthwise.session import materialize, task_count
 
 # The screen's share of the hash space exceeds the share of a set that may differ by this much.
 _SCREEN_MARGIN = 0.125
 
 
+def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share at least 90% of their three-word shingles."""
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return JaccardJoin(words=3, threshold=0.9).components(documents)
+
+
 @dataclass(frozen=True)
 class JaccardJoin:
     """Links documents whose sets of ``words``-word shingles have a similarity of at least ``threshold``.
@@ -94,21 +89,22 @@ class JaccardJoin:
         Ties go to the smaller hash of the text, and of rows equal in id and text any one stays.
         """
         profiles = self._profiles(docs)
-        placed = with_component(profiles.where("size > 0"), self._connect(self._sets(docs, profiles)))
+        placed = with_component(profiles.where(F.col("size") > 0), self._connect(self._sets(docs, profiles)))
         first = F.min_by("row_key", F.struct(F.isnull("id"), "id", "row_key")).alias("first")
-        groups = placed.groupBy("component").agg(first, F.count("*").alias("rows")).where("rows > 1")
+        groups = Stored(placed.groupBy("component").agg(first, F.count("*").alias("rows")).where(F.col("rows") > 1))
         verdicts = Stored(
-            placed.join(lookup_side(groups), "component")
+            placed.join(groups.join_side, "component")
             .groupBy("row_key", (F.col("row_key") == F.col("first")).alias("stays"))
             .count()
-            .where("NOT stays OR count > 1"),
+            .where(~F.col("stays") | (F.col("count") > 1)),
             F.col("stays"),
         )
         key, name = row_key(self.id_col, self.text_col), unused_name()
-        untouched = select_rows(docs, key, verdicts.join_side.select("row_key"), listed=False)
+        listed_key, is_listed = F.col("row_key").alias(name), key.eqNullSafe(F.col(name))
+        untouched = docs.join(verdicts.join_side.select(listed_key), is_listed, "left_anti")
         if not verdicts.flagged:
             return untouched
-        repeated = select_rows(docs, key, verdicts.join_side.where("stays").select("row_key"), listed=True)
+        repeated = docs.join(verdicts.join_side.where(F.col("stays")).select(listed_key), is_listed, "left_semi")
         return untouched.union(repeated.withColumn(name, key).dropDuplicates([name]).drop(name))
 
     @property
@@ -135,9 +131,12 @@ class JaccardJoin:
                 yield pa.record_batch(columns, ["id", "row_key", "key", "size", "shingles"])
 
         use_small_batches(docs.sparkSession)
-        rows = docs.select(id_of(self.id_col), row_key(self.id_col, self.text_col), text_of(self.text_col))
-        schema = "id long, row_key long, key long, size long, shingles array<long>"
-        return rows.toDF("id", "row_key", "text").mapInArrow(shingle, schema)
+        rows = docs.select(
+            F.col(self.id_col).cast("long").alias("id"),
+            row_key(self.id_col, self.text_col).alias("row_key"),
+            text_of(self.text_col).alias("text"),
+        )
+        return rows.mapInArrow(shingle, "id long, row_key long, key long, size long, shingles array<long>")
 
     def _profiles(self, docs: DataFrame) -> DataFrame:
         return materialize(self._shingled(docs, 1 - self.threshold + _SCREEN_MARGIN))
@@ -148,16 +147,20 @@ class JaccardJoin:
             profiles.select("key", F.explode("shingles").alias("shingle"))
             .groupBy("shingle")
             .agg(F.min("key").alias("key"), F.max("key").alias("last_key"))
-            .where("key = last_key")
+            .where(F.col("key") == F.col("last_key"))
             .groupBy("key")
             .agg(F.count("*").alias("unshared"))
         )
-        distinct = profiles.where("size > 0").groupBy("key").agg(F.min("id").alias("id"), F.max("size").alias("size"))
+        with_words = profiles.where(F.col("size") > 0)
+        distinct = with_words.groupBy("key").agg(F.min("id").alias("id"), F.max("size").alias("size"))
         passes = self._enough(F.col("size") - F.coalesce("unshared", F.lit(0)))
         holders = Stored(distinct.join(unshared, "key", "left").where(passes).select("id"))
-        chosen = select_rows(docs, id_of(self.id_col), holders.join_side, listed=True)
+        holder_id = unused_name()
+        is_holder = F.col(self.id_col).cast("long").eqNullSafe(F.col(holder_id))
+        chosen = docs.join(holders.join_side.toDF(holder_id), is_holder, "left_semi")
         number = F.monotonically_increasing_id()
-        sets = Stored(self._shingled(chosen, 1.0).where("size > 0").drop("row_key").withColumn("number", number))
+        in_full = self._shingled(chosen, 1.0).where(F.col("size") > 0)
+        sets = Stored(in_full.drop("row_key").withColumn("number", number))
         if sets.rows == holders.rows:
             return sets.table
         # Ids that occur more than once have brought further rows along.
@@ -171,7 +174,7 @@ class JaccardJoin:
         commonest_first = Window.partitionBy("number").orderBy(F.desc("holders"), F.desc("group"))
         load = F.greatest(F.col("size") / self.block_shingles, F.lit(1 / self.block_sets))
         members = materialize(
-            postings.join(materialize(frequencies.where("holders > 1")), "shingle")
+            postings.join(materialize(frequencies.where(F.col("holders") > 1)), "shingle")
             .groupBy("number", "holders", "group")
             .count()
             .join(sets.select("number", "key", "size"), "number")
@@ -181,7 +184,8 @@ class JaccardJoin:
             .distinct()
         )
         sizes = members.groupBy("group").agg(F.ceil(F.sum("load")).alias("blocks"), F.count("*").alias("members"))
-        return members.join(lookup_side(sizes.where("members > 1").drop("members")), "group")
+        shared = Stored(sizes.where(F.col("members") > 1).drop("members"))
+        return members.join(shared.join_side, "group")
 
     def _connect(self, sets: DataFrame) -> DataFrame:
         """The components of the sets, without comparing all pairs of a large group of near copies.
@@ -204,7 +208,7 @@ class JaccardJoin:
                 F.ceil(F.max("load")).alias("main_blocks"),
                 F.ceil(F.sum("load") - F.max("load")).alias("rest_blocks"),
             )
-            .where("rest_blocks > 0")
+            .where(F.col("rest_blocks") > 0)
         )
         if not layouts.rows:
             return components
@@ -234,7 +238,8 @@ class JaccardJoin:
                     classes.merge(one, other)
             return pa.Table.from_pylist(found, links)
 
-        loaded = sets.select("key", "shingles").join(lookup_side(tiles.select(*TILE, "key", "component")), "key")
+        places = Stored(tiles.select(*TILE, "key", "component"))
+        loaded = sets.select("key", "shingles").join(places.join_side, "key")
         grouped = loaded.repartition(task_count(sets.sparkSession), *TILE).groupBy(*TILE)
         return grouped.applyInArrow(join, "left long, right long, similarity double")
 
@@ -260,3 +265,111 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 def _sorted_distinct(values: np.ndarray) -> np.ndarray:
     ordered = np.sort(values)
     return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
+
+
+class Classes:
+    """A union-find structure over a tile's members, starting from the labels that they already have."""
+
+    def __init__(self, labels: np.ndarray):
+        _, first, inverse = np.unique(labels, return_index=True, return_inverse=True)
+        self._parent = first[inverse].tolist()
+
+    def find(self, member: int) -> int:
+        parent = self._parent
+        while parent[member] != member:
+            parent[member] = parent[parent[member]]
+            member = parent[member]
+        return member
+
+    def together(self, one: int | None, other: int) -> bool:
+        return one is not None and self.find(one) == self.find(other)
+
+    def merge(self, one: int, other: int) -> None:
+        self._parent[self.find(other)] = self.find(one)
+
+
+@dataclass
+class _Node:
+    """A run of tokens that all sets below share, with bounds on those sets.
+
+    ``witness`` is one of them as long as all are known to be in one class.
+    """
+
+    run: np.ndarray
+    longest_path: int
+    smallest_size: int
+    witness: int | None
+    members: list[int] = field(default_factory=list)
+    children: dict[int, "_Node"] = field(default_factory=dict)
+
+
+class _PrefixTree:
+    """A path-compressed trie of ascending tokens. A set's size may exceed its path by tokens that nobody shares."""
+
+    def __init__(self, sizes: list[int], token_count: int, threshold: Fraction, classes: Classes):
+        self._sizes, self._classes, self._roots = sizes, classes, {}
+        self._in_probe = np.zeros(token_count, bool)
+        # overlap / (a + b - overlap) >= n / d is the same as overlap * (n + d) >= n * (a + b).
+        self._per_size, self._per_overlap = threshold.numerator, threshold.numerator + threshold.denominator
+
+    def insert(self, member: int, path: np.ndarray) -> None:
+        siblings, depth, size = self._roots, 0, self._sizes[member]
+        while depth < len(path):
+            first = int(path[depth])
+            node = siblings.setdefault(first, _Node(path[depth:], len(path), size, member))
+            shared = _common_length(node.run, path[depth:])
+            if shared < len(node.run):
+                tail = replace(node, run=node.run[shared:])
+                node.run, node.members, node.children = node.run[:shared], [], {int(tail.run[0]): tail}
+            node.longest_path, node.smallest_size = max(node.longest_path, len(path)), min(node.smallest_size, size)
+            if not self._classes.together(node.witness, member):
+                node.witness = None
+            siblings, depth = node.children, depth + shared
+        node.members.append(member)
+
+    def search(self, member: int, path: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Stored sets of other classes that reach the threshold with this one, and their overlaps."""
+        size = self._sizes[member]
+        self._in_probe[path] = True
+        pending = [(node, 0, 0) for node in self._roots.values()]
+        while pending:
+            node, depth, overlap = pending.pop()
+            if self._classes.together(node.witness, member):
+                continue
+            depth, overlap = depth + len(node.run), overlap + int(np.count_nonzero(self._in_probe[node.run]))
+            remaining = len(path) - int(path.searchsorted(node.run[-1], "right"))
+            best = overlap + min(remaining, node.longest_path - depth)
+            if not self._suffices(best, size + max(node.smallest_size, best + depth - overlap)):
+                continue
+            for other in node.members:
+                if self._suffices(overlap, size + self._sizes[other]) and not self._classes.together(other, member):
+                    yield other, overlap
+            pending += [(child, depth, overlap) for child in node.children.values()]
+        self._in_probe[path] = False
+
+    def _suffices(self, overlap: int, both_sizes: int) -> bool:
+        return overlap * self._per_overlap >= both_sizes * self._per_size
+
+
+def similar_sets(
+    tokens: np.ndarray, offsets: np.ndarray, threshold: Fraction, classes: Classes
+) -> Iterator[tuple[int, int, int]]:
+    """Pairs of sets in different classes whose Jaccard similarity reaches the threshold, with their overlap.
+
+    Set i is ``tokens[offsets[i]:offsets[i + 1]]``, ascending. A caller that merges each pair's
+    classes before asking for the next gets a spanning forest, and whole subtrees are then skipped.
+    """
+    distinct, ranks, holders = np.unique(tokens, return_inverse=True, return_counts=True)
+    is_shared = holders[ranks] > 1
+    tree = _PrefixTree(np.diff(offsets).tolist(), len(distinct), threshold, classes)
+    for member, path in enumerate(np.split(ranks[is_shared], offsets_of(is_shared)[offsets[1:-1]])):
+        if len(path):
+            for other, overlap in tree.search(member, path):
+                yield other, member, overlap
+            tree.insert(member, path)
+
+
+def _common_length(one: np.ndarray, other: np.ndarray) -> int:
+    length = min(len(one), len(other))
+    differences = np.flatnonzero(one[:length] != other[:length])
+    return int(differences[0]) if len(differences) else length

@@ -15,11 +15,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.functions.numeric import finite
-from monthwise.llm.frames import Stored, id_of, lookup_side, row_key, text_of, unused_name
+from monthwise.llm.frames import Stored, row_key, text_of, unused_name
 from monthwise.operators.joins import lookup
 from monthwise.operators.ordering import with_positions, with_running_total
 from monthwise.session import materialize
@@ -74,7 +74,7 @@ class SourceMix:
 
     def plan(self, docs: DataFrame) -> DataFrame:
         """One row per input row: its id, ``size``, ``source_size``, ``target``, ``taken``, ``rate`` and ``copies``."""
-        sized = materialize(docs.select(id_of(self.id_col).alias("id"), *self._measures()))
+        sized = materialize(docs.select(F.col(self.id_col).cast("long").alias("id"), *self._measures()))
         copies = _copies()
         return sized.join(self._cells(sized), _CELL).select(
             F.col("id").alias(self.id_col),
@@ -112,18 +112,19 @@ class SourceMix:
         rated = tilted.select(*_CELL, "documents", "source_size", "target", self._rate().alias("rate"))
         schema = rated.withColumn("total_copies", F.col("documents")).schema
         cap = self.max_copies
-        rounded = lookup_side(rated.groupBy("source_key").applyInArrow(lambda own: _round_source(own, cap), schema))
+        whole = rated.groupBy("source_key").applyInArrow(lambda own: _round_source(own, cap), schema)
+        rounded = Stored(whole).join_side
 
         extra = (F.col("total_copies") % F.col("documents")).alias("extra")
-        contenders = sized.join(rounded.select(*_CELL, extra).where("extra > 0"), _CELL)
+        contenders = sized.join(rounded.select(*_CELL, extra).where(F.col("extra") > 0), _CELL)
         draws = materialize(contenders.groupBy(*_CELL, "extra", "draw").agg(F.count("*").alias("rows")))
         # Repeated rows that straddle the cut go to either side with the chance that leaves it unbiased.
         slack = F.col("rows") * F.pmod(F.xxhash64("draw"), 1 << 20) / (1 << 20)
         counted = with_running_total(draws, _CELL, ["draw"], "rows", "so_far")
         winners = counted.where(F.col("so_far") - slack <= F.col("extra"))
         cuts = winners.groupBy(*_CELL).agg(F.max("draw").alias("last_draw"))
-        least_copies = F.expr("total_copies div documents")
-        return lookup_side(rounded.withColumn("least_copies", least_copies).join(cuts, _CELL, "left"))
+        least_copies = F.floor(F.col("total_copies") / F.col("documents"))
+        return Stored(rounded.withColumn("least_copies", least_copies).join(cuts, _CELL, "left")).join_side
 
     def _targets(self, cells: DataFrame) -> DataFrame:
         """Each source's ``target``, and the least, word-weighted mean and greatest lever that its tilt acts on."""
@@ -185,6 +186,15 @@ class SourceMix:
         return [start.alias("tilt"), F.least(gentle, steep).alias("low"), F.greatest(gentle, steep).alias("high")]
 
 
+SOURCE_MIX = SourceMix(rotating_weights([1, 2, 3]))
+
+
+def source_mix_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how many words of each document a mix takes in which the sources weigh 1, 2 and 3 in turn."""
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return SOURCE_MIX.plan(documents)
+
+
 def _copies() -> Column:
     return (F.col("least_copies") + F.when(F.col("draw") <= F.col("last_draw"), 1).otherwise(0)).cast("int")
 

@@ -16,7 +16,7 @@ from typing import NamedTuple
 import ahocorasick
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.llm.batches import as_objects, text_slices
@@ -31,6 +31,21 @@ _STREET_WORDS = ("street", "avenue", "ave", "road", "boulevard", "blvd", "lane",
 _LONGEST_STREET_NAME = 80
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every document's personal data, with counts and a checksum of the kinds that need no cue."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return find_personal_data(documents).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(span_list(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
+        span_list(F.col("spans")).alias("spans"),
+    )
+
+
 class Span(NamedTuple):
     kind: str
     start: int

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.llm.batches import as_objects, text_slices
-from monthwise.llm.frames import bounded_sample, id_of, text_of, use_small_batches
+from monthwise.llm.frames import bounded_sample, text_of, use_small_batches
 from monthwise.session import materialize, small_table
 from monthwise.sources import storage
 
@@ -66,8 +66,12 @@ def find_candidates(
                 yield pa.record_batch([batch["id"].take(rows), batch["path"].take(rows), *columns], names)
 
     use_small_batches(docs.sparkSession)
-    rows = docs.select(id_of(id_col), text_of(path_col) if path_col else F.lit(""), text_of(text_col))
-    return rows.toDF("id", "path", "text").mapInArrow(search, _FINDING).withColumnRenamed("id", "doc_id")
+    rows = docs.select(
+        F.col(id_col).cast("long").alias("id"),
+        (text_of(path_col) if path_col else F.lit("")).alias("path"),
+        text_of(text_col).alias("text"),
+    )
+    return rows.mapInArrow(search, _FINDING).withColumnRenamed("id", "doc_id")
 
 
 @dataclass(frozen=True)
@@ -121,7 +125,7 @@ class SecretScanner:
 
         The values themselves are left out, so that the result can be shared.
         """
-        secrets = self.judge(find_candidates(docs, path_col), threshold).where("is_secret")
+        secrets = self.judge(find_candidates(docs, path_col), threshold).where(F.col("is_secret"))
         return secrets.select("doc_id", "start", "end", F.sha2("value", 256).alias("value_sha256"), "probability")
 
     def save(self, spark: SparkSession, path: str) -> None:

@@ -11,21 +11,133 @@ of the shards before it, so that the shards read as one sequence.
 """
 
 import itertools
+import os
+import string
 from collections.abc import Iterable, Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from monthwise.llm import files
-from monthwise.llm.batches import text_slices
-from monthwise.llm.encoding import Encoder
-from monthwise.llm.frames import id_of, text_of, use_small_batches
-from monthwise.session import small_table, task_count
+from monthwise.llm.batches import as_objects, from_bytes, offsets_of, ranges, split_words, string_bytes, text_slices
+from monthwise.llm.frames import text_of, use_small_batches
+from monthwise.session import run_folder, small_table, task_count
+
+TOKENIZER_FILE, END_ID = "word_bpe_49k.json", 1
 
 _SHARD = "name string, dtype string, documents long, tokens long"
 _TOKENS_PER_BATCH = 1 << 20
+_WORDS_PER_CALL = 200
+_PROBE = "It's  the 3rd of May,\tat 10:45;\nnaïve café-goers (北京) ask: why?! ... x_y"
+
+
+def token_file_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write all documents as token files, and give each one's place and checksum as read back."""
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return tokenize_and_index(documents, output)
+
+
+def tokenize_and_index(docs: DataFrame, output: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
+    """``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32`` from the written files. See ``write_tokens`` for odd rows.
+
+    The tokenizer's folder defaults to the environment variable TOKENIZER_DIR.
+    """
+    output = output or run_folder(docs.sparkSession, "tokens")
+    encoder = Encoder(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), by_word=True)
+    write_tokens(docs, output, encoder, END_ID)
+    written = read_tokens(docs.sparkSession, output, packed=True)
+    return written.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+class Encoder:
+    """Encodes whole texts without adding special tokens, truncating or padding.
+
+    With ``by_word``, each distinct word is encoded once and remembered, up to ``cached_words`` per
+    worker. That gives the same ids several times faster, but only for tokenizers that drop white
+    space between words; one that fails this on a probe text is refused.
+    """
+
+    def __init__(self, tokenizer_file: str, by_word: bool = False, cached_words: int = 600_000):
+        self._tokenizer = Tokenizer.from_str(Path(tokenizer_file).read_text(encoding="utf-8"))
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._by_word, self._cached_words, self._cache = by_word, cached_words, {}
+        vocabulary = self._tokenizer.get_vocab()
+        self.id_count = max(vocabulary.values()) + 1
+        if by_word:
+            self._learn_word_rules(vocabulary)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and the offsets between the texts."""
+        if not self._by_word:
+            return self._encode_each(as_objects(texts))
+        words = split_words(self._detach_marks(texts))
+        vocabulary = words.vocabulary
+        if self._ignores_case:
+            vocabulary = pc.if_else(pc.utf8_is_alpha(vocabulary), pc.ascii_lower(vocabulary), vocabulary)
+        ids, offsets = self._recall(as_objects(vocabulary))
+        lengths = np.diff(offsets)[words.codes]
+        return ids[ranges(offsets[words.codes], lengths)], offsets_of(lengths)[words.offsets]
+
+    def _learn_word_rules(self, vocabulary: dict[str, int]) -> None:
+        """Find the rewritings that leave the ids unchanged but make distinct words fewer."""
+
+        def alike(text: str, pieces: list[str]) -> bool:
+            return np.array_equal(self._encode_each([text])[0], self._encode_each(pieces)[0])
+
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        if not alike(_PROBE, _PROBE.split()) or any(token.split() != [token] for token in added):
+            raise ValueError("This tokenizer's ids depend on white space, so it cannot encode word by word.")
+        marks = [mark for mark in string.punctuation if mark not in "".join(added) and alike(f"a{mark}", ["a", mark])]
+        self._is_mark = np.isin(np.arange(256), [ord(mark) for mark in marks])
+        self._is_letter = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+        is_lowered = alike(string.ascii_uppercase, [string.ascii_lowercase])
+        self._ignores_case = is_lowered and not any(map(str.isalpha, added))
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._ends_word = np.zeros(self.id_count, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+
+    def _detach_marks(self, texts: pa.Array) -> pa.Array:
+        data, offsets = string_bytes(texts)
+        marks = np.flatnonzero(self._is_mark.take(data[1:]))
+        cuts = marks[self._is_letter[data[marks]]] + 1
+        return from_bytes(np.insert(data, cuts, ord(" ")), offsets + np.searchsorted(cuts, offsets))
+
+    def _recall(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        cache = self._cache
+        # The words met last are the rarest on average, so they make room.
+        for _ in range(len(cache) - self._cached_words):
+            cache.popitem()
+        packed = list(map(cache.get, words))
+        unknown = [place for place, ids in enumerate(packed) if ids is None]
+        new = {words[place] for place in unknown}
+        plain, others = list(filter(str.isalpha, new)), list(itertools.filterfalse(str.isalpha, new))
+        for group, (ids, offsets) in ((plain, self._encode_plain(plain)), (others, self._encode_each(others))):
+            data, cuts = ids.tobytes(), (offsets * ids.itemsize).tolist()
+            cache.update(zip(group, [data[start:end] for start, end in itertools.pairwise(cuts)]))
+        for place in unknown:
+            packed[place] = cache[words[place]]
+        ids = np.frombuffer(b"".join(packed), np.uint32)
+        return ids, offsets_of(np.fromiter(map(len, packed), np.int64, len(packed))) // ids.itemsize
+
+    def _encode_plain(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Words of letters alone are encoded many at a time if end-of-word tokens can part them again."""
+        if self._ends_word.any():
+            ids, _ = self._encode_each([" ".join(some) for some in itertools.batched(words, _WORDS_PER_CALL)])
+            ends = np.flatnonzero(self._ends_word[ids]) + 1
+            if len(ends) == len(words):
+                return ids, np.append(0, ends)
+        return self._encode_each(words)
+
+    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        lists = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        lengths = np.fromiter(map(len, lists), np.int64, len(lists))
+        return np.fromiter(itertools.chain.from_iterable(lists), np.uint32), offsets_of(lengths)
 
 
 def write_tokens(
@@ -52,8 +164,12 @@ def write_tokens(
             yield pa.RecordBatch.from_pylist([shard])
 
     use_small_batches(spark)
-    rows = docs.select(id_of(id_col), text_of(text_col)).toDF("id", "text").withColumn("tie", F.xxhash64("text"))
-    ordered = rows.repartitionByRange(task_count(spark), "id", "tie").sortWithinPartitions("id", "tie")
+    ordered = (
+        docs.select(F.col(id_col).cast("long").alias("id"), text_of(text_col).alias("text"))
+        .withColumn("tie", F.xxhash64("text"))
+        .repartitionByRange(task_count(spark), "id", "tie")
+        .sortWithinPartitions("id", "tie")
+    )
     shards = sorted(ordered.mapInArrow(write, _SHARD).collect())
     shared.unpersist()
     document_bases = itertools.accumulate((shard.documents for shard in shards), initial=0)

@@ -2,6 +2,10 @@
 
 A text is cut into overlapping windows of words, the network scores every window, and the worst one
 decides. Training follows the same rule: a document's label is pinned on its highest-scoring window.
+
+The network is a bidirectional gated recurrent layer with attention pooling. Its inputs are laid out by
+step, feature and window. Both directions advance together: where an array has an axis of length two,
+its second entry belongs to the direction that reads backwards.
 """
 
 import math
@@ -13,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.llm.batches import (
@@ -26,8 +30,7 @@ from monthwise.llm.batches import (
     string_bytes,
     text_slices,
 )
-from monthwise.llm.frames import bounded_sample, id_of, text_of, use_small_batches
-from monthwise.llm.recurrent import Adam, ForwardPass, Weights, initial_weights, sigmoid
+from monthwise.llm.frames import bounded_sample, text_of, use_small_batches
 from monthwise.session import materialize, small_table
 
 _EMBEDDING_SIZE, _EMBEDDED_WORDS, _TRIGRAM_BITS, _EVIDENCE_SIZE = 3, 2000, 12, 2
@@ -37,6 +40,23 @@ _MARKER_LIFT, _MARKER_LOG_ODDS = 30.0, -6.0
 # Quotation marks, dashes and other punctuation beyond ASCII that clings to words.
 _CLINGING = "«»‹›“”„‘’‚¡¿…–—·"
 
+Weights = dict[str, np.ndarray]
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the network on four fifths of the labels and score every document."""
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    model = train_toxicity(documents, labels.where(~is_held_out()))
+    return model.score(documents).select(
+        "doc_id", is_held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def is_held_out() -> Column:
+    """The fifth of the documents whose labels are kept for testing."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
 
 @dataclass(frozen=True)
 class Training:
@@ -119,8 +139,9 @@ def train_toxicity(
     any is so labelled. Without examples of both labels there is nothing to learn, and every text with
     words scores the smoothed share of toxic examples, which is below a half if there are none.
     """
-    texts = docs.select(id_of(id_col), text_of(text_col)).toDF("id", "text").withColumn("key", F.xxhash64("text"))
-    known = labels.select(id_of(id_col), F.col(label_col).cast("long")).toDF("id", "label").where("label IN (0, 1)")
+    doc_id = F.col(id_col).cast("long").alias("id")
+    texts = docs.select(doc_id, text_of(text_col).alias("text")).withColumn("key", F.xxhash64("text"))
+    known = labels.select(doc_id, F.col(label_col).cast("long").alias("label")).where(F.col("label").isin(0, 1))
     labelled = materialize(
         texts.select("id", "key", F.octet_length("text").alias("bytes"))
         .join(known, "id")
@@ -161,6 +182,106 @@ def fit_texts(texts: pa.Array, labels: np.ndarray, settings: Training, log_odds:
     return model
 
 
+def sigmoid(x: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(0.5 * x)
+
+
+def initial_weights(features: int, units: int, random: np.random.Generator) -> Weights:
+    bias = np.zeros((2, 3 * units, 1))
+    # The update gates start with memories from two words to a whole window.
+    bias[:, :units, 0] = np.linspace(0, 5, units)
+    weights = {
+        "input": random.normal(0, features**-0.5, (2, 3 * units, features)),
+        "recurrent": random.normal(0, 0.5 * units**-0.5, (2, 3 * units, units)),
+        "bias": bias,
+        "attention": random.normal(0, 0.1, 2 * units),
+        "output": random.normal(0, 0.1, 2 * units),
+        "output_bias": np.zeros(1),
+    }
+    return {name: values.astype(np.float32) for name, values in weights.items()}
+
+
+class ForwardPass:
+    """The network applied to windows. ``mask`` is 1 for words and 0 for the padding after them."""
+
+    def __init__(self, weights: Weights, inputs: np.ndarray, mask: np.ndarray, for_training: bool = False):
+        self._weights, self._units, self._steps = weights, weights["recurrent"].shape[-1], []
+        self._inputs, self._mask = _both_ways(inputs, inputs), _both_ways(mask, mask)[:, :, None]
+        units = self._units
+        states = np.zeros((len(inputs) + 1, 2, units, inputs.shape[-1]), inputs.dtype)
+        for step, previous in enumerate(states[:-1]):
+            from_input = weights["input"] @ self._inputs[step] + weights["bias"]
+            from_state = weights["recurrent"] @ previous
+            gates = sigmoid(from_input[:, : 2 * units] + from_state[:, : 2 * units])
+            update, reset, recalled = gates[:, :units], gates[:, units:], from_state[:, 2 * units :]
+            proposal = np.tanh(from_input[:, 2 * units :] + reset * recalled)
+            np.multiply(proposal + update * (previous - proposal), self._mask[step], out=states[step + 1])
+            if for_training:
+                self._steps.append((update, reset, recalled, proposal))
+        self._previous = states[:-1]
+        self._states = np.concatenate([states[1:, 0], states[:0:-1, 1]], axis=1)
+        relevance = np.where(mask > 0, weights["attention"] @ self._states, -np.inf)
+        attention = np.exp(relevance - relevance.max(axis=0))
+        self._attention = attention / attention.sum(axis=0)
+        self._votes = weights["output"] @ self._states
+        self._pooled = (self._attention * self._votes).sum(axis=0)
+        self.logits = self._pooled + weights["output_bias"]
+
+    def gradients(self, of_logits: np.ndarray) -> tuple[Weights, np.ndarray]:
+        """Back-propagation through time: the gradients of the weights and of the inputs."""
+        weights, units = self._weights, self._units
+        of_votes = self._attention * of_logits
+        of_relevance = of_votes * (self._votes - self._pooled)
+        of_states = weights["output"][:, None] * of_votes[:, None]
+        of_states += weights["attention"][:, None] * of_relevance[:, None]
+        of_states = _both_ways(of_states[:, :units], of_states[:, units:])
+
+        of_input = np.empty((len(of_states), 2, 3 * units, len(of_logits)), of_states.dtype)
+        of_recurrent, carried = np.empty_like(of_input), 0
+        for step, (update, reset, recalled, proposal) in reversed(list(enumerate(self._steps))):
+            of_state = (of_states[step] + carried) * self._mask[step]
+            replaced = of_state * (1 - update)
+            of_proposal = replaced * (1 - proposal * proposal)
+            of_update = replaced * update * (self._previous[step] - proposal)
+            of_recalled = of_proposal * reset
+            of_reset = of_recalled * recalled * (1 - reset)
+            np.concatenate([of_update, of_reset, of_proposal], axis=1, out=of_input[step])
+            np.concatenate([of_update, of_reset, of_recalled], axis=1, out=of_recurrent[step])
+            carried = of_state * update + weights["recurrent"].mT @ of_recurrent[step]
+
+        gradients = {
+            "input": (of_input @ self._inputs.mT).sum(axis=0),
+            "recurrent": (of_recurrent @ self._previous.mT).sum(axis=0),
+            "bias": of_input.sum(axis=0).sum(axis=-1, keepdims=True),
+            "attention": np.einsum("suw,sw->u", self._states, of_relevance),
+            "output": np.einsum("suw,sw->u", self._states, of_votes),
+            "output_bias": of_logits.sum(keepdims=True),
+        }
+        of_inputs = weights["input"].mT @ of_input
+        return gradients, of_inputs[:, 0] + of_inputs[::-1, 1]
+
+
+class Adam:
+    """Updates weights in place (Kingma and Ba, 2015)."""
+
+    def __init__(self, weights: Weights):
+        self._weights, self._steps = weights, 0
+        self._moments = {name: np.zeros((2, *values.shape), values.dtype) for name, values in weights.items()}
+
+    def step(self, gradients: Weights, rates: dict[str, float]) -> None:
+        self._steps += 1
+        for name, gradient in gradients.items():
+            mean, square = self._moments[name]
+            mean += 0.1 * (gradient - mean)
+            square += 0.02 * (gradient * gradient - square)
+            spread = np.sqrt(square / (1 - 0.98**self._steps)) + 1e-7
+            self._weights[name] -= rates[name] * mean / (1 - 0.9**self._steps) / spread
+
+
+def _both_ways(forwards: np.ndarray, backwards: np.ndarray) -> np.ndarray:
+    return np.stack([forwards, backwards[::-1]], axis=1)
+
+
 class _Windows:
     """The windows of some texts and their inputs. With ``labels``, a text is left out of its words' evidence."""
 

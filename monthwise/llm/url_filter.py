@@ -5,6 +5,7 @@ memory. A list of any length is thus neither broadcast nor joined: a machine's w
 copy in its page cache, and the pages are judged where they lie, however many share a host.
 """
 
+import string
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -15,12 +16,30 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.llm import files
-from monthwise.llm.frames import ascii_lower, text_of, unused_name
+from monthwise.llm.frames import text_of, unused_name
+from monthwise.session import run_folder, small_table
+
+# The host, path and verdict of each rule that ``url_verdicts`` applies.
+URL_RULES = (
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+)
 
 _AFTER_SCHEME = r"://([^/?#]*)([^?#]*)"
 _SHARD = "name string, first_key long, key_bits int, host_labels int, path_lengths array<int>"
 
 
+def url_verdicts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Index the URL rules and judge every page by the longest that fits."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+    rules = small_table(spark, URL_RULES, "host string, path string, verdict string")
+    index = RuleIndex.write(rules, output or run_folder(spark, "url-rules"))
+    return index.judge(pages).select("page_id", "host", "path", "rule", "verdict")
+
+
 @dataclass(frozen=True)
 class RuleIndex:
     """A written rule list. A rule fits its host and all subdomains if a URL's path starts with the rule's."""
@@ -39,7 +58,8 @@ class RuleIndex:
         Rules without a host or a valid verdict are ignored. Of equal rules, one that blocks wins.
         Fewer ``key_bits`` only make more digests collide, which never changes a verdict.
         """
-        host, prefix = ascii_lower(text_of("host")), F.regexp_replace(text_of("path"), "^(?=[^/])", "/")
+        host = F.translate(text_of("host"), string.ascii_uppercase, string.ascii_lowercase)
+        prefix = F.regexp_replace(text_of("path"), "^(?=[^/])", "/")
         distinct = (
             rules.where((host != "") & F.col("verdict").isin("allow", "block"))
             .groupBy(
@@ -76,6 +96,7 @@ class RuleIndex:
         empty list, the rule is null and the verdict is ``default``. Every row is judged on its own.
         """
         host, path = (F.regexp_extract(text_of(url_col), _AFTER_SCHEME, group) for group in (1, 2))
+        host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
         candidates, match = unused_name(), unused_name()
 
         @F.arrow_udf("rule string, blocks boolean")
@@ -88,7 +109,7 @@ class RuleIndex:
         blocks = F.col(match)["blocks"]
         verdict = F.when(blocks, "block").when(~blocks, "allow").otherwise(default)
         return (
-            pages.withColumns({"host": ascii_lower(host), "path": path})
+            pages.withColumns({"host": host, "path": path})
             .withColumn(candidates, self._candidates(F.col("host"), F.col("path")))
             .withColumn(match, longest_match(candidates, keys))
             .withColumns({"rule": F.col(match)["rule"], "verdict": verdict})

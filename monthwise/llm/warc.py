@@ -22,8 +22,8 @@ from pyspark.sql.types import StructType
 
 from monthwise.llm import files
 from monthwise.llm.batches import text_slices
-from monthwise.llm.frames import id_of, lookup_side, text_of, use_small_batches
-from monthwise.session import task_count
+from monthwise.llm.frames import Stored, text_of, use_small_batches
+from monthwise.session import run_folder, task_count
 from monthwise.sources import storage
 
 RECORD = (
@@ -41,6 +41,14 @@ _LONGEST_STORED_BLOCK = 65_535
 _BLOCK_BYTES, _FEED_BYTES, _BATCH_BYTES = 1 << 20, 1 << 13, 4 << 20
 
 
+def warc_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Archive all pages, repeated payloads as revisits, and list the records as read back."""
+    output = output or run_folder(spark, "archives")
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+    write_warc(pages, output)
+    return read_warc(spark, output).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def write_warc(
     pages: DataFrame,
     path: str,
@@ -61,13 +69,16 @@ def write_warc(
     date = (captured_at or datetime.datetime.now()).astimezone(datetime.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     folder = files.new_folder(pages.sparkSession, path)
     use_small_batches(pages.sparkSession)
-    rows = pages.select(id_of(id_col), text_of(url_col), text_of(html_col).cast("binary")).toDF("id", "url", "text")
-    rows = rows.withColumn("key", F.unhex(F.sha2("text", 256)))
-    repeated = (
+    rows = pages.select(
+        F.col(id_col).cast("long").alias("id"),
+        text_of(url_col).alias("url"),
+        text_of(html_col).cast("binary").alias("text"),
+    ).withColumn("key", F.unhex(F.sha2("text", 256)))
+    repeated = Stored(
         rows.where(F.length("text") >= min_revisit_bytes)
         .groupBy("key")
         .agg(F.min("id").alias("original"), F.count("*").alias("copies"))
-        .where("copies > 1")
+        .where(F.col("copies") > 1)
     )
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,7 +91,7 @@ def write_warc(
                 length = archive.tell()
             yield pa.record_batch({"name": [name], "length": [length]})
 
-    placed = rows.join(lookup_side(repeated), "key", "left").select("id", "url", "text", "original")
+    placed = rows.join(repeated.join_side, "key", "left").select("id", "url", "text", "original")
     files.commit(placed.mapInArrow(write, "name string, length long"), folder)
     return folder
 
@@ -106,7 +117,7 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = 32 << 20) -> Da
         yield pa.RecordBatch.from_pylist(records, schema)
 
     start = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))).alias("start")
-    splits = _archives(spark, path).where("length > 0").select("file", start)
+    splits = _archives(spark, path).where(F.col("length") > 0).select("file", start)
     return splits.repartition(task_count(spark), "file", "start").mapInArrow(read, RECORD)
 
 

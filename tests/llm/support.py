@@ -3,9 +3,10 @@
 import random
 
 import duckdb
+from pyspark.sql import functions as F
 
+from monthwise.llm import specification_sql
 from monthwise.llm.frames import BROADCAST_SETTING
-from monthwise.llm.queries import specification_sql
 from monthwise.operators.ordering import GROUP_LIMIT_SETTING
 from monthwise.session import small_table
 from tests.support import assert_same_rows, at_once
@@ -19,7 +20,7 @@ CLASHING = (
 
 def table(spark, rows, schema):
     """The rows, with a text column under every clashing name."""
-    return small_table(spark, rows, schema).selectExpr("*", *(f"'{name}' AS `{name}`" for name in CLASHING))
+    return small_table(spark, rows, schema).select("*", *(F.lit(name).alias(name) for name in CLASHING))
 
 
 def documents(spark, rows):

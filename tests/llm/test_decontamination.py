@@ -6,8 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from monthwise.llm import queries
-from monthwise.llm.decontamination import Decontaminator
+from monthwise.llm.decontamination import Decontaminator, benchmark_contamination
 from monthwise.session import small_table
 from tests.llm.support import CLASHING, documents, in_any_order, prose, side_by_side, smallest, without_broadcasts
 from tests.support import read_rows
@@ -83,7 +82,7 @@ def result(spark, medium_dir):
         long=lambda: search.leaks(documents(spark, [(1, LONG_LEAD + ITEMS[3][1] + ".")]), items(spark)),
         no_items=lambda: search.report(documents(spark, ROWS), items(spark, [])),
         no_documents=lambda: search.report(documents(spark, []), items(spark)),
-        sample=lambda: queries.benchmark_contamination(spark, medium_dir),
+        sample=lambda: benchmark_contamination(spark, medium_dir),
     )
 
 

@@ -6,9 +6,13 @@ import math
 import numpy as np
 import pytest
 
-from monthwise.llm import queries
-from monthwise.llm.cross_polytope import CrossPolytopeHash, probes_home, unit_rows
-from monthwise.llm.embedding_dedup import EmbeddingDeduplicator
+from monthwise.llm.embedding_dedup import (
+    CrossPolytopeHash,
+    EmbeddingDeduplicator,
+    embedding_components,
+    probes_home,
+    unit_rows,
+)
 from tests.llm.support import classes_of, in_any_order, side_by_side, smallest, table, without_broadcasts
 from tests.support import read_rows
 
@@ -60,7 +64,7 @@ def result(spark, small_dir):
         tiled=lambda: EmbeddingDeduplicator(block_vectors=24).components(embeddings(without_broadcasts(spark), ROWS)),
         borderline=lambda: EmbeddingDeduplicator().components(embeddings(spark, enumerate(borderline.tolist()))),
         empty=lambda: EmbeddingDeduplicator().components(embeddings(spark, [])),
-        sample=lambda: queries.embedding_components(spark, small_dir),
+        sample=lambda: embedding_components(spark, small_dir),
     )
 
 

@@ -6,8 +6,7 @@ import re
 
 import pytest
 
-from monthwise.llm import queries
-from monthwise.llm.personal_data import BASE_KINDS, find_personal_data, mask_personal_data
+from monthwise.llm.personal_data import BASE_KINDS, find_personal_data, mask_personal_data, personal_data_spans
 from tests.llm.support import CLASHING, documents
 from tests.support import read_rows
 
@@ -81,4 +80,4 @@ def test_the_job_counts_and_digests_the_base_spans(spark, medium_dir):
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in PATTERNS]
         expected.append((row["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
-    assert sorted(queries.personal_data_spans(spark, medium_dir).collect()) == sorted(expected)
+    assert sorted(personal_data_spans(spark, medium_dir).collect()) == sorted(expected)

@@ -12,9 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from monthwise.llm import queries
-from monthwise.llm.encoding import Encoder
-from monthwise.llm.token_files import read_tokens, write_tokens
+from monthwise.llm.token_files import TOKENIZER_FILE, Encoder, read_tokens, token_file_index, write_tokens
 from tests.llm.support import documents, in_any_order, prose
 from tests.support import read_rows
 
@@ -36,7 +34,7 @@ ROWS = [
 ]
 
 
-def tokenizer_file(name=queries.TOKENIZER_FILE):
+def tokenizer_file(name=TOKENIZER_FILE):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
@@ -100,4 +98,4 @@ def test_the_job_gives_places_and_checksums(spark, small_dir, encode):
         ids = np.array([*encode(row["text"]), 1], "<u4")
         expected.append((row["doc_id"], start, len(ids), zlib.crc32(ids)))
         start += len(ids)
-    assert sorted(queries.token_file_index(spark, small_dir).collect()) == expected
+    assert sorted(token_file_index(spark, small_dir).collect()) == expected

@@ -3,9 +3,7 @@
 import numpy as np
 import pytest
 
-from monthwise.llm import queries
-from monthwise.llm.recurrent import ForwardPass, initial_weights
-from monthwise.llm.toxicity import Training, train_toxicity
+from monthwise.llm.toxicity import ForwardPass, Training, initial_weights, toxicity_scores, train_toxicity
 from tests.llm.support import CLASHING, documents, prose, table
 from tests.support import read_rows, sample_folder
 
@@ -45,7 +43,7 @@ def test_gradients_match_finite_differences():
 
 def test_held_out_documents_are_told_apart(spark):
     folder = sample_folder("sf0.1")
-    rows, known = queries.toxicity_scores(spark, folder).collect(), read_rows(folder, "labels")
+    rows, known = toxicity_scores(spark, folder).collect(), read_rows(folder, "labels")
     held_out = {row.doc_id: row.predicted for row in rows if row.held_out}
     tested = [row for row in known if row["doc_id"] in held_out]
     clean, toxic = ([held_out[row["doc_id"]] for row in tested if row["toxic"] == label] for label in (0, 1))

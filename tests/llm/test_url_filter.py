@@ -6,8 +6,7 @@ import re
 
 import pytest
 
-from monthwise.llm import queries
-from monthwise.llm.url_filter import RuleIndex
+from monthwise.llm.url_filter import RuleIndex, url_verdicts
 from tests.llm.support import assert_matches_statement, in_any_order, table
 from tests.support import physical_plan
 
@@ -60,4 +59,4 @@ def test_empty_tables(spark, tmp_path):
 
 
 def test_the_job_matches_its_statement(spark, medium_dir):
-    assert_matches_statement(queries.url_verdicts(spark, medium_dir).collect(), medium_dir, "url_verdicts")
+    assert_matches_statement(url_verdicts(spark, medium_dir).collect(), medium_dir, "url_verdicts")

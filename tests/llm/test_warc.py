@@ -7,8 +7,7 @@ import random
 
 import pytest
 
-from monthwise.llm import queries
-from monthwise.llm.warc import read_warc, write_warc
+from monthwise.llm.warc import read_warc, warc_records, write_warc
 from tests.llm.support import assert_matches_statement, in_any_order, prose, smallest, table, without_broadcasts
 
 SCHEMA = "page_id long, url string, html string"
@@ -85,4 +84,4 @@ def test_an_empty_table_has_no_records(spark, tmp_path):
 
 
 def test_the_job_matches_its_statement(spark, medium_dir):
-    assert_matches_statement(queries.warc_records(spark, medium_dir).collect(), medium_dir, "warc_records")
+    assert_matches_statement(warc_records(spark, medium_dir).collect(), medium_dir, "warc_records")
