@@ -8,16 +8,19 @@ docstrings say how null ids, ties and repeated rows are treated.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from monthwise.llm import queries
 from monthwise.llm.decontamination import Decontaminator
 from monthwise.llm.jaccard import JaccardJoin
+from monthwise.llm.mixing import SOURCE_MIX
+from monthwise.llm.token_files import tokenize_and_index
+from monthwise.llm.toxicity import is_held_out, train_toxicity
 from monthwise.session import run_folder
-from monthwise.sources.storage import write_layer
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the documents that a network trained on the labelled ones in ``sf_dir`` takes for toxic."""
-    return queries.toxicity_model(spark, sf_dir).drop_toxic(docs)
+    documents = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    return train_toxicity(documents, labels.where(~is_held_out())).drop_toxic(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,17 +30,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the documents that hold a passage of the benchmark."""
-    return Decontaminator().decontaminate(docs, queries.corpus_table(spark, sf_dir, "benchmark"))
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return Decontaminator().decontaminate(docs, benchmark)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop and repeat documents until the sources have their weights. Copies keep their ``doc_id``."""
-    return queries.SOURCE_MIX.apply(docs)
+    return SOURCE_MIX.apply(docs)
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write every row's token ids to the shared folder, and return each one's place and checksum."""
-    return queries.tokenize_and_index(docs)
+    return tokenize_and_index(docs)
 
 
 STAGES = [
@@ -51,7 +55,10 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, each reading the Parquet that the one before wrote to the shared folder."""
-    folder, docs = run_folder(spark, "corpus"), queries.corpus_table(spark, sf_dir, "documents")
+    folder = run_folder(spark, "corpus")
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = write_layer(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        result = stage(spark, docs, sf_dir)
+        result.write.parquet(f"{folder}/{name}")
+        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
