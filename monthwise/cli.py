@@ -11,10 +11,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from monthwise import plans
+from monthwise.schemas import TABLES
 from monthwise.session import build_session
-from monthwise.sources.tables import write_table
+from monthwise.sources.csv_files import write_csv
 from monthwise.streaming import errors, features, panel
-from monthwise.streaming.tables import read_stream
 
 _STREAMS = {
     "panel": panel.maintain_panel,
@@ -53,10 +53,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         except TypeError as error:
             parser.error(f"{arguments.job}: {error}; its options are {list(inspect.signature(job).parameters)[2:]}")
         result = job(build_session(arguments.master), arguments.data, **options)
-        if arguments.result:
-            print(write_table(result, arguments.result))
-        else:
+        if not arguments.result:
             result.show(truncate=40)
+        elif arguments.result.rstrip("/").lower().endswith(".csv"):
+            print(write_csv(result, arguments.result))
+        else:
+            result.write.parquet(arguments.result)
     elif (arguments.name == "errors") != bool(arguments.forecasts):
         parser.error("--forecasts goes with the 'errors' stream, and only with it")
     else:
@@ -65,7 +67,11 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     folders = {"kpi_reports": arguments.reports, "forecast_points": arguments.forecasts}
-    streams = [read_stream(spark, path, table, arguments.files_per_batch) for table, path in folders.items() if path]
+    streams = [
+        spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", arguments.files_per_batch).parquet(path)
+        for table, path in folders.items()
+        if path
+    ]
     _STREAMS[arguments.name](*streams, arguments.output, arguments.every).awaitTermination()
 
 

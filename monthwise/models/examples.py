@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.functions.numeric import is_finite
@@ -132,20 +132,28 @@ class Examples:
 
     def in_folds(self, folds: Sequence[Fold]) -> DataFrame:
         """Each row once per fold that trains or tests on it, with ``fold_no`` and ``is_train``."""
-        bounds = ", ".join(f"struct({f.fold_no}, {f.train_end}L, {f.test_start}L, {f.test_end}L)" for f in folds)
+        bounds = [
+            F.struct(
+                F.lit(fold.fold_no).alias("fold_no"),
+                F.lit(fold.train_end).cast("long").alias("_train_end"),
+                F.lit(fold.test_start).cast("long").alias("_test_start"),
+                F.lit(fold.test_end).cast("long").alias("_test_end"),
+            )
+            for fold in folds
+        ]
         position = F.col("position")
         is_test = position.between(F.col("_test_start"), F.col("_test_end"))
         return (
-            self.rows.selectExpr("*", f"inline(array({bounds})) AS (fold_no, _train_end, _test_start, _test_end)")
+            self.rows.select("*", F.inline(F.array(*bounds)))
             .where(is_test | (position <= F.col("_train_end")))
             .select(*self.rows.columns, "fold_no", (~is_test).alias("is_train"))
         )
 
 
-def assemble(df: DataFrame, values: Sequence[str], categories: Mapping[str, int]) -> DataFrame:
-    """Add the vector ``_features``: the values of SQL expressions, then every category as a sparse one-hot block."""
+def assemble(df: DataFrame, values: Sequence[Column], categories: Mapping[str, int]) -> DataFrame:
+    """Add the vector ``_features``: the numeric values, then every category as a sparse one-hot block."""
     named = {f"_value{place}": value for place, value in enumerate(values)}
-    inputs = with_one_hot(df.selectExpr("*", *(f"{value} AS {name}" for name, value in named.items())), categories)
+    inputs = with_one_hot(df.withColumns(named), categories)
     assembler = VectorAssembler(inputCols=[*named, *(f"{name}_one_hot" for name in categories)], outputCol="_features")
     assembled = assembler.transform(inputs)
     # A description of every slot would grow with the agencies and travel with every task.

@@ -137,7 +137,8 @@ def trim_indicator_names(df: DataFrame) -> DataFrame:
 def first_shared_indicator(df: DataFrame) -> str | None:
     """The first trimmed indicator name that two or more agencies report."""
     names = trim_indicator_names(df.select(*SERIES)).groupBy("indicator_name")
-    return names.agg(varies("agency_name").alias("shared")).where("shared").agg(F.min("indicator_name")).first()[0]
+    shared = names.agg(varies("agency_name").alias("is_shared")).where(F.col("is_shared"))
+    return shared.agg(F.min("indicator_name")).first()[0]
 
 
 def select_series(

@@ -95,7 +95,7 @@ def evaluate_linear_models(
 ) -> DataFrame:
     """Regression metrics of every usable model, from a single pass over the examples."""
     entry = F.struct("model_id", "model_name", "intercept", "weights")
-    models = aligned.where("is_usable").agg(F.collect_list(entry)).scalar()
+    models = aligned.where(F.col("is_usable")).agg(F.collect_list(entry)).scalar()
     prediction = total([F.col("intercept"), *[F.col("weights")[i] * F.col(name) for i, name in enumerate(features)]])
     return (
         examples.withColumn("models", models)

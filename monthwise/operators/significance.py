@@ -43,7 +43,7 @@ def seasonality_test(reports: DataFrame) -> DataFrame:
     kept = F.col("size") >= 2
     series = materialize(
         months.groupBy(*SERIES).agg(
-            F.bit_or(F.when(kept, F.expr("shiftleft(1, month)"))).alias("kept_months"),
+            F.bit_or(F.when(kept, (2 ** F.col("month")).cast("int"))).alias("kept_months"),
             F.count_if(kept).cast("int").alias("month_groups"),
             F.sum(F.when(kept, F.col("size")).otherwise(0)).alias("n"),
         )

@@ -64,10 +64,11 @@ def describe_expanding_folds(observed: DataFrame, fold_counts: Sequence[int]) ->
     """Sizes, boundary months and mean actuals of the expanding folds, for several fold counts at once."""
     rows = observed.select(*TIME_ORDER, "report_id", "monthly_actual")
     numbered, n = with_positions(rows, [*TIME_ORDER, "report_id"], "position")
+    later_blocks = F.floor((n - F.col("position")) / F.floor(n / (F.col("folds") + 1)))
     blocks = (
         numbered.withColumn("folds", F.explode(F.lit(list(fold_counts))))
         .where(F.col("folds") < n)
-        .withColumn("fold_no", F.expr(f"int(greatest(0, folds - ({n} - position) div ({n} div (folds + 1))))"))
+        .withColumn("fold_no", F.greatest(F.lit(0), F.col("folds") - later_blocks).cast("int"))
         .groupBy("folds", "fold_no")
         .agg(
             F.count("*").alias("n_test"),

@@ -5,26 +5,28 @@ from pyspark.sql import DataFrame, SparkSession
 from monthwise.functions.numeric import is_finite
 from monthwise.operators import accuracy, guards, intervals, outlook
 from monthwise.operators.history import history
-from monthwise.schemas import BAND, FORECAST, SERIES
-from monthwise.sources.tables import load_table
+from monthwise.schemas import BAND, FORECAST, FORECAST_POINTS, KPI_REPORTS, SERIES
 
 
 def guard_unstable_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace numerically unstable forecasts as a whole by the recent level, and floor all at zero."""
-    reports, points = _load(spark, data_dir)
+    reports = spark.read.schema(KPI_REPORTS).parquet(f"{data_dir}/kpi_reports.parquet")
+    points = spark.read.schema(FORECAST_POINTS).parquet(f"{data_dir}/forecast_points.parquet")
     return guards.guard_unstable(points, history(reports)).select("point_id", "is_unstable", "prediction")
 
 
 def clip_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold percentage forecasts within 0-100 with a visible band, and floor all others at zero."""
-    reports, points = _load(spark, data_dir)
+    reports = spark.read.schema(KPI_REPORTS).parquet(f"{data_dir}/kpi_reports.parquet")
+    points = spark.read.schema(FORECAST_POINTS).parquet(f"{data_dir}/forecast_points.parquet")
     clipped = guards.clip_to_range(guards.flag_percentages(points, history(reports)))
     return guards.widen_percentage_bands(clipped, FORECAST).select("point_id", "is_percentage", "prediction", *BAND)
 
 
 def bootstrap_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put 80% bands around predictions by resampling their own series' forecast errors."""
-    reports, points = _load(spark, data_dir)
+    reports = spark.read.schema(KPI_REPORTS).parquet(f"{data_dir}/kpi_reports.parquet")
+    points = spark.read.schema(FORECAST_POINTS).parquet(f"{data_dir}/forecast_points.parquet")
     predictions = points.where(is_finite("prediction")).select("point_id", *SERIES, "prediction")
     residuals = accuracy.pair_with_actuals(points, history(reports))
     banded = intervals.with_offset_band(intervals.bootstrap_offsets(predictions, residuals, ["point_id"]))
@@ -35,56 +37,66 @@ def fallback_intervals(
     spark: SparkSession, data_dir: str, rules: intervals.MarginRules = intervals.MarginRules()
 ) -> DataFrame:
     """Give a simple band to every prediction that has none."""
-    banded = intervals.fallback_intervals(load_table(spark, data_dir, "forecast_points"), rules)
+    points = spark.read.schema(FORECAST_POINTS).parquet(f"{data_dir}/forecast_points.parquet")
+    banded = intervals.fallback_intervals(points, rules)
     return banded.select("point_id", "margin_rule", "prediction", "margin", *BAND)
 
 
 def classify_forecast_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each forecast as increasing, decreasing or stable."""
-    return outlook.classify_trend(load_table(spark, data_dir, "forecast_points"))
+    points = spark.read.schema(FORECAST_POINTS).parquet(f"{data_dir}/forecast_points.parquet")
+    return outlook.classify_trend(points)
 
 
 def forecast_target_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each prediction with its month's target; a positive gap is better than target."""
-    reports, points = _load(spark, data_dir)
+    reports = spark.read.schema(KPI_REPORTS).parquet(f"{data_dir}/kpi_reports.parquet")
+    points = spark.read.schema(FORECAST_POINTS).parquet(f"{data_dir}/forecast_points.parquet")
     gaps = outlook.gaps_to_target(points, reports)
     return gaps.select("point_id", "prediction", "monthly_target", "desired_change", "gap")
 
 
 def history_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay each series' actuals, targets and newest forecasts on one timeline."""
-    return outlook.history_with_forecast(*_load(spark, data_dir))
+    reports = spark.read.schema(KPI_REPORTS).parquet(f"{data_dir}/kpi_reports.parquet")
+    points = spark.read.schema(FORECAST_POINTS).parquet(f"{data_dir}/forecast_points.parquet")
+    return outlook.history_with_forecast(reports, points)
 
 
 def compare_agencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare agencies on each shared KPI: average, latest value, next forecast and the implied change."""
-    return outlook.compare_agencies(*_load(spark, data_dir))
+    reports = spark.read.schema(KPI_REPORTS).parquet(f"{data_dir}/kpi_reports.parquet")
+    points = spark.read.schema(FORECAST_POINTS).parquet(f"{data_dir}/forecast_points.parquet")
+    return outlook.compare_agencies(reports, points)
 
 
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the forecasts against the latest actuals, per series and model."""
-    return accuracy.forecast_accuracy(_pairs(spark, data_dir), [*SERIES, "model_name"])
+    reports = spark.read.schema(KPI_REPORTS).parquet(f"{data_dir}/kpi_reports.parquet")
+    points = spark.read.schema(FORECAST_POINTS).parquet(f"{data_dir}/forecast_points.parquet")
+    pairs = accuracy.pair_with_actuals(points, history(reports))
+    return accuracy.forecast_accuracy(pairs, [*SERIES, "model_name"])
 
 
 def capped_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each forecast with raw and capped errors, so that exploded fits do not swamp comparisons."""
-    return guards.capped_metrics(_pairs(spark, data_dir), history(load_table(spark, data_dir, "kpi_reports")))
+    reports = spark.read.schema(KPI_REPORTS).parquet(f"{data_dir}/kpi_reports.parquet")
+    points = spark.read.schema(FORECAST_POINTS).parquet(f"{data_dir}/forecast_points.parquet")
+    pairs = accuracy.pair_with_actuals(points, history(reports))
+    return guards.capped_metrics(pairs, history(reports))
 
 
 def accuracy_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each model's error and band coverage change with the number of months ahead."""
-    return accuracy.accuracy_by_horizon(_pairs(spark, data_dir))
+    reports = spark.read.schema(KPI_REPORTS).parquet(f"{data_dir}/kpi_reports.parquet")
+    points = spark.read.schema(FORECAST_POINTS).parquet(f"{data_dir}/forecast_points.parquet")
+    pairs = accuracy.pair_with_actuals(points, history(reports))
+    return accuracy.accuracy_by_horizon(pairs)
 
 
 def residual_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardise forecast errors, flag the large ones and give their normal quantile plot."""
-    return accuracy.residual_diagnostics(_pairs(spark, data_dir))
-
-
-def _load(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return load_table(spark, data_dir, "kpi_reports"), load_table(spark, data_dir, "forecast_points")
-
-
-def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    reports, points = _load(spark, data_dir)
-    return accuracy.pair_with_actuals(points, history(reports))
+    reports = spark.read.schema(KPI_REPORTS).parquet(f"{data_dir}/kpi_reports.parquet")
+    points = spark.read.schema(FORECAST_POINTS).parquet(f"{data_dir}/forecast_points.parquet")
+    pairs = accuracy.pair_with_actuals(points, history(reports))
+    return accuracy.residual_diagnostics(pairs)

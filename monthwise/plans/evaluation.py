@@ -8,12 +8,20 @@ from monthwise.functions.numeric import finite, log_scale
 from monthwise.functions.text import nonempty
 from monthwise.operators import comparison, shapes, significance, tuning
 from monthwise.operators.comparison import KPI, MODEL
-from monthwise.schemas import SERIES
+from monthwise.schemas import (
+    EVAL_RESULTS,
+    FORECAST_POINTS,
+    METRIC_DOCUMENTS,
+    MODEL_REGISTRY,
+    SEARCH_TRIALS,
+    SERIES,
+    SERIES_FITS,
+)
 from monthwise.session import run_folder
 from monthwise.sources import metric_documents
 from monthwise.sources.csv_files import read_results_csv, write_csv
 from monthwise.sources.storage import publish, write_layer
-from monthwise.sources.tables import load_table, read_results, table_path
+from monthwise.sources.tables import read_results
 
 
 def evaluation_final_report(
@@ -24,7 +32,7 @@ def evaluation_final_report(
     ``results_path`` names another log, in Parquet or CSV. Writes ``report`` and ``ranking``.
     """
     output = output or run_folder(spark, "final-report")
-    results = read_results(spark, results_path or table_path(data_dir, "eval_results"))
+    results = read_results(spark, results_path or f"{data_dir}/eval_results.parquet")
     ranking = write_layer(comparison.model_ranking(results), f"{output}/ranking")
     return write_layer(comparison.final_report(results, ranking), f"{output}/report")
 
@@ -40,7 +48,7 @@ def export_filtered_results(
 ) -> DataFrame:
     """Export the backtest log as ``full.csv`` and ``filtered.csv``, and return the latter as read back."""
     output = output or run_folder(spark, "export")
-    results = _results(spark, data_dir)
+    results = spark.read.schema(EVAL_RESULTS).parquet(f"{data_dir}/eval_results.parquet")
     write_csv(results, f"{output}/full.csv")
     blanks = {name: finite(name) for name in ("mae", "rmse")} | {name: nonempty(name) for name in (*KPI, *MODEL)}
     filtered = comparison.filter_results(results, model_types, model_names, kpi_names, mape_below)
@@ -49,115 +57,126 @@ def export_filtered_results(
 
 def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise and rank each model's backtest errors, with a 95% confidence interval for each mean."""
-    return comparison.model_summary(_results(spark, data_dir))
+    results = spark.read.schema(EVAL_RESULTS).parquet(f"{data_dir}/eval_results.parquet")
+    return comparison.model_summary(results)
 
 
 def model_error_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute box-plot figures of each model's backtest errors, to show their spread and outliers."""
-    return shapes.box_stats(comparison.error_values(_results(spark, data_dir)), [*MODEL, "metric"])
+    results = spark.read.schema(EVAL_RESULTS).parquet(f"{data_dir}/eval_results.parquet")
+    return shapes.box_stats(comparison.error_values(results), [*MODEL, "metric"])
 
 
 def model_error_density(spark: SparkSession, data_dir: str, points: int = 100) -> DataFrame:
     """Estimate the distribution curve of each model's log-scaled backtest error."""
-    return shapes.density(_results(spark, data_dir).withColumn("value", log_scale("mae")), ["model_name"], points)
+    results = spark.read.schema(EVAL_RESULTS).parquet(f"{data_dir}/eval_results.parquet")
+    return shapes.density(results.withColumn("value", log_scale("mae")), ["model_name"], points)
 
 
 def percentage_error_histograms(
     spark: SparkSession, data_dir: str, bins: int = 30, mape_below: float = 200.0
 ) -> DataFrame:
     """Bin each model's percentage errors below a limit, beyond which a few runs would flatten the chart."""
-    plausible = comparison.filter_results(_results(spark, data_dir), mape_below=mape_below)
+    results = spark.read.schema(EVAL_RESULTS).parquet(f"{data_dir}/eval_results.parquet")
+    plausible = comparison.filter_results(results, mape_below=mape_below)
     return shapes.histogram(plausible.withColumnRenamed("mape", "value"), ["model_name"], bins)
 
 
 def metric_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break backtest errors down per KPI and model, and per split and model."""
-    return comparison.metric_breakdown(_results(spark, data_dir))
+    results = spark.read.schema(EVAL_RESULTS).parquet(f"{data_dir}/eval_results.parquet")
+    return comparison.metric_breakdown(results)
 
 
 def champion_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick each series' best model, with its lead over the runner-up and its newest forecast."""
-    return comparison.champion_models(_results(spark, data_dir), load_table(spark, data_dir, "forecast_points"))
+    results = spark.read.schema(EVAL_RESULTS).parquet(f"{data_dir}/eval_results.parquet")
+    points = spark.read.schema(FORECAST_POINTS).parquet(f"{data_dir}/forecast_points.parquet")
+    return comparison.champion_models(results, points)
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank saved and backtested models in one table."""
-    registry = load_table(spark, data_dir, "model_registry")
-    return comparison.leaderboard(comparison.combine_results(registry, _results(spark, data_dir)))
+    registry = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
+    results = spark.read.schema(EVAL_RESULTS).parquet(f"{data_dir}/eval_results.parquet")
+    return comparison.leaderboard(comparison.combine_results(registry, results))
 
 
 def gain_over_baseline_model(spark: SparkSession, data_dir: str, baseline: str = "linear") -> DataFrame:
     """Tell by how much each model's mean backtest error is below that of a simple baseline model."""
-    return comparison.relative_performance(_results(spark, data_dir), baseline)
+    results = spark.read.schema(EVAL_RESULTS).parquet(f"{data_dir}/eval_results.parquet")
+    return comparison.relative_performance(results, baseline)
 
 
 def check_claimed_errors(spark: SparkSession, data_dir: str, tolerance_pct: float = 20.0) -> DataFrame:
     """Check whether the backtests bear out the error claimed for each saved model."""
-    registry = load_table(spark, data_dir, "model_registry")
-    return comparison.check_claimed_errors(registry, _results(spark, data_dir), tolerance_pct)
+    registry = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
+    results = spark.read.schema(EVAL_RESULTS).parquet(f"{data_dir}/eval_results.parquet")
+    return comparison.check_claimed_errors(registry, results, tolerance_pct)
 
 
 def paired_model_t_test(spark: SparkSession, data_dir: str, model_name: str = "forest") -> DataFrame:
     """Test whether one model's error differs from each other cross-series model's on the same runs."""
-    pairs = comparison.pair_runs(_results(spark, data_dir), model_name)
+    results = spark.read.schema(EVAL_RESULTS).parquet(f"{data_dir}/eval_results.parquet")
+    pairs = comparison.pair_runs(results, model_name)
     return significance.paired_t_test(pairs, ["other_model"], "mae", "other_mae")
 
 
 def paired_model_signed_rank_test(spark: SparkSession, data_dir: str, model_name: str = "forest") -> DataFrame:
     """Compare one model with each other cross-series model by ranks, which huge series cannot dominate."""
-    pairs = comparison.pair_runs(_results(spark, data_dir), model_name)
+    results = spark.read.schema(EVAL_RESULTS).parquet(f"{data_dir}/eval_results.parquet")
+    pairs = comparison.pair_runs(results, model_name)
     return significance.signed_rank_test(pairs, ["other_model"], "mae", "other_mae")
 
 
 def family_comparison_t_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the mean errors of cross-series and per-series models."""
-    return significance.two_sample_t_test(_results(spark, data_dir), "mae", "model_type", "ML", "TS")
+    results = spark.read.schema(EVAL_RESULTS).parquet(f"{data_dir}/eval_results.parquet")
+    return significance.two_sample_t_test(results, "mae", "model_type", "ML", "TS")
 
 
 def family_rank_sum_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the errors of cross-series and per-series models by their ranks."""
-    return significance.rank_sum_test(_results(spark, data_dir), "mae", "model_type", "ML", "TS")
+    results = spark.read.schema(EVAL_RESULTS).parquet(f"{data_dir}/eval_results.parquet")
+    return significance.rank_sum_test(results, "mae", "model_type", "ML", "TS")
 
 
 def logged_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the readable metric documents into one row per run, stage, model and metric."""
-    documents = load_table(spark, data_dir, "metric_documents")
+    documents = spark.read.schema(METRIC_DOCUMENTS).parquet(f"{data_dir}/metric_documents.parquet")
     return metric_documents.metric_rows(metric_documents.parse_documents(documents))
 
 
 def tuning_impact_from_json(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Report per run and model what tuning gained; documents that cannot be read go to ``unreadable``."""
-    parsed = metric_documents.parse_documents(load_table(spark, data_dir, "metric_documents"))
+    documents = spark.read.schema(METRIC_DOCUMENTS).parquet(f"{data_dir}/metric_documents.parquet")
+    parsed = metric_documents.parse_documents(documents)
     publish(metric_documents.unreadable_documents(parsed), f"{output or run_folder(spark, 'tuning')}/unreadable")
     return tuning.tuning_impact(metric_documents.metric_rows(parsed))
 
 
 def series_tuning_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each per-series model family whether tuning helped."""
-    return tuning.series_tuning_gain(_fits(spark, data_dir))
+    fits = spark.read.schema(SERIES_FITS).parquet(f"{data_dir}/series_fits.parquet")
+    return tuning.series_tuning_gain(tuning.latest_fits(fits))
 
 
 def series_family_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the better per-series model family for every series that both have fitted."""
-    common = tuning.common_series(_fits(spark, data_dir))
+    fits = spark.read.schema(SERIES_FITS).parquet(f"{data_dir}/series_fits.parquet")
+    common = tuning.common_series(tuning.latest_fits(fits))
     return common.select(*SERIES, "stage", "trend_season_mae", "sarima_mae", "winner")
 
 
 def family_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the two per-series model families against each other on the series that both cover."""
-    return tuning.family_head_to_head(_fits(spark, data_dir))
+    fits = spark.read.schema(SERIES_FITS).parquet(f"{data_dir}/series_fits.parquet")
+    return tuning.family_head_to_head(tuning.latest_fits(fits))
 
 
 def parameter_sensitivity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Show how each search's error depends on each hyperparameter; writes each search's ``best_trials``."""
-    finished = tuning.finished_trials(load_table(spark, data_dir, "search_trials"))
+    trials = spark.read.schema(SEARCH_TRIALS).parquet(f"{data_dir}/search_trials.parquet")
+    finished = tuning.finished_trials(trials)
     publish(tuning.best_trials(finished), f"{output or run_folder(spark, 'sensitivity')}/best_trials")
     return tuning.parameter_sensitivity(finished)
-
-
-def _results(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "eval_results")
-
-
-def _fits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tuning.latest_fits(load_table(spark, data_dir, "series_fits"))

@@ -16,50 +16,57 @@ from monthwise.operators.cleaning import (
     unpivot_measures,
 )
 from monthwise.operators.ordering import keep_top_groups, value_counts, with_row_numbers
-from monthwise.schemas import MEASURES, SERIES, SERIES_MONTH, SOURCE, TARGETS
+from monthwise.schemas import KPI_REPORTS, MEASURES, SERIES, SERIES_MONTH, SOURCE, TARGETS
 from monthwise.session import concurrently, materialize, run_folder, small_table
 from monthwise.sources.storage import write_layer
-from monthwise.sources.tables import load_table
 
 
 def panel_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the panel's size, its numbers of agencies, indicators and months, and its date range."""
-    return profiling.panel_overview(_reports(spark, data_dir))
+    reports = spark.read.schema(KPI_REPORTS).parquet(f"{data_dir}/kpi_reports.parquet")
+    return profiling.panel_overview(reports)
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count missing and distinct values in every source column and flag the constant ones."""
-    return profiling.column_profile(_reports(spark, data_dir), SOURCE.names)
+    reports = spark.read.schema(KPI_REPORTS).parquet(f"{data_dir}/kpi_reports.parquet")
+    return profiling.column_profile(reports, SOURCE.names)
 
 
 def duplicate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find series months reported more than once, telling plain repeats from restatements."""
-    return profiling.duplicate_reports(_reports(spark, data_dir))
+    reports = spark.read.schema(KPI_REPORTS).parquet(f"{data_dir}/kpi_reports.parquet")
+    return profiling.duplicate_reports(reports)
 
 
 def records_per_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the reports on each month, to show when reporting starts, thins out or stops."""
-    return value_counts(_reports(spark, data_dir), ["yyyy_mm"])
+    reports = spark.read.schema(KPI_REPORTS).parquet(f"{data_dir}/kpi_reports.parquet")
+    return value_counts(reports, ["yyyy_mm"])
 
 
 def approx_distinct_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many agencies, indicators and series report in each year and overall."""
-    return profiling.approx_distinct_series(_reports(spark, data_dir))
+    reports = spark.read.schema(KPI_REPORTS).parquet(f"{data_dir}/kpi_reports.parquet")
+    return profiling.approx_distinct_series(reports)
 
 
 def agency_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each agency's size and reporting span, and how far the agencies' end dates lie apart."""
-    return profiling.agency_coverage(_reports(spark, data_dir))
+    reports = spark.read.schema(KPI_REPORTS).parquet(f"{data_dir}/kpi_reports.parquet")
+    return profiling.agency_coverage(reports)
 
 
 def cutoff_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how many rows the common end date removes, and rank the agencies by their loss."""
-    return profiling.cutoff_impact(_reports(spark, data_dir))
+    reports = spark.read.schema(KPI_REPORTS).parquet(f"{data_dir}/kpi_reports.parquet")
+    return profiling.cutoff_impact(reports)
 
 
 def top_agency_timelines(spark: SparkSession, data_dir: str, agencies: int = 10) -> DataFrame:
     """Extract all reports of the largest agencies up to the common end date."""
-    largest = keep_top_groups(_reports(spark, data_dir), "agency_name", agencies, "agency_rank")
+    reports = spark.read.schema(KPI_REPORTS).parquet(f"{data_dir}/kpi_reports.parquet")
+    largest = keep_top_groups(reports, "agency_name", agencies, "agency_rank")
     return apply_cutoff(largest).select(
         "report_id", "agency_rank", *SERIES_MONTH, finite("monthly_actual").alias("monthly_actual")
     )
@@ -77,7 +84,7 @@ def indicator_timelines(
     The indicator defaults to the first that several agencies report. ``only_actuals`` leaves out
     reports without an actual, as training does.
     """
-    reports = _reports(spark, data_dir)
+    reports = spark.read.schema(KPI_REPORTS).parquet(f"{data_dir}/kpi_reports.parquet")
     indicator = first_shared_indicator(reports) if indicator is None else indicator
     chosen = select_series(reports, indicator, agencies, only_actuals)
     return with_row_numbers(chosen, ["agency_name"], ["yyyy_mm", "report_id"], "seq").select(
@@ -87,22 +94,26 @@ def indicator_timelines(
 
 def top_indicators_per_agency(spark: SparkSession, data_dir: str, indicators: int = 10) -> DataFrame:
     """List each agency's most often reported indicators."""
-    return profiling.top_indicators_per_agency(_reports(spark, data_dir), indicators)
+    reports = spark.read.schema(KPI_REPORTS).parquet(f"{data_dir}/kpi_reports.parquet")
+    return profiling.top_indicators_per_agency(reports, indicators)
 
 
 def shared_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the indicators on which agencies can be compared, with the agencies that report them."""
-    return profiling.shared_indicators(_reports(spark, data_dir))
+    reports = spark.read.schema(KPI_REPORTS).parquet(f"{data_dir}/kpi_reports.parquet")
+    return profiling.shared_indicators(reports)
 
 
 def series_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue every agency's KPIs: size, fitness for modelling and whether they are percentages."""
-    return profiling.series_catalog(_reports(spark, data_dir))
+    reports = spark.read.schema(KPI_REPORTS).parquet(f"{data_dir}/kpi_reports.parquet")
+    return profiling.series_catalog(reports)
 
 
 def describe_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give count, mean, deviation, extremes and exact quartiles of the four measures."""
-    figures = shapes.describe(unpivot_measures(_reports(spark, data_dir)), ["measure"])
+    reports = spark.read.schema(KPI_REPORTS).parquet(f"{data_dir}/kpi_reports.parquet")
+    figures = shapes.describe(unpivot_measures(reports), ["measure"])
     return (
         small_table(spark, zip(MEASURES), "measure string")
         .join(figures, "measure", "left")
@@ -113,79 +124,96 @@ def describe_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch the percentiles of the four measures per unit in a single pass."""
-    values = unpivot_measures(_reports(spark, data_dir).withColumn("unit", unit_label()), ["unit"])
+    reports = spark.read.schema(KPI_REPORTS).parquet(f"{data_dir}/kpi_reports.parquet")
+    values = unpivot_measures(reports.withColumn("unit", unit_label()), ["unit"])
     return shapes.approx_percentiles(values, ["unit", "measure"], (1, 25, 50, 75, 99))
 
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute box-plot figures for each measure by agency and unit."""
-    named = _reports(spark, data_dir).dropna(subset=["agency_name"]).withColumn("unit", unit_label())
+    reports = spark.read.schema(KPI_REPORTS).parquet(f"{data_dir}/kpi_reports.parquet")
+    named = reports.dropna(subset=["agency_name"]).withColumn("unit", unit_label())
     return shapes.box_stats(unpivot_measures(named, ["agency_name", "unit"]), ["agency_name", "unit", "measure"])
 
 
 def measure_histograms(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
     """Bin the measures of count-like indicators before and after the log transform."""
     scales = F.create_map(F.lit("raw"), F.col("value"), F.lit("log"), log_scale("value"))
-    values = unpivot_measures(_counts(spark, data_dir)).select("measure", F.explode(scales).alias("scale", "value"))
+    reports = spark.read.schema(KPI_REPORTS).parquet(f"{data_dir}/kpi_reports.parquet")
+    counts = reports.where(F.col("indicator_unit") == COUNT_UNIT)
+    values = unpivot_measures(counts).select("measure", F.explode(scales).alias("scale", "value"))
     return shapes.histogram(values, ["measure", "scale"], bins)
 
 
 def measure_density(spark: SparkSession, data_dir: str, points: int = 200) -> DataFrame:
     """Estimate the distribution curve of each log-scaled measure of count-like indicators."""
-    values = unpivot_measures(_counts(spark, data_dir)).withColumn("value", log_scale("value"))
+    reports = spark.read.schema(KPI_REPORTS).parquet(f"{data_dir}/kpi_reports.parquet")
+    counts = reports.where(F.col("indicator_unit") == COUNT_UNIT)
+    values = unpivot_measures(counts).withColumn("value", log_scale("value"))
     return shapes.density(values, ["measure"], points)
 
 
 def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate targets and actuals pairwise, on raw values and on log-scaled count-like indicators."""
-    raw = shapes.correlations(_reports(spark, data_dir), {name: F.col(name) for name in MEASURES})
-    log = shapes.correlations(_counts(spark, data_dir), {name: log_scale(name) for name in MEASURES})
+    reports = spark.read.schema(KPI_REPORTS).parquet(f"{data_dir}/kpi_reports.parquet")
+    raw = shapes.correlations(reports, {name: F.col(name) for name in MEASURES})
+    counts = reports.where(F.col("indicator_unit") == COUNT_UNIT)
+    log = shapes.correlations(counts, {name: log_scale(name) for name in MEASURES})
     return raw.select(F.lit("raw").alias("scale"), "*").unionByName(log.withColumn("scale", F.lit("log")))
 
 
 def seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average the percentage indicators by month of the year."""
-    return shapes.seasonal_profile(_reports(spark, data_dir))
+    reports = spark.read.schema(KPI_REPORTS).parquet(f"{data_dir}/kpi_reports.parquet")
+    return shapes.seasonal_profile(reports)
 
 
 def series_skewness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each series' skew before and after the log transform and mark the extremes of the change."""
-    return shapes.mark_extreme_improvements(shapes.series_skewness(_reports(spark, data_dir)))
+    reports = spark.read.schema(KPI_REPORTS).parquet(f"{data_dir}/kpi_reports.parquet")
+    return shapes.mark_extreme_improvements(shapes.series_skewness(reports))
 
 
 def scale_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the series that reach each order of size, and choose the threshold for calling one large."""
-    return shapes.scale_census(_reports(spark, data_dir))
+    reports = spark.read.schema(KPI_REPORTS).parquet(f"{data_dir}/kpi_reports.parquet")
+    return shapes.scale_census(reports)
 
 
 def zero_target_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per unit how often targets are left at zero."""
-    return targets.zero_target_audit(_reports(spark, data_dir))
+    reports = spark.read.schema(KPI_REPORTS).parquet(f"{data_dir}/kpi_reports.parquet")
+    return targets.zero_target_audit(reports)
 
 
 def indicator_target_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each indicator's median nonzero targets across agencies, which stand in for its unset ones."""
-    return nonzero_medians(_reports(spark, data_dir), ["indicator_unit", "indicator_name"], TARGETS)
+    reports = spark.read.schema(KPI_REPORTS).parquet(f"{data_dir}/kpi_reports.parquet")
+    return nonzero_medians(reports, ["indicator_unit", "indicator_name"], TARGETS)
 
 
 def zero_target_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-tabulate agencies against unset monthly targets, with all totals."""
-    return targets.crosstab_with_margins(targets.target_states(_reports(spark, data_dir)))
+    reports = spark.read.schema(KPI_REPORTS).parquet(f"{data_dir}/kpi_reports.parquet")
+    return targets.crosstab_with_margins(targets.target_states(reports))
 
 
 def zero_target_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate each agency's share of unset targets and mark the high, low and extreme ones."""
-    return targets.classify_unset_rates(targets.target_states(_reports(spark, data_dir)))
+    reports = spark.read.schema(KPI_REPORTS).parquet(f"{data_dir}/kpi_reports.parquet")
+    return targets.classify_unset_rates(targets.target_states(reports))
 
 
 def seasonality_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test every series for a month-of-year pattern."""
-    return significance.seasonality_test(_reports(spark, data_dir))
+    reports = spark.read.schema(KPI_REPORTS).parquet(f"{data_dir}/kpi_reports.parquet")
+    return significance.seasonality_test(reports)
 
 
 def zero_target_independence_test(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Test whether leaving targets unset depends on the agency; writes observed and expected ``cells``."""
-    states = materialize(targets.target_states(_reports(spark, data_dir)))
+    reports = spark.read.schema(KPI_REPORTS).parquet(f"{data_dir}/kpi_reports.parquet")
+    states = materialize(targets.target_states(reports))
     cells = significance.expected_counts(states, "agency_name", ["unset", "set"])
     written = write_layer(cells, f"{output or run_folder(spark, 'independence')}/cells")
     return significance.independence_test(written).withColumnRenamed("groups", "agencies")
@@ -193,7 +221,8 @@ def zero_target_independence_test(spark: SparkSession, data_dir: str, output: st
 
 def skew_reduction_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether the log transform reduces the skew of large series."""
-    return significance.skew_reduction_test(shapes.series_skewness(_reports(spark, data_dir)))
+    reports = spark.read.schema(KPI_REPORTS).parquet(f"{data_dir}/kpi_reports.parquet")
+    return significance.skew_reduction_test(shapes.series_skewness(reports))
 
 
 STUDY = {
@@ -218,11 +247,3 @@ def explore_panel_report(spark: SparkSession, data_dir: str, output: str | None
     entries = [(section, report) for section, reports in STUDY.items() for report in reports]
     schema = "section string, report_name string, purpose string, row_count long"
     return small_table(spark, concurrently(spark, write, entries), schema)
-
-
-def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "kpi_reports")
-
-
-def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _reports(spark, data_dir).where(F.col("indicator_unit") == COUNT_UNIT)

@@ -6,13 +6,13 @@ from monthwise.functions.rules import horizon_class
 from monthwise.operators import forecasting, scoring
 from monthwise.operators.history import LONGEST_HORIZON, YEAR, history, series_summary
 from monthwise.operators.splits import RollingOrigins
-from monthwise.schemas import SERIES
-from monthwise.sources.tables import load_table
+from monthwise.schemas import KPI_REPORTS, MODEL_REGISTRY, SERIES
 
 
 def linear_trend_forecast(spark: SparkSession, data_dir: str, horizon: int = LONGEST_HORIZON) -> DataFrame:
     """Extend every series' least-squares trend line beyond its own end."""
-    summary = series_summary(history(load_table(spark, data_dir, "kpi_reports")))
+    reports = spark.read.schema(KPI_REPORTS).parquet(f"{data_dir}/kpi_reports.parquet")
+    summary = series_summary(history(reports))
     return forecasting.trend_forecast(summary, horizon).select(
         *SERIES, "step", "yyyy_mm", "prediction", horizon_class().alias("horizon_class")
     )
@@ -20,14 +20,17 @@ def linear_trend_forecast(spark: SparkSession, data_dir: str, horizon: int = LON
 
 def linear_trend_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest the trend line over every rolling origin, as the yardstick for other models."""
-    observations = history(load_table(spark, data_dir, "kpi_reports"))
+    reports = spark.read.schema(KPI_REPORTS).parquet(f"{data_dir}/kpi_reports.parquet")
+    observations = history(reports)
     return forecasting.trend_backtest(observations, RollingOrigins.of(observations))
 
 
 def recursive_linear_forecast(spark: SparkSession, data_dir: str, horizon: int = YEAR) -> DataFrame:
     """Roll the newest linear model forward, feeding each drifted and bounded prediction back as history."""
-    model = scoring.newest_linear_model(load_table(spark, data_dir, "model_registry"), scoring.has_coefficients())
-    summary = series_summary(history(load_table(spark, data_dir, "kpi_reports")))
+    saved_models = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
+    model = scoring.newest_linear_model(saved_models, scoring.has_coefficients())
+    reports = spark.read.schema(KPI_REPORTS).parquet(f"{data_dir}/kpi_reports.parquet")
+    summary = series_summary(history(reports))
     if model is None:
         forecast = forecasting.trend_forecast(summary, horizon).limit(0)
     else:

@@ -7,34 +7,40 @@ from monthwise.operators import scoring
 from monthwise.operators.features import examples
 from monthwise.operators.history import history
 from monthwise.operators.splits import split_by_quantile
+from monthwise.schemas import KPI_REPORTS, MODEL_REGISTRY, SCENARIO_REQUESTS, SERIES_FITS
 from monthwise.session import materialize, run_folder
 from monthwise.sources import registry
 from monthwise.sources.csv_files import write_csv
 from monthwise.sources.storage import publish
-from monthwise.sources.tables import load_table
 
 
 def model_registry_status(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the registry, validate every entry as read back, and name each model's served version."""
     path = f"{output or run_folder(spark, 'registry')}/registry"
-    return registry.registry_status(registry.save_entries(load_table(spark, data_dir, "model_registry"), path))
+    saved_models = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
+    return registry.registry_status(registry.save_entries(saved_models, path))
 
 
 def available_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """List for every series the models that can forecast it."""
-    tables = (load_table(spark, data_dir, name) for name in ("kpi_reports", "model_registry", "series_fits"))
-    return registry.available_models(*tables)
+    reports = spark.read.schema(KPI_REPORTS).parquet(f"{data_dir}/kpi_reports.parquet")
+    saved_models = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
+    fits = spark.read.schema(SERIES_FITS).parquet(f"{data_dir}/series_fits.parquet")
+    return registry.available_models(reports, saved_models, fits)
 
 
 def parameter_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List which hyperparameters changed between each model's newest baseline and tuned version."""
-    return registry.parameter_diff(load_table(spark, data_dir, "model_registry"))
+    saved_models = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
+    return registry.parameter_diff(saved_models)
 
 
 def score_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the whole panel with the newest sound linear model."""
-    model = scoring.newest_linear_model(load_table(spark, data_dir, "model_registry"), scoring.is_sound_linear())
-    scored = scoring.score_examples(examples(history(load_table(spark, data_dir, "kpi_reports"))), model)
+    saved_models = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
+    model = scoring.newest_linear_model(saved_models, scoring.is_sound_linear())
+    reports = spark.read.schema(KPI_REPORTS).parquet(f"{data_dir}/kpi_reports.parquet")
+    scored = scoring.score_examples(examples(history(reports)), model)
     return scored.select("report_id", "model_id", "actual", "prediction", "residual")
 
 
@@ -44,11 +50,13 @@ def evaluate_saved_models(spark: SparkSession, data_dir: str, output: str | None
     Writes the metrics to ``report.csv`` and the models with too many missing features to ``passed_over``.
     """
     output = output or run_folder(spark, "evaluation")
-    aligned = scoring.align_linear_models(load_table(spark, data_dir, "model_registry"))
+    saved_models = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
+    aligned = scoring.align_linear_models(saved_models)
     passed_over = aligned.where(~F.col("is_usable")).select("model_id", "model_name", "missing_features")
     publish(passed_over, f"{output}/passed_over")
 
-    sides = split_by_quantile(examples(history(load_table(spark, data_dir, "kpi_reports"))), "side")
+    reports = spark.read.schema(KPI_REPORTS).parquet(f"{data_dir}/kpi_reports.parquet")
+    sides = split_by_quantile(examples(history(reports)), "side")
     metrics = materialize(scoring.evaluate_linear_models(sides.where(F.col("side") == "test"), aligned))
     report = metrics.select("model_id", "model_name", "n", "mse", "rmse", "mae", "r2", "mape", "residual_std")
     write_csv(report, f"{output}/report.csv")
@@ -57,5 +65,6 @@ def evaluate_saved_models(spark: SparkSession, data_dir: str, output: str | None
 
 def score_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score what-if requests with the chosen model, falling back safely and labelling the confidence."""
-    requests = load_table(spark, data_dir, "scenario_requests")
-    return scoring.score_scenarios(requests, load_table(spark, data_dir, "model_registry"))
+    requests = spark.read.schema(SCENARIO_REQUESTS).parquet(f"{data_dir}/scenario_requests.parquet")
+    saved_models = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
+    return scoring.score_scenarios(requests, saved_models)

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from monthwise.operators import features, splits
 from monthwise.operators.history import history, observed
 from monthwise.operators.ordering import with_positions
-from monthwise.schemas import TARGETS
+from monthwise.schemas import KPI_REPORTS, TARGETS
 from monthwise.session import run_folder, small_table
 from monthwise.sources.storage import publish
-from monthwise.sources.tables import load_table
 
 
 def training_matrix(
@@ -26,11 +25,12 @@ def training_matrix(
     ``exclude`` and ``prefixes`` narrow the features. Their order and fill values are written to
     ``feature_list`` for later scoring.
     """
-    examples = features.examples(history(load_table(spark, data_dir, "kpi_reports"), TARGETS))
+    reports = spark.read.schema(KPI_REPORTS).parquet(f"{data_dir}/kpi_reports.parquet")
+    examples = features.examples(history(reports, TARGETS))
     chosen = features.select_features(examples, [*features.NEVER_FEATURES, *exclude], prefixes)
     numbered, rows = with_positions(examples, splits.TIME_ORDER, "row_no")
     numbered = numbered.withColumn("is_train", F.col("row_no") <= splits.training_rows(rows))
-    fill_values = features.fit_fill_values(numbered.where("is_train"), TARGETS)
+    fill_values = features.fit_fill_values(numbered.where(F.col("is_train")), TARGETS)
     listing = [(position, name, fill_values.get(name)) for position, name in enumerate(chosen)]
     publish(
         small_table(spark, listing, "position int, feature string, fill_value double").coalesce(1),
@@ -43,7 +43,8 @@ def training_matrix(
 
 def holdout_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign every report to train or test by a fixed date, by a date quantile and by its series' end."""
-    rows = observed(load_table(spark, data_dir, "kpi_reports"))
+    reports = spark.read.schema(KPI_REPORTS).parquet(f"{data_dir}/kpi_reports.parquet")
+    rows = observed(reports)
     assigned = splits.split_by_quantile(splits.split_by_date(rows, "by_date"), "by_quantile")
     return splits.split_last_rows(assigned, "by_series", "report_id").select(
         "report_id", "by_date", "by_quantile", "by_series"
@@ -52,16 +53,18 @@ def holdout_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def random_split(spark: SparkSession, data_dir: str, seed: int = splits.SEED) -> DataFrame:
     """Split the reports 80/20 at random but repeatably, for when dates cannot be relied on."""
-    reports = load_table(spark, data_dir, "kpi_reports").select("report_id")
-    return splits.split_random(reports, "is_test", "report_id", seed=seed)
+    reports = spark.read.schema(KPI_REPORTS).parquet(f"{data_dir}/kpi_reports.parquet")
+    return splits.split_random(reports.select("report_id"), "is_test", "report_id", seed=seed)
 
 
 def expanding_folds(spark: SparkSession, data_dir: str, fold_counts: Sequence[int] = (3, 5, 10)) -> DataFrame:
     """Lay out expanding, time-ordered cross-validation folds over the whole panel."""
-    return splits.describe_expanding_folds(observed(load_table(spark, data_dir, "kpi_reports")), fold_counts)
+    reports = spark.read.schema(KPI_REPORTS).parquet(f"{data_dir}/kpi_reports.parquet")
+    return splits.describe_expanding_folds(observed(reports), fold_counts)
 
 
 def rolling_origin_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the backtest splits and count each series' training and test rows in them."""
-    rows = observed(load_table(spark, data_dir, "kpi_reports"))
+    reports = spark.read.schema(KPI_REPORTS).parquet(f"{data_dir}/kpi_reports.parquet")
+    rows = observed(reports)
     return splits.rolling_origin_sizes(rows, splits.RollingOrigins.of(rows))

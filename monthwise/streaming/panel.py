@@ -23,7 +23,7 @@ def maintain_panel(reports: DataFrame, path: str, every: str | None = None, max_
     The report with the highest id wins, whenever it arrives. Reports without a full key are quarantined.
     """
     panel, quarantine = _panel(reports.sparkSession, path, max_runs), _quarantine(reports.sparkSession, path)
-    is_keyed = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in SERIES_MONTH))
+    is_keyed = F.col("agency_name").isNotNull() & F.col("indicator_name").isNotNull() & F.col("yyyy_mm").isNotNull()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         quarantine.append(batch_id, batch.where(~is_keyed))

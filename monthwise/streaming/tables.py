@@ -13,18 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from monthwise.operators.ordering import latest_per_group
-from monthwise.schemas import TABLES
 from monthwise.session import small_table
 from monthwise.sources.storage import current_version, numbered_children, publish
 
 MAX_RUNS = 8
 
 
-def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
-    """The Parquet files that land in a folder, with the declared schema of one of the input tables."""
-    return spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
-
-
 def start(
     stream: DataFrame, path: str, handle: Callable[[DataFrame, int], None], every: str | None, mode: str = "append"
 ) -> StreamingQuery:

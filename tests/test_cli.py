@@ -2,6 +2,7 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from monthwise import cli
 from monthwise.plans import exploration
@@ -23,6 +24,15 @@ def test_a_job_takes_options_and_writes_its_result(spark, tmp_path):
     assert sorted(row.prediction for row in read_csv_text(spark, result).collect()) == ["4.0", "5.0"]
 
 
+def test_a_parquet_result_is_a_plain_table_that_is_never_overwritten(spark, tmp_path):
+    folder = write_tables(tmp_path / "in", kpi_reports=reports_of(Trips=[1, 2, 3]))
+    arguments = ["run", "records_per_period", "--data", folder, "--result", str(tmp_path / "out.parquet")]
+    cli.main(arguments)
+    with pytest.raises(AnalysisException, match="already exists"):
+        cli.main(arguments)
+    assert spark.read.parquet(str(tmp_path / "out.parquet")).count() == 3
+
+
 @pytest.mark.parametrize(
     "arguments", [["run", "box_stats", "bins=3"], ["stream", "errors", "--reports", "a", "--output", "b"]]
 )

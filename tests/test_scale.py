@@ -36,7 +36,8 @@ def rows_per_task(df) -> list[int]:
 
 @pytest.fixture
 def one_hot_key(spark):
-    return spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, -1, id % 500) AS key", "xxhash64(id) AS id")
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 500)
+    return spark.range(60_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id").alias("id"))
 
 
 @pytest.mark.parametrize("job", ROW_LEVEL_JOBS)
@@ -66,13 +67,15 @@ def test_a_lookup_too_large_to_broadcast_splits_the_hot_key(spark, one_hot_key,
 
 
 def test_numbering_spreads_the_hot_key_over_tasks(one_hot_key, hot_groups):
-    numbered = ordering.with_row_numbers(one_hot_key, ["key"], ["id"], "number").where("key = -1 AND number > 0")
+    numbered = ordering.with_row_numbers(one_hot_key, ["key"], ["id"], "number").where(
+        (F.col("key") == -1) & (F.col("number") > 0)
+    )
     assert len(rows_per_task(numbered)) > 1
     assert [row.number for row in numbered.orderBy("id").collect()] == list(range(1, 20_001))
 
 
 def test_numbering_is_the_same_when_large_groups_are_too_many_to_list(spark, hot_groups, monkeypatch):
-    rows = spark.range(400).selectExpr("if(id < 40, NULL, int(sqrt(id))) AS key", "id")
+    rows = spark.range(400).select(F.when(F.col("id") >= 40, F.sqrt("id").cast("int")).alias("key"), "id")
     listed = sorted(ordering.with_row_numbers(rows, ["key"], ["id"], "number").select("id", "number").collect())
     monkeypatch.setattr(ordering, "_MAX_LISTED_KEYS", 2)
     assert sorted(ordering.with_row_numbers(rows, ["key"], ["id"], "number").select("id", "number").collect()) == listed

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from monthwise.operators.profiling import panel_overview
 from monthwise.plans import evaluation, preparation, scoring
-from monthwise.schemas import EVAL_RESULTS, MEASURES, SOURCE
+from monthwise.schemas import EVAL_RESULTS, KPI_REPORTS, MEASURES, SOURCE
 from monthwise.sources import csv_files, metric_documents, registry, storage, tables, uploads
 from tests.support import RECEIVED, assert_same_rows, configured, frame, read_rows, rows_of, write_tables
 
@@ -108,7 +108,7 @@ def test_publishing_deletes_nothing(spark, tmp_path):
 
 
 def test_the_first_existing_location_is_read_and_formats_agree(spark, awkward_dir, tmp_path):
-    reports = tables.load_table(spark, awkward_dir, "kpi_reports")
+    reports = spark.read.schema(KPI_REPORTS).parquet(f"{awkward_dir}/kpi_reports.parquet")
     locations = {"processed": str(tmp_path / "panel.parquet"), "raw": str(tmp_path / "panel.csv")}
     with pytest.raises(FileNotFoundError, match="none of these"):
         tables.read_first_available(spark, locations)

@@ -8,10 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from monthwise.schemas import MEASURES
+from monthwise.schemas import MEASURES, TABLES
 from monthwise.session import small_table
 from monthwise.streaming import errors, features, panel
-from monthwise.streaming.tables import PartitionedTable, read_stream
+from monthwise.streaming.tables import PartitionedTable
 from tests import brute_force
 from tests.brute_force import SERIES
 from tests.support import arrow_table, assert_same_rows, at_once, grouped, is_number, month, read_rows
@@ -32,9 +32,11 @@ def interrupted_run(spark, awkward_dir, tmp_path):
                 shuffled = random.Random(0).sample(rows[table], len(rows[table]))
                 for part in parts:
                     pq.write_table(arrow_table(table, shuffled[part::4]), tmp_path / table / f"{part}.parquet")
-            start(
-                *(read_stream(spark, str(tmp_path / table), table, 1) for table in tables), str(path)
-            ).awaitTermination()
+            streams = [
+                spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / table))
+                for table in tables
+            ]
+            start(*streams, str(path)).awaitTermination()
             if parts == (0, 1):
                 path = shutil.copytree(path, tmp_path / "resumed", ignore=without_last_commit)
         return str(path)
