@@ -20,12 +20,18 @@ class Words(NamedTuple):
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that a piece's ``text`` holds at most one text more than ``max_bytes``."""
+    """Cut batches between rows, so that a piece's ``text`` holds at most one text more than ``max_bytes``.
+
+    Spark reuses its Python workers, whose allocators keep what earlier tasks and pieces have freed.
+    That memory counts against the executor, so it is handed back here.
+    """
+    pa.system_memory_pool().release_unused()
     for batch in batches:
         if batch.num_rows:
             ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
             cuts = np.flatnonzero(np.diff(ends // max_bytes)) + 1
             for start, end in itertools.pairwise([0, *cuts.tolist(), batch.num_rows]):
+                pa.default_memory_pool().release_unused()
                 yield batch.slice(start, end - start)
 
 

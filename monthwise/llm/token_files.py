@@ -33,6 +33,7 @@ TOKENIZER_FILE, END_ID = "word_bpe_49k.json", 1
 _SHARD = "name string, dtype string, documents long, tokens long"
 _TOKENS_PER_BATCH = 1 << 20
 _WORDS_PER_CALL = 200
+_SLOTS_PER_WORD = 8
 _PROBE = "It's  the 3rd of May,\tat 10:45;\nnaïve café-goers (北京) ask: why?! ... x_y"
 
 
@@ -66,7 +67,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(Path(tokenizer_file).read_text(encoding="utf-8"))
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word, self._cached_words, self._cache = by_word, cached_words, {}
+        self._by_word, self._cached_words, self._cache = by_word, cached_words, None
         vocabulary = self._tokenizer.get_vocab()
         self.id_count = max(vocabulary.values()) + 1
         if by_word:
@@ -80,7 +81,7 @@ class Encoder:
         vocabulary = words.vocabulary
         if self._ignores_case:
             vocabulary = pc.if_else(pc.utf8_is_alpha(vocabulary), pc.ascii_lower(vocabulary), vocabulary)
-        ids, offsets = self._recall(as_objects(vocabulary))
+        ids, offsets = self._recall(vocabulary.cast(pa.string()))
         lengths = np.diff(offsets)[words.codes]
         return ids[ranges(offsets[words.codes], lengths)], offsets_of(lengths)[words.offsets]
 
@@ -108,22 +109,25 @@ class Encoder:
         cuts = marks[self._is_letter[data[marks]]] + 1
         return from_bytes(np.insert(data, cuts, ord(" ")), offsets + np.searchsorted(cuts, offsets))
 
-    def _recall(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        cache = self._cache
-        # The words met last are the rarest on average, so they make room.
-        for _ in range(len(cache) - self._cached_words):
-            cache.popitem()
-        packed = list(map(cache.get, words))
-        unknown = [place for place, ids in enumerate(packed) if ids is None]
-        new = {words[place] for place in unknown}
-        plain, others = list(filter(str.isalpha, new)), list(itertools.filterfalse(str.isalpha, new))
-        for group, (ids, offsets) in ((plain, self._encode_plain(plain)), (others, self._encode_each(others))):
-            data, cuts = ids.tobytes(), (offsets * ids.itemsize).tolist()
-            cache.update(zip(group, [data[start:end] for start, end in itertools.pairwise(cuts)]))
-        for place in unknown:
-            packed[place] = cache[words[place]]
-        ids = np.frombuffer(b"".join(packed), np.uint32)
-        return ids, offsets_of(np.fromiter(map(len, packed), np.int64, len(packed))) // ids.itemsize
+    def _recall(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words end to end, and the offsets between them. Only words not in the cache are encoded."""
+        self._cache = cache = self._cache or _WordCache(self._cached_words)
+        spelled = words.to_numpy(zero_copy_only=False)
+        slots = np.fromiter(map(hash, spelled), np.int64, len(spelled)) % len(cache.entries)
+        entries = cache.entries[slots]
+        unknown = np.flatnonzero(pc.not_equal(cache.words.take(entries), words).to_numpy(zero_copy_only=False))
+
+        is_plain = np.fromiter(map(str.isalpha, spelled[unknown]), bool, len(unknown))
+        plain, others = unknown[is_plain], unknown[~is_plain]
+        encoded = self._encode_plain(spelled[plain].tolist()), self._encode_each(spelled[others].tolist())
+        new = np.append(plain, others)
+        new_ids = pa.concat_arrays([pa.ListArray.from_arrays(cuts.astype(np.int32), ids) for ids, cuts in encoded])
+        cache.add(slots[new], words.take(new), new_ids)
+
+        order = np.arange(len(words))
+        order[new] = len(words) + np.arange(len(new))
+        lists = pa.concat_arrays([cache.ids.take(entries), new_ids]).take(order)
+        return lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy())
 
     def _encode_plain(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Words of letters alone are encoded many at a time if end-of-word tokens can part them again."""
@@ -140,6 +144,28 @@ class Encoder:
         return np.fromiter(itertools.chain.from_iterable(lists), np.uint32), offsets_of(lengths)
 
 
+class _WordCache:
+    """Words and their ids in flat arrays, which take a fraction of the memory of Python objects.
+
+    A word's hash names a slot, and ``entries`` gives the place of that slot's word. It may be another
+    word, so readers compare the two. Free slots point to place 0, the empty word.
+    """
+
+    def __init__(self, capacity: int):
+        self._room = capacity
+        self.entries = np.zeros(_SLOTS_PER_WORD * capacity + 1, np.int32)
+        self.words, self.ids = pa.array([""]), pa.array([[]], pa.list_(pa.uint32()))
+
+    def add(self, slots: np.ndarray, words: pa.Array, ids: pa.ListArray) -> None:
+        """Keep the words whose slots are free, while there is room. Those met first are the commonest on average."""
+        free = np.flatnonzero(self.entries[slots] == 0)[: self._room]
+        if len(free):
+            self._room -= len(free)
+            self.entries[slots[free]] = len(self.words) + np.arange(len(free))
+            self.words = pa.concat_arrays([self.words, words.take(free)])
+            self.ids = pa.concat_arrays([self.ids, ids.take(free)])
+
+
 def write_tokens(
     docs: DataFrame, path: str, encoder: Encoder, end_id: int, id_col: str = "doc_id", text_col: str = "text"
 ) -> str:
