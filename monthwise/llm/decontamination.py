@@ -8,6 +8,8 @@ Shared q-grams are therefore counted in overlapping bands of diagonals (Rasmusse
 
 import functools
 import itertools
+import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -18,13 +20,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from monthwise.llm import files
 from monthwise.llm.batches import offsets_of, ranges, string_bytes, text_slices
 from monthwise.llm.frames import Stored, row_key, text_of, unused_name, use_small_batches
-from monthwise.session import materialize
+from monthwise.session import materialize, run_folder
+from monthwise.sources import storage
 
 _SPACE = ord(" ")
 _HITS_AT_ONCE = 1 << 20
 _BANDS_AT_ONCE = 4096
+_LEAK = ["id", "row_key", "item_id", "start", "end", "edits"]
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +61,10 @@ class Decontaminator:
     out, like null and empty ones. Null and empty documents are clean, as is everything when the
     benchmark is empty. Ids may be null or repeated, and other columns are not looked at.
 
-    Documents are never shuffled to be searched. The benchmark is indexed ``index_chars`` characters
-    at a time, with one scan of the documents for each index.
+    The documents are searched in one scan, without a shuffle, however large the benchmark is. Its
+    passages lie in the shared folder in shards of about ``index_chars`` characters. A task gathers
+    ``block_bytes`` of documents and searches them with one shard's index after the other. These two
+    sizes bound what a task holds and never change the result.
     """
 
     edit_share: float = 0.1
@@ -67,6 +74,7 @@ class Decontaminator:
     id_col: str = "doc_id"
     text_col: str = "text"
     index_chars: int = 2_000_000
+    block_bytes: int = 16 << 20
 
     def __post_init__(self):
         lengths = np.arange(self.min_chars, self.passage_chars + 1)
@@ -110,17 +118,30 @@ class Decontaminator:
 
     def _leaks(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         use_small_batches(docs.sparkSession)
-        items = benchmark.select(F.col("item_id").cast("long"), text_of("text").alias("text"))
-        passages = Stored(items.mapInArrow(self._cut_passages, "item_id long, text string").distinct())
-        shards = max(1, -(-passages.rows * self.passage_chars // self.index_chars))
+        search = functools.partial(self._search, self._write_shards(benchmark))
         rows = docs.select(
             F.col(self.id_col).cast("long").alias("id"),
             row_key(self.id_col, self.text_col).alias("row_key"),
             text_of(self.text_col).alias("text"),
         )
-        shard = F.pmod(F.xxhash64("item_id", "text"), shards)
-        found = [self._search(rows, passages.table.where(shard == number)) for number in range(shards)]
-        return functools.reduce(DataFrame.union, found)
+        return materialize(rows.mapInArrow(search, ", ".join(f"{name} long" for name in _LEAK)))
+
+    def _write_shards(self, benchmark: DataFrame) -> list[str]:
+        """Deal the distinct passages into Arrow files in the shared folder. Only the files' names come back."""
+        spark = benchmark.sparkSession
+        folder = storage.as_uri(spark, run_folder(spark, "intermediate/passages"))
+
+        def write(shard: pa.Table) -> pa.Table:
+            uri = f"{folder}/{files.attempt_name()}.arrow"
+            with files.create(uri) as file, pa.ipc.new_file(file, shard.schema) as writer:
+                writer.write(shard)
+            return pa.table({"uri": [uri]})
+
+        items = benchmark.select(F.col("item_id").cast("long"), text_of("text").alias("text"))
+        passages = materialize(items.mapInArrow(self._cut_passages, "item_id long, text string").distinct())
+        shards = max(1, math.ceil(passages.count() * self.passage_chars / self.index_chars))
+        dealt = passages.withColumn("shard", F.pmod(F.xxhash64("item_id", "text"), shards))
+        return [row.uri for row in dealt.groupBy("shard").applyInArrow(write, "uri string").collect()]
 
     def _cut_passages(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, width = _folding_table(), self.passage_chars
@@ -136,28 +157,28 @@ class Decontaminator:
             item_ids = batch["item_id"].take(pa.array(rows, pa.int64()))
             yield pa.record_batch({"item_id": item_ids, "text": pa.array(passages, pa.string())})
 
-    def _search(self, rows: DataFrame, passages: DataFrame) -> DataFrame:
-        schema = "id long, row_key long, item_id long, start long, end long, edits long"
-        shard = passages.toArrow()
-        if not shard.num_rows:
-            return rows.sparkSession.createDataFrame([], schema)
-        shared = rows.sparkSession.sparkContext.broadcast(shard)
-
-        def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            table = _folding_table()
-            items = shared.value["item_id"].combine_chunks().dictionary_encode(null_encoding="encode")
-            index = _PassageIndex(_fold(shared.value["text"].combine_chunks(), table), self)
-            for batch in text_slices(batches):
-                matches = index.matches(_fold(batch["text"], table))
-                matches[:, 1] = items.indices.to_numpy()[matches[:, 1]]
-                text, item, start, end, edits = _merge_overlaps(matches).T
-                rows = {name: batch[name].take(text) for name in ("id", "row_key")}
-                found = {"item_id": items.dictionary.take(item), "start": start, "end": end, "edits": edits}
-                yield pa.record_batch(rows | found)
-
-        leaks = materialize(rows.mapInArrow(search, schema))
-        shared.unpersist()
-        return leaks
+    def _search(self, shards: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = _folding_table()
+
+        @functools.lru_cache(maxsize=1)
+        def indexed(uri: str) -> tuple[list[int | None], _PassageIndex]:
+            with files.open_mapped(uri) as file:
+                shard = pa.ipc.open_file(file).read_all()
+                return shard["item_id"].to_pylist(), _PassageIndex(_fold(shard["text"].combine_chunks(), table), self)
+
+        for block in _blocks(text_slices(batches), self.block_bytes):
+            matches = defaultdict(list)
+            for item_ids, index in map(indexed, shards):
+                for number, batch in enumerate(block):
+                    for row, passage, *match in index.matches(_fold(batch["text"], table)).tolist():
+                        matches[number, row, item_ids[passage]].append(match)
+            leaks = [
+                (block[number]["id"][row].as_py(), block[number]["row_key"][row].as_py(), item_id, *stretch)
+                for (number, row, item_id), own in matches.items()
+                for stretch in _merge_overlaps(own)
+            ]
+            if leaks:
+                yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*leaks)], _LEAK)
 
 
 class _PassageIndex:
@@ -167,8 +188,8 @@ class _PassageIndex:
         self._passages, self._q, self._lengths = passages, settings.q, np.diff(passages.offsets)
         self._budgets, self._required = settings.edit_budget(self._lengths), settings.required_grams(self._lengths)
         # A band is two neighbouring bins of diagonals, so k + 1 diagonals in a row always lie in one.
-        self._bin_bits = int(self._budgets.max()).bit_length()
-        self._reach = int(self._lengths.max()) + (4 << self._bin_bits)
+        self._bin_bits = int(settings.edit_budget(np.int64(settings.passage_chars))).bit_length()
+        self._reach = ((settings.passage_chars >> self._bin_bits) + 5) << self._bin_bits
 
         grams = self._lengths - self._q + 1
         self._slot_bits = min(int(grams.sum()).bit_length() + 4, 23)
@@ -182,8 +203,8 @@ class _PassageIndex:
 
     def matches(self, texts: _Folded) -> np.ndarray:
         """Rows of text number, passage number, start, end and edits."""
-        # Gaps between the texts keep a band from spanning two of them.
-        gaps = np.arange(len(texts.offsets)) * 2 * self._reach
+        # Gaps keep a band from spanning two texts, and start each on a bin, so its bands are the same in any batch.
+        gaps = np.arange(len(texts.offsets)) * 2 * self._reach + -texts.offsets % (1 << self._bin_bits)
         bands = self._promising_bands(texts, gaps) << self._bin_bits
         passage, diagonal = bands >> 40, (bands & (1 << 40) - 1) - self._reach
         text = np.searchsorted(texts.offsets + gaps - self._reach, diagonal, "right") - 1
@@ -252,18 +273,32 @@ def _folding_table() -> np.ndarray:
 
 def _fold(texts: pa.Array, table: np.ndarray) -> _Folded:
     codes = table.take(np.frombuffer(str(string_bytes(texts)[0], "utf-8").encode("utf-32-le"), np.uint32))
-    is_kept = codes != _SPACE
+    is_kept, offsets = codes != _SPACE, offsets_of(pc.utf8_length(texts).to_numpy())
     is_kept[1:] |= is_kept[:-1].copy()
-    origins, offsets = np.flatnonzero(is_kept), offsets_of(pc.utf8_length(texts).to_numpy())
+    is_kept[offsets[offsets < len(codes)]] = True
+    origins = np.flatnonzero(is_kept)
     return _Folded(codes.take(origins), np.searchsorted(origins, offsets), origins, offsets)
 
 
-def _merge_overlaps(matches: np.ndarray) -> np.ndarray:
-    """Unite overlapping matches of one text and item, keeping the fewest edits."""
+def _blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[list[pa.RecordBatch]]:
+    """Gather batches until they hold ``size`` bytes."""
+    block, held = [], 0
+    for batch in batches:
+        block.append(batch)
+        held += batch.nbytes
+        if held >= size:
+            yield block
+            block, held = [], 0
+    if block:
+        yield block
+
+
+def _merge_overlaps(matches: list[list[int]]) -> list[list[int]]:
+    """Unite one text's overlapping matches of one item, each a start, end and edits, keeping the fewest edits."""
     merged = []
-    for text, item, start, end, edits in sorted(matches.tolist()):
-        if merged and merged[-1][:2] == [text, item] and start <= merged[-1][3]:
-            merged[-1][3:] = max(merged[-1][3], end), min(merged[-1][4], edits)
+    for start, end, edits in sorted(matches):
+        if merged and start <= merged[-1][1]:
+            merged[-1][1:] = max(merged[-1][1], end), min(merged[-1][2], edits)
         else:
-            merged.append([text, item, start, end, edits])
-    return np.array(merged, np.int64).reshape(-1, 5)
+            merged.append([start, end, edits])
+    return merged

@@ -75,11 +75,15 @@ def result(spark, medium_dir):
         return small_table(session, rows, "item_id long, text string")
 
     large, search = without_broadcasts(spark), Decontaminator()
+    piecemeal = Decontaminator(index_chars=100, block_bytes=1)
+    quoting = [(600, LONG_LEAD + ITEMS[3][1]), *ROWS]
     return side_by_side(
         one_index=lambda: search.report(documents(spark, ROWS), items(spark)),
         three_indexes=lambda: Decontaminator(index_chars=400).report(documents(large, ROWS), items(large)),
         kept=lambda: search.decontaminate(documents(spark, ROWS), items(spark)),
         long=lambda: search.leaks(documents(spark, [(1, LONG_LEAD + ITEMS[3][1] + ".")]), items(spark)),
+        stretches=lambda: search.leaks(documents(spark, quoting), items(spark)),
+        piecemeal=lambda: piecemeal.leaks(documents(large, quoting[::-1]).coalesce(1), items(large)),
         no_items=lambda: search.report(documents(spark, ROWS), items(spark, [])),
         no_documents=lambda: search.report(documents(spark, []), items(spark)),
         sample=lambda: benchmark_contamination(spark, medium_dir),
@@ -105,6 +109,24 @@ def test_a_leak_at_the_end_of_a_long_text_is_located(result):
     assert result("long") == [(1, 3, len(LONG_LEAD), len(LONG_LEAD) + len(ITEMS[3][1]), 0)]
 
 
+def test_stretches_do_not_depend_on_the_sizes_of_shards_and_blocks(result):
+    assert in_any_order(result("piecemeal")) == in_any_order(result("stretches"))
+    assert (600, 3, len(LONG_LEAD), len(LONG_LEAD) + len(ITEMS[3][1]), 0) in result("piecemeal")
+
+
+def test_documents_are_read_once_however_many_shards_there_are(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    docs, items = documents(spark, ROWS).coalesce(2), small_table(spark, BENCHMARK, "item_id long, text string")
+    assert Decontaminator(index_chars=200).leaks(docs.mapInArrow(counted, docs.schema), items).count()
+    assert reads.value == len(ROWS)
+
+
 def test_empty_tables(result):
     assert result("no_documents") == []
     assert [row.contaminated for row in result("no_items")] == [False] * len(ROWS)
