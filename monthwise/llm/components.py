@@ -50,14 +50,9 @@ def connected_components(links: DataFrame) -> DataFrame:
             return parents.toDF("key", "component")
 
 
-def with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    """Add the ``component`` of each row's ``key``; an unlinked key is its own."""
-    return rows.join(components, "key", "left").withColumn("component", F.coalesce("component", "key"))
-
-
 def with_component_ids(rows: DataFrame, components: DataFrame) -> DataFrame:
     """Add the smallest ``id`` and the number of rows in each row's component. A row with a null key is alone."""
-    placed = with_component(rows, components)
+    placed = rows.join(components, "key", "left").withColumn("component", F.coalesce("component", "key"))
     groups = placed.groupBy("component").agg(F.min("id").alias("component_id"), F.count("*").alias("component_size"))
     linked = Stored(groups.where(F.col("component_size") > 1))
     return placed.join(linked.join_side, "component", "left").withColumns(

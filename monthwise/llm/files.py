@@ -13,28 +13,10 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
-
-from monthwise.sources import storage
 
 COMMITTED = "manifest/_SUCCESS"
 
 
-def new_folder(spark: SparkSession, path: str) -> str:
-    """The URI of the next version of ``path``."""
-    return storage.as_uri(spark, storage.next_version(spark, path))
-
-
-def commit(manifest: DataFrame, folder: str) -> None:
-    storage.write_marked(manifest, f"{storage.from_uri(folder)}/manifest")
-
-
-def committed(spark: SparkSession, path: str) -> tuple[str, DataFrame]:
-    """The URI and the manifest of the newest complete version of ``path``."""
-    folder = storage.require_version(spark, path, COMMITTED)
-    return storage.as_uri(spark, folder), spark.read.parquet(f"{folder}/manifest")
-
-
 def attempt_name() -> str:
     return f"part-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex[:12]}"
 

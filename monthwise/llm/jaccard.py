@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from monthwise.llm.batches import as_objects, offsets_of, ranges, split_words, text_slices
-from monthwise.llm.components import TILE, block_of, connected_components, in_tiles, with_component, with_component_ids
+from monthwise.llm.components import TILE, block_of, connected_components, in_tiles, with_component_ids
 from monthwise.llm.frames import Stored, row_key, text_of, unused_name, use_small_batches
 from monthwise.session import materialize, task_count
 
@@ -89,7 +89,11 @@ class JaccardJoin:
         Ties go to the smaller hash of the text, and of rows equal in id and text any one stays.
         """
         profiles = self._profiles(docs)
-        placed = with_component(profiles.where(F.col("size") > 0), self._connect(self._sets(docs, profiles)))
+        placed = (
+            profiles.where(F.col("size") > 0)
+            .join(self._connect(self._sets(docs, profiles)), "key", "left")
+            .withColumn("component", F.coalesce("component", "key"))
+        )
         first = F.min_by("row_key", F.struct(F.isnull("id"), "id", "row_key")).alias("first")
         groups = Stored(placed.groupBy("component").agg(first, F.count("*").alias("rows")).where(F.col("rows") > 1))
         verdicts = Stored(
@@ -198,7 +202,11 @@ class JaccardJoin:
         within = members.withColumn("low_block", block).withColumns({"high_block": blocks, "component": F.col("key")})
         components = connected_components(self._join_tiles(within, sets, spanning=True))
 
-        split = with_component(members.where(blocks > 1), components)
+        split = (
+            members.where(blocks > 1)
+            .join(components, "key", "left")
+            .withColumn("component", F.coalesce("component", "key"))
+        )
         layouts = Stored(
             split.groupBy("group", "component")
             .agg(F.sum("load").alias("load"))

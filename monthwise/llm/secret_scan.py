@@ -132,7 +132,7 @@ class SecretScanner:
         folder = storage.next_version(spark, path)
         self.forest.save(f"{folder}/forest")
         words = small_table(spark, ([word] for word in sorted(self.dictionary)), "word string")
-        storage.write_marked(words, f"{folder}/dictionary")
+        words.write.parquet(f"{folder}/dictionary")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SecretScanner":

@@ -27,6 +27,7 @@ from monthwise.llm import files
 from monthwise.llm.batches import as_objects, from_bytes, offsets_of, ranges, split_words, string_bytes, text_slices
 from monthwise.llm.frames import text_of, use_small_batches
 from monthwise.session import run_folder, small_table, task_count
+from monthwise.sources import storage
 
 TOKENIZER_FILE, END_ID = "word_bpe_49k.json", 1
 
@@ -179,7 +180,8 @@ def write_tokens(
     if not 0 <= end_id < 1 << 32:
         raise ValueError("The end id must fit an unsigned 32-bit integer.")
     spark = docs.sparkSession
-    folder, dtype = files.new_folder(spark, path), "<u2" if max(encoder.id_count - 1, end_id) < 1 << 16 else "<u4"
+    version = storage.next_version(spark, path)
+    folder, dtype = storage.as_uri(spark, version), "<u2" if max(encoder.id_count - 1, end_id) < 1 << 16 else "<u4"
     # Workers keep a broadcast value between tasks, and with it the encoder's memory of words.
     shared = spark.sparkContext.broadcast(encoder)
 
@@ -201,7 +203,8 @@ def write_tokens(
     document_bases = itertools.accumulate((shard.documents for shard in shards), initial=0)
     token_bases = itertools.accumulate((shard.tokens for shard in shards), initial=0)
     listed = [(*shard, *bases) for shard, *bases in zip(shards, document_bases, token_bases)]
-    files.commit(small_table(spark, listed, f"{_SHARD}, document_base long, token_base long"), folder)
+    manifest = small_table(spark, listed, f"{_SHARD}, document_base long, token_base long")
+    manifest.write.parquet(f"{version}/manifest")
     return folder
 
 
@@ -210,7 +213,8 @@ def read_tokens(spark: SparkSession, path: str, packed: bool = False) -> DataFra
 
     ``ids`` is an array, or with ``packed`` a binary of little-endian unsigned 32-bit integers.
     """
-    folder, manifest = files.committed(spark, path)
+    version = storage.require_version(spark, path, files.COMMITTED)
+    folder, manifest = storage.as_uri(spark, version), spark.read.parquet(f"{version}/manifest")
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

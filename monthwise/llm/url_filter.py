@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from monthwise.llm import files
 from monthwise.llm.frames import text_of, unused_name
 from monthwise.session import run_folder, small_table
+from monthwise.sources import storage
 
 # The host, path and verdict of each rule that ``url_verdicts`` applies.
 URL_RULES = (
@@ -70,14 +71,17 @@ class RuleIndex:
             .agg(F.bool_or(F.col("verdict") == "block").alias("blocks"))
             .withColumn("key", _digest(F.col("rule"), key_bits))
         )
-        folder = files.new_folder(rules.sparkSession, path)
+        version = storage.next_version(rules.sparkSession, path)
+        folder = storage.as_uri(rules.sparkSession, version)
         ordered = distinct.repartitionByRange("key").sortWithinPartitions("key")
-        files.commit(ordered.mapInArrow(lambda batches: _write_shard(batches, folder, key_bits), _SHARD), folder)
+        manifest = ordered.mapInArrow(lambda batches: _write_shard(batches, folder, key_bits), _SHARD)
+        manifest.write.parquet(f"{version}/manifest")
         return cls.load(rules.sparkSession, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "RuleIndex":
-        folder, manifest = files.committed(spark, path)
+        version = storage.require_version(spark, path, files.COMMITTED)
+        folder, manifest = storage.as_uri(spark, version), spark.read.parquet(f"{version}/manifest")
         shards = sorted(manifest.collect(), key=lambda shard: shard.first_key)
         return cls(
             [f"{folder}/{shard.name}" for shard in shards],

@@ -67,7 +67,8 @@ def write_warc(
     percent-encoded. An empty table gives no archive. Other columns are not looked at.
     """
     date = (captured_at or datetime.datetime.now()).astimezone(datetime.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    folder = files.new_folder(pages.sparkSession, path)
+    version = storage.next_version(pages.sparkSession, path)
+    folder = storage.as_uri(pages.sparkSession, version)
     use_small_batches(pages.sparkSession)
     rows = pages.select(
         F.col(id_col).cast("long").alias("id"),
@@ -92,7 +93,7 @@ def write_warc(
             yield pa.record_batch({"name": [name], "length": [length]})
 
     placed = rows.join(repeated.join_side, "key", "left").select("id", "url", "text", "original")
-    files.commit(placed.mapInArrow(write, "name string, length long"), folder)
+    placed.mapInArrow(write, "name string, length long").write.parquet(f"{version}/manifest")
     return folder
 
 
@@ -123,7 +124,8 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = 32 << 20) -> Da
 
 def _archives(spark: SparkSession, path: str) -> DataFrame:
     if storage.numbered_children(spark, path, "v"):
-        folder, manifest = files.committed(spark, path)
+        version = storage.require_version(spark, path, files.COMMITTED)
+        folder, manifest = storage.as_uri(spark, version), spark.read.parquet(f"{version}/manifest")
         return manifest.select(F.concat(F.lit(f"{folder}/"), "name").alias("file"), "length")
     listing = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
     return listing.select(F.col("_metadata.file_path").alias("file"), "length")
