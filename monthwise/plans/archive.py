@@ -23,13 +23,16 @@ def clip_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return guards.widen_percentage_bands(clipped, FORECAST).select("point_id", "is_percentage", "prediction", *BAND)
 
 
-def bootstrap_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put 80% bands around predictions by resampling their own series' forecast errors."""
+def bootstrap_intervals(spark: SparkSession, data_dir: str, draws: int | None = intervals.DRAWS) -> DataFrame:
+    """Put 80% bands around predictions by resampling their own series' forecast errors.
+
+    With ``draws=None`` the errors' exact percentiles are taken instead.
+    """
     reports = spark.read.schema(KPI_REPORTS).parquet(f"{data_dir}/kpi_reports.parquet")
     points = spark.read.schema(FORECAST_POINTS).parquet(f"{data_dir}/forecast_points.parquet")
     predictions = points.where(is_finite("prediction")).select("point_id", *SERIES, "prediction")
     residuals = accuracy.pair_with_actuals(points, history(reports))
-    banded = intervals.with_offset_band(intervals.bootstrap_offsets(predictions, residuals, ["point_id"]))
+    banded = intervals.with_offset_band(intervals.bootstrap_offsets(predictions, residuals, ["point_id"], draws=draws))
     return banded.select("point_id", "kept", "prediction", "low_offset", "high_offset", *BAND)
 
 
