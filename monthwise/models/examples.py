@@ -17,7 +17,7 @@ from monthwise.operators.ordering import top_values, with_positions
 from monthwise.operators.splits import Fold
 from monthwise.schemas import SERIES_MONTH, TARGETS
 from monthwise.session import materialize
-from monthwise.sources.storage import read_parquet
+from monthwise.sources.storage import require_version
 
 EXAMPLE_COLUMNS = ["position", *SERIES_MONTH, "actual"]
 # An iterative fit makes thousands of short passes, so a partition must hold enough rows to be worth a task.
@@ -67,8 +67,9 @@ class FeatureSet:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, description: dict) -> "FeatureSet":
-        has_categories = description.get("indicators") is not None
-        return cls(**description, agencies=read_parquet(spark, f"{folder}/agencies") if has_categories else None)
+        if description.get("indicators") is None:
+            return cls(**description)
+        return cls(**description, agencies=spark.read.parquet(require_version(spark, f"{folder}/agencies")))
 
 
 @dataclass(frozen=True)

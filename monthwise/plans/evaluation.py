@@ -20,7 +20,7 @@ from monthwise.schemas import (
 from monthwise.session import run_folder
 from monthwise.sources import metric_documents
 from monthwise.sources.csv_files import read_results_csv, write_csv
-from monthwise.sources.storage import publish, write_layer
+from monthwise.sources.storage import next_version
 from monthwise.sources.tables import read_results
 
 
@@ -33,8 +33,10 @@ def evaluation_final_report(
     """
     output = output or run_folder(spark, "final-report")
     results = read_results(spark, results_path or f"{data_dir}/eval_results.parquet")
-    ranking = write_layer(comparison.model_ranking(results), f"{output}/ranking")
-    return write_layer(comparison.final_report(results, ranking), f"{output}/report")
+    ranking_folder, report_folder = next_version(spark, f"{output}/ranking"), next_version(spark, f"{output}/report")
+    comparison.model_ranking(results).write.parquet(ranking_folder)
+    comparison.final_report(results, spark.read.parquet(ranking_folder)).write.parquet(report_folder)
+    return spark.read.parquet(report_folder)
 
 
 def export_filtered_results(
@@ -151,7 +153,8 @@ def tuning_impact_from_json(spark: SparkSession, data_dir: str, output: str | No
     """Report per run and model what tuning gained; documents that cannot be read go to ``unreadable``."""
     documents = spark.read.schema(METRIC_DOCUMENTS).parquet(f"{data_dir}/metric_documents.parquet")
     parsed = metric_documents.parse_documents(documents)
-    publish(metric_documents.unreadable_documents(parsed), f"{output or run_folder(spark, 'tuning')}/unreadable")
+    output = output or run_folder(spark, "tuning")
+    metric_documents.unreadable_documents(parsed).write.parquet(next_version(spark, f"{output}/unreadable"))
     return tuning.tuning_impact(metric_documents.metric_rows(parsed))
 
 
@@ -178,5 +181,6 @@ def parameter_sensitivity(spark: SparkSession, data_dir: str, output: str | None
     """Show how each search's error depends on each hyperparameter; writes each search's ``best_trials``."""
     trials = spark.read.schema(SEARCH_TRIALS).parquet(f"{data_dir}/search_trials.parquet")
     finished = tuning.finished_trials(trials)
-    publish(tuning.best_trials(finished), f"{output or run_folder(spark, 'sensitivity')}/best_trials")
+    output = output or run_folder(spark, "sensitivity")
+    tuning.best_trials(finished).write.parquet(next_version(spark, f"{output}/best_trials"))
     return tuning.parameter_sensitivity(finished)

@@ -18,7 +18,7 @@ from monthwise.operators.cleaning import (
 from monthwise.operators.ordering import keep_top_groups, value_counts, with_row_numbers
 from monthwise.schemas import KPI_REPORTS, MEASURES, SERIES, SERIES_MONTH, SOURCE, TARGETS
 from monthwise.session import concurrently, materialize, run_folder, small_table
-from monthwise.sources.storage import write_layer
+from monthwise.sources.storage import next_version
 
 
 def panel_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,8 +215,9 @@ def zero_target_independence_test(spark: SparkSession, data_dir: str, output: st
     reports = spark.read.schema(KPI_REPORTS).parquet(f"{data_dir}/kpi_reports.parquet")
     states = materialize(targets.target_states(reports))
     cells = significance.expected_counts(states, "agency_name", ["unset", "set"])
-    written = write_layer(cells, f"{output or run_folder(spark, 'independence')}/cells")
-    return significance.independence_test(written).withColumnRenamed("groups", "agencies")
+    folder = next_version(spark, f"{output or run_folder(spark, 'independence')}/cells")
+    cells.write.parquet(folder)
+    return significance.independence_test(spark.read.parquet(folder)).withColumnRenamed("groups", "agencies")
 
 
 def skew_reduction_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,8 +242,9 @@ def explore_panel_report(spark: SparkSession, data_dir: str, output: str | None
 
     def write(entry: tuple) -> tuple:
         section, report = entry
-        written = write_layer(report(spark, data_dir), f"{output}/{section}/{report.__name__}")
-        return section, report.__name__, report.__doc__, written.count()
+        folder = next_version(spark, f"{output}/{section}/{report.__name__}")
+        report(spark, data_dir).write.parquet(folder)
+        return section, report.__name__, report.__doc__, spark.read.parquet(folder).count()
 
     entries = [(section, report) for section, reports in STUDY.items() for report in reports]
     schema = "section string, report_name string, purpose string, row_count long"

@@ -11,7 +11,7 @@ from monthwise.schemas import KPI_REPORTS, MODEL_REGISTRY, SCENARIO_REQUESTS, SE
 from monthwise.session import materialize, run_folder
 from monthwise.sources import registry
 from monthwise.sources.csv_files import write_csv
-from monthwise.sources.storage import publish
+from monthwise.sources.storage import next_version
 
 
 def model_registry_status(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -53,7 +53,7 @@ def evaluate_saved_models(spark: SparkSession, data_dir: str, output: str | None
     saved_models = spark.read.schema(MODEL_REGISTRY).parquet(f"{data_dir}/model_registry.parquet")
     aligned = scoring.align_linear_models(saved_models)
     passed_over = aligned.where(~F.col("is_usable")).select("model_id", "model_name", "missing_features")
-    publish(passed_over, f"{output}/passed_over")
+    passed_over.write.parquet(next_version(spark, f"{output}/passed_over"))
 
     reports = spark.read.schema(KPI_REPORTS).parquet(f"{data_dir}/kpi_reports.parquet")
     sides = split_by_quantile(examples(history(reports)), "side")

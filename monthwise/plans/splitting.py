@@ -10,7 +10,7 @@ from monthwise.operators.history import history, observed
 from monthwise.operators.ordering import with_positions
 from monthwise.schemas import KPI_REPORTS, TARGETS
 from monthwise.session import run_folder, small_table
-from monthwise.sources.storage import publish
+from monthwise.sources.storage import next_version
 
 
 def training_matrix(
@@ -32,10 +32,9 @@ def training_matrix(
     numbered = numbered.withColumn("is_train", F.col("row_no") <= splits.training_rows(rows))
     fill_values = features.fit_fill_values(numbered.where(F.col("is_train")), TARGETS)
     listing = [(position, name, fill_values.get(name)) for position, name in enumerate(chosen)]
-    publish(
-        small_table(spark, listing, "position int, feature string, fill_value double").coalesce(1),
-        f"{output or run_folder(spark, 'training-matrix')}/feature_list",
-    )
+    feature_list = small_table(spark, listing, "position int, feature string, fill_value double")
+    output = output or run_folder(spark, "training-matrix")
+    feature_list.coalesce(1).write.parquet(next_version(spark, f"{output}/feature_list"))
     return features.fill_features(numbered, fill_values).select(
         "report_id", "row_no", "is_train", F.col("actual").alias("label"), *chosen
     )

@@ -5,20 +5,23 @@ from pyspark.sql import functions as F
 
 from monthwise.schemas import MODEL_REGISTRY, SERIES
 from monthwise.session import small_table
-from monthwise.sources.storage import current_version, read_parquet, write_layer
+from monthwise.sources.storage import current_version, next_version, require_version
 
 
 def read_registry(spark: SparkSession, path: str) -> DataFrame:
     """The stored registry; empty if nothing was saved yet."""
     if current_version(spark, path) is None:
         return small_table(spark, [], MODEL_REGISTRY)
-    return read_parquet(spark, path, MODEL_REGISTRY)
+    return spark.read.schema(MODEL_REGISTRY).parquet(require_version(spark, path))
 
 
 def save_entries(entries: DataFrame, path: str) -> DataFrame:
     """Add entries, replacing stored ones with the same ``model_id``, and return the stored registry."""
-    kept = read_registry(entries.sparkSession, path).join(entries, "model_id", "left_anti")
-    return write_layer(kept.unionByName(entries.to(MODEL_REGISTRY)), path)
+    spark = entries.sparkSession
+    kept = read_registry(spark, path).join(entries, "model_id", "left_anti")
+    folder = next_version(spark, path)
+    kept.unionByName(entries.to(MODEL_REGISTRY)).write.parquet(folder)
+    return spark.read.schema(MODEL_REGISTRY).parquet(folder)
 
 
 def load_status() -> Column:

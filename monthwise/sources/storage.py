@@ -7,13 +7,8 @@ rules of the file system.
 """
 
 import re
-from collections.abc import Sequence
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
-
-_MARK_COMMITS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -32,11 +27,6 @@ def as_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
-def from_uri(uri: str) -> str:
-    """The path that Spark knows a URI by."""
-    return unquote(uri)
-
-
 def numbered_children(spark: SparkSession, path: str, prefix: str) -> list[int]:
     """The numbers of the folders named ``<prefix><number>`` below a path, in ascending order."""
     file_system, location = _locate(spark, path)
@@ -48,7 +38,11 @@ def numbered_children(spark: SparkSession, path: str, prefix: str) -> list[int]:
 
 
 def next_version(spark: SparkSession, path: str) -> str:
-    """A version folder that no run, finished or not, has used."""
+    """A version folder that no run, finished or not, has used.
+
+    Readers know a complete version by its ``_SUCCESS`` file, so the session is told to write those.
+    """
+    spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     return _version_path(path, max(numbered_children(spark, path, "v"), default=0) + 1)
 
 
@@ -75,33 +69,6 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return f"{folder} {file_system.getFileStatus(location).getModificationTime()} {size_in_bytes(spark, folder)}"
 
 
-def publish(
-    df: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = (), **options: str
-) -> str:
-    """Write ``df`` as the new current version of ``path`` and return that version's folder."""
-    folder = next_version(df.sparkSession, path)
-    write_marked(df, folder, file_format, partition_by, **options)
-    return folder
-
-
-def write_marked(
-    df: DataFrame, folder: str, file_format: str = "parquet", partition_by: Sequence[str] = (), **options: str
-) -> None:
-    """Write to an unused folder and leave a ``_SUCCESS`` file in it once the write is complete."""
-    df.write.save(folder, file_format, partitionBy=list(partition_by), **_MARK_COMMITS, **options)
-
-
-def read_parquet(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(require_version(spark, path))
-
-
-def write_layer(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Publish ``df`` as Parquet and return what was written, free of the lineage that produced it."""
-    folder = publish(df, path, partition_by=partition_by)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
-
-
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system and path, so that HDFS and object stores work like local disks."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

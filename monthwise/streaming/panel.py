@@ -8,7 +8,7 @@ from monthwise.functions.numeric import finite, is_finite
 from monthwise.functions.rules import target_unset
 from monthwise.schemas import KPI_REPORTS, MEASURES, SERIES_MONTH
 from monthwise.session import materialize
-from monthwise.sources.storage import publish, read_parquet
+from monthwise.sources.storage import next_version, require_version
 from monthwise.streaming.tables import MAX_RUNS, BatchTable, PartitionedTable, month_partition, start
 
 _PANEL = (
@@ -53,11 +53,15 @@ def maintain_monthly_volume(reports: DataFrame, path: str, every: str | None = N
             F.max("received_at").alias("last_received_at"),
         )
     )
-    return start(counts, path, lambda batch, _: publish(batch, f"{path}/volume"), every, "complete")
+
+    def write(batch: DataFrame, _: int) -> None:
+        batch.write.parquet(next_version(batch.sparkSession, f"{path}/volume"))
+
+    return start(counts, path, write, every, "complete")
 
 
 def current_monthly_volume(spark: SparkSession, path: str) -> DataFrame:
-    return read_parquet(spark, f"{path}/volume")
+    return spark.read.parquet(require_version(spark, f"{path}/volume"))
 
 
 def _newest(rows: DataFrame) -> DataFrame:

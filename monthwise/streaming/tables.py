@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from monthwise.operators.ordering import latest_per_group
 from monthwise.session import small_table
-from monthwise.sources.storage import current_version, numbered_children, publish
+from monthwise.sources.storage import current_version, next_version, numbered_children
 
 MAX_RUNS = 8
 
@@ -53,7 +53,7 @@ class BatchTable:
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
         if not self.has(batch_id):
-            publish(rows, f"{self.path}/batch{batch_id}")
+            rows.write.parquet(next_version(rows.sparkSession, f"{self.path}/batch{batch_id}"))
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         folders = [self._folder(number) for number in (self.batches() if batch_ids is None else batch_ids)]
@@ -108,7 +108,9 @@ class PartitionedTable:
         if full:
             rows = self._current(self._stored(runs, full).unionByName(rows))
         placed = rows.withColumn("_part", self.partition).hint("rebalance", "_part")
-        run = publish(placed, f"{self.path}/rows/batch{batch_id}", partition_by=["_part"]).removeprefix(self.path)
+        folder = next_version(placed.sparkSession, f"{self.path}/rows/batch{batch_id}")
+        placed.write.partitionBy("_part").parquet(folder)
+        run = folder.removeprefix(self.path)
         runs |= {part: [run] if part in full else [*runs.get(part, ()), run] for part in touched}
         self._listings.append(batch_id, small_table(self.spark, runs.items(), self._listings.schema).coalesce(1))
 
