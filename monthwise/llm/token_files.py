@@ -186,6 +186,8 @@ def write_tokens(
     shared = spark.sparkContext.broadcast(encoder)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core, so the tokenizer's own threads would only cost time and memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         slices = text_slices(batches)
         if (first := next(slices, None)) is not None:
             shard = _write_shard(itertools.chain([first], slices), folder, shared.value, end_id, dtype)
