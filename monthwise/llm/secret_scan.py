@@ -33,7 +33,11 @@ _FINDING = "id long, path string, start long, end long, value string, before str
 
 
 def common_words(docs: DataFrame, count: int = 30_000, text_col: str = "text") -> list[str]:
-    """A dictionary: the ``count`` most frequent lower-cased words of letters alone, over all documents."""
+    """A dictionary: the ``count`` most frequent lower-cased words of letters alone, over all documents.
+
+    Ties go to the word that sorts first. A histogram of at most 253 frequency levels tells which words
+    cannot make the list, so that the final sort does not take ``count`` words from every partition.
+    """
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 8 << 20):
@@ -43,8 +47,13 @@ def common_words(docs: DataFrame, count: int = 30_000, text_col: str = "text") -
 
     use_small_batches(docs.sparkSession)
     counts = docs.select(text_of(text_col).alias("text")).mapInArrow(tally, "word string, uses long")
-    totals = counts.groupBy("word").agg(F.sum("uses").alias("uses"))
-    return [row.word for row in totals.orderBy(F.desc("uses"), "word").take(count)]
+    totals = materialize(counts.groupBy("word").agg(F.sum("uses").alias("uses")))
+    level, lowest, missing = F.floor(4 * F.log2("uses")), 0, count
+    for lowest, words in sorted(totals.groupBy(level).count().collect(), reverse=True):
+        missing -= words
+        if missing <= 0:
+            break
+    return [row.word for row in totals.where(level >= lowest).orderBy(F.desc("uses"), "word").take(count)]
 
 
 def find_candidates(

@@ -70,6 +70,17 @@ def test_the_dictionary_counts_all_documents(spark):
     assert common_words(docs, count=2) == ["bee", "ant"]
 
 
+@pytest.mark.parametrize("count", [1, 45, 500])
+def test_the_dictionary_is_exact_where_frequencies_tie_or_lie_close(spark, count):
+    uses = {f"w{first}{second}": 1 + ord(first) * ord(second) % 40 for first in "abcdefghij" for second in "klmnopqrst"}
+    docs = documents(spark, [(n, " ".join(word for word in uses if uses[word] > n)) for n in range(40)])
+    assert common_words(docs, count) == sorted(uses, key=lambda word: (-uses[word], word))[:count]
+
+
+def test_no_documents_give_an_empty_dictionary(spark):
+    assert common_words(documents(spark, [])) == []
+
+
 def test_training_needs_both_labels(spark):
     with pytest.raises(ValueError, match="Training needs"):
         SecretScanner.train(find_candidates(documents(spark, [])).withColumn("is_secret", F.lit(True)), WORDS)
