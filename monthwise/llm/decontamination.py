@@ -3,7 +3,8 @@
 If a passage of m characters is within k edits of a stretch of text, the two share at least
 m + 1 - q * (k + 1) q-grams (Jokinen and Ukkonen, 1991), all on k + 1 neighbouring diagonals.
 Shared q-grams are therefore counted in overlapping bands of diagonals (Rasmussen, Stoye and Myers,
-2006), and only bands that reach the bound are aligned. The filter loses no match.
+2006). Items are indexed whole. Where a band has q-grams enough, the passages at every offset of the
+item are held against the bound, and those that reach it are aligned. The filters lose no match.
 """
 
 import functools
@@ -28,7 +29,9 @@ from monthwise.sources import storage
 
 _SPACE = ord(" ")
 _HITS_AT_ONCE = 1 << 20
-_BANDS_AT_ONCE = 4096
+_CHARS_AT_ONCE = 1 << 17
+_PASSAGES_AT_ONCE = 4096
+_PLACE_BITS = 31
 _LEAK = ["id", "row_key", "item_id", "start", "end", "edits"]
 
 
@@ -56,20 +59,20 @@ class Decontaminator:
     """A document leaks a benchmark item if it holds one of its passages with at most ``edit_share`` edits.
 
     Texts are compared in lower case, with every run of characters other than letters and digits as
-    one space. An item's passages are ``passage_chars`` long and overlap by half, so partial quotes
-    are found too. A shorter item is one passage; one under ``min_chars`` proves nothing and is left
-    out, like null and empty ones. Null and empty documents are clean, as is everything when the
-    benchmark is empty. Ids may be null or repeated, and other columns are not looked at.
+    one space. A passage is any part of an item, wherever it starts, of ``passage_chars`` characters
+    or more; the default is about 13 words. A shorter item is one passage; one under ``min_chars``
+    proves nothing and is left out, like null and empty ones. Null and empty documents are clean, as is
+    everything when the benchmark is empty. Ids may be null or repeated, and other columns are not looked at.
 
     The documents are searched in one scan, without a shuffle, however large the benchmark is. Its
-    passages lie in the shared folder in shards of about ``index_chars`` characters. A task gathers
+    items lie whole in the shared folder in shards of about ``index_chars`` characters. A task gathers
     ``block_bytes`` of documents and searches them with one shard's index after the other. These two
     sizes bound what a task holds and never change the result.
     """
 
     edit_share: float = 0.1
     q: int = 8
-    passage_chars: int = 100
+    passage_chars: int = 75
     min_chars: int = 32
     id_col: str = "doc_id"
     text_col: str = "text"
@@ -77,15 +80,26 @@ class Decontaminator:
     block_bytes: int = 16 << 20
 
     def __post_init__(self):
-        lengths = np.arange(self.min_chars, self.passage_chars + 1)
-        if self.q < 1 or self.edit_share < 0 or not len(lengths) or self.required_grams(lengths).min() < 1:
+        if self.min_chars > self.passage_chars:
+            raise ValueError("min_chars must not exceed passage_chars.")
+        lengths = np.arange(self.min_chars, 2 * self.passage_chars)
+        if self.q < 1 or self.edit_share < 0 or self.required_grams(lengths, self.q).min() < 1:
             raise ValueError("A match must share a q-gram at every passage length: lower q or the edit share.")
 
     def edit_budget(self, lengths: np.ndarray) -> np.ndarray:
         return (lengths * self.edit_share + 1e-9).astype(np.int64)
 
-    def required_grams(self, lengths: np.ndarray) -> np.ndarray:
-        return lengths + 1 - self.q * (self.edit_budget(lengths) + 1)
+    def required_grams(self, lengths: np.ndarray, q: int) -> np.ndarray:
+        return lengths + 1 - q * (self.edit_budget(lengths) + 1)
+
+    def deciding_lengths(self) -> np.ndarray:
+        """If a passage of any length matches, so does a part of it that has one of these lengths.
+
+        Of a match twice as long as ``passage_chars`` or more, one half matches too. Below that, a match
+        can be shortened for as long as its edit budget stays the same.
+        """
+        lengths = np.arange(self.passage_chars, 2 * self.passage_chars)
+        return lengths[np.unique(self.edit_budget(lengths), return_index=True)[1]]
 
     def leaks(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """One row per leaked stretch: the id, ``item_id``, ``start``, ``end`` and its best passage's ``edits``.
@@ -127,9 +141,9 @@ class Decontaminator:
         return materialize(rows.mapInArrow(search, ", ".join(f"{name} long" for name in _LEAK)))
 
     def _write_shards(self, benchmark: DataFrame) -> list[str]:
-        """Deal the distinct passages into Arrow files in the shared folder. Only the files' names come back."""
+        """Deal the distinct items into Arrow files in the shared folder. Only the files' names come back."""
         spark = benchmark.sparkSession
-        folder = storage.as_uri(spark, run_folder(spark, "intermediate/passages"))
+        folder = storage.as_uri(spark, run_folder(spark, "intermediate/items"))
 
         def write(shard: pa.Table) -> pa.Table:
             uri = f"{folder}/{files.attempt_name()}.arrow"
@@ -138,40 +152,38 @@ class Decontaminator:
             return pa.table({"uri": [uri]})
 
         items = benchmark.select(F.col("item_id").cast("long"), text_of("text").alias("text"))
-        passages = materialize(items.mapInArrow(self._cut_passages, "item_id long, text string").distinct())
-        shards = max(1, math.ceil(passages.count() * self.passage_chars / self.index_chars))
-        dealt = passages.withColumn("shard", F.pmod(F.xxhash64("item_id", "text"), shards))
+        folded = materialize(items.mapInArrow(self._fold_items, "item_id long, text string").distinct())
+        chars = folded.agg(F.sum(F.length("text"))).first()[0] or 0
+        shards = max(1, math.ceil(chars / self.index_chars))
+        dealt = folded.withColumn("shard", F.pmod(F.xxhash64("item_id", "text"), shards))
         return [row.uri for row in dealt.groupBy("shard").applyInArrow(write, "uri string").collect()]
 
-    def _cut_passages(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, width = _folding_table(), self.passage_chars
+    def _fold_items(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = _folding_table()
         for batch in text_slices(batches):
-            folded, rows, passages = _fold(batch["text"], table), [], []
-            for row, (start, end) in enumerate(itertools.pairwise(folded.offsets)):
-                item = folded.codes[start:end].tobytes().decode("utf-32-le").strip(" ")
-                if len(item) >= self.min_chars:
-                    last = max(0, len(item) - width)
-                    own = [item[at : at + width] for at in (*range(0, last, (width + 1) // 2), last)]
-                    rows += [row] * len(own)
-                    passages += own
-            item_ids = batch["item_id"].take(pa.array(rows, pa.int64()))
-            yield pa.record_batch({"item_id": item_ids, "text": pa.array(passages, pa.string())})
+            folded = _fold(batch["text"], table)
+            texts = [
+                folded.codes[start:end].tobytes().decode("utf-32-le").strip(" ")
+                for start, end in itertools.pairwise(folded.offsets)
+            ]
+            items = pa.record_batch({"item_id": batch["item_id"], "text": pa.array(texts, pa.string())})
+            yield items.filter(pc.greater_equal(pc.utf8_length(items["text"]), self.min_chars))
 
     def _search(self, shards: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _folding_table()
 
         @functools.lru_cache(maxsize=1)
-        def indexed(uri: str) -> tuple[list[int | None], _PassageIndex]:
+        def indexed(uri: str) -> tuple[list[int | None], _ItemIndex]:
             with files.open_mapped(uri) as file:
                 shard = pa.ipc.open_file(file).read_all()
-                return shard["item_id"].to_pylist(), _PassageIndex(_fold(shard["text"].combine_chunks(), table), self)
+                return shard["item_id"].to_pylist(), _ItemIndex(_fold(shard["text"].combine_chunks(), table), self)
 
         for block in _blocks(text_slices(batches), self.block_bytes):
             matches = defaultdict(list)
             for item_ids, index in map(indexed, shards):
                 for number, batch in enumerate(block):
-                    for row, passage, *match in index.matches(_fold(batch["text"], table)).tolist():
-                        matches[number, row, item_ids[passage]].append(match)
+                    for row, item, *match in index.matches(_fold(batch["text"], table)).tolist():
+                        matches[number, row, item_ids[item]].append(match)
             leaks = [
                 (block[number]["id"][row].as_py(), block[number]["row_key"][row].as_py(), item_id, *stretch)
                 for (number, row, item_id), own in matches.items()
@@ -181,37 +193,43 @@ class Decontaminator:
                 yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*leaks)], _LEAK)
 
 
-class _PassageIndex:
-    """Where each q-gram occurs in the passages. Grams that share a hash slot only add harmless hits."""
+class _ItemIndex:
+    """Where each q-gram occurs in the items. Grams that share a hash slot only add harmless hits."""
 
-    def __init__(self, passages: _Folded, settings: Decontaminator):
-        self._passages, self._q, self._lengths = passages, settings.q, np.diff(passages.offsets)
-        self._budgets, self._required = settings.edit_budget(self._lengths), settings.required_grams(self._lengths)
+    def __init__(self, items: _Folded, settings: Decontaminator):
+        self._items, self._settings, self._q = items, settings, settings.q
+        self._lengths, sizes = settings.deciding_lengths(), np.diff(items.offsets)
+        self._shortest, self._longest = np.minimum(sizes, settings.passage_chars), int(self._lengths[-1])
+        self._required = settings.required_grams(np.minimum(sizes[:, None], self._lengths), self._q).min(axis=1)
+        self._budgets = settings.edit_budget(np.arange(self._longest + 1))
         # A band is two neighbouring bins of diagonals, so k + 1 diagonals in a row always lie in one.
-        self._bin_bits = int(settings.edit_budget(np.int64(settings.passage_chars))).bit_length()
-        self._reach = ((settings.passage_chars >> self._bin_bits) + 5) << self._bin_bits
+        self._bin_bits = int(self._budgets[-1]).bit_length()
+        self._width = 2 << self._bin_bits
+        self._reach = ((self._longest >> self._bin_bits) + 5) << self._bin_bits
+        self._item_at = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
 
-        grams = self._lengths - self._q + 1
+        grams = sizes - self._q + 1
         self._slot_bits = min(int(grams.sum()).bit_length() + 4, 23)
-        places = ranges(passages.offsets[:-1], grams)
-        slots = self._slots(passages.codes)[places]
-        order, passage = np.argsort(slots), np.repeat(np.arange(len(grams)), grams)
+        places = ranges(items.offsets[:-1], grams)
+        slots = self._slots(items.codes)[places]
         self._counts = np.bincount(slots, minlength=1 << self._slot_bits).astype(np.int32)
         self._occupied, self._firsts = self._counts > 0, offsets_of(self._counts).astype(np.int32)
-        # Adding a position in the text to a posting gives the passage in the upper bits and the diagonal below.
-        self._postings = ((passage << 40) + self._reach - (places - passages.offsets[passage]))[order]
+        # A posting has the gram's place in its lower bits. Adding a position in the text above them gives the diagonal.
+        in_item = places - items.offsets[self._item_at[places]]
+        self._postings = (places - (in_item << _PLACE_BITS))[np.argsort(slots)]
 
     def matches(self, texts: _Folded) -> np.ndarray:
-        """Rows of text number, passage number, start, end and edits."""
-        # Gaps keep a band from spanning two texts, and start each on a bin, so its bands are the same in any batch.
+        """Rows of text number, item number, start, end and edits."""
+        # Gaps keep a passage from spanning two texts, and start each on a bin, so its bands are the same in any batch.
         gaps = np.arange(len(texts.offsets)) * 2 * self._reach + -texts.offsets % (1 << self._bin_bits)
-        bands = self._promising_bands(texts, gaps) << self._bin_bits
-        passage, diagonal = bands >> 40, (bands & (1 << 40) - 1) - self._reach
-        text = np.searchsorted(texts.offsets + gaps - self._reach, diagonal, "right") - 1
         found = [np.empty((0, 5), np.int64)]
-        for at in range(0, len(bands), _BANDS_AT_ONCE):
-            own = slice(at, at + _BANDS_AT_ONCE)
-            found.append(self._align(texts, text[own], passage[own], diagonal[own] - gaps[text[own]]))
+        for hits in self._hits(texts, gaps):
+            in_items, in_texts, sizes = self._promising_runs(hits)
+            text = np.searchsorted(texts.offsets + gaps - self._reach, in_texts, "right") - 1
+            in_texts -= gaps[text]
+            cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // _CHARS_AT_ONCE)) + 1
+            for own in np.split(np.arange(len(sizes)), cuts):
+                found.extend(self._search_runs(texts, text[own], in_items[own], in_texts[own], sizes[own]))
         return np.concatenate(found)
 
     def _slots(self, codes: np.ndarray) -> np.ndarray:
@@ -221,47 +239,121 @@ class _PassageIndex:
             rolling *= np.uint32(0x9E3779B1)
         return rolling >> np.uint32(32 - self._slot_bits)
 
-    def _promising_bands(self, texts: _Folded, gaps: np.ndarray) -> np.ndarray:
-        """The first bin of every band whose shared q-grams reach its passage's bound."""
+    def _hits(self, texts: _Folded, gaps: np.ndarray) -> Iterator[np.ndarray]:
+        """The shared q-grams, sorted by bin and by place in the items, in pieces that overlap by a passage."""
         slots = self._slots(texts.codes)
         places = np.flatnonzero(self._occupied.take(slots))
         slots = slots[places]
         places += np.repeat(gaps[:-1], np.diff(np.searchsorted(places, texts.offsets)))
-        counts, firsts, bands = self._counts[slots], self._firsts[slots], [np.empty(0, np.int64)]
+        counts, firsts = self._counts[slots], self._firsts[slots]
         cuts = np.flatnonzero(np.diff(np.cumsum(counts) // _HITS_AT_ONCE)) + 1
         for start, end in itertools.pairwise([0, *cuts, len(places)]):
             own = slice(start, end + self._reach)
-            hits = self._postings[ranges(firsts[own], counts[own])] + np.repeat(places[own], counts[own])
-            bins = np.sort(hits >> self._bin_bits)
-            # One of a promising band's two bins holds at least half of the hits that it needs.
-            half = (int(self._required.min()) - 1) // 2
-            heavy = np.unique(bins[half:][bins[half:] == bins[: max(len(bins) - half, 0)]])
-            near = np.concatenate([heavy - 1, heavy])
-            shared = np.searchsorted(bins, near + 2) - np.searchsorted(bins, near)
-            bands.append(near[shared >= self._required[near >> 40 - self._bin_bits]])
-        return np.unique(np.concatenate(bands))
-
-    def _align(self, texts: _Folded, text: np.ndarray, passage: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
-        """Align each passage within its band, all at once. A cell holds edits * width + its starting diagonal."""
-        width, lengths = 2 << self._bin_bits, self._lengths[passage]
+            hits = self._postings[ranges(firsts[own], counts[own])] + np.repeat(places[own] << _PLACE_BITS, counts[own])
+            hits &= ~(((1 << self._bin_bits) - 1) << _PLACE_BITS)
+            hits.sort()
+            yield hits
+
+    def _promising_runs(self, hits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The parts of bands with hits enough for a match: their starts in the items and the texts, and their sizes."""
+        next_bin, span, place_mask = 1 << (_PLACE_BITS + self._bin_bits), self._longest - self._q, 2**_PLACE_BITS - 1
+        # One of a band's two bins holds at least half of the hits that a match needs. The first of these anchors it.
+        half = (int(self._required.min()) - 1) // 2
+        heavy = hits[np.flatnonzero(hits[half:] - hits[: max(len(hits) - half, 0)] <= span)]
+        below, within, above = (
+            np.searchsorted(hits, heavy + (shift + span), "right") - np.searchsorted(hits, heavy + (shift - span))
+            for shift in (-next_bin, 0, next_bin)
+        )
+        missing = self._required[self._item_at[heavy & place_mask]] - within
+        anchors = np.sort(np.concatenate([heavy[below >= missing] - next_bin, heavy[above >= missing]]))
+        diagonal, place = anchors >> _PLACE_BITS, anchors & place_mask
+        item = self._item_at[place]
+        is_first = np.ones(len(anchors), bool)
+        is_first[1:] = (np.diff(anchors) > span) | (np.diff(item) != 0)
+        item_start, item_end = self._items.offsets[item[is_first]], self._items.offsets[item[is_first] + 1]
+        start = np.maximum(place[is_first] - span, item_start)
+        end = np.minimum(place[np.roll(is_first, -1)] + self._longest, item_end)
+        return start, diagonal[is_first] + start - item_start, end - start
+
+    def _search_runs(
+        self, texts: _Folded, text: np.ndarray, in_items: np.ndarray, in_texts: np.ndarray, sizes: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """Try the passages at every offset of the runs, and give the matches as ``matches`` does."""
+        # The runs lie end to end. The band of wanted[i] is seen[i : i + width], with zeros outside the text.
+        padded, item = sizes + self._width, self._item_at[in_items]
         first, last = texts.offsets[text], texts.offsets[text + 1] - 1
-        places = diagonal[:, None] + np.arange(lengths.max() + width)
-        inside = (places >= first[:, None]) & (places <= last[:, None])
-        window = np.where(inside, texts.codes.take(places, mode="clip"), 0)
-        in_passage = self._passages.offsets[passage, None] + np.arange(lengths.max())
-        wanted = self._passages.codes.take(in_passage, mode="clip")
-        steps = np.arange(width, dtype=np.int32) * width
-        cells = np.tile(np.arange(width, dtype=np.int32), (len(text), 1))
-        final = cells.copy()
-        for row in range(lengths.max()):
-            reached = cells + (window[:, row : row + width] != wanted[:, row, None]) * np.int32(width)
-            np.minimum(reached[:, :-1], cells[:, 1:] + width, out=reached[:, :-1])
-            cells = np.minimum.accumulate(reached - steps, axis=1) + steps
-            np.copyto(final, cells, where=(lengths == row + 1)[:, None])
-        edits, shift = np.divmod(final.min(axis=1), width)
-        start = texts.place(np.clip(diagonal + shift, first, last), text)
-        end = texts.place(np.clip(diagonal + final.argmin(axis=1) + lengths - 1, first, last), text) + 1
-        return np.column_stack([text, passage, start, end, edits])[edits <= self._budgets[passage]]
+        wanted = self._items.codes.take(ranges(in_items, padded), mode="clip")
+        places, run_starts = ranges(in_texts, padded), offsets_of(padded)[:-1]
+        seen = texts.codes.take(places, mode="clip")
+        seen[(places < np.repeat(first, padded)) | (places > np.repeat(last, padded))] = 0
+
+        # The bound holds for any q. Grams too short for an index tell matches from chance much better.
+        q = (self._q + 1) // 2
+        shared = offsets_of(_has_gram_in_band(wanted, seen, q, self._width))
+        required = self._settings.required_grams(np.arange(self._longest + 1), q)
+        fewest = required[np.minimum(sizes[:, None], self._lengths)].min(axis=1)
+        in_run = shared[run_starts + sizes - q + 1] - shared[run_starts]
+        per_run = np.where(in_run >= fewest, np.maximum(sizes - self._shortest[item] + 1, 0), 0)
+        runs, starts = np.repeat(np.arange(len(sizes)), per_run), ranges(run_starts, per_run)
+        room, is_promising = (run_starts + sizes)[runs] - starts, np.zeros(len(starts), bool)
+        for length in self._lengths:
+            own = np.minimum(room, length)
+            is_promising |= shared[starts + own - q + 1] - shared[starts] >= required[own]
+
+        promising = np.flatnonzero(is_promising)
+        for at in range(0, len(promising), _PASSAGES_AT_ONCE):
+            own = promising[at : at + _PASSAGES_AT_ONCE]
+            matched, *ends, edits = self._align(wanted, seen, starts[own], self._shortest[item[runs[own]]], room[own])
+            run = runs[own[matched]]
+            start, final = (texts.place(np.clip(places[end], first[run], last[run]), text[run]) for end in ends)
+            # A quote matches at many offsets in a row. Each such chain leaves as one row.
+            is_first = np.ones(len(run), bool)
+            is_first[1:] = (np.diff(run) != 0) | (start[1:] > final[:-1]) | (final[1:] < start[:-1])
+            chains = np.flatnonzero(is_first)
+            stretch = np.minimum.reduceat(start, chains), np.maximum.reduceat(final, chains) + 1
+            yield np.column_stack([text[run[chains]], item[run[chains]], *stretch, np.minimum.reduceat(edits, chains)])
+
+    def _align(
+        self, wanted: np.ndarray, seen: np.ndarray, starts: np.ndarray, shortest: np.ndarray, room: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """From each start, find the shortest passage of ``shortest`` to ``room`` characters that matches in its band.
+
+        Gives the numbers of the starts that have one, its first and last place in ``seen``, and its edits.
+        A cell holds edits * width + its starting diagonal.
+        """
+        width, rows = self._width, min(self._longest, int(room.max()))
+        places = starts + np.arange(rows + width)[:, None]
+        passages, windows = wanted.take(places[:rows], mode="clip"), seen.take(places, mode="clip")
+        edit = np.min_scalar_type((rows + width) * width).type(width)
+        cells = np.repeat(np.arange(width, dtype=edit.dtype)[:, None], len(starts), axis=1)
+        final, lengths = cells.copy(), np.zeros(len(starts), np.int64)
+        for row in range(rows):
+            reached = cells + (windows[row : row + width] != passages[row]) * edit
+            np.minimum(reached[:-1], cells[1:] + edit, out=reached[:-1])
+            cells = reached
+            # Doubling steps add up to any number of inserted characters that the budget allows.
+            for step in (1 << bit for bit in range(self._bin_bits)):
+                np.minimum(cells[step:], cells[:-step] + step * edit, out=cells[step:])
+            edits, is_open = cells.min(axis=0) // edit, (lengths == 0) & (row < room)
+            if not (is_open & (edits <= self._budgets[rows])).any():
+                break
+            done = np.flatnonzero(is_open & (row + 1 >= shortest) & (edits <= self._budgets[row + 1]))
+            final[:, done], lengths[done] = cells[:, done], row + 1
+        matched = np.flatnonzero(lengths)
+        final, starts = final[:, matched].astype(np.int64), starts[matched]
+        edits, shift = np.divmod(final.min(axis=0), width)
+        return matched, starts + shift, starts + final.argmin(axis=0) + lengths[matched] - 1, edits
+
+
+def _has_gram_in_band(wanted: np.ndarray, seen: np.ndarray, q: int, width: int) -> np.ndarray:
+    """Whether the q-gram at each place of ``wanted`` starts in ``seen`` less than ``width`` places further on."""
+    found = np.zeros(len(wanted), bool)
+    for shift in range(min(width, len(wanted))):
+        is_equal = wanted[: len(wanted) - shift] == seen[shift:]
+        for _ in range(q - 1):
+            is_equal = is_equal[:-1] & is_equal[1:]
+        found[: len(is_equal)] |= is_equal
+    return found
 
 
 def _folding_table() -> np.ndarray:

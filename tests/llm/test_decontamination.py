@@ -1,5 +1,6 @@
 """The q-gram filter and the banded alignment against full edit-distance tables."""
 
+import functools
 import random
 import re
 
@@ -44,24 +45,39 @@ def folded(text):
     return re.sub(r"[\W_]+", " ", (text or "").lower())
 
 
-def fewest_edits(passage, text):
-    codes, places = np.array([ord(char) for char in text]), np.arange(len(text) + 1)
-    row = np.zeros(len(text) + 1, int)
-    for char in passage:
-        row = np.append(row[0] + 1, np.minimum(row[1:] + 1, row[:-1] + (codes != ord(char))))
-        row = np.minimum.accumulate(row - places) + places
-    return int(row.min())
+@functools.cache
+def fewest_edits(item, text):
+    """Of all passages of the item, at every offset and of every length, that are within a tenth of edits."""
+    wanted, codes = (np.array([ord(char) for char in each], int) for each in (item, text))
+    shortest, places, matching = min(len(item), 75), np.arange(len(text) + 1), []
+    rows = np.zeros((len(item) - shortest + 1, len(text) + 1), int)
+    for length in range(1, len(item) + 1):
+        rows = rows[: len(item) - length + 1]
+        differs = codes != wanted[length - 1 : length - 1 + len(rows), None]
+        rows = np.hstack([rows[:, :1] + 1, np.minimum(rows[:, 1:] + 1, rows[:, :-1] + differs)])
+        rows = np.minimum.accumulate(rows - places, axis=1) + places
+        edits = int(rows.min())
+        if edits > len(item) // 10:
+            break
+        if length >= shortest and edits <= length // 10:
+            matching.append(edits)
+    return smallest(matching)
 
 
 def leaked_items(text):
-    found = {}
-    for item_id, item in set(BENCHMARK):
-        item = folded(item).strip()
-        passages = {item[at : at + 100] for at in range(0, len(item) - 100, 50)} | {item[-100:]}
-        edits = min(fewest_edits(passage, folded(text)) for passage in passages)
-        if len(item) >= 32 and edits <= min(len(item), 100) // 10:
-            found[item_id] = edits
-    return found
+    items = {item_id: folded(item).strip() for item_id, item in BENCHMARK}
+    found = {item_id: fewest_edits(item, folded(text)) for item_id, item in items.items() if len(item) >= 32}
+    return {item_id: edits for item_id, edits in found.items() if edits is not None}
+
+
+def reported_edits(spark, texts):
+    items = small_table(spark, BENCHMARK, "item_id long, text string")
+    report = Decontaminator().report(documents(spark, enumerate(texts)), items)
+    return [row.edits for row in report.orderBy("doc_id").collect()]
+
+
+def in_prose(quote, seed):
+    return " ".join([*prose(1000 + seed, seed % 7), quote, *prose(5000 + seed, seed % 5)])
 
 
 @pytest.fixture(scope="module")
@@ -100,6 +116,33 @@ def test_the_filter_loses_no_match(result, expected, layout):
     assert 0.3 < np.mean([bool(found) for found in expected]) < 0.8
 
 
+def test_exact_quotes_are_found_at_every_offset(spark):
+    item = ITEMS[3][1]
+    quotes = [item[at : at + length] for length in (75, 100) for at in range(len(item) - length + 1)]
+    assert reported_edits(spark, [in_prose(quote, seed) for seed, quote in enumerate(quotes)]) == [0] * len(quotes)
+
+
+def test_edited_partial_quotes_agree_with_a_search_of_all_offsets(spark):
+    rng, item, texts = random.Random(1), ITEMS[3][1], []
+    for seed in range(150):
+        length = rng.randrange(55, 160)
+        at = rng.randrange(len(item) - length + 1)
+        texts.append(in_prose(corrupted(item[at : at + length], rng.randrange(length // 5), rng), seed))
+    expected = [smallest(leaked_items(text).values()) for text in texts]
+    assert reported_edits(spark, texts) == expected
+    assert 30 < expected.count(None) < 120
+
+
+def test_a_long_quote_counts_although_its_shorter_parts_have_too_many_edits(spark):
+    texts = []
+    for length, edits in [(100, 10), (140, 14), (140, 15)]:
+        # Damage made up for the test, all in the middle of the quote.
+        chars = list(ITEMS[3][1][25 : 25 + length])
+        chars[(length - edits) // 2 : (length + edits) // 2] = "7" * edits
+        texts.append("".join(chars))
+    assert reported_edits(spark, texts) == [10, 14, None]
+
+
 def test_clean_rows_stay_with_all_their_columns(result, expected):
     clean = [(*row, *CLASHING) for row, found in zip(ROWS, expected) if not found]
     assert in_any_order(result("kept")) == in_any_order(clean)
