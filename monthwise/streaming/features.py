@@ -1,56 +1,72 @@
 """Each series' features for its next month, kept ready for scoring as reports arrive."""
 
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from monthwise.operators.features import LOOKBACK, PAST_FEATURES, next_features
-from monthwise.operators.history import history
-from monthwise.schemas import SERIES, SERIES_MONTH
+from monthwise.operators.history import observed
+from monthwise.schemas import SERIES
 from monthwise.session import materialize
 from monthwise.streaming.tables import PartitionedTable, start
 
-# Series are stored in this many buckets. A stored table depends on the number.
+# Features are published in this many buckets of series. A stored table depends on the number.
 _BUCKETS = 32
+_OLDEST_REPORT = -(2**63)
+_STATE = "days array<int>, report_ids array<long>, actuals array<double>"
+_CHANGES = "agency_name string, indicator_name string, latest_day int, actuals array<double>"
 _FEATURES = (
     "agency_name string, indicator_name string, next_month date, "
     + "".join(f"{name} double, " for name in PAST_FEATURES)
-    + "is_ready boolean, recent array<struct<yyyy_mm: date, report_id: long, actual: double>>"
+    + "is_ready boolean"
 )
 
 
 def maintain_features(reports: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
-    """After each batch, publish the lags and rolling means of the series that it reported on.
+    """After each batch, publish the lags and rolling means of the series whose latest months it changed.
 
-    Only a series' latest twelve observations are kept. Observations are restated but never
-    withdrawn, so one that has dropped out of the twelve can never matter again.
+    Spark's state store holds each series' latest twelve observations. Observations are restated but
+    never withdrawn, so one that has dropped out of the twelve can never matter again.
     """
+    changed = (
+        observed(reports)
+        .select(*SERIES, F.unix_date("yyyy_mm").alias("day"), "report_id", "monthly_actual")
+        .fillna({"report_id": _OLDEST_REPORT})
+        .groupBy(*SERIES)
+        .applyInPandasWithState(_keep_latest_months, _CHANGES, _STATE, "update", GroupStateTimeout.NoTimeout)
+        .withColumn("next_month", F.add_months(F.date_from_unix_date("latest_day"), 1))
+        .withColumns(next_features("actuals") | {"is_ready": F.size("actuals") == LOOKBACK})
+        .drop("latest_day", "actuals")
+    )
     table = _table(reports.sparkSession, path)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        observations = F.collect_list(F.struct("yyyy_mm", "report_id", "actual")).alias("recent")
-        table.add(batch_id, materialize(history(batch).groupBy(*SERIES).agg(observations)), _refresh)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        # A replayed batch is computed even if it was published before, since that is what commits its state.
+        table.add(batch_id, materialize(batch), lambda _, arrivals: arrivals)
 
-    return start(reports.select(*SERIES_MONTH, "report_id", "monthly_actual"), path, handle, every)
+    return start(changed, path, publish, every, "update")
 
 
 def current_features(spark: SparkSession, path: str) -> DataFrame:
-    return _table(spark, path).read().drop("recent")
+    return _table(spark, path).read()
 
 
-def _refresh(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Merge each series' lists of observations, keeping the newest report of each of its latest months."""
-    known = F.col("known")
-    distinct = F.filter(known, lambda entry, i: ~entry["yyyy_mm"].eqNullSafe(F.get(known, i - 1)["yyyy_mm"]))
-    return (
-        stored.select(arrivals.columns)
-        .union(arrivals)
-        .groupBy(*SERIES)
-        .agg(F.sort_array(F.flatten(F.collect_list("recent")), asc=False).alias("known"))
-        .select(*SERIES, F.slice(distinct, 1, LOOKBACK).alias("recent"))
-        .withColumn("next_month", F.add_months(F.col("recent")[0]["yyyy_mm"], 1))
-        .withColumns(next_features("recent.actual") | {"is_ready": F.size("recent") == LOOKBACK})
-    )
+def _keep_latest_months(series: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep the newest report of each of a series' latest months. If they change, give their actuals, newest first."""
+    stored = list(zip(*state.get)) if state.exists else []
+    recent = stored
+    for rows in arrivals:
+        arrived = zip(rows["day"].tolist(), rows["report_id"].tolist(), rows["monthly_actual"].tolist())
+        newest = {day: (day, report_id, actual) for day, report_id, actual in sorted([*recent, *arrived])}
+        recent = sorted(newest.values(), reverse=True)[:LOOKBACK]
+    if recent != stored:
+        days, report_ids, actuals = map(list, zip(*recent))
+        state.update((days, report_ids, actuals))
+        yield pd.DataFrame([(*series, days[0], actuals)], columns=[*SERIES, "latest_day", "actuals"])
 
 
 def _table(spark: SparkSession, path: str) -> PartitionedTable:

@@ -91,6 +91,22 @@ def test_features_follow_late_and_restated_reports(spark, awkward_dir, interrupt
     assert_same_rows(features.current_features(spark, path).toArrow().to_pylist(), expected)
 
 
+def test_the_state_store_holds_each_series_and_ignores_outdated_reports(spark, tmp_path):
+    schema = "agency_name string, indicator_name string, yyyy_mm date, report_id long, monthly_actual double"
+    landing, path = str(tmp_path / "landing"), str(tmp_path / "stream")
+    first = [("Bus", name, month(n), 100 + n, float(n)) for name in ("Riders", "Trips") for n in range(14)]
+    outdated = [("Bus", "Riders", month(0), 200, -1.0), ("Bus", "Riders", month(13), 1, -1.0)]
+    restated = ("Bus", "Trips", month(13), 200, 50.0)
+    for rows, changed in ((first, 2), ([*outdated, restated], 1)):
+        small_table(spark, rows, schema).write.mode("append").parquet(landing)
+        query = features.maintain_features(spark.readStream.schema(schema).parquet(landing), path)
+        query.awaitTermination()
+        (state,) = query.lastProgress.stateOperators
+        assert (state.numRowsTotal, state.numRowsUpdated) == (2, changed)
+    published = features.current_features(spark, path).select("indicator_name", "m_act_lag1", "m_act_lag12")
+    assert sorted(published.collect()) == [("Riders", 13.0, 2.0), ("Trips", 50.0, 2.0)]
+
+
 def test_each_pair_of_forecast_and_actual_is_emitted_once(spark, awkward_dir, interrupted_run):
     path = interrupted_run(errors.match_forecast_errors, "kpi_reports", "forecast_points")
     reports = grouped((row for row in read_rows(awkward_dir, "kpi_reports") if is_number(row["monthly_actual"])), *KEY)
