@@ -36,8 +36,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES)
 
 
 def string_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The UTF-8 bytes of all strings end to end, and the offsets between the strings."""
-    wide = strings.cast(pa.large_string())
+    """The bytes of all strings or binaries end to end, and the offsets between them."""
+    wide = strings.cast(pa.large_binary())
     _, offsets, data = wide.buffers()
     offsets = np.frombuffer(offsets, np.int64)[wide.offset : wide.offset + len(wide) + 1]
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]

@@ -53,8 +53,12 @@ class Stored:
         A larger one is joined by shuffle. Being stored, it gets an exchange of its own, which is what
         lets adaptive execution split a hot key of the other side over several tasks.
         """
+        return self.broadcast_if_small(self.table)
+
+    def broadcast_if_small(self, derived: DataFrame) -> DataFrame:
+        """The same for a table that holds no more than this one, such as its rows gathered by key."""
         limit = int(self.table.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
-        return F.broadcast(self.table) if self.rows <= limit else self.table
+        return F.broadcast(derived) if self.rows <= limit else derived
 
 
 def bounded_sample(rows: DataFrame, count: int, size: int, seed: int) -> DataFrame:
