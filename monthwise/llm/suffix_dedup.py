@@ -126,7 +126,7 @@ class SuffixDeduplicator:
         schema = "key long, start long, windows int, bucket long, anchors int"
         runs = materialize(self._rows(texts.withColumns(every_window)).mapInArrow(partial(self._survey, anchor), schema))
         shared = runs.groupBy("bucket").agg(F.sum("anchors").alias("anchors")).where(F.col("anchors") > 1)
-        wanted = runs.join(Stored(shared.select("bucket")).join_side, "bucket", "left_semi")
+        wanted = runs.join(materialize(shared.select("bucket")), "bucket", "left_semi")
         stretches = Stored(_merged(wanted.withColumn("end", F.col("start") + F.col("windows"))))
         return self._rows(texts.join(stretches.join_side, "key"))
 
@@ -169,7 +169,7 @@ class SuffixDeduplicator:
             .applyInArrow(lambda table: self._repeated_parts(table), "bucket long, digest long, low long, high long")
         )
         bounds = (F.col("start") + F.col("low")).alias("start"), (F.col("start") + F.col("high")).alias("end")
-        return pieces.join(Stored(repeated).join_side, ["bucket", "digest"]).select("key", *bounds)
+        return pieces.join(materialize(repeated), ["bucket", "digest"]).select("key", *bounds)
 
     def _repeated_parts(self, pieces: pa.Table) -> pa.Table:
         """The bytes of each piece from its first repeated window to its last. All windows of a piece overlap."""
