@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from monthwise import plans
 from monthwise.schemas import TABLES
-from monthwise.session import build_session
+from monthwise.session import build_session, releasing_intermediates
 from monthwise.sources.csv_files import write_csv
 from monthwise.streaming import errors, features, panel
 
@@ -52,19 +52,24 @@ def main(argv: Sequence[str] | None = None) -> None:
             inspect.signature(job).bind(None, arguments.data, **options)
         except TypeError as error:
             parser.error(f"{arguments.job}: {error}; its options are {list(inspect.signature(job).parameters)[2:]}")
-        result = job(build_session(arguments.master), arguments.data, **options)
-        if not arguments.result:
-            result.show(truncate=40)
-        elif arguments.result.rstrip("/").lower().endswith(".csv"):
-            print(write_csv(result, arguments.result))
-        else:
-            result.write.parquet(arguments.result)
+        spark = build_session(arguments.master)
+        with releasing_intermediates(spark):
+            _deliver(job(spark, arguments.data, **options), arguments.result)
     elif (arguments.name == "errors") != bool(arguments.forecasts):
         parser.error("--forecasts goes with the 'errors' stream, and only with it")
     else:
         _stream(build_session(arguments.master), arguments)
 
 
+def _deliver(result: DataFrame, path: str | None) -> None:
+    if not path:
+        result.show(truncate=40)
+    elif path.rstrip("/").lower().endswith(".csv"):
+        print(write_csv(result, path))
+    else:
+        result.write.parquet(path)
+
+
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     folders = {"kpi_reports": arguments.reports, "forecast_points": arguments.forecasts}
     streams = [

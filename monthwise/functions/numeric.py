@@ -51,6 +51,11 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def double_array(values: Iterable[float]) -> Column:
+    """A constant array. It is passed as one text, since ``lit`` takes a call to the JVM for every element."""
+    return F.split(F.lit(" ".join(repr(float(value)) for value in values)), " ").cast("array<double>")
+
+
 def array_sum(values: ColumnOrName) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
@@ -87,6 +92,11 @@ def grade(value: ColumnOrName, above: Mapping[str, float], otherwise: str) -> Co
     return label
 
 
+def content_digest(*values: ColumnOrName) -> Column:
+    """Aggregate: a text that changes with any of the group's values, but not with the order of its rows."""
+    return F.sum(F.xxhash64(*values).cast("decimal(28, 0)")).cast("string")
+
+
 def varies(value: ColumnOrName) -> Column:
     """Aggregate: whether a group holds two different values.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from monthwise.functions.numeric import is_finite
 from monthwise.operators import splits
-from monthwise.operators.encoding import TOP_INDICATORS, with_one_hot
+from monthwise.operators.encoding import TOP_INDICATORS, MeanEncoding, with_one_hot
 from monthwise.operators.features import HISTORY_FEATURES, align_features, fill_features, fit_fill_values
 from monthwise.operators.joins import lookup
 from monthwise.operators.ordering import top_values, with_positions
@@ -20,16 +20,16 @@ from monthwise.session import materialize
 from monthwise.sources.storage import require_version
 
 EXAMPLE_COLUMNS = ["position", *SERIES_MONTH, "actual"]
-# An iterative fit makes thousands of short passes, so a partition must hold enough rows to be worth a task.
-_ROWS_PER_TASK = 25_000
+AGENCY_MEAN = MeanEncoding("agency_name", "actual", "agency_mean")
+AGENCY, INDICATOR = "agency_code", "indicator_code"
 
 
 @dataclass(frozen=True)
 class FeatureSet:
     """A model's inputs in training order, and all that is needed to derive them again when scoring.
 
-    With ``indicators``, agency and indicator are categorical inputs too. ``agencies`` is a table of
-    ``agency_count`` names, each with an ``agency_code`` of its own. Unlisted names have code 0.
+    With ``indicators``, the indicator is a categorical input, and ``agencies`` is a table that gives each
+    agency's mean label or, if there is an ``agency_count``, a code of its own. Unlisted names have code 0.
     """
 
     numeric: Sequence[str]
@@ -43,7 +43,7 @@ class FeatureSet:
         """Each categorical feature with its number of codes."""
         if self.indicators is None:
             return {}
-        return {"agency_code": self.agency_count + 1, "indicator_code": len(self.indicators) + 1}
+        return ({AGENCY: self.agency_count + 1} if self.agency_count else {}) | {INDICATOR: len(self.indicators) + 1}
 
     @property
     def names(self) -> list[str]:
@@ -53,8 +53,8 @@ class FeatureSet:
         """Fill and encode the features; up to the share ``max_missing`` may be absent and count as 0."""
         if self.indicators is not None:
             place = F.array_position(F.lit(list(self.indicators)).cast("array<string>"), F.col("indicator_name"))
-            codes = {"agency_code": F.col("agency_code"), "indicator_code": place}
-            df = lookup(df.drop(*codes), self.agencies, ["agency_name"], "left").withColumns(
+            codes = {name: place if name == INDICATOR else F.col(name) for name in self.categories}
+            df = lookup(df.drop(*codes, AGENCY_MEAN.name), self.agencies, ["agency_name"], "left").withColumns(
                 {name: F.coalesce(code, F.lit(0)).cast("int") for name, code in codes.items()}
             )
         return fill_features(align_features(df, self.names, max_missing), self.fill_values)
@@ -88,11 +88,17 @@ class Examples:
         history_only: bool = False,
         test_share: float = splits.TEST_SHARE,
         test_start: datetime.date | None = None,
+        spare_validation: bool = False,
+        agency_effects: bool = False,
     ) -> "Examples":
         """Order and split a table of features with an ``actual``, by share or from ``test_start`` on.
 
-        Unless ``history_only``, targets, agency and indicator join the lags and the calendar. Fill
-        values and the indicator list come from the training rows alone.
+        Unless ``history_only``, targets, agency and indicator join the lags and the calendar. Fill values,
+        the indicator list and the agencies' means come from the training rows alone; with
+        ``spare_validation``, not from their last sixth either, which early stopping validates on.
+
+        ``agency_effects`` gives linear models a weight per agency in place of its mean label. Such a
+        model grows with the agencies and is held by the submitting process, so it suits thousands at most.
         """
         numeric = HISTORY_FEATURES if history_only else [*HISTORY_FEATURES, *(c for c in TARGETS if c in table.columns)]
         order = [*splits.TIME_ORDER, *(["row_id"] if "row_id" in table.columns else [])]
@@ -104,13 +110,24 @@ class Examples:
             n_train = rows.where(F.col("yyyy_mm") < test_start).count()
         if history_only:
             return cls(rows, FeatureSet(numeric), count, n_train)
-        training = rows.where(F.col("position") <= n_train)
-        fill_values = fit_fill_values(training, [name for name in numeric if name in TARGETS])
-        indicators = top_values(training, "indicator_name", TOP_INDICATORS)
-        names = training.select("agency_name").distinct()
-        agencies, agency_count = with_positions(names, ["agency_name"], "agency_code")
-        features = FeatureSet(numeric, fill_values, indicators, agency_count, materialize(agencies))
-        return cls(materialize(features.prepare(rows)), features, count, n_train)
+        is_fitted = F.col("position") <= (splits.fitted_rows(n_train) if spare_validation else n_train)
+        fitted = rows.where(is_fitted)
+        fill_values = fit_fill_values(fitted, [name for name in numeric if name in TARGETS])
+        indicators = top_values(fitted, "indicator_name", TOP_INDICATORS)
+        if agency_effects:
+            agencies, agency_count = with_positions(fitted.select("agency_name").distinct(), ["agency_name"], AGENCY)
+            features = FeatureSet(numeric, fill_values, indicators, agency_count, materialize(agencies))
+            return cls(materialize(features.prepare(rows)), features, count, n_train)
+
+        mean, totals = AGENCY_MEAN.name, AGENCY_MEAN.fit(fitted)
+        means = materialize(AGENCY_MEAN.final_means(totals))
+        fill_values[mean] = means.agg(F.max("overall_mean")).first()[0] or 0.0
+        features = FeatureSet([*numeric, mean], fill_values, indicators, agencies=means.drop("overall_mean"))
+        so_far = AGENCY_MEAN.encode_history(rows, totals).select(*rows.columns, F.col(mean).alias("_so_far"))
+        # The first month has no earlier one. Any fill value but a constant would tell it of later labels.
+        known = F.when(is_fitted, F.coalesce("_so_far", F.lit(0.0))).otherwise(F.col(mean))
+        prepared = features.prepare(so_far).withColumn(mean, known).drop("_so_far")
+        return cls(materialize(prepared), features, count, n_train)
 
     @property
     def training(self) -> DataFrame:
@@ -159,8 +176,3 @@ def assemble(df: DataFrame, values: Sequence[Column], categories: Mapping[str, i
     assembled = assembler.transform(inputs)
     # A description of every slot would grow with the agencies and travel with every task.
     return assembled.withMetadata("_features", {"ml_attr": {"num_attrs": len(named) + sum(categories.values())}})
-
-
-def for_iteration(rows: DataFrame, count: int) -> DataFrame:
-    """Partition and order training rows by their content, so that seeded fits agree on any cluster."""
-    return rows.repartition(1 + count // _ROWS_PER_TASK, *EXAMPLE_COLUMNS).sortWithinPartitions(*EXAMPLE_COLUMNS)

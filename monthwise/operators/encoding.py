@@ -1,15 +1,15 @@
-"""One-hot encoding with a vocabulary that is fitted once and kept for later scoring."""
+"""Encoding text columns, as one-hot vectors or by their mean label, with tables that are kept for later scoring."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml.feature import OneHotEncoder
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthwise.operators.joins import lookup
 from monthwise.operators.ordering import value_counts, with_positions
-from monthwise.session import small_table
+from monthwise.session import materialize, small_table
 
 TOP_INDICATORS = 25
 _OTHER = "OTHER"
@@ -58,6 +58,53 @@ class OneHot:
         return with_one_hot(encoded, {position: size}).withColumnRenamed(f"{position}_one_hot", f"{self.name}_one_hot")
 
 
+@dataclass(frozen=True)
+class MeanEncoding:
+    """Encodes ``source`` as the one feature ``name``: the mean ``label`` of the rows that share its value.
+
+    A model is thus equally wide for any number of values. Rows that a model learns from see only
+    strictly earlier months, so no row's label reaches its own feature. Null counts as a value of its own.
+    """
+
+    source: str
+    label: str
+    name: str
+
+    def fit(self, labelled: DataFrame) -> DataFrame:
+        """The labels' number and sum per value and month. The calendar bounds a value's rows from here on."""
+        totals = F.count(self.label).alias("examples"), F.sum(F.col(self.label).cast("double")).alias("label_sum")
+        return materialize(labelled.groupBy(self.source, "yyyy_mm").agg(*totals))
+
+    def encode_history(self, labelled: DataFrame, totals: DataFrame) -> DataFrame:
+        """Add the value's number of ``earlier_examples`` and their mean.
+
+        Without any, the mean is that of all values in earlier months, and null in the first month.
+        """
+
+        def earlier(df: DataFrame, *keys: str) -> DataFrame:
+            before = Window.partitionBy(*keys).orderBy("yyyy_mm").rowsBetween(Window.unboundedPreceding, -1)
+            count = F.coalesce(F.sum("examples").over(before), F.lit(0))
+            mean = F.try_divide(F.sum("label_sum").over(before), count)
+            return df.select(*keys, "yyyy_mm", count.alias("earlier_examples"), mean.alias(self.name))
+
+        per_month = totals.groupBy("yyyy_mm").agg(*(F.sum(name).alias(name) for name in ("examples", "label_sum")))
+        overall = earlier(per_month).select("yyyy_mm", F.col(self.name).alias("_overall"))
+        means = earlier(totals, self.source).join(F.broadcast(overall), "yyyy_mm")
+        filled = means.withColumn(self.name, F.coalesce(self.name, "_overall")).drop("_overall")
+        return lookup(labelled, filled, [self.source, "yyyy_mm"], "left")
+
+    def final_means(self, totals: DataFrame) -> DataFrame:
+        """Each value's mean over all months, beside the ``overall_mean`` of all values."""
+        mean = F.try_divide(F.sum("label_sum"), F.sum("examples"))
+        means = totals.groupBy(self.source).agg(mean.alias(self.name))
+        return means.withColumn("overall_mean", totals.agg(mean).scalar())
+
+    def encode(self, df: DataFrame, means: DataFrame) -> DataFrame:
+        """Add the final mean to later rows. A value that was never seen takes the overall mean."""
+        known = lookup(df, means.select(self.source, self.name), [self.source], "left")
+        return known.withColumn(self.name, F.coalesce(self.name, means.agg(F.max("overall_mean")).scalar()))
+
+
 def with_one_hot(df: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
     """Add the sparse vector ``<column>_one_hot`` for each column of codes below the given size."""
     for name, size in sizes.items():

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from monthwise.functions.numeric import clip, deviation, finite, is_finite, percent
 from monthwise.functions.rules import target_gap
 from monthwise.operators.cleaning import trim_indicator_names
+from monthwise.operators.guards import judge_stability
 from monthwise.operators.history import observed
 from monthwise.operators.joins import lookup
 from monthwise.operators.ordering import latest_per_group, with_row_numbers
@@ -83,6 +84,26 @@ def history_with_forecast(reports: DataFrame, points: DataFrame) -> DataFrame:
     )
 
 
+def consensus(points: DataFrame, history: DataFrame) -> DataFrame:
+    """Per series and month, the mean of every model's newest stable prediction, their range and their outermost bounds.
+
+    A forecast with one unstable step is left out as a whole, so an older one of the same model takes its place.
+    """
+    stable = judge_stability(points, history).where(~F.col("is_unstable")).select(*FORECAST)
+    newest = F.max(F.struct("origin_month", "point_id", "prediction", *BAND)).alias("member")
+    members = lookup(points, stable, FORECAST, "left_semi").groupBy(*SERIES_MONTH, "model_name").agg(newest)
+    prediction = F.col("member.prediction")
+    combined = members.groupBy(*SERIES_MONTH).agg(
+        F.count("*").alias("models"),
+        F.avg(prediction).alias("consensus"),
+        (F.max(prediction) - F.min(prediction)).alias("disagreement"),
+        F.min(finite("member.lower_bound")).alias("lowest_bound"),
+        F.max(finite("member.upper_bound")).alias("highest_bound"),
+    )
+    known = combined.join(history.select(*SERIES_MONTH, "actual"), SERIES_MONTH, "left")
+    return known.withColumn("residual", F.col("actual") - F.col("consensus"))
+
+
 def compare_agencies(reports: DataFrame, points: DataFrame, min_agencies: int = 2) -> DataFrame:
     """For indicators that several agencies report: each one's average, latest value and next forecast."""
     last = F.max(F.struct("yyyy_mm", "report_id", "monthly_actual"))

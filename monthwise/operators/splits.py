@@ -3,7 +3,7 @@
 import datetime
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -24,7 +24,10 @@ TIME_ORDER = ["yyyy_mm", *SERIES]
 
 @dataclass(frozen=True)
 class Fold:
-    """Tests the positions ``test_start`` to ``test_end`` and trains on the others up to ``train_end``."""
+    """Tests the positions ``test_start`` to ``test_end`` and trains on the others up to ``train_end``.
+
+    Number 0 marks a final fit, whose model is wanted. Of the other folds only the predictions are.
+    """
 
     fold_no: int
     train_end: int
@@ -37,12 +40,30 @@ class Fold:
     def trains(self, position: int) -> bool:
         return position <= self.train_end and not self.tests(position)
 
+    def is_test(self) -> Column:
+        return F.col("position").between(self.test_start, self.test_end)
+
+    def is_train(self) -> Column:
+        return (F.col("position") <= self.train_end) & ~self.is_test()
+
+    @property
+    def is_final(self) -> bool:
+        return self.fold_no == 0
+
+    def as_final(self) -> "Fold":
+        return replace(self, fold_no=0)
+
 
 def training_rows(rows: int, test_share: float = TEST_SHARE) -> int:
     """How many of the rows train, rounded down without floating-point error."""
     return math.floor(rows * (1 - Fraction(str(test_share))))
 
 
+def fitted_rows(n_train: int) -> int:
+    """How many training rows are left to fit on when their last sixth, rounded down, decides when to stop."""
+    return n_train - n_train // 6
+
+
 def holdout_fold(n_train: int, rows: int) -> Fold:
     """Fold 0: all training rows against the rest."""
     return Fold(0, n_train, n_train + 1, rows)

@@ -1,13 +1,14 @@
-"""How often, and by whom, targets are left unset."""
+"""How often, and by whom, targets are left unset or missed."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.functions.numeric import deviation, percent
-from monthwise.functions.rules import target_unset, unit_label
-from monthwise.operators.joins import with_totals
+from monthwise.functions.numeric import deviation, finite, nonzero, percent
+from monthwise.functions.rules import target_gap, target_unset, unit_label
+from monthwise.operators.joins import lookup, with_totals
 from monthwise.operators.quantiles import exact_quantiles
 from monthwise.operators.shapes import WHISKER_REACH
+from monthwise.schemas import SERIES
 from monthwise.session import materialize
 
 UNEVEN_DEVIATION_PCT = 5
@@ -72,3 +73,25 @@ def classify_unset_rates(states: DataFrame) -> DataFrame:
         (~points.between(q1 - reach, q3 + reach)).alias("is_extreme"),
     )
     return with_totals(placed, overall)
+
+
+def scorecard(history: DataFrame) -> DataFrame:
+    """Per series and year: how many months had a target and met it, by how much, and the longest run of misses.
+
+    ``history`` carries ``monthly_target`` and ``desired_change``. A month without an actual or a target ends a run.
+    """
+    gap = target_gap("actual", nonzero(finite("monthly_target")), "desired_change")
+    # With one bit per calendar month, the runs of misses are the runs of ones.
+    missed = F.bit_or(F.when(gap < 0, F.call_function("shiftleft", F.lit(1), F.month("yyyy_mm"))).otherwise(0))
+    years = materialize(
+        history.groupBy(*SERIES, F.year("yyyy_mm").alias("year")).agg(
+            F.count("*").alias("months"),
+            F.count(gap).alias("targeted"),
+            F.count_if(gap >= 0).alias("met"),
+            percent(F.count_if(gap >= 0), F.count(gap)).alias("met_pct"),
+            F.avg(gap).alias("mean_gap"),
+            F.length(F.array_max(F.split(F.bin(missed), "0"))).alias("longest_miss_run"),
+        )
+    )
+    share = percent(F.sum("met"), F.sum("targeted")).alias("agency_met_pct")
+    return lookup(years, years.groupBy("agency_name", "year").agg(share), ["agency_name", "year"])

@@ -51,6 +51,13 @@ def classify_forecast_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return outlook.classify_trend(points)
 
 
+def consensus_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combine the models' newest stable forecasts into one planning figure per series and month."""
+    reports = spark.read.schema(KPI_REPORTS).parquet(f"{data_dir}/kpi_reports.parquet")
+    points = spark.read.schema(FORECAST_POINTS).parquet(f"{data_dir}/forecast_points.parquet")
+    return outlook.consensus(points, history(reports))
+
+
 def forecast_target_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each prediction with its month's target; a positive gap is better than target."""
     reports = spark.read.schema(KPI_REPORTS).parquet(f"{data_dir}/kpi_reports.parquet")

@@ -180,6 +180,12 @@ def scale_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return shapes.scale_census(reports)
 
 
+def target_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every series' actuals against its targets year by year, to find targets missed month after month."""
+    reports = spark.read.schema(KPI_REPORTS).parquet(f"{data_dir}/kpi_reports.parquet")
+    return targets.scorecard(history(reports, ["monthly_target", "desired_change"]))
+
+
 def zero_target_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per unit how often targets are left at zero."""
     reports = spark.read.schema(KPI_REPORTS).parquet(f"{data_dir}/kpi_reports.parquet")

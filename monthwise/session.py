@@ -1,10 +1,13 @@
 """Session set-up, the shared working folder and durable intermediate results."""
 
+import contextvars
 import re
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -21,6 +24,8 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Boosting checkpoints its rows in every round, and needs only the latest.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs run many short, similar queries in one session, so compiled code is worth keeping and sharing.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -28,6 +33,9 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scratch: contextvars.ContextVar[str | None] = contextvars.ContextVar("scratch", default=None)
+_fit_slots: dict[int, threading.Semaphore] = {}
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults. Without ``master``, spark-submit decides where it runs."""
@@ -56,12 +64,33 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """An unused path in the shared folder for something that is not needed once the run's results are written."""
+    return f"{_scratch.get()}/{name}-{uuid.uuid4().hex}" if _scratch.get() else run_folder(spark, f"intermediate/{name}")
+
+
+@contextmanager
+def releasing_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Give the block's intermediate tables a new folder of their own, and remove that folder when it ends.
+
+    Write results out within the block: a DataFrame that it built may not be readable afterwards.
+    """
+    folder = run_folder(spark, "intermediate/run")
+    outer = _scratch.set(folder)
+    try:
+        yield
+    finally:
+        _scratch.reset(outer)
+        location = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a table in the shared folder, which outlives any executor.
 
     Unlike a checkpoint, Parquet lets later steps prune columns and tells the planner its true size.
     """
-    path = run_folder(df.sparkSession, "intermediate/table")
+    path = scratch_folder(df.sparkSession, "table")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -79,8 +108,14 @@ def task_count(spark: SparkSession) -> int:
 
 
 def parallel_fits(spark: SparkSession) -> int:
-    """How many MLlib fits of one validation run side by side. Each holds its model in the submitting process."""
-    return int(spark.conf.get(PARALLEL_FITS_SETTING, "5"))
+    """How many MLlib fits run side by side. Each holds its model in the submitting process."""
+    return int(spark.conf.get(PARALLEL_FITS_SETTING, "8"))
+
+
+def fit_slot(spark: SparkSession) -> threading.Semaphore:
+    """The one queue in which all MLlib fits wait, however the jobs, learners and folds that ask for them nest."""
+    limit = parallel_fits(spark)
+    return _fit_slots.setdefault(limit, threading.Semaphore(limit))
 
 
 def concurrently(spark: SparkSession, action: Callable, items: Iterable, threads: int = 4) -> list:
@@ -90,7 +125,10 @@ def concurrently(spark: SparkSession, action: Callable, items: Iterable, threads
     """
     shared_folder(spark)
     with ThreadPoolExecutor(threads) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [
+            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         try:
             return [future.result() for future in futures]
         finally:

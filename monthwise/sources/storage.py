@@ -21,6 +21,12 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a small folder, such as a saved model's, to a path that is not in use."""
+    helper = spark._jvm.org.apache.hadoop.fs.FileUtil
+    helper.copy(*_locate(spark, source), *_locate(spark, target), False, False, spark._jsc.hadoopConfiguration())
+
+
 def as_uri(spark: SparkSession, path: str) -> str:
     """A path with its file system spelled out and special characters escaped, for readers other than Spark."""
     file_system, location = _locate(spark, path)

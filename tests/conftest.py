@@ -1,8 +1,9 @@
 import pytest
+from pyspark.ml.wrapper import JavaEstimator
 
 from monthwise.session import build_session
 from tests import samples
-from tests.support import HOT_GROUPS, configured, sample_folder, write_tables
+from tests.support import HOT_GROUPS, FitLog, configured, sample_folder, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -25,6 +26,18 @@ def hot_groups(spark):
         yield
 
 
+@pytest.fixture
+def fit_log(monkeypatch):
+    log, fit = FitLog(), JavaEstimator._fit
+
+    def logged(estimator, rows):
+        with log.running():
+            return fit(estimator, rows)
+
+    monkeypatch.setattr(JavaEstimator, "_fit", logged)
+    return log
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return sample_folder("sf0.001")

@@ -4,6 +4,7 @@ import contextlib
 import datetime
 import math
 import os
+import threading
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
@@ -21,6 +22,30 @@ RECEIVED = datetime.datetime(2018, 1, 1, tzinfo=datetime.UTC)
 HOT_GROUPS = {GROUP_LIMIT_SETTING: "15", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
+class FitLog:
+    """Counts MLlib fits and the most that ran at once. From ``limit`` fits on, each further one is interrupted."""
+
+    def __init__(self):
+        self.count, self.most_at_once, self.limit = 0, 0, math.inf
+        self._at_once, self._lock = 0, threading.Lock()
+
+    @contextlib.contextmanager
+    def running(self):
+        with self._lock:
+            if self.count >= self.limit:
+                raise InterruptedError
+            self.count, self._at_once = self.count + 1, self._at_once + 1
+            self.most_at_once = max(self.most_at_once, self._at_once)
+        try:
+            yield
+        finally:
+            with self._lock:
+                self._at_once -= 1
+
+    def restart(self) -> None:
+        self.count, self.limit = 0, math.inf
+
+
 def sample_folder(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)

@@ -9,17 +9,19 @@ from pyspark.sql import functions as F
 from monthwise import session
 from monthwise.operators import ordering
 from monthwise.operators.joins import lookup
-from monthwise.plans import archive, evaluation, exploration, forecasting, preparation, scoring, splitting
+from monthwise.plans import archive, evaluation, exploration, forecasting, global_models, preparation, scoring, splitting
 from tests.support import configured, physical_plan
 
 ROW_LEVEL_JOBS = [
     archive.clip_forecasts,
     archive.compare_agencies,
+    archive.consensus_forecasts,
     archive.guard_unstable_forecasts,
     archive.history_with_forecast,
     evaluation.champion_models,
     exploration.agency_coverage,
     exploration.measure_density,
+    exploration.target_scorecard,
     forecasting.linear_trend_backtest,
     forecasting.recursive_linear_forecast,
     preparation.regularize_monthly,
@@ -93,6 +95,24 @@ def test_intermediate_results_go_to_the_shared_folder(spark, tmp_path):
             assert all(str(tmp_path) in file for file in session.materialize(spark.range(3)).inputFiles())
 
 
+def test_a_released_run_leaves_only_its_outputs(spark, small_dir, tmp_path):
+    def folders():
+        return {path.relative_to(tmp_path).parts[0] for path in tmp_path.rglob("*.parquet")}
+
+    with configured(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with configured(spark, {session.CHECKPOINT_SETTING: str(tmp_path)}):
+            with session.releasing_intermediates(spark):
+                global_models.encode_agency_history(spark, small_dir, f"{tmp_path}/means").write.parquet(f"{tmp_path}/result")
+                session.concurrently(spark, session.materialize, [spark.range(1)])
+                assert folders() == {"intermediate", "means", "result"}
+            assert folders() == {"means", "result"}
+
+            of_another_run = session.materialize(spark.range(3))
+            with session.releasing_intermediates(spark):
+                session.materialize(spark.range(1))
+            assert of_another_run.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
