@@ -1,6 +1,5 @@
 """Session set-up, the shared working folder and durable intermediate results."""
 
-import contextvars
 import re
 import tempfile
 import threading
@@ -33,7 +32,8 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_scratch: contextvars.ContextVar[str | None] = contextvars.ContextVar("scratch", default=None)
+# A local property of Spark's, so that it holds for one thread and for those that it starts with ``concurrently``.
+_SCRATCH = "monthwise.scratch"
 _fit_slots: dict[int, threading.Semaphore] = {}
 
 
@@ -66,7 +66,8 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """An unused path in the shared folder for something that is not needed once the run's results are written."""
-    return f"{_scratch.get()}/{name}-{uuid.uuid4().hex}" if _scratch.get() else run_folder(spark, f"intermediate/{name}")
+    folder = spark.sparkContext.getLocalProperty(_SCRATCH) or f"{shared_folder(spark)}/intermediate"
+    return f"{folder}/{name}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -75,12 +76,12 @@ def releasing_intermediates(spark: SparkSession) -> Iterator[None]:
 
     Write results out within the block: a DataFrame that it built may not be readable afterwards.
     """
-    folder = run_folder(spark, "intermediate/run")
-    outer = _scratch.set(folder)
+    folder, outer = run_folder(spark, "intermediate/run"), spark.sparkContext.getLocalProperty(_SCRATCH)
+    spark.sparkContext.setLocalProperty(_SCRATCH, folder)
     try:
         yield
     finally:
-        _scratch.reset(outer)
+        spark.sparkContext.setLocalProperty(_SCRATCH, outer)
         location = spark._jvm.org.apache.hadoop.fs.Path(folder)
         location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
 
@@ -125,10 +126,7 @@ def concurrently(spark: SparkSession, action: Callable, items: Iterable, threads
     """
     shared_folder(spark)
     with ThreadPoolExecutor(threads) as pool:
-        futures = [
-            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(action), item)
-            for item in items
-        ]
+        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         try:
             return [future.result() for future in futures]
         finally:
