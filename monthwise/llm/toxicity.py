@@ -8,6 +8,7 @@ step, feature and window. Both directions advance together: where an array has a
 its second entry belongs to the direction that reads backwards.
 """
 
+import itertools
 import math
 import string
 from collections import Counter
@@ -33,10 +34,11 @@ from monthwise.llm.batches import (
 from monthwise.llm.frames import bounded_sample, text_of, use_small_batches
 from monthwise.session import materialize, small_table
 
-_EMBEDDING_SIZE, _EMBEDDED_WORDS, _TRIGRAM_BITS, _EVIDENCE_SIZE = 3, 2000, 12, 2
-_WINDOWS_AT_ONCE = 256
-# Before its counts are seen, one word in a few hundred is taken to be this many times likelier in toxic texts.
-_MARKER_LIFT, _MARKER_LOG_ODDS = 30.0, -6.0
+_GRAM_SIZES, _GRAM_BITS = (3, 5), 17
+# A word that fewer training texts hold is known by its characters alone.
+_FEWEST_TEXTS = 3
+_WINDOWS_AT_ONCE, _WORDS_AT_ONCE = 256, 2048
+_INITIAL_SPREAD = 0.05
 # Quotation marks, dashes and other punctuation beyond ASCII that clings to words.
 _CLINGING = "«»‹›“”„‘’‚¡¿…–—·"
 
@@ -64,16 +66,22 @@ class Training:
 
     It learns from a sample of the labelled documents, chosen by hash: per label at most
     ``max_documents`` distinct whole texts of together at most ``max_bytes`` bytes.
+
+    So that it learns from characters too, every batch hides the embeddings of the share
+    ``word_dropout`` of its words, and misspells the share ``spelling_noise``.
     """
 
     window: int = 128
     overlap: int = 32
-    units: int = 6
+    embedding: int = 16
+    units: int = 12
     max_documents: int = 5000
     max_bytes: int = 16_000_000
-    steps: int = 80
+    steps: int = 250
     batch_documents: int = 48
-    learning_rate: float = 0.06
+    learning_rate: float = 0.03
+    word_dropout: float = 0.3
+    spelling_noise: float = 0.4
     seed: int = 42
 
     def __post_init__(self):
@@ -83,23 +91,23 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A word enters the network as its embedding, the mean embedding of its character trigrams, and its evidence.
+    """A word enters the network as its own embedding beside the pooled embeddings of its character n-grams.
 
-    The evidence comes from ``counts``: how many clean and toxic training texts hold each word of the
-    ``vocabulary``. Row 0 stands for unknown words. ``log_odds`` restores the true share of toxic texts.
+    ``vocabulary`` gives a word's row, and row 0 stands for all others. ``log_odds`` restores the true
+    share of toxic texts.
     """
 
     settings: Training
     vocabulary: dict[str, int]
-    counts: np.ndarray
     weights: Weights
     log_odds: float
 
     def score(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """One row per input row: its id and a ``score`` from 0 to 1, which depends on the text alone.
 
-        A null or empty text, or one without letters and digits, scores 0. Texts are read whole, a
-        bounded number of windows at a time. Ids may be null or repeated.
+        A null or empty text, or one without letters and digits, scores 0. Very long texts are read
+        whole, a bounded number of windows at a time. Ids may be null or repeated, other columns are
+        not looked at, and an empty table gives an empty result.
         """
         return docs.select(id_col, self._score_column(docs, text_col).alias("score"))
 
@@ -108,7 +116,7 @@ class ToxicityModel:
         return docs.where(self._score_column(docs, text_col) < threshold)
 
     def score_texts(self, texts: pa.Array) -> np.ndarray:
-        windows = _Windows(self, texts)
+        windows = _Windows(self, _words(texts))
         scores = np.zeros(len(texts))
         np.maximum.at(scores, windows.texts, sigmoid(windows.logits().astype(float) + self.log_odds))
         return scores
@@ -163,13 +171,11 @@ def train_toxicity(
 def fit_texts(texts: pa.Array, labels: np.ndarray, settings: Training, log_odds: float) -> ToxicityModel:
     """Minimise the cross-entropy on batches that hold both labels equally often."""
     random = np.random.default_rng(settings.seed)
-    vocabulary, counts, has_words = _count_words(texts, labels)
-    weights = initial_weights(2 * _EMBEDDING_SIZE + _EVIDENCE_SIZE, settings.units, random)
-    rates = dict.fromkeys(weights, settings.learning_rate)
-    for name, rows in (("words", _EMBEDDED_WORDS), ("trigrams", 1 << _TRIGRAM_BITS)):
-        # Embeddings learn slowly, since they have weights enough to memorise the sample.
-        weights[name], rates[name] = np.zeros((rows, _EMBEDDING_SIZE), np.float32), settings.learning_rate / 100
-    model = ToxicityModel(settings, vocabulary, counts, weights, log_odds)
+    vocabulary, has_words = _vocabulary(texts)
+    weights = initial_weights(2 * settings.embedding, settings.units, random)
+    for name, rows in (("words", len(vocabulary) + 1), ("grams", 1 << _GRAM_BITS)):
+        weights[name] = _INITIAL_SPREAD * random.standard_normal((rows, settings.embedding), np.float32)
+    model = ToxicityModel(settings, vocabulary, weights, log_odds)
     pools = [np.flatnonzero(has_words & (labels == label)) for label in (0, 1)]
     if not all(map(len, pools)):
         weights["output"][:] = 0
@@ -177,8 +183,10 @@ def fit_texts(texts: pa.Array, labels: np.ndarray, settings: Training, log_odds:
     optimiser = Adam(weights)
     for step in range(settings.steps):
         batch = np.concatenate([random.choice(pool, settings.batch_documents // 2) for pool in pools])
-        gradients = _Windows(model, texts.take(batch), labels[batch]).gradients()
-        optimiser.step(gradients, {name: rate * min(1, 2 - 2 * step / settings.steps) for name, rate in rates.items()})
+        words = _misspelt(_rotated(_words(texts.take(batch)), random), settings.spelling_noise, random)
+        is_hidden = random.random(len(words.vocabulary)) < settings.word_dropout
+        rate = settings.learning_rate * min(1, 2 - 2 * step / settings.steps)
+        optimiser.step(*_Windows(model, words, is_hidden).gradients(labels[batch]), rate)
     return model
 
 
@@ -262,20 +270,28 @@ class ForwardPass:
 
 
 class Adam:
-    """Updates weights in place (Kingma and Ba, 2015)."""
+    """Updates weights in place (Kingma and Ba, 2015), and of an embedding table only the ``rows`` in use.
+
+    Plain Adam would move the rows of words that got next to no attention as far as any other, and so learn
+    the sample's rare words by heart. Here no row's gradients count as smaller than its table's usual ones,
+    and tables decay (Loshchilov and Hutter, 2019), so a row keeps only what many batches agree on.
+    """
 
     def __init__(self, weights: Weights):
-        self._weights, self._steps = weights, 0
+        self._weights, self._steps, self._usual = weights, 0, dict.fromkeys(weights, 0.0)
         self._moments = {name: np.zeros((2, *values.shape), values.dtype) for name, values in weights.items()}
 
-    def step(self, gradients: Weights, rates: dict[str, float]) -> None:
+    def step(self, gradients: Weights, rows: dict[str, np.ndarray], rate: float) -> None:
         self._steps += 1
         for name, gradient in gradients.items():
-            mean, square = self._moments[name]
-            mean += 0.1 * (gradient - mean)
-            square += 0.02 * (gradient * gradient - square)
-            spread = np.sqrt(square / (1 - 0.98**self._steps)) + 1e-7
-            self._weights[name] -= rates[name] * mean / (1 - 0.9**self._steps) / spread
+            own, (means, squares), squared = rows.get(name, ...), self._moments[name], gradient * gradient
+            means[own] = mean = 0.9 * means[own] + 0.1 * gradient
+            squares[own] = square = 0.98 * squares[own] + 0.02 * squared
+            if name in rows:
+                self._usual[name] += 0.02 * (3 * float(squared.mean()) - self._usual[name])
+                self._weights[name] *= 1 - rate / 2
+            spread = np.sqrt((square + self._usual[name]) / (1 - 0.98**self._steps)) + 1e-9
+            self._weights[name][own] -= rate / (1 - 0.9**self._steps) * mean / spread
 
 
 def _both_ways(forwards: np.ndarray, backwards: np.ndarray) -> np.ndarray:
@@ -283,29 +299,23 @@ def _both_ways(forwards: np.ndarray, backwards: np.ndarray) -> np.ndarray:
 
 
 class _Windows:
-    """The windows of some texts and their inputs. With ``labels``, a text is left out of its words' evidence."""
+    """The windows of some texts and their inputs. Hidden words are read as if they were not in the vocabulary."""
 
-    def __init__(self, model: ToxicityModel, texts: pa.Array, labels: np.ndarray | None = None):
-        self._weights, self._width, self._labels = model.weights, model.settings.window, labels
-        words = _words(texts)
+    def __init__(self, model: ToxicityModel, words: Words, is_hidden: np.ndarray | bool = False):
+        self._weights, self._width, self._words = model.weights, model.settings.window, words
         lengths, stride = np.diff(words.offsets), self._width - model.settings.overlap
         last = np.maximum(lengths - self._width, 0)
         per_text = np.where(lengths > 0, -(-last // stride) + 1, 0)
-        self.texts, self._codes = np.repeat(np.arange(len(lengths)), per_text), words.codes
+        self.texts = np.repeat(np.arange(len(lengths)), per_text)
         self._starts = words.offsets[self.texts] + np.minimum(ranges(0 * last, per_text) * stride, last[self.texts])
         self._lengths = lengths[self.texts]
 
-        rows = np.array([model.vocabulary.get(word, 0) for word in as_objects(words.vocabulary)], np.int64)
-        self._word_rows = np.where(rows < _EMBEDDED_WORDS, rows, 0)
-        self._trigrams, self._trigram_counts = _trigrams(words.vocabulary)
-        trigram_vectors = self._weights["trigrams"].take(self._trigrams, axis=0)
-        spelling = np.add.reduceat(trigram_vectors, offsets_of(self._trigram_counts)[:-1])
-        embedded = self._weights["words"][self._word_rows], spelling / self._trigram_counts[:, None]
-        toxic_share = (model.counts[:, 1].sum() + 1) / (model.counts.sum() + 2)
-        left_out = [(0, 0)] if labels is None else [(1, 0), (0, 1)]
-        tables = [np.hstack([*embedded, _evidence(model.counts[rows] - own, toxic_share)]) for own in left_out]
-        self._table = np.vstack(tables, dtype=np.float32, casting="same_kind")
-        self._table_starts = np.zeros_like(self.texts) if labels is None else labels[self.texts] * len(rows)
+        known = map(model.vocabulary.get, as_objects(words.vocabulary), itertools.repeat(0))
+        self._word_rows = np.where(is_hidden, 0, np.fromiter(known, np.int64, len(words.vocabulary)))
+        self._table = np.tile(self._weights["words"].take(self._word_rows, axis=0), 2)
+        for first in range(0, len(self._table), _WORDS_AT_ONCE):
+            spelling = _spelling_vectors(self._weights["grams"], words.vocabulary.slice(first, _WORDS_AT_ONCE))
+            self._table[first : first + _WORDS_AT_ONCE, model.settings.embedding :] = spelling
 
     def logits(self) -> np.ndarray:
         logits = np.empty(len(self.texts), np.float32)
@@ -314,25 +324,50 @@ class _Windows:
                 logits[some] = ForwardPass(self._weights, *self._inputs(some)[1:]).logits
         return logits
 
-    def gradients(self) -> Weights:
-        """Of the mean cross-entropy between each text's label and its worst window."""
+    def gradients(self, labels: np.ndarray) -> tuple[Weights, dict[str, np.ndarray]]:
+        """Of the mean cross-entropy between each text's label and its worst window, with the tables' rows in use."""
         by_score = np.lexsort([self.logits(), self.texts])
         codes, inputs, mask = self._inputs(by_score[np.cumsum(np.bincount(self.texts)) - 1])
         network = ForwardPass(self._weights, inputs, mask, for_training=True)
-        errors = (sigmoid(network.logits) - self._labels) / len(self._labels)
-        gradients, of_inputs = network.gradients(errors.astype(np.float32))
-        of_words = _sum_by(codes.ravel(), of_inputs.mT.reshape(codes.size, -1), len(self._word_rows))
-        of_spelling = of_words[:, _EMBEDDING_SIZE : 2 * _EMBEDDING_SIZE] / self._trigram_counts[:, None]
-        return gradients | {
-            "words": _sum_by(self._word_rows, of_words[:, :_EMBEDDING_SIZE], _EMBEDDED_WORDS),
-            "trigrams": _sum_by(self._trigrams, of_spelling.repeat(self._trigram_counts, axis=0), 1 << _TRIGRAM_BITS),
-        }
+        gradients, of_inputs = network.gradients(((sigmoid(network.logits) - labels) / len(labels)).astype(np.float32))
+        used, of_table = _sum_by(codes[mask > 0], of_inputs.mT[mask > 0])
+        of_words, of_spellings = np.hsplit(of_table, 2)
+        grams, counts = _character_grams(self._words.vocabulary.take(used))
+        of_places = (of_spellings / np.sqrt(counts, dtype=np.float32)[:, None]).repeat(counts, axis=0)
+        rows = {}
+        rows["words"], gradients["words"] = _sum_by(self._word_rows[used], of_words)
+        rows["grams"], gradients["grams"] = _sum_by(grams.ravel(), np.tile(of_places, (len(grams), 1)))
+        return gradients, rows
 
     def _inputs(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         steps = np.arange(min(self._width, self._lengths[windows].max()))[:, None]
-        codes = self._codes.take(self._starts[windows] + steps, mode="clip")
-        mask = (steps < self._lengths[windows]).astype(np.float32)
-        return codes, self._table.take(codes + self._table_starts[windows], axis=0).mT, mask
+        codes = self._words.codes.take(self._starts[windows] + steps, mode="clip")
+        return codes, self._table.take(codes, axis=0).mT, (steps < self._lengths[windows]).astype(np.float32)
+
+
+def _character_grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The embedding rows of the words' n-grams, by size and place, and how many places each word has.
+
+    A word is marked as ``<word>>>``. N-grams start at the first mark and at every character but the last.
+    """
+    longest = max(_GRAM_SIZES)
+    start, end, nothing = (pa.scalar(mark, words.type) for mark in ("<", ">" * longest, ""))
+    marked = str(string_bytes(pc.binary_join_element_wise(start, words, end, nothing))[0], "utf-8")
+    codes, lengths = np.frombuffer(marked.encode("utf-32-le"), np.uint32), pc.utf8_length(words).to_numpy()
+    counts = np.maximum(lengths, 1)
+    places, hashes, grams = ranges(offsets_of(lengths + 1 + longest)[:-1], counts), np.uint32(0), []
+    for size in range(1, longest + 1):
+        hashes = ((hashes ^ hashes >> 15) + codes.take(places + (size - 1))) * np.uint32(0x9E3779B1)
+        if size in _GRAM_SIZES:
+            grams.append(hashes >> 32 - _GRAM_BITS)
+    return np.array(grams), counts
+
+
+def _spelling_vectors(table: np.ndarray, words: pa.Array) -> np.ndarray:
+    """The sum of each word's n-gram embeddings, over the root of its length."""
+    grams, counts = _character_grams(words)
+    sums = np.add.reduceat(table.take(grams, axis=0).sum(axis=0), offsets_of(counts)[:-1])
+    return sums / np.sqrt(counts, dtype=np.float32)[:, None]
 
 
 def _sample_keys(labelled: DataFrame, count: int, settings: Training) -> Iterator[int]:
@@ -353,37 +388,39 @@ def _words(texts: pa.Array) -> Words:
     return Words(folded.dictionary, folded.indices.to_numpy()[words.codes], words.offsets)
 
 
-def _count_words(texts: pa.Array, labels: np.ndarray) -> tuple[dict[str, int], np.ndarray, np.ndarray]:
-    """The words of two or more texts, commonest first, their texts per label, and which texts have words."""
-    holders, has_words = (Counter(), Counter()), []
-    for batch in text_slices([pa.record_batch({"text": texts, "label": labels})]):
+def _vocabulary(texts: pa.Array) -> tuple[dict[str, int], np.ndarray]:
+    """A row for every word that enough texts hold, and which texts have words."""
+    holders, has_words = Counter(), []
+    for batch in text_slices([pa.record_batch({"text": texts})]):
         words = _words(batch["text"])
         spelled = words.vocabulary.to_numpy(zero_copy_only=False)
-        for label, codes in zip(batch["label"].to_pylist(), np.split(words.codes, words.offsets[1:-1])):
-            holders[label].update(set(spelled[codes].tolist()))
+        for codes in np.split(words.codes, words.offsets[1:-1]):
+            holders.update(set(spelled[codes].tolist()))
             has_words.append(len(codes) > 0)
-    known = sorted((-count, word) for word, count in (holders[0] + holders[1]).items() if count > 1)
-    counts = np.array([(0, 0), *((holders[0][word], holders[1][word]) for _, word in known)], np.int32)
-    return {word: row for row, (_, word) in enumerate(known, 1)}, counts, np.array(has_words, bool)
+    known = sorted(word for word, count in holders.items() if count >= _FEWEST_TEXTS)
+    return {word: row for row, word in enumerate(known, 1)}, np.array(has_words, bool)
 
 
-def _evidence(counts: np.ndarray, toxic_share: float) -> np.ndarray:
-    """From counts of clean and toxic texts: how surely a word marks toxic ones, and that times its log ratio."""
-    clean, toxic = np.where(counts.sum(axis=1, keepdims=True) > 1, counts, 0).clip(min=0).T
-    log_factor = toxic * math.log(_MARKER_LIFT) - (clean + toxic) * math.log(1 + toxic_share * (_MARKER_LIFT - 1))
-    is_marker = sigmoid(log_factor + _MARKER_LOG_ODDS)
-    log_ratio = np.log((toxic / toxic_share + 1) / (clean / (1 - toxic_share) + 1))
-    return np.column_stack([4 * is_marker, is_marker * log_ratio])
+def _rotated(words: Words, random: np.random.Generator) -> Words:
+    """Start every text at a random word, so that its windows change and a word's place tells nothing."""
+    texts = np.split(words.codes, words.offsets[1:-1])
+    return words._replace(codes=np.concatenate([np.roll(codes, random.integers(len(codes))) for codes in texts]))
 
 
-def _trigrams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed UTF-8 trigrams of all words, padded at both ends, and how many each word has."""
-    start, end, nothing = (pa.scalar(mark, words.type) for mark in ("<", ">>", ""))
-    data, offsets = string_bytes(pc.binary_join_element_wise(start, words, end, nothing))
-    data, counts = data.astype(np.uint32), np.diff(offsets) - 2
-    hashes = (data[:-2] << 16 | data[1:-1] << 8 | data[2:]) * np.uint32(0x9E3779B1) >> 32 - _TRIGRAM_BITS
-    return hashes[ranges(offsets[:-1], counts)], counts
+def _misspelt(words: Words, share: float, random: np.random.Generator) -> Words:
+    """Drop, double, replace or add one character in a share of the distinct words."""
+    spelled = as_objects(words.vocabulary)
+    chosen, alphabet = np.flatnonzero(random.random(len(spelled)) < share).tolist(), "".join(spelled) or " "
+    for number, (where, which, how) in zip(chosen, random.integers(1 << 30, size=(len(chosen), 3)).tolist()):
+        word, other = spelled[number], alphabet[which % len(alphabet)]
+        place = where % max(len(word), 1)
+        char = word[place : place + 1]
+        spelled[number] = word[:place] + ("", 2 * char, other, char + other)[how % 4] + word[place + 1 :]
+    return words._replace(vocabulary=pa.array(spelled, words.vocabulary.type))
 
 
-def _sum_by(groups: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
-    return np.column_stack([np.bincount(groups, column, count) for column in rows.T]).astype(np.float32)
+def _sum_by(groups: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct groups, and the sum of each one's rows."""
+    order = np.argsort(groups)
+    firsts = np.flatnonzero(np.diff(groups[order], prepend=-1))
+    return groups[order[firsts]], np.add.reduceat(rows.take(order, axis=0), firsts)

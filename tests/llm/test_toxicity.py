@@ -1,13 +1,20 @@
 """The recurrent network: its gradients, its held-out accuracy and its windows."""
 
+import re
+import zlib
+from collections import Counter
+from dataclasses import replace
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from monthwise.llm import toxicity
 from monthwise.llm.toxicity import ForwardPass, Training, initial_weights, toxicity_scores, train_toxicity
 from tests.llm.support import CLASHING, documents, prose, table
 from tests.support import read_rows, sample_folder
 
-SMALL = Training(window=16, overlap=4, steps=40, batch_documents=16)
+SMALL = Training(window=16, overlap=4, batch_documents=16)
 # Words made up for the test, to stand for insults.
 INSULTS = ["blorgish", "snarfle", "grumpus"]
 
@@ -27,6 +34,62 @@ def model(spark):
     return train_toxicity(documents(spark, rows * 2), labels(spark, known * 2), SMALL)
 
 
+@pytest.fixture(scope="module")
+def sample(spark):
+    """The job's rows on the sample corpus, the model that it trained, and the held-out clean and toxic texts by id."""
+    folder, models = sample_folder("sf0.1"), []
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(toxicity, "train_toxicity", lambda *inputs: models.append(train_toxicity(*inputs)) or models[0])
+        rows = toxicity_scores(spark, folder).collect()
+    texts = {row["doc_id"]: row["text"] for row in read_rows(folder, "documents")}
+    assert sorted(row.doc_id for row in rows) == sorted(texts)
+    tested = [row for row in read_rows(folder, "labels") if zlib.crc32(str(row["doc_id"]).encode()) % 5 == 0]
+    sides = [{row["doc_id"]: texts[row["doc_id"]] for row in tested if row["toxic"] == label} for label in (0, 1)]
+    return rows, models[0], *sides
+
+
+def flagged_share(model, texts):
+    return np.mean(model.score_texts(pa.array(texts)) >= 0.5)
+
+
+def plain_input(model, word):
+    rows, marked = [], f"<{word}>>>>>"
+    for gram in (marked[place : place + size] for place in range(len(word)) for size in (3, 5)):
+        mixed = 0
+        for char in gram:
+            mixed = ((mixed ^ mixed >> 15) + ord(char)) * 0x9E3779B1 % 2**32
+        rows.append(mixed >> 15)
+    spelling = model.weights["grams"][rows].sum(axis=0) / len(word) ** 0.5
+    return np.append(model.weights["words"][model.vocabulary.get(word, 0)], spelling)
+
+
+def plain_states(weights, direction, inputs):
+    state = np.zeros(weights["recurrent"].shape[-1])
+    for vector in inputs:
+        seen = np.split(weights["input"][direction] @ vector + weights["bias"][direction, :, 0], 3)
+        recalled = np.split(weights["recurrent"][direction] @ state, 3)
+        update, reset = (1 / (1 + np.exp(-seen[gate] - recalled[gate])) for gate in (0, 1))
+        yield (state := update * state + (1 - update) * np.tanh(seen[2] + reset * recalled[2]))
+
+
+def plain_score(model, words):
+    """One window after the other, and in each one word after the other."""
+    weights, width, logits = model.weights, model.settings.window, []
+    last = max(len(words) - width, 0)
+    for start in [*range(0, last, width - model.settings.overlap), last]:
+        inputs = [plain_input(model, word) for word in words[start : start + width]]
+        states = np.hstack([[*plain_states(weights, 0, inputs)], [*plain_states(weights, 1, inputs[::-1])][::-1]])
+        pooled = np.average(states, axis=0, weights=np.exp(states @ weights["attention"]))
+        logits.append(pooled @ weights["output"] + weights["output_bias"][0])
+    return 1 / (1 + np.exp(-max(logits) - model.log_odds))
+
+
+def test_scores_equal_those_of_a_plain_loop_over_the_windows(spark, model):
+    texts = [f"{text(700 + n, n, n % 3)} {text(800 + n, n % 7)}".strip() for n in range(1, 60)]
+    scores = [row.score for row in model.score(documents(spark, enumerate(texts))).orderBy("doc_id").collect()]
+    assert scores == pytest.approx([plain_score(model, each.split()) for each in texts], rel=1e-3)
+
+
 def test_gradients_match_finite_differences():
     rng = np.random.default_rng(0)
     weights = {name: rng.normal(0, 0.5, values.shape) for name, values in initial_weights(3, 2, rng).items()}
@@ -41,14 +104,31 @@ def test_gradients_match_finite_differences():
             assert change / 1e-7 == pytest.approx(gradient[place], abs=1e-5)
 
 
-def test_held_out_documents_are_told_apart(spark):
-    folder = sample_folder("sf0.1")
-    rows, known = toxicity_scores(spark, folder).collect(), read_rows(folder, "labels")
+def test_held_out_documents_are_told_apart(sample):
+    rows, _, clean, toxic = sample
     held_out = {row.doc_id: row.predicted for row in rows if row.held_out}
-    tested = [row for row in known if row["doc_id"] in held_out]
-    clean, toxic = ([held_out[row["doc_id"]] for row in tested if row["toxic"] == label] for label in (0, 1))
-    assert np.mean(toxic) > 0.85 and np.mean(clean) < 0.02
-    assert len(rows) == len(read_rows(folder, "documents")) and all(0 <= row.score <= 1 for row in rows)
+    assert np.mean([held_out[doc_id] for doc_id in toxic]) > 0.85
+    assert np.mean([held_out[doc_id] for doc_id in clean]) < 0.02
+    assert all(0 <= row.score <= 1 for row in rows)
+
+
+@pytest.mark.parametrize("respell", [lambda word: word + "s", lambda word: word[:3] + word[2:]])
+def test_most_toxic_texts_are_caught_in_other_spellings(sample, respell):
+    _, trained, clean, toxic = sample
+    # Spellings made up for the test, of every word that is rare in clean texts.
+    uses = Counter(re.findall(r"\w+", " ".join(clean.values()).lower()))
+    texts = [re.sub(r"\w+", lambda m: m[0] if uses[m[0]] > 3 else respell(m[0]), t.lower()) for t in toxic.values()]
+    assert flagged_share(trained, texts) > 0.6
+
+
+def test_the_embeddings_carry_the_score(sample):
+    _, trained, clean, toxic = sample
+
+    def lead_without(*tables):
+        blind = replace(trained, weights=trained.weights | {name: 0 * trained.weights[name] for name in tables})
+        return flagged_share(blind, toxic.values()) - flagged_share(blind, clean.values())
+
+    assert lead_without("words") > 0.6 and lead_without("words", "grams") < 0.05
 
 
 def test_every_window_of_a_long_text_is_scored(spark, model):
@@ -74,8 +154,7 @@ def test_without_toxic_examples_nothing_is_toxic(spark, known):
     assert train_toxicity(docs, labels(spark, known), SMALL).drop_toxic(docs).count() == 2
 
 
-def test_the_training_sample_is_bounded(spark):
-    docs = documents(spark, [(i, f"common {text(i, 5)}") for i in range(100)])
-    bounded = Training(steps=1, max_documents=7)
-    model = train_toxicity(docs, labels(spark, [(i, i % 2) for i in range(100)]), bounded)
-    assert model.counts[model.vocabulary["common"]].tolist() == [7, 7]
+def test_the_training_sample_is_bounded(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "fit_texts", lambda texts, known, *_: (len(texts), known.sum()))
+    docs = documents(spark, [(i, text(i, 5)) for i in range(100)])
+    assert train_toxicity(docs, labels(spark, [(i, i % 2) for i in range(100)]), Training(max_documents=7)) == (14, 7)
