@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from monthwise.llm import files
 from monthwise.llm.batches import offsets_of, ranges, string_bytes, text_slices
 from monthwise.llm.frames import Stored, row_key, text_of, unused_name, use_small_batches
-from monthwise.session import materialize, run_folder
+from monthwise.session import materialize, scratch_folder
 from monthwise.sources import storage
 
 _SPACE = ord(" ")
@@ -60,29 +60,30 @@ class Decontaminator:
 
     Texts are compared in lower case, with every run of characters other than letters and digits as
     one space. A passage is any part of an item, wherever it starts, of ``passage_chars`` characters
-    or more; the default is about 13 words. A shorter item is one passage; one under ``min_chars``
-    proves nothing and is left out, like null and empty ones. Null and empty documents are clean, as is
-    everything when the benchmark is empty. Ids may be null or repeated, and other columns are not looked at.
+    or more; the default is about 13 words. A shorter item is one passage, however short, so leave
+    items like "yes" out of the benchmark. Only those without a letter or digit match nothing.
+
+    Null and empty documents are clean, as is everything when the benchmark is empty, and an empty table
+    gives an empty result. Very long texts are searched whole, a bounded number of shared q-grams at a
+    time. Ids may be null or repeated, and other columns are not looked at.
 
     The documents are searched in one scan, without a shuffle, however large the benchmark is. Its
-    items lie whole in the shared folder in shards of about ``index_chars`` characters. A task gathers
-    ``block_bytes`` of documents and searches them with one shard's index after the other. These two
-    sizes bound what a task holds and never change the result.
+    items are indexed once, in shards of about ``index_chars`` characters that tasks map from the shared
+    folder. A task folds ``block_bytes`` of documents and searches them with one shard after the other.
+    These two sizes bound what a task holds and never change the result. Storage that cannot be mapped
+    is read for every block if there are several shards, so choose larger blocks there.
     """
 
     edit_share: float = 0.1
     q: int = 8
     passage_chars: int = 75
-    min_chars: int = 32
     id_col: str = "doc_id"
     text_col: str = "text"
     index_chars: int = 2_000_000
-    block_bytes: int = 16 << 20
+    block_bytes: int = 2 << 20
 
     def __post_init__(self):
-        if self.min_chars > self.passage_chars:
-            raise ValueError("min_chars must not exceed passage_chars.")
-        lengths = np.arange(self.min_chars, 2 * self.passage_chars)
+        lengths = np.arange(self.passage_chars, 2 * self.passage_chars)
         if self.q < 1 or self.edit_share < 0 or self.required_grams(lengths, self.q).min() < 1:
             raise ValueError("A match must share a q-gram at every passage length: lower q or the edit share.")
 
@@ -92,6 +93,11 @@ class Decontaminator:
     def required_grams(self, lengths: np.ndarray, q: int) -> np.ndarray:
         return lengths + 1 - q * (self.edit_budget(lengths) + 1)
 
+    def gram_sizes(self, lengths: np.ndarray) -> np.ndarray:
+        """The q by which items are indexed: lower where the edits to a short one could spoil all its q-grams."""
+        longest = lengths // (self.edit_budget(lengths) + 1)
+        return np.where(lengths < self.passage_chars, np.minimum(longest, self.q), self.q)
+
     def deciding_lengths(self) -> np.ndarray:
         """If a passage of any length matches, so does a part of it that has one of these lengths.
 
@@ -141,22 +147,22 @@ class Decontaminator:
         return materialize(rows.mapInArrow(search, ", ".join(f"{name} long" for name in _LEAK)))
 
     def _write_shards(self, benchmark: DataFrame) -> list[str]:
-        """Deal the distinct items into Arrow files in the shared folder. Only the files' names come back."""
+        """Index the distinct items into Arrow files in the shared folder. Only the files' names come back."""
         spark = benchmark.sparkSession
-        folder = storage.as_uri(spark, run_folder(spark, "intermediate/items"))
+        folder = storage.as_uri(spark, scratch_folder(spark, "items"))
 
         def write(shard: pa.Table) -> pa.Table:
-            uri = f"{folder}/{files.attempt_name()}.arrow"
-            with files.create(uri) as file, pa.ipc.new_file(file, shard.schema) as writer:
-                writer.write(shard)
+            uri, index = f"{folder}/{files.attempt_name()}.arrow", _ItemIndex.arrays(shard, self)
+            with files.create(uri) as file, pa.ipc.new_file(file, index.schema) as writer:
+                writer.write(index)
             return pa.table({"uri": [uri]})
 
         items = benchmark.select(F.col("item_id").cast("long"), text_of("text").alias("text"))
-        folded = materialize(items.mapInArrow(self._fold_items, "item_id long, text string").distinct())
-        chars = folded.agg(F.sum(F.length("text"))).first()[0] or 0
-        shards = max(1, math.ceil(chars / self.index_chars))
-        dealt = folded.withColumn("shard", F.pmod(F.xxhash64("item_id", "text"), shards))
-        return [row.uri for row in dealt.groupBy("shard").applyInArrow(write, "uri string").collect()]
+        folded = materialize(items.mapInArrow(self._fold_items, "item_id long, text string, q long").distinct())
+        chars = dict(folded.groupBy("q").agg(F.sum(F.length("text"))).collect())
+        shards = F.lit([math.ceil(chars.get(q, 1) / self.index_chars) for q in range(self.q + 1)])
+        dealt = folded.withColumn("shard", F.pmod(F.xxhash64("item_id", "text"), shards[F.col("q")]))
+        return [row.uri for row in dealt.groupBy("q", "shard").applyInArrow(write, "uri string").collect()]
 
     def _fold_items(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _folding_table()
@@ -166,24 +172,24 @@ class Decontaminator:
                 folded.codes[start:end].tobytes().decode("utf-32-le").strip(" ")
                 for start, end in itertools.pairwise(folded.offsets)
             ]
-            items = pa.record_batch({"item_id": batch["item_id"], "text": pa.array(texts, pa.string())})
-            yield items.filter(pc.greater_equal(pc.utf8_length(items["text"]), self.min_chars))
+            sizes = self.gram_sizes(np.fromiter(map(len, texts), np.int64))
+            items = pa.record_batch({"item_id": batch["item_id"], "text": pa.array(texts, pa.string()), "q": sizes})
+            yield items.filter(sizes > 0)
 
     def _search(self, shards: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _folding_table()
 
         @functools.lru_cache(maxsize=1)
-        def indexed(uri: str) -> tuple[list[int | None], _ItemIndex]:
+        def mapped(uri: str) -> _ItemIndex:
             with files.open_mapped(uri) as file:
-                shard = pa.ipc.open_file(file).read_all()
-                return shard["item_id"].to_pylist(), _ItemIndex(_fold(shard["text"].combine_chunks(), table), self)
+                return _ItemIndex(pa.ipc.open_file(file).get_batch(0), self)
 
         for block in _blocks(text_slices(batches), self.block_bytes):
-            matches = defaultdict(list)
-            for item_ids, index in map(indexed, shards):
-                for number, batch in enumerate(block):
-                    for row, item, *match in index.matches(_fold(batch["text"], table)).tolist():
-                        matches[number, row, item_ids[item]].append(match)
+            matches, folded = defaultdict(list), [_fold(batch["text"], table) for batch in block]
+            for index in map(mapped, shards):
+                for number, texts in enumerate(folded):
+                    for row, item, *match in index.matches(texts).tolist():
+                        matches[number, row, index.item_ids[item].as_py()].append(match)
             leaks = [
                 (block[number]["id"][row].as_py(), block[number]["row_key"][row].as_py(), item_id, *stretch)
                 for (number, row, item_id), own in matches.items()
@@ -196,27 +202,45 @@ class Decontaminator:
 class _ItemIndex:
     """Where each q-gram occurs in the items. Grams that share a hash slot only add harmless hits."""
 
-    def __init__(self, items: _Folded, settings: Decontaminator):
-        self._items, self._settings, self._q = items, settings, settings.q
-        self._lengths, sizes = settings.deciding_lengths(), np.diff(items.offsets)
-        self._shortest, self._longest = np.minimum(sizes, settings.passage_chars), int(self._lengths[-1])
-        self._required = settings.required_grams(np.minimum(sizes[:, None], self._lengths), self._q).min(axis=1)
+    def __init__(self, arrays: pa.RecordBatch, settings: Decontaminator):
+        """Takes what ``arrays`` gave, and copies none of it."""
+        self.item_ids, self._settings, self._q = arrays["item_ids"].values, settings, arrays["q"][0].as_py()
+        self._codes, self._offsets, self._item_at, self._shortest, self._required, self._firsts, self._postings = (
+            arrays[name].values.to_numpy()
+            for name in ("codes", "offsets", "item_at", "shortest", "required", "firsts", "postings")
+        )
+        self._occupied, self._lengths = arrays["occupied"].values.to_numpy().view(bool), settings.deciding_lengths()
+        self._longest = int(self._lengths[-1])
         self._budgets = settings.edit_budget(np.arange(self._longest + 1))
         # A band is two neighbouring bins of diagonals, so k + 1 diagonals in a row always lie in one.
         self._bin_bits = int(self._budgets[-1]).bit_length()
         self._width = 2 << self._bin_bits
         self._reach = ((self._longest >> self._bin_bits) + 5) << self._bin_bits
-        self._item_at = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-
-        grams = sizes - self._q + 1
-        self._slot_bits = min(int(grams.sum()).bit_length() + 4, 23)
-        places = ranges(items.offsets[:-1], grams)
-        slots = self._slots(items.codes)[places]
-        self._counts = np.bincount(slots, minlength=1 << self._slot_bits).astype(np.int32)
-        self._occupied, self._firsts = self._counts > 0, offsets_of(self._counts).astype(np.int32)
-        # A posting has the gram's place in its lower bits. Adding a position in the text above them gives the diagonal.
-        in_item = places - items.offsets[self._item_at[places]]
-        self._postings = (places - (in_item << _PLACE_BITS))[np.argsort(slots)]
+
+    @staticmethod
+    def arrays(shard: pa.Table, settings: Decontaminator) -> pa.RecordBatch:
+        """The index of items with one ``q``, as a single row of flat arrays."""
+        items, q = _fold(shard["text"].combine_chunks(), _folding_table()), shard["q"][0].as_py()
+        sizes = np.diff(items.offsets)
+        item_at = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        places = ranges(items.offsets[:-1], sizes - q + 1)
+        slot_count = 1 << min(len(places).bit_length() + 4, 23)
+        slots = _slots(items.codes, q, slot_count)[places]
+        counts, in_item = np.bincount(slots, minlength=slot_count), places - items.offsets[item_at[places]]
+        flat = {
+            "item_ids": shard["item_id"].combine_chunks(),
+            "codes": items.codes,
+            "offsets": items.offsets,
+            "item_at": item_at,
+            "shortest": np.minimum(sizes, settings.passage_chars),
+            "required": settings.required_grams(np.minimum(sizes[:, None], settings.deciding_lengths()), q).min(axis=1),
+            "occupied": (counts > 0).view(np.uint8),
+            "firsts": offsets_of(counts).astype(np.int32),
+            # A posting has the gram's place in its lower bits. Adding a text position above them gives the diagonal.
+            "postings": (places - (in_item << _PLACE_BITS))[np.argsort(slots)],
+        }
+        lists = {name: pa.LargeListArray.from_arrays([0, len(values)], values) for name, values in flat.items()}
+        return pa.record_batch({"q": [q], **lists})
 
     def matches(self, texts: _Folded) -> np.ndarray:
         """Rows of text number, item number, start, end and edits."""
@@ -232,20 +256,14 @@ class _ItemIndex:
                 found.extend(self._search_runs(texts, text[own], in_items[own], in_texts[own], sizes[own]))
         return np.concatenate(found)
 
-    def _slots(self, codes: np.ndarray) -> np.ndarray:
-        rolling = np.zeros(max(len(codes) - self._q + 1, 0), np.uint32)
-        for place in range(self._q):
-            rolling += codes[place : place + len(rolling)]
-            rolling *= np.uint32(0x9E3779B1)
-        return rolling >> np.uint32(32 - self._slot_bits)
-
     def _hits(self, texts: _Folded, gaps: np.ndarray) -> Iterator[np.ndarray]:
         """The shared q-grams, sorted by bin and by place in the items, in pieces that overlap by a passage."""
-        slots = self._slots(texts.codes)
+        slots = _slots(texts.codes, self._q, len(self._occupied))
         places = np.flatnonzero(self._occupied.take(slots))
         slots = slots[places]
         places += np.repeat(gaps[:-1], np.diff(np.searchsorted(places, texts.offsets)))
-        counts, firsts = self._counts[slots], self._firsts[slots]
+        firsts = self._firsts[slots]
+        counts = self._firsts[slots + 1] - firsts
         cuts = np.flatnonzero(np.diff(np.cumsum(counts) // _HITS_AT_ONCE)) + 1
         for start, end in itertools.pairwise([0, *cuts, len(places)]):
             own = slice(start, end + self._reach)
@@ -270,7 +288,7 @@ class _ItemIndex:
         item = self._item_at[place]
         is_first = np.ones(len(anchors), bool)
         is_first[1:] = (np.diff(anchors) > span) | (np.diff(item) != 0)
-        item_start, item_end = self._items.offsets[item[is_first]], self._items.offsets[item[is_first] + 1]
+        item_start, item_end = self._offsets[item[is_first]], self._offsets[item[is_first] + 1]
         start = np.maximum(place[is_first] - span, item_start)
         end = np.minimum(place[np.roll(is_first, -1)] + self._longest, item_end)
         return start, diagonal[is_first] + start - item_start, end - start
@@ -282,7 +300,7 @@ class _ItemIndex:
         # The runs lie end to end. The band of wanted[i] is seen[i : i + width], with zeros outside the text.
         padded, item = sizes + self._width, self._item_at[in_items]
         first, last = texts.offsets[text], texts.offsets[text + 1] - 1
-        wanted = self._items.codes.take(ranges(in_items, padded), mode="clip")
+        wanted = self._codes.take(ranges(in_items, padded), mode="clip")
         places, run_starts = ranges(in_texts, padded), offsets_of(padded)[:-1]
         seen = texts.codes.take(places, mode="clip")
         seen[(places < np.repeat(first, padded)) | (places > np.repeat(last, padded))] = 0
@@ -345,6 +363,15 @@ class _ItemIndex:
         return matched, starts + shift, starts + final.argmin(axis=0) + lengths[matched] - 1, edits
 
 
+def _slots(codes: np.ndarray, q: int, count: int) -> np.ndarray:
+    """For the q-gram at every place, its slot among ``count``, a power of two."""
+    rolling = np.zeros(max(len(codes) - q + 1, 0), np.uint32)
+    for place in range(q):
+        rolling += codes[place : place + len(rolling)]
+        rolling *= np.uint32(0x9E3779B1)
+    return rolling >> np.uint32(33 - count.bit_length())
+
+
 def _has_gram_in_band(wanted: np.ndarray, seen: np.ndarray, q: int, width: int) -> np.ndarray:
     """Whether the q-gram at each place of ``wanted`` starts in ``seen`` less than ``width`` places further on."""
     found = np.zeros(len(wanted), bool)

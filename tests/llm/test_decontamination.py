@@ -1,6 +1,7 @@
 """The q-gram filter and the banded alignment against full edit-distance tables."""
 
 import functools
+import itertools
 import random
 import re
 
@@ -66,7 +67,7 @@ def fewest_edits(item, text):
 
 def leaked_items(text):
     items = {item_id: folded(item).strip() for item_id, item in BENCHMARK}
-    found = {item_id: fewest_edits(item, folded(text)) for item_id, item in items.items() if len(item) >= 32}
+    found = {item_id: fewest_edits(item, folded(text)) for item_id, item in items.items() if item}
     return {item_id: edits for item_id, edits in found.items() if edits is not None}
 
 
@@ -143,6 +144,20 @@ def test_a_long_quote_counts_although_its_shorter_parts_have_too_many_edits(spar
     assert reported_edits(spark, texts) == [10, 14, None]
 
 
+def test_items_of_any_length_are_found_within_their_edit_budget(spark):
+    rng = random.Random(2)
+    items = ["What is the capital?", "Ж", "Жy", "Жyz", *(" ".join(prose(200 + n, 20))[:n] for n in range(4, 42))]
+    quotes = [corrupted(item, edits, rng) for item in items for edits in range(len(item) // 8 + 1)]
+    texts = [in_prose(quote, seed) for seed, quote in enumerate(quotes)]
+    benchmark = small_table(spark, enumerate(items), "item_id long, text string")
+    leaks = Decontaminator().leaks(documents(spark, enumerate(texts)), benchmark)
+    pairs = itertools.product(enumerate(texts), enumerate(items))
+    compared = [(doc, n, fewest_edits(folded(item).strip(), folded(text))) for (doc, text), (n, item) in pairs]
+    expected = [row for row in compared if row[2] is not None]
+    assert sorted(leaks.groupBy("doc_id", "item_id").min("edits").collect()) == expected
+    assert {number for _, number, edits in expected if not edits} == set(range(len(items)))
+
+
 def test_clean_rows_stay_with_all_their_columns(result, expected):
     clean = [(*row, *CLASHING) for row, found in zip(ROWS, expected) if not found]
     assert in_any_order(result("kept")) == in_any_order(clean)
