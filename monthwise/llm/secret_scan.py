@@ -9,27 +9,74 @@ from dataclasses import dataclass
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.classification import NaiveBayes, RandomForestClassifier
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.llm.batches import as_objects, text_slices
 from monthwise.llm.frames import bounded_sample, text_of, use_small_batches
+from monthwise.llm.secret_examples import made_up_examples
 from monthwise.session import materialize, small_table
 from monthwise.sources import storage
 
 CONTEXT_CHARS = 48
-_NEIGHBOURS = 4
+_NEIGHBOURS, _WORD_SLOTS = 4, 4096
+_CONTEXTS = ("_name", "_neighbours", "_path")
 _SHORTEST_WORD, _LONGEST_WORD = 3, 12
-# Whatever is assigned to a name, and any long run of the characters that keys are written in.
+# A URL's password, whatever is assigned to a name, and any long run of the characters that keys are written in.
 _CANDIDATE = re.compile(
-    r"""[=:][ \t]{0,3}["']?(?!//)(?P<assigned>[^\s"',;=:][^\s"',;]{7,})"""
+    r"""://[^\s:@/]++:(?P<login>[^\s@/]++)@"""
+    r"""|[=:][ \t]*+["']?(?!//)(?P<assigned>[^\s"',;=:]++(?:={1,2}(?![^\s"',;]))?)"""
     r"""|(?<![A-Za-z0-9+/_-])(?P<bare>[A-Za-z0-9+/_-]{16,}+(?:={1,2}(?!\S))?)"""
 )
+# A long word or number, which the corpus may hold without anyone having labelled it.
+_PLAIN = "^([A-Z]?[a-z]+|[A-Z]+|[0-9-]+)$"
+_HOST_CHARS = 400
 _CLASSES = "aA0_"
 _FINDING = "id long, path string, start long, end long, value string, before string, after string"
+_EXAMPLE = (
+    "doc_id long, kind string, is_secret boolean, path string, text string,"
+    " line_start int, value_start int, value_end int, line_end int"
+)
+
+
+def secret_findings(spark: SparkSession, data_dir: str, labelled_path: str | None = None) -> DataFrame:
+    """Train the forest and scan every document for secrets, with its source as the path.
+
+    ``labelled_path`` names a Parquet table of your own labelled findings, which join the starter ones.
+    """
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+    findings = starter_findings(documents, "source")
+    if labelled_path:
+        findings = findings.unionByName(spark.read.parquet(labelled_path), allowMissingColumns=True)
+    return SecretScanner.train(findings, common_words(documents)).scan(documents, "source")
+
+
+def starter_findings(
+    docs: DataFrame, path_col: str | None = None, lines: int = 8000, hosts: int = 2000, seed: int = 42
+) -> DataFrame:
+    """Labelled candidates, each with its ``kind``, from so many made-up ``lines`` set amid the corpus' own prose.
+
+    The prose is a stretch each of at most ``hosts`` documents, chosen by hash. Its long words and numbers count
+    as harmless, and its other candidates stay unlabelled. An empty corpus gives the lines alone.
+    """
+    text, path = text_of("text"), text_of(path_col) if path_col else F.lit("")
+    place = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - _HOST_CHARS, F.lit(1))).cast("int") + 1
+    stretches = docs.select("doc_id", path.alias("path"), F.substring(text, place, _HOST_CHARS).alias("text"))
+    prose = [row[1:] for row in bounded_sample(stretches, docs.count(), hosts, seed).collect()]
+    numbered = ((number, *example) for number, example in enumerate(made_up_examples(prose, lines, seed)))
+    examples = materialize(small_table(docs.sparkSession, numbered, _EXAMPLE))
+
+    def touches(part: str) -> Column:
+        return (F.col("start") < F.col(f"{part}_end")) & (F.col("end") > F.col(f"{part}_start"))
+
+    label = F.when(touches("value"), F.col("is_secret")).when(touches("line") | F.col("value").rlike(_PLAIN), False)
+    kind = F.when(touches("line"), F.col("kind")).otherwise("corpus").alias("kind")
+    candidates = find_candidates(examples, "path")
+    placed = candidates.join(examples.drop("path", "text"), "doc_id")
+    return materialize(placed.select(*candidates.columns, kind, label.alias("is_secret")))
 
 
 def common_words(docs: DataFrame, count: int = 30_000, text_col: str = "text") -> list[str]:
@@ -61,7 +108,8 @@ def find_candidates(
 ) -> DataFrame:
     """One row per candidate: ``doc_id``, ``path``, ``start``, ``end``, ``value`` and the text ``before`` and ``after``.
 
-    Places count code points, the end exclusive. Null and empty texts have no candidates, a null path
+    Places count code points, the end exclusive. An assigned value counts however short it is. Null and empty
+    texts have no candidates, nor has an empty table, and very long texts are searched whole. A null path
     is empty, and repeated rows give repeated candidates. Other columns are not looked at. Label these
     rows with ``is_secret`` to train a scanner.
     """
@@ -85,7 +133,11 @@ def find_candidates(
 
 @dataclass(frozen=True)
 class SecretScanner:
-    """A forest over a candidate's length, character transitions, dictionary coverage, path and neighbouring words."""
+    """A forest over a candidate's length, character transitions, dictionary coverage, path and neighbouring words.
+
+    Words reach the forest as the odds of a secret that naive Bayes gives them, once each for the assigned
+    name, the neighbours and the path. One split thus covers all telling names, however many there are.
+    """
 
     forest: PipelineModel
     dictionary: frozenset[str]
@@ -97,13 +149,13 @@ class SecretScanner:
         dictionary: Collection[str],
         max_findings: int = 10_000,
         trees: int = 40,
-        depth: int = 8,
+        depth: int = 10,
         seed: int = 42,
     ) -> "SecretScanner":
         """Learn from findings with ``value``, ``before``, ``after``, ``path`` and a boolean ``is_secret``.
 
         At most ``max_findings`` distinct ones per label are used, chosen by hash. Unlabelled findings
-        are ignored and other nulls are empty. Raises ValueError unless both labels occur.
+        are ignored and other nulls are empty. Raises ValueError if there are too few of either label.
         """
         labelled = findings.select(*_inputs(), F.col("is_secret").cast("int").alias("label"))
         counts = labelled.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first()
@@ -112,14 +164,17 @@ class SecretScanner:
             for label, count in enumerate(counts)
         )
         sample = materialize(_described(harmless.union(secret).distinct(), frozenset(dictionary)))
-        if sample.agg(F.min("label"), F.max("label")).first() != (0, 1):
-            raise ValueError("Training needs findings that are secrets and findings that are not.")
+        # Odds that had seen a finding's own label would look far surer to the forest than they are.
+        gives_odds = F.pmod(F.xxhash64("value", "before"), 3) == 0
+        if sample.select(gives_odds, "label").distinct().count() < 4:
+            raise ValueError("Training needs several findings that are secrets and several that are not.")
+        odds = Pipeline(stages=[stage for context in _CONTEXTS for stage in _odds_of(context)])
         stages = [
-            CountVectorizer(inputCol="_context", outputCol="_context_vector", vocabSize=128, binary=True),
-            VectorAssembler(inputCols=["_shape", "_context_vector"], outputCol="features"),
+            *odds.fit(sample.where(gives_odds)).stages,
+            VectorAssembler(inputCols=["_shape", *(f"{context}_odds" for context in _CONTEXTS)], outputCol="features"),
             RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="onethird", seed=seed),
         ]
-        return cls(Pipeline(stages=stages).fit(sample), frozenset(dictionary))
+        return cls(Pipeline(stages=stages).fit(sample.where(~gives_odds)), frozenset(dictionary))
 
     def judge(self, candidates: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Findings with the forest's ``probability`` and the verdict ``is_secret``, which replace such columns."""
@@ -182,19 +237,28 @@ def _inputs() -> list[Column]:
     return [text_of(name).alias(name) for name in ("value", "before", "after", "path")]
 
 
+def _odds_of(words: str) -> tuple[HashingTF, NaiveBayes]:
+    outputs = {"probabilityCol": f"{words}_odds", "rawPredictionCol": f"{words}_raw", "predictionCol": f"{words}_guess"}
+    slots = HashingTF(inputCol=words, outputCol=f"{words}_slots", numFeatures=_WORD_SLOTS, binary=True)
+    return slots, NaiveBayes(featuresCol=f"{words}_slots", **outputs)
+
+
 def _described(findings: DataFrame, dictionary: frozenset[str]) -> DataFrame:
-    """Add the value's ``_shape`` as a vector, and the words around it and in its path as ``_context``."""
+    """Add the value's ``_shape`` as a vector, and the words of its ``_CONTEXTS``."""
 
     @F.arrow_udf("array<double>")
     def shape(values: pa.Array) -> pa.Array:
         return pa.array([shape_of(value, dictionary) for value in as_objects(values)], pa.list_(pa.float64()))
 
-    def words(name: str) -> Column:
-        unfolded = F.lower(F.regexp_replace(name, "(?<=[a-z])(?=[A-Z])", " "))
-        found = F.regexp_extract_all(unfolded, F.lit("[a-z]+|[=:]"), 0)
-        return F.transform(found, lambda word: F.concat(F.lit(f"{name} "), word))
+    def words(column: str, pattern: str = "[a-z]+|[=:@]") -> Column:
+        return F.regexp_extract_all(F.lower(F.regexp_replace(column, "(?<=[a-z])(?=[A-Z])", " ")), F.lit(pattern), 0)
 
-    near = F.slice(F.reverse(words("before")), 1, _NEIGHBOURS), F.slice(words("after"), 1, _NEIGHBOURS)
+    # The last word of a name tells most: a db_password is a secret, and a password_length is not.
+    name = words("before", r"""[a-z]+(?=[0-9"' \t]*[=:]["' \t]*$)""")
+    issuer_mark = F.regexp_extract_all("value", F.lit("^[a-z]{2,8}([_-])(?:[a-z]+_)?[A-Za-z0-9]{20}"), 1)
+    following = F.transform(F.slice(words("after"), 1, _NEIGHBOURS // 2), lambda word: F.concat(F.lit("after "), word))
+    preceding = F.slice(F.reverse(words("before")), 1, _NEIGHBOURS)
+    contexts = F.concat(name, issuer_mark), F.concat(preceding, following), words("path")
     size = {"ml_attr": {"num_attrs": len(shape_of("", dictionary))}}
     described = array_to_vector(shape("value")).alias("_shape", metadata=size)
-    return findings.select("*", described, F.concat(*near, words("path")).alias("_context"))
+    return findings.select("*", described).withColumns(dict(zip(_CONTEXTS, contexts)))

@@ -1,14 +1,28 @@
 """The secret scanner on held-out findings. Every key here is made up for the test."""
 
+import itertools
+import math
 import random
+import re
 import string
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from monthwise.llm.secret_scan import SecretScanner, common_words, find_candidates, shape_of
+from monthwise.llm.secret_scan import (
+    SecretScanner,
+    common_words,
+    find_candidates,
+    secret_findings,
+    shape_of,
+    starter_findings,
+)
 from tests.llm.support import documents, prose, table
+from tests.support import at_once, read_rows
 
+HELD_OUT_KINDS = ["base64 key", "short password", "nonce", "image"]
 WORDS = ["your", "secret", "here", "change", "example", "value", "default", "handler", "request"]
 SCHEMA = "doc_id long, text string, path string"
 
@@ -36,6 +50,93 @@ def scanner(spark, tmp_path_factory):
     return SecretScanner.load(spark, path)
 
 
+@pytest.fixture(scope="module")
+def started(spark, medium_dir, tmp_path_factory):
+    """What needs no labelled findings but the starter ones."""
+    docs, empty = spark.read.parquet(f"{medium_dir}/documents.parquet"), str(tmp_path_factory.mktemp("empty"))
+    docs.limit(0).write.parquet(f"{empty}/documents.parquet")
+    findings = starter_findings(docs).withColumn("truth", F.col("is_secret"))
+    dictionary, is_held_out = common_words(docs), F.col("kind").isin(HELD_OUT_KINDS)
+    return at_once(
+        sample=lambda: secret_findings(spark, medium_dir).collect(),
+        empty=lambda: secret_findings(spark, empty).collect(),
+        scanner=lambda: SecretScanner.train(findings, dictionary),
+        unseen=lambda: SecretScanner.train(findings.where(~is_held_out), dictionary).judge(findings.where(is_held_out)),
+    )
+
+
+def run_end(text, place, belongs):
+    return next((end for end in range(place, len(text)) if not belongs(text[end])), len(text))
+
+
+def plain_candidates(text):
+    """Assigned values and long runs, one character after the other."""
+    stops, of_keys, place = " \t\"',;", string.ascii_letters + string.digits + "+/_-", 0
+    while place < len(text):
+        start, fewest, may_follow = place, 16, " \t"
+        if text[place] in "=:":
+            start, fewest, may_follow = run_end(text, place + 1, " \t".__contains__), 1, stops
+            start += text.startswith(('"', "'"), start)
+            end = start if text.startswith("//", start) else run_end(text, start, lambda char: char not in stops + "=:")
+        else:
+            end = start if place and text[place - 1] in of_keys else run_end(text, start, of_keys.__contains__)
+        if end - start < fewest:
+            place += 1
+            continue
+        padded = run_end(text, end, "=".__eq__)
+        place = padded if padded - end <= 2 and text[padded : padded + 1] in may_follow else end
+        yield start, place
+
+
+def test_the_job_finds_the_assigned_tokens_and_nothing_else(started, medium_dir):
+    expected = [
+        (row["doc_id"], *match.span(1))
+        for row in read_rows(medium_dir, "documents")
+        for match in re.finditer(r'(?i)token = "([0-9a-f]{40})"', row["text"])
+    ]
+    assert sorted(row[:3] for row in started("sample")) == sorted(expected) != []
+    assert started("empty") == []
+
+
+def test_chosen_passwords_are_secrets_and_random_looks_are_not_enough(spark, started):
+    secrets = ['password = "Summer2024!"', "DB_PASSWORD=correct-horse-7-battery", "pwd: tr0ub4", "ftp://jo:kiwi77@host"]
+    harmless = [
+        '<img src="data:image/png;base64,iVBORw0KGgoAAAANSUhEUgAAAAEAAAABCAYAAAAfFcSJAAAADUlEQVR42mNk">',
+        "https://files.example/document/d/1BxiMVs0XRA5nFMdKvBdBZjgmUUqptlbs74Og/edit",
+        'nonce="r4Nd0mB7x2Qk9LmZp3Vt8w"',
+        "password_length = 12",
+        "password = ${DB_PASSWORD}",
+        "Note: see page 3",
+    ]
+    found = started("scanner").scan(documents(spark, enumerate(secrets + harmless))).collect()
+    assert sorted(row.doc_id for row in found) == list(range(len(secrets)))
+
+
+def test_kinds_that_were_held_out_of_training_are_judged_well(started):
+    outcomes = started("unseen").select("is_secret", "truth").collect()
+    hits = outcomes.count((True, True))
+    assert hits / (hits + outcomes.count((True, False))) > 0.9 and hits / (hits + outcomes.count((False, True))) > 0.8
+
+
+def test_candidates_equal_those_of_a_plain_scan(spark):
+    rng, parts = random.Random(0), ["=", "=", ":", " ", "\t", '"', "'", ";", "//", "é", "k", "!", "Ab3_dEf9", "x" * 15]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(500)]
+    found = find_candidates(documents(spark, enumerate(texts))).select("doc_id", "start", "end").collect()
+    assert sorted(found) == [(number, *span) for number, text in enumerate(texts) for span in plain_candidates(text)]
+
+
+@given(st.lists(st.sampled_from([*WORDS, *"Hexample_7!"]), min_size=1).map("".join))
+def test_shapes_equal_plain_counts(value):
+    size, pairs = len(value), list(itertools.pairwise(value))
+    spans = [span for span in itertools.combinations(range(size + 1), 2) if value[slice(*span)].lower() in WORDS]
+    counts = [len({place for span in spans for place in range(*span)})]
+    counts += [sum(ord(second) - ord(first) == step for first, second in pairs) for step in (0, 1)]
+    changes = map("".join, itertools.product(["[a-z]", "[A-Z]", "[0-9]", "[_!]"], repeat=2))
+    counts += [len(re.findall(f"(?={change})", value)) for change in changes]
+    entropy = -sum(math.log2(value.count(char) / size) for char in value) / size
+    assert shape_of(value, WORDS) == pytest.approx([size, entropy, *(count / size for count in counts)])
+
+
 def test_false_findings_are_removed_by_name_path_and_value(spark, scanner):
     files = [made_up_file(number) for number in range(1000, 1300)]
     found = {row.doc_id: row for row in scanner.scan(table(spark, files, SCHEMA), "path").collect()}
@@ -54,9 +155,9 @@ def test_odd_rows(spark, scanner):
 
 
 def test_candidates_are_assigned_values_and_long_runs(spark):
-    text = "see https://host/a pw: hunter2!x; a_rather_long_name=QUJDREVGR0g= short=abc QUJDREVGR0hJSktMTQ== end"
+    text = "https://host/a pw: hunter2!x; a_rather_long_name=QUJDREVGR0g= short=abc QUJDREVGR0hJSktMTQ== db://u:pw@h"
     values = [row.value for row in find_candidates(documents(spark, [(1, text)])).collect()]
-    assert values == ["hunter2!x", "a_rather_long_name", "QUJDREVGR0g=", "QUJDREVGR0hJSktMTQ=="]
+    assert values == ["hunter2!x", "a_rather_long_name", "QUJDREVGR0g=", "abc", "QUJDREVGR0hJSktMTQ==", "pw"]
 
 
 def test_the_shape_of_a_value():
