@@ -2,10 +2,12 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of input
 tables. All but the last return the columns they were given, whatever those are named. Null or empty
-texts pass the filters and end up as the end id alone, and an empty table stays empty. The operators'
-docstrings say how null ids, ties and repeated rows are treated.
+texts pass the filters and end up as the end id alone, very long texts are read whole, and an empty table
+stays empty. The operators' docstrings say how null ids, ties and repeated rows are treated.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from monthwise.llm.decontamination import Decontaminator
@@ -35,8 +37,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents until the sources have their weights. Copies keep their ``doc_id``."""
-    return SOURCE_MIX.apply(docs)
+    """Drop and repeat documents until the sources have their weights. Copies keep their ``doc_id``.
+
+    The tilt by length is gentle, so that a source that shrinks keeps some of its longest documents.
+    """
+    return replace(SOURCE_MIX, length_power=0.25).apply(docs)
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,13 +1,16 @@
-"""The whole pipeline on documents with planted cases."""
+"""The whole pipeline on documents with planted cases, and each stage on odd rows."""
 
+import functools
 import shutil
+from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.support import CLASHING, prose, side_by_side
+from monthwise.llm.toxicity import is_held_out, train_toxicity
+from tests.llm.support import CLASHING, prose, side_by_side, table
 from tests.support import read_rows
 
 CLEAN, COPY, NEAR_COPY, TOXIC, LEAK, NULL, EMPTY, LONG, REPEATED = range(10_000, 10_009)
@@ -23,6 +26,44 @@ def corpus_with(folder, source_dir, rows):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def odd_rows(medium_dir):
+    """Rows of id, text and source by what is odd about them. The insults are made up for the test."""
+    texts = {row["doc_id"]: row["text"] for row in read_rows(medium_dir, "documents")}
+    clean = [texts[row["doc_id"]] for row in read_rows(medium_dir, "labels") if not row["toxic"]]
+    # Everyday words, in an order in which they quote nothing.
+    uses = Counter(words := " ".join(clean).split())
+    long = " ".join(word for word in reversed(words) if uses[word] > 5)
+    short, other, item = " ".join(prose(6, 60)), " ".join(prose(7, 20)), read_rows(medium_dir, "benchmark")[0]["text"]
+    return {
+        "all null": (None, None, None),
+        "null text": (1, None, "a"),
+        "empty": (2, "", "a"),
+        "null id": (None, "nobody numbered this one", "a"),
+        "long": (3, long, "a"),
+        "long and toxic": (4, f"{long} stupid worthless idiot scum", "b"),
+        "long and leaking": (5, f"{long} {item}", "b"),
+        "tie": (6, f"{short} one", "a"),
+        "tied": (6, f"{short} two", "a"),
+        "repeat": (7, other, None),
+        "repeated": (7, other, None),
+    }
+
+
+@pytest.fixture(scope="module")
+def staged(spark, medium_dir, odd_rows):
+    """What each stage makes of the odd rows and of none. The network is trained once for all."""
+    documents, labels = (spark.read.parquet(f"{medium_dir}/{name}.parquet") for name in ("documents", "labels"))
+    model, runs = train_toxicity(documents, labels.where(~is_held_out())), {}
+    for name, stage in corpus_pipeline.STAGES:
+        for label, rows in ((name, odd_rows.values()), (f"{name} of none", [])):
+            docs = table(spark, rows, "doc_id long, text string, source string")
+            runs[label] = functools.partial(stage, spark, docs, medium_dir)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(corpus_pipeline, "train_toxicity", lambda *_: model)
+        return side_by_side(**runs)
+
+
 @pytest.fixture(scope="module")
 def result(spark, medium_dir, tmp_path_factory):
     words, item = prose(0, 200), read_rows(medium_dir, "benchmark")[0]["text"]
@@ -60,3 +101,39 @@ def test_the_documents_lie_end_to_end_in_id_order(result):
 
 def test_an_empty_corpus_stays_empty(result):
     assert result("empty") == []
+
+
+@pytest.mark.parametrize(
+    ("stage", "outcomes"),
+    [
+        ("toxicity", [{"long and toxic"}]),
+        ("near_duplicates", [{"long and toxic", "long and leaking", "repeated", loser} for loser in ("tie", "tied")]),
+        ("decontamination", [{"long and leaking"}]),
+    ],
+)
+def test_a_filter_removes_only_its_own_cases_and_keeps_all_columns(staged, odd_rows, stage, outcomes):
+    kept = [Counter((*row, *CLASHING) for name, row in odd_rows.items() if name not in gone) for gone in outcomes]
+    assert any(Counter(map(tuple, staged(stage))) == rows for rows in kept)
+
+
+def test_the_mix_repeats_whole_rows_within_its_limit(staged, odd_rows):
+    copies = Counter(map(tuple, staged("source_mixing")))
+    taken = {name: copies[*row, *CLASHING] for name, row in odd_rows.items()}
+    assert copies.keys() <= {(*row, *CLASHING) for row in odd_rows.values()}
+    assert [taken.pop(name) for name in ("all null", "null text", "empty", "repeat", "repeated")] == [1, 1, 1, 6, 6]
+    # The long texts already stand as one to two, like their sources' weights.
+    assert [taken.pop(name) for name in ("long", "long and toxic", "long and leaking")] == [1, 1, 1]
+    assert max(taken.values()) <= 3
+
+
+def test_every_odd_row_gets_its_tokens(staged, odd_rows):
+    rows = sorted(staged("token_files"), key=lambda row: row.start)
+    assert [row.doc_id for row in rows] == [None, None, 1, 2, 3, 4, 5, 6, 6, 7, 7]
+    assert [row.start for row in rows] == [0, *(row.start + row.n_tokens for row in rows[:-1])]
+    assert rows[2].n_tokens == rows[3].n_tokens == 1 and rows[4].n_tokens > len(odd_rows["long"][1].split()) > 50_000
+    assert rows[-1].ids_crc32 == rows[-2].ids_crc32 and rows[-3].ids_crc32 != rows[-4].ids_crc32
+
+
+@pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES))
+def test_a_stage_leaves_an_empty_table_empty(staged, stage):
+    assert staged(f"{stage} of none") == []
