@@ -178,7 +178,8 @@ def _tally(length: int, parts: Broadcast | None, batches: Iterable[pa.RecordBatc
         places = {f"word{place}": words.codes[starts + place] for place in range(length)}
         codes = pa.table({"lang": np.repeat(languages.indices.to_numpy(), per_text)[starts], **places})
         vocabulary = words.vocabulary.cast(pa.string())
-        for counted in codes.group_by(codes.column_names, use_threads=False).aggregate([([], "count_all")]).to_batches():
+        distinct = codes.group_by(codes.column_names, use_threads=False).aggregate([([], "count_all")])
+        for counted in distinct.to_batches():
             phrases = pc.binary_join_element_wise(*(vocabulary.take(counted[name]) for name in places), " ")
             columns = languages.dictionary.take(counted["lang"]), phrases, counted["count_all"]
             yield pa.record_batch(list(columns), ["lang", "phrase", "a"])

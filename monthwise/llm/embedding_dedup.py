@@ -41,7 +41,8 @@ class EmbeddingDeduplicator:
     closer one more surely, and equal vectors always. Null, empty and zero vectors, and those with
     null or non-finite components, link with nothing; nor do vectors of different lengths link.
     Every row is a vector of its own, whether or not its id is null or repeated. Other columns are
-    not looked at. ``block_vectors`` bounds what a task holds and never changes the result.
+    not looked at, and an empty table gives an empty result. ``block_vectors`` bounds what a task
+    holds and never changes the result.
     """
 
     threshold: float = 0.9

@@ -44,6 +44,7 @@ class JaccardJoin:
     Words are split at ASCII white space, with A-Z lower-cased. A text with fewer words is one
     shingle. A null, empty or blank text has none and links with nothing. Rows with a null or
     repeated id take part like any other. Columns other than the two named are not looked at.
+    Very long texts are compared by all their shingles, and an empty table gives an empty result.
 
     ``block_sets`` and ``block_shingles`` bound what a task holds; they never change the result.
     """

@@ -56,7 +56,8 @@ class SourceMix:
 
     Words are split at ASCII white space. A null or blank text has size 0 and is taken once. Ties in size
     are broken by a seeded hash of id and text, so reruns agree however the rows are partitioned;
-    rows equal in both get equal copies. Ids may be null. Other columns are not looked at.
+    rows equal in both get equal copies. Ids may be null. Other columns are not looked at. A very long
+    text is taken whole or not at all, and an empty table gives an empty result.
     """
 
     weights: Weights

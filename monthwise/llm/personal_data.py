@@ -188,6 +188,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """One row per input row: its id and its ``spans`` of ``kind``, ``start`` and ``end``, ordered by start.
 
     A null or empty text has no spans. Ids may be null or repeated, and other columns are not looked at.
+    Very long texts are searched whole, and an empty table gives an empty result.
     """
     span_lists = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 

@@ -122,9 +122,9 @@ class SuffixDeduplicator:
 
     def _where_anchors_repeat(self, texts: DataFrame, anchor: int) -> DataFrame:
         """The parts of the texts that hold the windows of all buckets worth sorting."""
-        every_window = {"start": F.lit(0), "end": F.octet_length("text") - self.window + 1}
+        whole = self._rows(texts.withColumns({"start": F.lit(0), "end": F.octet_length("text") - self.window + 1}))
         schema = "key long, start long, windows int, bucket long, anchors int"
-        runs = materialize(self._rows(texts.withColumns(every_window)).mapInArrow(partial(self._survey, anchor), schema))
+        runs = materialize(whole.mapInArrow(partial(self._survey, anchor), schema))
         shared = runs.groupBy("bucket").agg(F.sum("anchors").alias("anchors")).where(F.col("anchors") > 1)
         wanted = runs.join(materialize(shared.select("bucket")), "bucket", "left_semi")
         stretches = Stored(_merged(wanted.withColumn("end", F.col("start") + F.col("windows"))))
@@ -240,7 +240,8 @@ class _Runs(NamedTuple):
 
         anchors, buckets = (minimizers[places] & _PLACE_MASK).astype(np.int64), np.zeros(len(places), np.uint64)
         for offset in range(0, anchor, 8):
-            buckets = (buckets ^ (buckets >> np.uint64(29)) ^ _leading(words[anchors + offset], anchor - offset)) * _MIXER
+            digits = _leading(words[anchors + offset], anchor - offset)
+            buckets = (buckets ^ (buckets >> np.uint64(29)) ^ digits) * _MIXER
         firsts = np.flatnonzero(np.append(True, (buckets[1:] != buckets[:-1]) | (rows[1:] != rows[:-1])))
         ends = np.minimum(np.append(places[firsts[1:]], len(data)), last_windows[rows[firsts]] + 1)
         parts = -((places[firsts] - ends) // window)

@@ -81,7 +81,8 @@ class TokenAligner:
         """How often each ``a_id`` is linked with each ``b_id``, as ``count``: a map between the vocabularies."""
         encoders = self._encoders()
         a_id, b_id = F.call_function("div", F.col("pair"), F.lit(encoders.b_size)), F.col("pair") % encoders.b_size
-        return _pair_counts(self._digests(docs), encoders.pair_type).select(a_id.alias("a_id"), b_id.alias("b_id"), "count")
+        counts = _pair_counts(self._digests(docs), encoders.pair_type)
+        return counts.select(a_id.alias("a_id"), b_id.alias("b_id"), "count")
 
     def summary(self, docs: DataFrame) -> DataFrame:
         """One row per input row: its id, its numbers of tokens, groups and links, and a digest of its groups.

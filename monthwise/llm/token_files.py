@@ -174,8 +174,8 @@ def write_tokens(
 
     A null or empty text is the end id alone. Repeated rows are all written. Null ids come first,
     and rows with equal ids follow the hash of their text. An empty table gives an empty manifest.
-    Other columns are not looked at. There are up to ``spark.sql.shuffle.partitions`` shards, each
-    streamed to its files. Returns the version's folder.
+    Very long texts are encoded whole, and other columns are not looked at. There are up to
+    ``spark.sql.shuffle.partitions`` shards, each streamed to its files. Returns the version's folder.
     """
     if not 0 <= end_id < 1 << 32:
         raise ValueError("The end id must fit an unsigned 32-bit integer.")

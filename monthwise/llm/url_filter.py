@@ -3,6 +3,7 @@
 The rules are sorted by the xxhash of their text and written as Arrow files, which tasks map into
 memory. A list of any length is thus neither broadcast nor joined: a machine's workers share one
 copy in its page cache, and the pages are judged where they lie, however many share a host.
+That takes a mounted folder: from an object store, every task reads the shards it needs into its own memory.
 """
 
 import string
@@ -97,7 +98,8 @@ class RuleIndex:
         The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased, and the
         path follows it up to ``?`` or ``#``. Both are empty for a null URL or one without ``://``.
         The longest fitting rule decides, on a tie that with the longer host. If none fits, as with an
-        empty list, the rule is null and the verdict is ``default``. Every row is judged on its own.
+        empty list, the rule is null and the verdict is ``default``. Every row is judged on its own,
+        by its whole URL however long, and an empty table gives an empty result.
         """
         host, path = (F.regexp_extract(text_of(url_col), _AFTER_SCHEME, group) for group in (1, 2))
         host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)

@@ -64,7 +64,8 @@ def write_warc(
     Of equal payloads of at least ``min_revisit_bytes``, that with the smallest id is a response and
     the others are revisits of it. Rows that share that id are all responses, as are those where no
     copy has an id. A null page is empty, a null URL is about:blank, and what a header cannot hold is
-    percent-encoded. An empty table gives no archive. Other columns are not looked at.
+    percent-encoded. A very long page is one record, never truncated. An empty table gives no archive.
+    Other columns are not looked at.
     """
     date = (captured_at or datetime.datetime.now()).astimezone(datetime.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     version = storage.next_version(pages.sparkSession, path)

@@ -44,7 +44,8 @@ def babble(seed, count):
     """Words that begin with one another, or hold characters that sort before the space, with 'the' as a third."""
     rng = random.Random(seed)
     words = ["a", "A", "ab", "a\x01", "\0", "É", "é", "￮", "😀", "b c", "new york", "san jose bay", *["the"] * 6]
-    return "".join(rng.choice(words) + rng.choice([*" " * 20, "  ", "\t", ". ", ",", "\r\n", "\v", "?!"]) for _ in range(count))
+    gaps = [*" " * 20, "  ", "\t", ". ", ",", "\r\n", "\v", "?!"]
+    return "".join(rng.choice(words) + rng.choice(gaps) for _ in range(count))
 
 
 ROWS = [(lang, babble(seed, 40)) for seed in range(60) for lang in [["en", "de", None, "und", ""][seed % 5]]]

@@ -60,7 +60,9 @@ def result(spark, medium_dir):
         crowd=lambda: SuffixDeduplicator(40, bucket_pieces=3).cut(documents(shuffling, CROWD)),
         binary=lambda: SuffixDeduplicator(17, bucket_pieces=8).cut(documents(spark, BINARY)),
         empty=lambda: SuffixDeduplicator().cut(documents(spark, [])),
-        texts=lambda: SuffixDeduplicator(8).deduplicate(documents(spark, [(1, "aé-twice-üb"), (2, "c©-twice-ö"), (3, None)])),
+        texts=lambda: SuffixDeduplicator(8).deduplicate(
+            documents(spark, [(1, "aé-twice-üb"), (2, "c©-twice-ö"), (3, None)])
+        ),
         job=lambda: repeated_passage_removal(spark, medium_dir),
     )
 
