@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from monthwise.operators.ordering import latest_per_group
 from monthwise.session import small_table
-from monthwise.sources.storage import current_version, next_version, numbered_children
+from monthwise.sources.storage import current_version, next_version, numbered_children, size_in_bytes
 
 MAX_RUNS = 8
 
@@ -70,9 +70,11 @@ class BatchTable:
 class PartitionedTable:
     """A table to which each micro-batch adds one run of rows for every ``partition`` that it touches.
 
-    A partition that already has ``max_runs`` runs is rewritten as one instead. A batch thus opens a
-    bounded number of runs however old the stream is, and never rewrites what it did not touch. The
-    list of live runs is written last and commits the batch; writing a batch again changes nothing.
+    In a partition that already has ``max_runs`` runs, the newest are merged with the batch's rows. An older
+    run joins them only if they outweigh it, so the bulk of a table is rewritten only once the changes
+    are as large. A batch thus opens a bounded number of runs however old the stream is, and never
+    rewrites what it did not touch. The list of live runs is written last and commits the batch; writing
+    a batch again changes nothing.
 
     With ``keys``, a later row replaces an earlier one of the same key.
     """
@@ -104,14 +106,14 @@ class PartitionedTable:
             related = related.join(arrivals, list(self.keys), "left_semi")
         derived = derive(self._current(related).drop("_batch"), arrivals)
         rows = derived.withColumn("_batch", F.lit(batch_id).cast("long"))
-        full = [part for part in touched if len(runs.get(part, ())) >= self.max_runs]
-        if full:
-            rows = self._current(self._stored(runs, full).unionByName(rows))
+        merged = {part: self._runs_to_merge(part, runs.get(part, [])) for part in touched}
+        if any(merged.values()):
+            rows = self._current(self._stored(merged, touched).unionByName(rows))
         placed = rows.withColumn("_part", self.partition).hint("rebalance", "_part")
         folder = next_version(placed.sparkSession, f"{self.path}/rows/batch{batch_id}")
         placed.write.partitionBy("_part").parquet(folder)
         run = folder.removeprefix(self.path)
-        runs |= {part: [run] if part in full else [*runs.get(part, ()), run] for part in touched}
+        runs |= {part: [*(old for old in runs.get(part, ()) if old not in merged[part]), run] for part in touched}
         self._listings.append(batch_id, small_table(self.spark, runs.items(), self._listings.schema).coalesce(1))
 
     @property
@@ -121,6 +123,13 @@ class PartitionedTable:
     def _runs_after(self, batch_id: int) -> dict[int, list[str]]:
         return dict(self._listings.read([batch_id]).collect()) if batch_id >= 0 else {}
 
+    def _runs_to_merge(self, part: int, runs: list[str]) -> list[str]:
+        if len(runs) < self.max_runs:
+            return []
+        sizes = [size_in_bytes(self.spark, f"{self.path}{run}/_part={part}") for run in runs]
+        outweighed = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
+        return runs[next(outweighed, -1) :]
+
     def _stored(self, runs: Mapping[int, Sequence[str]], parts: Collection[int]) -> DataFrame:
         folders = [f"{self.path}{run}/_part={part}" for part in parts for run in runs.get(part, ())]
         schema = f"{self.schema}, _batch long"

@@ -142,3 +142,13 @@ def test_the_files_that_a_batch_opens_do_not_grow_with_the_age_of_the_stream(spa
     for name, kept in (("appended", batches), ("keyed", batches[-6:])):
         opened, rows = result(name)
         assert max(opened) == 3 and rows == sorted(row for (row,) in kept)
+
+
+def test_the_bulk_of_a_table_is_rewritten_only_when_the_changes_outweigh_it(spark, tmp_path):
+    table, bulk_is_live = PartitionedTable(spark, str(tmp_path), "key long, value int", F.lit(0), ["key"], 3), []
+    for number, size in enumerate([20_000, *[2] * 6, 30_000, 2, 2]):
+        rows = spark.range(size).select(F.xxhash64("id").alias("key"), F.lit(number).alias("value"))
+        table.add(number, rows, lambda _, arrivals: arrivals)
+        bulk_is_live.append(any("/batch0/" in name for name in table.read().inputFiles()))
+    assert all(bulk_is_live[:8]) and not bulk_is_live[-1]
+    assert dict(table.read().groupBy("value").count().collect()) == {7: 29_998, 9: 2}
