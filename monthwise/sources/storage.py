@@ -44,11 +44,7 @@ def numbered_children(spark: SparkSession, path: str, prefix: str) -> list[int]:
 
 
 def next_version(spark: SparkSession, path: str) -> str:
-    """A version folder that no run, finished or not, has used.
-
-    Readers know a complete version by its ``_SUCCESS`` file, so the session is told to write those.
-    """
-    spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    """A version folder that no run, finished or not, has used. Readers know a complete one by its ``_SUCCESS``."""
     return _version_path(path, max(numbered_children(spark, path, "v"), default=0) + 1)
 
 
