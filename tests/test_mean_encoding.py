@@ -37,7 +37,8 @@ def test_no_label_reaches_the_feature_of_its_own_or_an_earlier_month(spark):
 
     def months_changed_by(index):
         restated = F.when(F.col("yyyy_mm") == month(index), 1e6).otherwise(F.col("actual"))
-        return {key.yyyy_mm for key, mean in encoded(table.withColumn("actual", restated)).items() if mean != before[key]}
+        after = encoded(table.withColumn("actual", restated))
+        return {key.yyyy_mm for key, mean in after.items() if mean != before[key]}
 
     before = encoded(table := panel(spark, 3))
     assert (before[month(0), "Agency 1"], before[month(2), "Agency 1"]) == (0, (1 + 4) / 2)
