@@ -23,8 +23,6 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Readers know a complete version of a table by its _SUCCESS file.
-    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
     # Boosting checkpoints its rows in every round, and needs only the latest.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs run many short, similar queries in one session, so compiled code is worth keeping and sharing.
