@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from monthwise.llm.batches import Words, as_objects, from_bytes, ranges, split_words, string_bytes, text_slices
 from monthwise.llm.frames import text_of, use_small_batches
 from monthwise.operators.ordering import top_per_group
-from monthwise.session import materialize, task_count
+from monthwise.session import materialize
 
 UNKNOWN_LANGUAGE = "und"
 SCORE_SCALE = 1_000_000
@@ -33,6 +33,7 @@ _FILTER_BITS = 27
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _EXTENSIONS = -1
 _HEATS_PER_FINAL = 32
+_RECORDS_PER_TASK = 1_000_000
 
 
 def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +70,7 @@ class PhraseMiner:
         The phrases compete in heats, so that no task ranks a whole language.
         """
         order = [F.desc("score"), F.desc("a"), "phrase"]
-        left, heats = self.collocations(docs), task_count(docs.sparkSession)
+        heats = _tasks_for(left := self.collocations(docs))
         while heats > 1:
             drawn = left.withColumn("heat", F.pmod(F.xxhash64("phrase"), F.lit(heats)))
             left, heats = top_per_group(drawn, ["lang", "heat"], order, count, "rank"), -(-heats // _HEATS_PER_FINAL)
@@ -146,7 +147,7 @@ def _merge(records: DataFrame, cursors: dict[str, int]) -> DataFrame:
     The order is cut into ranges of equal size, also within a common word's phrases. A range's cursors
     start where the ranges before it left them, which takes one row per range to tell.
     """
-    order, count = ["lang", "key", "stream", "a"], task_count(records.sparkSession)
+    order, count = ["lang", "key", "stream", "a"], _tasks_for(records)
     stored = materialize(records.repartitionByRange(count, *order).withColumn("range", F.spark_partition_id()))
     own = {name: F.when(F.col("stream") == stream, F.struct("lang", "key", "a")) for name, stream in cursors.items()}
     ranges_before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
@@ -160,6 +161,11 @@ def _merge(records: DataFrame, cursors: dict[str, int]) -> DataFrame:
     return stored.repartitionById(count, "range").join(F.broadcast(starts), "range").withColumns(advanced)
 
 
+def _tasks_for(records: DataFrame) -> int:
+    """Frequent phrases are far fewer than the rows of the corpus, by which a session's partitions are chosen."""
+    return max(records.sparkSession.sparkContext.defaultParallelism, -(-records.count() // _RECORDS_PER_TASK))
+
+
 def _tally(length: int, parts: Broadcast | None, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count the phrases of ``length`` words whose two longest parts pass the filter."""
     folding = bytes.maketrans(_PIECE_ENDS, b"\n" * len(_PIECE_ENDS)).lower()
