@@ -34,6 +34,8 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _EXTENSIONS = -1
 _HEATS_PER_FINAL = 32
 _RECORDS_PER_TASK = 1_000_000
+_SLICE_BYTES, _LOT_BYTES = 2 << 20, 4 << 20
+_TALLY = "lang string, lot long, text string, counts array<int>"
 
 
 def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,15 +108,23 @@ class PhraseMiner:
 
         A phrase is never commoner than its parts. So lengths are counted in turn, and a filter of fixed
         size keeps most phrases with a rare part out of the shuffle. A fuller filter only lets more through.
+
+        Phrases are dealt into lots by hash, one lot for every few megabytes of text. A task's counts for a
+        lot travel as one row, and a common phrase is in that row once.
         """
         use_small_batches(docs.sparkSession)
         language = F.coalesce(F.col(self.lang_col).cast("string"), F.lit(UNKNOWN_LANGUAGE))
         texts, streams = docs.select(language.alias("lang"), text_of(self.text_col).alias("text")), []
+        lots = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _LOT_BYTES
+
+        def add_up(key: tuple[pa.Scalar, ...], tallies: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for frequent in _totals(tallies).filter(pc.field("a") >= self.min_count).to_batches():
+                yield frequent.add_column(0, "lang", pa.repeat(key[0], frequent.num_rows))
+
         for length in range(1, self.max_words + 1):
             parts = _filter_of(streams[-1], length - 1) if streams else None
-            tallies = texts.mapInArrow(partial(_tally, length, parts), "lang string, phrase string, a long")
-            totals = tallies.groupBy("lang", "phrase").agg(F.sum("a").alias("a"))
-            streams.append(materialize(totals.where(F.col("a") >= self.min_count)))
+            dealt = texts.mapInArrow(partial(_tally, length, parts, lots), _TALLY).groupBy("lang", "lot")
+            streams.append(materialize(dealt.applyInArrow(add_up, "lang string, phrase string, a long")))
         return reduce(DataFrame.union, streams)
 
     def _read_in_lockstep(self, counts: DataFrame, words: Column, parts: str, extension: str) -> DataFrame:
@@ -166,29 +176,52 @@ def _tasks_for(records: DataFrame) -> int:
     return max(records.sparkSession.sparkContext.defaultParallelism, -(-records.count() // _RECORDS_PER_TASK))
 
 
-def _tally(length: int, parts: Broadcast | None, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count the phrases of ``length`` words whose two longest parts pass the filter."""
+def _tally(
+    length: int, parts: Broadcast | None, lots: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Count the phrases of ``length`` words whose two longest parts pass the filter, a line of ``text`` for each."""
     folding = bytes.maketrans(_PIECE_ENDS, b"\n" * len(_PIECE_ENDS)).lower()
-    for batch in text_slices(batches, 2 << 20):
+    for batch in text_slices(batches, _SLICE_BYTES):
         data, offsets = string_bytes(batch["text"])
         pieces = pc.split_pattern(from_bytes(np.frombuffer(data.tobytes().translate(folding), np.uint8), offsets), "\n")
         words, languages = split_words(pieces.values), batch["lang"].dictionary_encode()
-        per_text = np.diff(words.offsets[pieces.offsets])
-        starts = _phrase_starts(words, length)
+        language_at = np.repeat(languages.indices.to_numpy(), np.diff(words.offsets[pieces.offsets]))
+        starts, hashes = _phrase_starts(words, length), _word_hashes(words)
         if parts is None:
-            yield pa.record_batch({"lang": batch["lang"], "phrase": pa.repeat("", batch.num_rows), "a": per_text})
+            spoken, totals = np.unique(language_at, return_counts=True)
+            yield _packed(languages.dictionary, spoken, 0 * totals, pa.repeat("", len(spoken)), totals)
         elif len(starts):
-            slots = _slots(words, length - 1, len(parts.value) * 64)
+            slots = _slots(hashes[words.codes], length - 1, len(parts.value) * 64)
             passes = (parts.value[slots >> 6] >> (slots & 63) & 1).astype(bool)
             starts = starts[passes[starts] & passes[starts + 1]]
-        places = {f"word{place}": words.codes[starts + place] for place in range(length)}
-        codes = pa.table({"lang": np.repeat(languages.indices.to_numpy(), per_text)[starts], **places})
-        vocabulary = words.vocabulary.cast(pa.string())
-        distinct = codes.group_by(codes.column_names, use_threads=False).aggregate([([], "count_all")])
-        for counted in distinct.to_batches():
-            phrases = pc.binary_join_element_wise(*(vocabulary.take(counted[name]) for name in places), " ")
-            columns = languages.dictionary.take(counted["lang"]), phrases, counted["count_all"]
-            yield pa.record_batch(list(columns), ["lang", "phrase", "a"])
+        keys = {"lang": language_at[starts]} | {f"word{place}": words.codes[starts + place] for place in range(length)}
+        counted = pa.table(keys).group_by(list(keys), use_threads=False).aggregate([([], "count_all")])
+        language, *codes, counts = (counted[name].to_numpy() for name in (*keys, "count_all"))
+        lot = (_mixed(hashes[own] for own in codes) >> np.uint64(24)).astype(np.int64) % lots
+        order, vocabulary = np.argsort(lot * len(languages.dictionary) + language), words.vocabulary.cast(pa.string())
+        phrases = pc.binary_join_element_wise(*(vocabulary.take(own[order]) for own in codes), " ")
+        yield _packed(languages.dictionary, language[order], lot[order], phrases, counts[order])
+
+
+def _packed(
+    names: pa.Array, language: np.ndarray, lot: np.ndarray, phrases: pa.Array, counts: np.ndarray
+) -> pa.RecordBatch:
+    """One row for every run of phrases of the same language and lot."""
+    firsts = np.flatnonzero(np.diff(language, prepend=-1) | np.diff(lot, prepend=-1))
+    runs = partial(pa.ListArray.from_arrays, np.append(firsts, len(lot)))
+    columns = names.take(language[firsts]), lot[firsts], pc.binary_join(runs(phrases), "\n"), runs(np.int32(counts))
+    return pa.record_batch(list(columns), ["lang", "lot", "text", "counts"])
+
+
+def _totals(tallies: Iterable[pa.RecordBatch]) -> pa.Table:
+    """Add up one lot's rows as they arrive, so that only its distinct phrases are held."""
+    totals = pa.schema({"phrase": pa.string(), "a": pa.int64()}).empty_table()
+    for batch in tallies:
+        phrases, counts = pc.split_pattern(batch["text"], "\n").flatten(), batch["counts"].flatten()
+        arrived = pa.table({"phrase": phrases, "a": counts}).cast(totals.schema)
+        summed = pa.concat_tables([totals, arrived]).group_by("phrase", use_threads=False).aggregate([("a", "sum")])
+        totals = summed.rename_columns({"a_sum": "a"})
+    return totals
 
 
 def _filter_of(frequent: DataFrame, length: int) -> Broadcast:
@@ -198,7 +231,8 @@ def _filter_of(frequent: DataFrame, length: int) -> Broadcast:
     def slots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             words = split_words(batch["text"])
-            yield pa.record_batch({"slot": _slots(words, length, size)[_phrase_starts(words, length)]})
+            at_every_place = _slots(_word_hashes(words)[words.codes], length, size)
+            yield pa.record_batch({"slot": at_every_place[_phrase_starts(words, length)]})
 
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("slot") % 64).cast("int"))
     taken = frequent.select(F.col("phrase").alias("text")).mapInArrow(slots, "slot long")
@@ -212,11 +246,18 @@ def _phrase_starts(words: Words, length: int) -> np.ndarray:
     return ranges(words.offsets[:-1], np.maximum(np.diff(words.offsets) - length + 1, 0))
 
 
-def _slots(words: Words, length: int, size: int) -> np.ndarray:
-    """For the ``length`` words from every place on, their bit in a filter of ``size`` bits, a power of two."""
+def _word_hashes(words: Words) -> np.ndarray:
     spellings = as_objects(words.vocabulary.cast(pa.large_binary()))
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))[words.codes]
-    mixed = np.zeros(max(len(hashes) - length + 1, 0), np.uint64)
-    for place in range(length):
-        mixed = (mixed + hashes[place : place + len(mixed)]) * _MIXER
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+
+
+def _mixed(hashes: Iterable[np.ndarray]) -> np.ndarray:
+    """Phrases' hashes from those of their first words, their second words and so on."""
+    return reduce(lambda mixed, own: (mixed + own) * _MIXER, hashes, np.uint64(0))
+
+
+def _slots(hashes: np.ndarray, length: int, size: int) -> np.ndarray:
+    """For the ``length`` words from every place on, their bit in a filter of ``size`` bits, a power of two."""
+    count = max(len(hashes) - length + 1, 0)
+    mixed = _mixed(hashes[place : place + count] for place in range(length))
     return (mixed >> np.uint64(65 - size.bit_length())).astype(np.int64)
