@@ -34,8 +34,9 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _EXTENSIONS = -1
 _HEATS_PER_FINAL = 32
 _RECORDS_PER_TASK = 1_000_000
-_SLICE_BYTES, _LOT_BYTES = 2 << 20, 4 << 20
-_TALLY = "lang string, lot long, text string, counts array<int>"
+_SLICE_BYTES, _LOT_BYTES = 2 << 20, 16 << 20
+_FAN_OUT = 64
+_TALLY = "lang string, lot long, text string, counts array<long>"
 
 
 def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,13 +110,13 @@ class PhraseMiner:
         A phrase is never commoner than its parts. So lengths are counted in turn, and a filter of fixed
         size keeps most phrases with a rare part out of the shuffle. A fuller filter only lets more through.
 
-        Phrases are dealt into lots by hash, one lot for every few megabytes of text. A task's counts for a
-        lot travel as one row, and a common phrase is in that row once.
+        Phrases are dealt into a fixed number of lots by hash. The counts of a slice of text travel as one
+        row for each lot, and a common phrase is in that row once.
         """
         use_small_batches(docs.sparkSession)
         language = F.coalesce(F.col(self.lang_col).cast("string"), F.lit(UNKNOWN_LANGUAGE))
         texts, streams = docs.select(language.alias("lang"), text_of(self.text_col).alias("text")), []
-        lots = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _LOT_BYTES
+        shares = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // (_FAN_OUT * _LOT_BYTES)
 
         def add_up(key: tuple[pa.Scalar, ...], tallies: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for frequent in _totals(tallies).filter(pc.field("a") >= self.min_count).to_batches():
@@ -123,7 +124,8 @@ class PhraseMiner:
 
         for length in range(1, self.max_words + 1):
             parts = _filter_of(streams[-1], length - 1) if streams else None
-            dealt = texts.mapInArrow(partial(_tally, length, parts, lots), _TALLY).groupBy("lang", "lot")
+            tallies = texts.mapInArrow(partial(_tally, length, parts, _FAN_OUT), _TALLY)
+            dealt = _in_small_lots(tallies, shares).groupBy("lang", "lot")
             streams.append(materialize(dealt.applyInArrow(add_up, "lang string, phrase string, a long")))
         return reduce(DataFrame.union, streams)
 
@@ -203,13 +205,36 @@ def _tally(
         yield _packed(languages.dictionary, language[order], lot[order], phrases, counts[order])
 
 
+def _in_small_lots(tallies: DataFrame, shares: int) -> DataFrame:
+    """Divide lots that are ``shares`` times what a task should hold, in the passes of a distribution sort.
+
+    A pass adds up each share of a lot on its own, and deals its phrases into a bounded number of smaller
+    lots. Dealing into all lots at once would take a row for every slice and lot: the square of the corpus.
+    """
+    if shares == 1:
+        return tallies
+    fan_out = min(shares, _FAN_OUT)
+
+    def deal(key: tuple[pa.Scalar, ...], share: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals, draw = _totals(share), partial(xxhash.xxh3_64_intdigest, seed=shares)
+        phrases, counts = totals["phrase"].combine_chunks(), totals["a"].to_numpy()
+        hashes = np.fromiter(map(draw, as_objects(phrases.cast(pa.binary()))), np.uint64, len(phrases))
+        lot = key[1].as_py() * fan_out + (hashes % np.uint64(fan_out)).astype(np.int64)
+        order = np.argsort(lot)
+        yield _packed(pa.repeat(key[0], 1), 0 * lot, lot[order], phrases.take(order), counts[order])
+
+    shared_out = tallies.withColumn("share", F.pmod(F.xxhash64("text", "counts"), F.lit(shares)))
+    smaller = shared_out.groupBy("lang", "lot", "share").applyInArrow(deal, _TALLY)
+    return _in_small_lots(smaller, -(-shares // fan_out))
+
+
 def _packed(
     names: pa.Array, language: np.ndarray, lot: np.ndarray, phrases: pa.Array, counts: np.ndarray
 ) -> pa.RecordBatch:
     """One row for every run of phrases of the same language and lot."""
     firsts = np.flatnonzero(np.diff(language, prepend=-1) | np.diff(lot, prepend=-1))
     runs = partial(pa.ListArray.from_arrays, np.append(firsts, len(lot)))
-    columns = names.take(language[firsts]), lot[firsts], pc.binary_join(runs(phrases), "\n"), runs(np.int32(counts))
+    columns = names.take(language[firsts]), lot[firsts], pc.binary_join(runs(phrases), "\n"), runs(np.int64(counts))
     return pa.record_batch(list(columns), ["lang", "lot", "text", "counts"])
 
 

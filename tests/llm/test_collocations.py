@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from monthwise.llm import collocations
 from monthwise.llm.collocations import PhraseMiner, top_collocations
 from monthwise.session import small_table
 from tests.llm.support import assert_matches_statement, side_by_side, table
@@ -88,6 +89,14 @@ def test_merged_streams_give_the_counts_of_plain_lookups(result, name):
     assert sorted(result(name)) == list(brute_force(ROWS, *MINERS[name])) != []
 
 
+def test_lots_that_are_dealt_again_in_several_passes_give_the_same_phrases(spark, monkeypatch):
+    # Eight shares of a lot take two more passes when each divides by three at most.
+    monkeypatch.setattr(collocations, "_FAN_OUT", 3)
+    monkeypatch.setattr(collocations, "_LOT_BYTES", sum(len((text or "").encode()) for _, text in ROWS) // (3 * 7))
+    miner, top = MINERS["usual"]
+    assert sorted(miner.top(table(spark, ROWS, SCHEMA), top).collect()) == list(brute_force(ROWS, miner, top))
+
+
 def test_tables_without_phrases_give_no_rows(result):
     assert result("empty") == result("wordless") == []
 
