@@ -196,3 +196,11 @@ def test_only_json_numbers_are_metrics(spark):
     parsed = metric_documents.parse_documents(frame(spark, "metric_documents", [{"run_id": 1, "metrics_json": text}]))
     values = dict(metric_documents.metric_rows(parsed).select("metric", "value").collect())
     assert values == {"a": 1.25, "b": None, "c": None, "d": None, "e": 12345678901234567890.0}
+
+
+def test_one_large_partition_is_written_as_several_csv_files(spark, tmp_path):
+    rows = spark.range(250_000, numPartitions=1).selectExpr("id", "'two\\nlines' AS description")
+    csv_files.write_csv(rows, str(tmp_path))
+    written = csv_files.read_csv_text(spark, str(tmp_path))
+    assert len(written.inputFiles()) == 3
+    assert written.groupBy("description").count().collect() == [("two\nlines", 250_000)]
