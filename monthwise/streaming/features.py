@@ -1,5 +1,6 @@
 """Each series' features for its next month, kept ready for scoring as reports arrive."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
@@ -16,8 +17,15 @@ from monthwise.streaming.tables import PartitionedTable, start
 
 # Features are published in this many buckets of series. A stored table depends on the number.
 _BUCKETS = 32
+# Calling Python for a state key costs far more than updating a series, so series share this many keys.
+# A stream's checkpoint depends on the number.
+_STATE_KEYS = 4096
 _OLDEST_REPORT = -(2**63)
-_STATE = "days array<int>, report_ids array<long>, actuals array<double>"
+_ARRIVAL = [*SERIES, "day", "report_id", "monthly_actual"]
+_STATE = (
+    "agencies array<string>, indicators array<string>,"
+    " days array<array<int>>, report_ids array<array<long>>, actuals array<array<double>>"
+)
 _CHANGES = "agency_name string, indicator_name string, latest_day int, actuals array<double>"
 _FEATURES = (
     "agency_name string, indicator_name string, next_month date, "
@@ -36,7 +44,8 @@ def maintain_features(reports: DataFrame, path: str, every: str | None = None) -
         observed(reports)
         .select(*SERIES, F.unix_date("yyyy_mm").alias("day"), "report_id", "monthly_actual")
         .fillna({"report_id": _OLDEST_REPORT})
-        .groupBy(*SERIES)
+        .withColumn("state_key", F.pmod(F.xxhash64(*SERIES), _STATE_KEYS))
+        .groupBy("state_key")
         .applyInPandasWithState(_keep_latest_months, _CHANGES, _STATE, "update", GroupStateTimeout.NoTimeout)
         .withColumn("next_month", F.add_months(F.date_from_unix_date("latest_day"), 1))
         .withColumns(next_features("actuals") | {"is_ready": F.size("actuals") == LOOKBACK})
@@ -55,18 +64,27 @@ def current_features(spark: SparkSession, path: str) -> DataFrame:
     return _table(spark, path).read()
 
 
-def _keep_latest_months(series: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _keep_latest_months(_: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Keep the newest report of each of a series' latest months. If they change, give their actuals, newest first."""
-    stored = list(zip(*state.get)) if state.exists else []
-    recent = stored
+    entries = zip(*state.get) if state.exists else ()
+    stored = {(agency, indicator): list(zip(*months)) for agency, indicator, *months in entries}
+    recent = dict(stored)
     for rows in arrivals:
-        arrived = zip(rows["day"].tolist(), rows["report_id"].tolist(), rows["monthly_actual"].tolist())
-        newest = {day: (day, report_id, actual) for day, report_id, actual in sorted([*recent, *arrived])}
-        recent = sorted(newest.values(), reverse=True)[:LOOKBACK]
-    if recent != stored:
-        days, report_ids, actuals = map(list, zip(*recent))
-        state.update((days, report_ids, actuals))
-        yield pd.DataFrame([(*series, days[0], actuals)], columns=[*SERIES, "latest_day", "actuals"])
+        arrived = defaultdict(list)
+        for agency, indicator, day, report_id, actual in zip(*(rows[name].tolist() for name in _ARRIVAL)):
+            arrived[agency, indicator].append((day, report_id, actual))
+        for series, reports in arrived.items():
+            newest = {report[0]: report for report in sorted([*recent.get(series, ()), *reports])}
+            recent[series] = sorted(newest.values(), reverse=True)[:LOOKBACK]
+    changes = [
+        (*series, months[0][0], [actual for _, _, actual in months])
+        for series, months in recent.items()
+        if months != stored.get(series)
+    ]
+    if changes:
+        entries = ((*series, *map(list, zip(*months))) for series, months in recent.items())
+        state.update(tuple(map(list, zip(*entries))))
+        yield pd.DataFrame(changes, columns=[*SERIES, "latest_day", "actuals"])
 
 
 def _table(spark: SparkSession, path: str) -> PartitionedTable:

@@ -107,6 +107,20 @@ def test_the_state_store_holds_each_series_and_ignores_outdated_reports(spark, t
     assert sorted(published.collect()) == [("Riders", 13.0, 2.0), ("Trips", 50.0, 2.0)]
 
 
+def test_series_share_state_keys_without_affecting_each_other(spark, tmp_path):
+    schema = "agency_name string, indicator_name string, yyyy_mm date, report_id long, monthly_actual double"
+    landing, path, series = str(tmp_path / "landing"), str(tmp_path / "stream"), range(10_000)
+    first = [("Bus", f"Line {n}", month(0), n, float(n)) for n in series]
+    second = [("Bus", f"Line {n}", month(1), 2**40 + n, n + 0.5) for n in series[::7]]
+    for rows in (first, second):
+        small_table(spark, rows, schema).write.mode("append").parquet(landing)
+        query = features.maintain_features(spark.readStream.schema(schema).parquet(landing), path)
+        query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsTotal < len(series) / 2
+    published = features.current_features(spark, path).select("indicator_name", "m_act_lag1")
+    assert sorted(published.collect()) == sorted({row[1]: row[4] for row in (*first, *second)}.items())
+
+
 def test_each_pair_of_forecast_and_actual_is_emitted_once(spark, awkward_dir, interrupted_run):
     path = interrupted_run(errors.match_forecast_errors, "kpi_reports", "forecast_points")
     reports = grouped((row for row in read_rows(awkward_dir, "kpi_reports") if is_number(row["monthly_actual"])), *KEY)
