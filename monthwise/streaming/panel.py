@@ -1,13 +1,12 @@
 """The current panel and its monthly volume, kept up to date as reports arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from monthwise.functions.numeric import finite, is_finite
 from monthwise.functions.rules import target_unset
 from monthwise.schemas import KPI_REPORTS, MEASURES, SERIES_MONTH
-from monthwise.session import materialize
 from monthwise.sources.storage import next_version, require_version
 from monthwise.streaming.tables import MAX_RUNS, BatchTable, PartitionedTable, month_partition, start
 
@@ -27,8 +26,9 @@ def maintain_panel(reports: DataFrame, path: str, every: str | None = None, max_
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         quarantine.append(batch_id, batch.where(~is_keyed))
-        rows = batch.where(is_keyed).withColumns({"versions": F.lit(1), **{name: finite(name) for name in MEASURES}})
-        panel.add(batch_id, materialize(_newest(rows)), lambda stored, arrivals: _newest(stored.unionByName(arrivals)))
+        measures = [finite(name).alias(name) for name in MEASURES]
+        arrivals = batch.where(is_keyed).select(*SERIES_MONTH, "report_id", "received_at", *measures)
+        panel.upsert(batch_id, arrivals, _newest())
 
     return start(reports, path, handle, every)
 
@@ -64,12 +64,13 @@ def current_monthly_volume(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(require_version(spark, f"{path}/volume"))
 
 
-def _newest(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*SERIES_MONTH).agg(
+def _newest() -> list[Column]:
+    """Aggregates over a key's stored rows and new reports. Only the former have ``versions``, which never fall."""
+    return [
         F.max("report_id").alias("report_id"),
         *[F.max_by(name, "report_id").alias(name) for name in ("received_at", *MEASURES)],
-        F.sum("versions").alias("versions"),
-    )
+        (F.coalesce(F.max("versions"), F.lit(0)) + F.count_if(F.col("versions").isNull())).alias("versions"),
+    ]
 
 
 def _panel(spark: SparkSession, path: str, max_runs: int = MAX_RUNS) -> PartitionedTable:

@@ -5,8 +5,10 @@ remembered is kept in partitioned tables instead, of which a batch opens only th
 touches, and where joins split hot keys.
 """
 
+import math
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from monthwise.session import small_table
 from monthwise.sources.storage import current_version, next_version, numbered_children, size_in_bytes
 
 MAX_RUNS = 8
+_ROWS_PER_SLICE = 250_000
 
 
 def start(
@@ -105,11 +108,39 @@ class PartitionedTable:
         if self.keys:
             related = related.join(arrivals, list(self.keys), "left_semi")
         derived = derive(self._current(related).drop("_batch"), arrivals)
-        rows = derived.withColumn("_batch", F.lit(batch_id).cast("long"))
+        self._commit(batch_id, derived, runs, touched, is_placed=False)
+
+    def upsert(self, batch_id: int, arrivals: DataFrame, merged: Sequence[Column]) -> None:
+        """Insert or replace the row of every key that arrives, at most once per batch and with a single shuffle.
+
+        ``merged`` are aggregates that give a key's other columns from its arrivals and its stored rows, among which
+        are replaced ones that their runs still hold. Columns that the arrivals lack are null for them.
+        """
+        if self._listings.has(batch_id):
+            return
+        runs, arrived = self._runs_after(batch_id - 1), self._row_counts(arrivals)
+        stored = self._stored(runs, arrived)
+        held = self._row_counts(stored)
+        sizes = {part: rows + held.get(part, 0) for part, rows in arrived.items()}
+        current = (
+            self._in_slices(stored.unionByName(arrivals, allowMissingColumns=True), sizes)
+            .groupBy("_slice", *self.keys)
+            .agg(*merged, F.bool_or(F.col("_batch").isNull()).alias("_has_arrived"))
+            .where("_has_arrived")
+            .select(stored.drop("_batch").columns)
+        )
+        self._commit(batch_id, current, runs, arrived, is_placed=True)
+
+    def _commit(
+        self, batch_id: int, rows: DataFrame, runs: dict[int, list[str]], touched: Collection[int], is_placed: bool
+    ) -> None:
+        """Write a batch's run and list it. Unless the rows are placed by partition already, that takes a shuffle."""
+        rows = rows.withColumn("_batch", F.lit(batch_id).cast("long"))
         merged = {part: self._runs_to_merge(part, runs.get(part, [])) for part in touched}
         if any(merged.values()):
-            rows = self._current(self._stored(merged, touched).unionByName(rows))
-        placed = rows.withColumn("_part", self.partition).hint("rebalance", "_part")
+            rows, is_placed = self._current(self._stored(merged, touched).unionByName(rows)), False
+        rows = rows.withColumn("_part", self.partition)
+        placed = rows if is_placed else rows.hint("rebalance", "_part")
         folder = next_version(placed.sparkSession, f"{self.path}/rows/batch{batch_id}")
         placed.write.partitionBy("_part").parquet(folder)
         run = folder.removeprefix(self.path)
@@ -120,6 +151,21 @@ class PartitionedTable:
     def _listings(self) -> BatchTable:
         return BatchTable(self.spark, f"{self.path}/runs", "part int, runs array<string>")
 
+    def _in_slices(self, rows: DataFrame, sizes: Mapping[int, int]) -> DataFrame:
+        """Cut partitions of these ``sizes`` by key into slices of bounded size, and deal those out to the tasks."""
+        counts = [math.ceil(size / _ROWS_PER_SLICE) for size in sizes.values()]
+        cuts = zip(sizes, counts, accumulate(counts, initial=0))
+        tasks = max(self.spark.sparkContext.defaultParallelism, math.ceil(sum(sizes.values()) / _ROWS_PER_SLICE))
+        return (
+            rows.withColumn("_part", self.partition)
+            .join(F.broadcast(small_table(self.spark, cuts, "_part int, _slices int, _first int")), "_part")
+            .withColumn("_slice", F.col("_first") + F.pmod(F.hash(*self.keys), "_slices"))
+            .repartitionById(tasks, "_slice")
+        )
+
+    def _row_counts(self, rows: DataFrame) -> dict[int, int]:
+        return dict(rows.select(self.partition.alias("_part")).groupBy("_part").count().collect())
+
     def _runs_after(self, batch_id: int) -> dict[int, list[str]]:
         return dict(self._listings.read([batch_id]).collect()) if batch_id >= 0 else {}
 
@@ -139,4 +185,5 @@ class PartitionedTable:
         if not self.keys:
             return rows
         values = [name for name in rows.columns if name not in (*self.keys, "_batch")]
-        return latest_per_group(rows, self.keys, "_batch", values).select(rows.columns)
+        # A key has at most one row per run, so an aggregate before the shuffle would shrink nothing and spill.
+        return latest_per_group(rows.repartition(*self.keys), self.keys, "_batch", values).select(rows.columns)

@@ -1,6 +1,7 @@
 """Streams give the batch answer for any arrival order, after restarts and after replayed batches."""
 
 import random
+import re
 import shutil
 
 import numpy as np
@@ -10,11 +11,11 @@ from pyspark.sql import functions as F
 
 from monthwise.schemas import MEASURES, TABLES
 from monthwise.session import small_table
-from monthwise.streaming import errors, features, panel
+from monthwise.streaming import errors, features, panel, tables
 from monthwise.streaming.tables import PartitionedTable
 from tests import brute_force
 from tests.brute_force import SERIES
-from tests.support import arrow_table, assert_same_rows, at_once, grouped, is_number, month, read_rows
+from tests.support import arrow_table, assert_same_rows, at_once, grouped, is_number, month, physical_plan, read_rows
 
 KEY = (*SERIES, "yyyy_mm")
 
@@ -166,3 +167,21 @@ def test_the_bulk_of_a_table_is_rewritten_only_when_the_changes_outweigh_it(spar
         bulk_is_live.append(any("/batch0/" in name for name in table.read().inputFiles()))
     assert all(bulk_is_live[:8]) and not bulk_is_live[-1]
     assert dict(table.read().groupBy("value").count().collect()) == {7: 29_998, 9: 2}
+
+
+def test_an_upsert_takes_one_shuffle_and_writes_only_the_keys_that_arrive(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "_ROWS_PER_SLICE", 20)
+    table, plans = PartitionedTable(spark, str(tmp_path), "key long, value long", F.lit(0), ["key"]), []
+    commit = PartitionedTable._commit
+
+    def noting_the_plan(self, batch_id, rows, *others, is_placed):
+        plans.append((len(re.findall(r"\bExchange", physical_plan(rows))), is_placed))
+        commit(self, batch_id, rows, *others, is_placed)
+
+    monkeypatch.setattr(PartitionedTable, "_commit", noting_the_plan)
+    for number, size in ((0, 100), (1, 10), (1, 10), (2, 3)):
+        rows = spark.range(size).select(F.col("id").alias("key"), F.lit(number).cast("long").alias("value"))
+        table.upsert(number, rows, [F.max("value").alias("value")])
+    assert plans == [(1, True)] * 3
+    assert dict(table.read().groupBy("value").count().collect()) == {0: 90, 1: 7, 2: 3}
+    assert spark.read.parquet(*table.read().inputFiles()).count() == 113
