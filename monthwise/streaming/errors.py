@@ -7,7 +7,6 @@ from pyspark.sql.streaming import StreamingQuery
 from monthwise.functions.numeric import is_finite
 from monthwise.operators.history import observed
 from monthwise.schemas import BAND, SERIES_MONTH
-from monthwise.session import materialize
 from monthwise.streaming.tables import BatchTable, PartitionedTable, month_partition, start
 
 _ACTUAL = [*SERIES_MONTH, "report_id", "monthly_actual"]
@@ -28,10 +27,10 @@ def match_forecast_errors(reports: DataFrame, points: DataFrame, path: str, ever
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         def emit_pairs(old: DataFrame, new: DataFrame) -> DataFrame:
-            _pairs(spark, path).append(batch_id, _match(new, old.union(new)).union(_match(old, new)))
+            _pairs(spark, path).append(batch_id, _new_pairs(old, new))
             return new
 
-        arrivals.add(batch_id, materialize(batch), emit_pairs)
+        arrivals.add(batch_id, batch, emit_pairs)
 
     return start(both, path, handle, every)
 
@@ -40,9 +39,12 @@ def emitted_forecast_errors(spark: SparkSession, path: str) -> DataFrame:
     return _pairs(spark, path).read()
 
 
-def _match(reports_from: DataFrame, points_from: DataFrame) -> DataFrame:
-    reports = reports_from.where(F.col("report_id").isNotNull()).select(*_ACTUAL)
-    points = points_from.where(F.col("point_id").isNotNull()).select(*_POINT)
+def _new_pairs(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The pairs with at least one new half, from a single join. Both its sides grow, so neither is broadcast."""
+    rows, is_new = old.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True))), F.col("is_new")
+    reports = rows.where(F.col("report_id").isNotNull()).select(*_ACTUAL, is_new.alias("is_new_report"))
+    points = rows.where(F.col("point_id").isNotNull()).select(*_POINT, is_new.alias("is_new_point"))
+    pairs = points.join(reports.hint("merge"), SERIES_MONTH).where(F.col("is_new_report") | F.col("is_new_point"))
     actual = F.col("monthly_actual")
     state = (
         F.when(~(is_finite("lower_bound") & is_finite("upper_bound")), "no band")
@@ -51,9 +53,7 @@ def _match(reports_from: DataFrame, points_from: DataFrame) -> DataFrame:
         .otherwise("inside")
     )
     residual = (actual - F.col("prediction")).alias("residual")
-    return points.join(reports, SERIES_MONTH).select(
-        "point_id", "report_id", "model_name", "step", residual, state.alias("band_state")
-    )
+    return pairs.select("point_id", "report_id", "model_name", "step", residual, state.alias("band_state"))
 
 
 def _pairs(spark: SparkSession, path: str) -> BatchTable:
