@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from monthwise import session
-from monthwise.operators import ordering
+from monthwise.operators import ordering, profiling
 from monthwise.operators.joins import lookup
 from monthwise.plans import (
     archive,
@@ -19,7 +19,7 @@ from monthwise.plans import (
     scoring,
     splitting,
 )
-from tests.support import configured, physical_plan
+from tests.support import configured, frame, physical_plan, report
 
 ROW_LEVEL_JOBS = [
     archive.clip_forecasts,
@@ -98,6 +98,17 @@ def test_the_top_of_a_group_is_cut_before_the_shuffle(one_hot_key):
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan)
 
 
+def test_only_repeated_months_are_grouped_by_all_their_columns(spark):
+    single = [report(n, n, 1.0) for n in range(50)]
+    # Hashes skip nulls, so these two different keys share one.
+    colliding = [report(50, 0, 1.0, None, "Trips"), report(51, 0, 1.0, "Trips", None)]
+    repeated = [report(52, 7, 1.0), report(53, 7, 2.0), report(54, None, 1.0), report(55, None, 1.0)]
+    found = profiling.duplicate_reports(frame(spark, "kpi_reports", [*single, *colliding, *repeated]))
+    assert "LeftSemi" in physical_plan(found).rpartition("HashAggregate")[2]
+    counts = found.select("first_report_id", "last_report_id", "reports", "versions")
+    assert sorted(counts.collect()) == [(7, 53, 3, 2), (54, 55, 2, 1)]
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark, tmp_path):
     with configured(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with configured(spark, {session.CHECKPOINT_SETTING: str(tmp_path)}):
