@@ -6,6 +6,7 @@ its finite values.
 
 import itertools
 import math
+import operator
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,8 @@ _MIN_LARGE_SERIES = 5
 _EDGE_TOLERANCE = 1e-9
 # Beyond eleven bandwidths a Gaussian kernel is below 1e-26 and cannot change a reported density.
 _KERNEL_REACH = 11
+# Within that reach, so many terms give the kernels of a cell this narrow to fourteen digits.
+_CELLS_PER_BANDWIDTH, _KERNEL_TERMS = 16, 12
 _SMALLEST_DENSITY = 1e-12
 
 
@@ -88,7 +91,8 @@ def histogram(values: DataFrame, keys: Sequence[str], bins: int) -> DataFrame:
 def density(values: DataFrame, keys: Sequence[str], points: int) -> DataFrame:
     """The Gaussian kernel density on an even grid, with Scott's bandwidth; constant groups are skipped.
 
-    Each value adds to the grid points within its kernel's reach, and the sums combine before the shuffle.
+    The values of a narrow cell add up their kernels' power series around its centre, as in the fast Gauss
+    transform. Only the cells then add to the grid points within their reach.
     """
     grids = materialize(
         _finite(values)
@@ -103,16 +107,29 @@ def density(values: DataFrame, keys: Sequence[str], points: int) -> DataFrame:
     )
     bandwidth = F.col("bandwidth")
     grid_x = F.col("low") + F.col("grid_no") * F.col("spacing")
+    place = (F.col("value") - F.col("low")) / bandwidth
+    centre, offset = (F.floor(place * _CELLS_PER_BANDWIDTH) + 0.5) / _CELLS_PER_BANDWIDTH, F.col("offset")
+    terms = itertools.accumulate([offset] * (_KERNEL_TERMS - 1), operator.mul, initial=F.col("kernel"))
+    cells = (
+        lookup(_finite(values), grids, keys)
+        .withColumns({"centre": centre, "offset": place - centre})
+        .withColumn("kernel", F.exp(-offset * offset / 2))
+        .groupBy(*keys, "centre")
+        .agg(F.array(*map(F.sum, terms)).alias("terms"))
+    )
     first, last = (
-        clip(nearest((F.col("value") - F.col("low") + reach * bandwidth) / F.col("spacing")), 0, points - 1)
+        clip(nearest((F.col("centre") + reach) * bandwidth / F.col("spacing")), 0, points - 1)
         for nearest, reach in ((F.floor, -_KERNEL_REACH), (F.ceil, _KERNEL_REACH))
     )
-    distance = (grid_x - F.col("value")) / bandwidth
+    distance, series = F.col("distance"), F.lit(0.0)
+    for power in reversed(range(_KERNEL_TERMS)):
+        series = F.col("terms")[power] + series * distance / (power + 1)
     weights = (
-        lookup(_finite(values).groupBy(*keys, "value").count(), grids, keys)
+        lookup(cells, grids, keys)
         .withColumn("grid_no", F.explode(F.sequence(first.cast("int"), last.cast("int"))))
+        .withColumn("distance", (grid_x - F.col("low")) / bandwidth - F.col("centre"))
         .groupBy(*keys, "grid_no")
-        .agg(F.sum(F.col("count") * F.exp(-distance * distance / 2)).alias("weight"))
+        .agg(F.sum(series * F.exp(-distance * distance / 2)).alias("weight"))
     )
     height = F.col("weight") / (F.col("n") * bandwidth * math.sqrt(2 * math.pi))
     return lookup(_numbered(grids, "grid_no", points), weights, [*keys, "grid_no"], "left").select(

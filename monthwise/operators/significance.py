@@ -1,13 +1,13 @@
 """Hypothesis tests. The statistics are Spark aggregates; only single p-values are computed in Python.
 
-Rank tests first reduce the rows to distinct values with counts, so ties cost nothing, and rank
+Rank tests first reduce large groups to distinct values with counts, so ties cost nothing, and rank
 those with distributed running totals. They use the normal approximation at every sample size.
 Counts are turned into doubles before they are multiplied, as n**3 overflows a long at two million.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthwise.functions.distributions import (
@@ -18,7 +18,7 @@ from monthwise.functions.distributions import (
 )
 from monthwise.functions.numeric import deviation, finite, gain_pct, grade, is_finite, total, variance
 from monthwise.operators.joins import lookup, with_totals
-from monthwise.operators.ordering import with_tied_ranks
+from monthwise.operators.ordering import by_group_size, hash_first, with_tied_ranks
 from monthwise.operators.quantiles import exact_quantiles
 from monthwise.operators.shapes import large_series_threshold
 from monthwise.schemas import SERIES
@@ -43,29 +43,39 @@ def seasonality_test(reports: DataFrame) -> DataFrame:
     kept = F.col("size") >= 2
     series = materialize(
         months.groupBy(*SERIES).agg(
-            F.bit_or(F.when(kept, (2 ** F.col("month")).cast("int"))).alias("kept_months"),
+            F.bit_or(F.when(F.col("size") == 1, (2 ** F.col("month")).cast("int"))).alias("lone_months"),
             F.count_if(kept).cast("int").alias("month_groups"),
             F.sum(F.when(kept, F.col("size")).otherwise(0)).alias("n"),
         )
     )
-    in_kept_month = F.bit_get("kept_months", "month") == 1
-    testable = series.where(F.col("month_groups") >= 3).select(*SERIES, "kept_months")
-    in_month = {f"in_{month}": F.count_if(F.col("month") == month) for month in range(1, 13)}
-    counts = materialize(
-        lookup(rows.dropna(subset=["value"]), testable, SERIES, "left_semi", in_kept_month)
-        .groupBy(*SERIES, "value")
-        .agg(F.count("*").alias("ties"), *[count.alias(name) for name, count in in_month.items()])
+    lone = materialize(series.select(*SERIES, "lone_months").dropna())
+    values = lookup(rows.dropna(subset=["value"]), lone, SERIES, "left_anti", F.bit_get("lone_months", "month") == 1)
+
+    def in_one_task(own: DataFrame) -> DataFrame:
+        ascending = Window.partitionBy(*hash_first(SERIES)).orderBy("value")
+        first, last = F.rank().over(ascending), F.count("*").over(ascending)
+        return own.withColumns({"ties": last - first + 1, "rank": (first + last) / 2})
+
+    def by_counting(own: DataFrame) -> DataFrame:
+        counts = materialize(own.groupBy(*SERIES, "value").agg(F.count("*").alias("ties")))
+        return lookup(own, with_tied_ranks(counts, SERIES, "value", "ties", "rank"), [*SERIES, "value"])
+
+    ranked = by_group_size(values, SERIES, in_one_task, by_counting, largest=series.agg(F.max("n")).first()[0])
+    per_month = ranked.groupBy(*SERIES, "month").agg(
+        F.count("*").alias("size"),
+        F.sum("rank").alias("ranks"),
+        F.max("ties").alias("ties"),
+        F.sum(F.col("ties").cast("double") * F.col("ties") - 1).alias("tie_term"),
     )
-    n = F.sum("ties").cast("double")
-    between = total(
-        F.coalesce(F.try_divide(F.pow(_rank_sum(name) - F.sum(name) * (n + 1) / 2, 2), F.sum(name)), F.lit(0.0))
-        for name in in_month
-    )
-    h = F.when(F.count("*") > 1, 12 * (n - 1) * between / (F.pow(n, 3) - n - _tie_term()))
-    statistics = with_tied_ranks(counts, SERIES, "value", "ties", "rank").groupBy(*SERIES).agg(h.alias("h"))
+    n = F.sum("size").cast("double")
+    ranks, sizes = ([F.max(F.when(F.col("month") == m, F.col(c))) for m in range(1, 13)] for c in ("ranks", "size"))
+    gaps = (F.pow(own - size * (n + 1) / 2, 2) / size for own, size in zip(ranks, sizes))
+    between = total(F.coalesce(gap, F.lit(0.0)) for gap in gaps)
+    is_testable = (F.count("*") >= 3) & (F.max("ties") < n)
+    h = F.when(is_testable, 12 * (n - 1) * between / (F.pow(n, 3) - n - F.sum("tie_term")))
     tested = materialize(
-        series.drop("kept_months")
-        .join(statistics, SERIES, "left")
+        series.drop("lone_months")
+        .join(per_month.groupBy(*SERIES).agg(h.alias("h")), SERIES, "left")
         .withColumn("p_value", short_chi_square_p_value("h", F.col("month_groups") - 1, max_dof=11))
         .withColumn("is_seasonal", is_significant())
     )

@@ -3,11 +3,12 @@
 import re
 from unittest.mock import Mock
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from monthwise import session
-from monthwise.operators import ordering, profiling
+from monthwise.operators import ordering, profiling, quantiles, shapes, significance
 from monthwise.operators.joins import lookup
 from monthwise.plans import (
     archive,
@@ -19,7 +20,7 @@ from monthwise.plans import (
     scoring,
     splitting,
 )
-from tests.support import configured, frame, physical_plan, report
+from tests.support import assert_same_rows, configured, frame, physical_plan, report, rows_of
 
 ROW_LEVEL_JOBS = [
     archive.clip_forecasts,
@@ -109,6 +110,46 @@ def test_only_repeated_months_are_grouped_by_all_their_columns(spark):
     assert sorted(counts.collect()) == [(7, 53, 3, 2), (54, 55, 2, 1)]
 
 
+def test_a_density_spreads_cells_over_the_grid_and_equals_the_sum_of_all_kernels(spark):
+    values = np.random.default_rng(0).lognormal(size=3000)
+    rows = spark.createDataFrame([("all", value) for value in values.tolist()], "key string, value double")
+    curve = shapes.density(rows, ["key"], 40)
+    assert not re.search(r"HashAggregate\(keys=\[[^\]]*value#", physical_plan(curve))
+    for point in curve.collect():
+        kernels = np.exp(-(((point.grid_x - values) / point.bandwidth) ** 2) / 2)
+        expected = kernels.mean() / (point.bandwidth * np.sqrt(2 * np.pi))
+        assert point.density == pytest.approx(expected if expected >= 1e-12 else 0, rel=1e-11, abs=0)
+
+
+def test_medians_of_small_and_large_groups_need_no_percentile_aggregate(spark, hot_groups):
+    groups = {"few": [3.0, -1.0, 0.0, 8.0], "signs": np.sinh(np.arange(-20, 26)), "close": 1e9 + np.arange(40) / 7}
+    listed = [(name, float(value), None) for name, values in groups.items() for value in values]
+    rows = spark.createDataFrame(listed, "key string, x double, y double")
+    medians = quantiles.exact_medians(rows, ["key"], {"x": "x", "y": "y"})
+    assert "percentile" not in physical_plan(medians)
+    expected = [(name, pytest.approx(np.median(values), rel=1e-14), None) for name, values in sorted(groups.items())]
+    assert [tuple(row) for row in medians.orderBy("key").collect()] == expected
+
+
+def test_a_profile_counts_values_in_their_own_types(spark):
+    rows = frame(spark, "kpi_reports", [report(1, 0, 0.0), report(2, 0, -0.0), report(3, None, float("nan"))])
+    profile = profiling.column_profile(rows, ["report_id", "yyyy_mm", "monthly_actual"])
+    assert "Expand" not in physical_plan(profile)
+    expected = [("monthly_actual", 3, 1, 1, True), ("report_id", 3, 0, 3, False), ("yyyy_mm", 3, 1, 1, True)]
+    assert sorted(profile.collect()) == expected
+
+
+def test_seasonality_is_the_same_for_series_too_large_for_one_task(spark):
+    # The first series has no second value for some months, and both have ties.
+    reports = [report(n, n, float(n * n % 7)) for n in range(19)]
+    reports += [report(19 + n, n, float(n % 12 // 2 + n % 5), indicator="Fares") for n in range(60)]
+    rows = frame(spark, "kpi_reports", reports)
+    in_one_task = rows_of(significance.seasonality_test(rows))
+    with configured(spark, {ordering.GROUP_LIMIT_SETTING: "10"}):
+        assert_same_rows(rows_of(significance.seasonality_test(rows)), in_one_task)
+    assert sorted((row["n"], row["h"] > 0) for row in in_one_task) == [(14, True), (60, True)]
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark, tmp_path):
     with configured(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with configured(spark, {session.CHECKPOINT_SETTING: str(tmp_path)}):
